@@ -73,7 +73,8 @@ def fit(points: DataFrame, k: int, dimensions: int, seed: int) -> list[Cluster]:
     ``points`` must not be empty. The result depends on ``seed`` and on how the rows are partitioned.
     """
     vectors = points.select(array_to_vector("point").alias("features", metadata={"ml_attr": {"num_attrs": dimensions}}))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_PASSES, tol=_MLLIB_TOLERANCE).fit(vectors)
+    # The default block solver fails whenever the start finds fewer than k centres.
+    model = KMeans(k=k, seed=seed, solver="row", maxIter=MAX_PASSES, tol=_MLLIB_TOLERANCE).fit(vectors)
     centres = sorted(model.clusterCenters(), key=lambda centre: centre[-1])
     for _ in range(MAX_PASSES):
         step = _lloyd_pass(_with_centres(points, centres), k, dimensions).first()
