@@ -5,6 +5,7 @@ be accounted for line by line needs them reported, so its lines are split with t
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +14,17 @@ from pyspark.sql import functions as F
 def is_well_formed(line: Column, separator: str) -> Column:
     """Whether ``line`` is not blank, has no line break, and quotes each field wholly or not at all."""
     mark = _escaped(separator)
-    # Possessive repeats keep the match linear, and off the call stack, on lines of any length.
-    field = rf'(?:"(?:[^"\r\n]++|"")*+"|[^"\r\n{mark}]*+)'
-    return line.rlike(rf"\A(?! *+\z){field}(?:{mark}{field})*+\z")
+    return _is_made_of(line, f"{_any_field(mark)}(?:{mark}{_any_field(mark)})*+")
+
+
+def has_fields(line: Column, separator: str, forms: Sequence[str | None]) -> Column:
+    """Whether ``line`` is well formed and has exactly one field per entry of ``forms``.
+
+    A field with a form, which is a regular expression, has to be empty or match it between spaces.
+    """
+    mark = _escaped(separator)
+    values = (form and f"(?: *+{form} *+)?+" for form in forms)
+    return _is_made_of(line, mark.join(f'(?:"{value}"|{value})' if value else _any_field(mark) for value in values))
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -35,7 +44,16 @@ def field_at(fields: str, place: int) -> Column:
     return F.expr(f"""CASE WHEN {field} != '' THEN replace({field}, '""', '"') END""")
 
 
+def _any_field(mark: str) -> str:
+    # Possessive repeats keep the match linear, and off the call stack, on lines of any length.
+    return rf'(?:"(?:[^"\r\n]++|"")*+"|[^"\r\n{mark}]*+)'
+
+
+def _is_made_of(line: Column, fields: str) -> Column:
+    return line.rlike(rf"\A(?! *+\z){fields}\z")
+
+
 def _escaped(separator: str) -> str:
-    if len(separator) != 1 or separator in '"\r\n':
-        raise ValueError(f"A separator is one character other than a quote or line break: {separator!r}")
+    if len(separator) != 1 or separator.isalnum() or separator in '"\r\n +-.':
+        raise ValueError(f"A separator is one character that is no quote, space or part of a value: {separator!r}")
     return re.escape(separator)

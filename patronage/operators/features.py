@@ -89,22 +89,26 @@ class Layout:
     ) -> Self:
         return cls(features.numbers, _list_categories(frame, features.categories, order, limit))
 
+    @property
+    def width(self) -> int:
+        """The number of numbers and categories."""
+        return len(self.numbers) + sum(map(len, self.categories.values()))
+
     def index(self, column: str) -> Column:
         """The number of the row's category, from 0; null if it is null or not in the layout."""
         return position_in(self.categories[column], F.col(column))
 
-    def one_hot(self, column: str, drop_last: bool = True) -> Column:
-        """One indicator per category, bar the last if ``drop_last``; null where ``index`` is."""
-        width = max(0, len(self.categories[column]) - drop_last)
+    def one_hot(self, column: str) -> Column:
+        """One indicator per category but the last; null where ``index`` is."""
+        width = max(0, len(self.categories[column]) - 1)
         # Any such vector is a window on one constant array with a 1 in its middle.
         padded = F.expr(f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))")
         return F.slice(padded, width + 1 - self.index(column), width)
 
-    def vector(self, drop_last: bool = True) -> Column:
+    def vector(self) -> Column:
         """The numbers and all indicators as one array; null if the row has ``problems``."""
         numbers = F.array(*self.numbers).cast("array<double>")
-        slots = F.concat(numbers, *(self.one_hot(column, drop_last) for column in self.categories))
-        return F.when(_none_null(self.numbers), slots)
+        return F.when(_none_null(self.numbers), F.concat(numbers, *map(self.one_hot, self.categories)))
 
     def problems(self) -> Column:
         """The names of the row's columns that are null or hold a category outside the layout."""

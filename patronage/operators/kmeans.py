@@ -93,7 +93,7 @@ def refine(points: DataFrame, centres: Sequence[Point], passes: int) -> tuple[li
     """
     centres, k, dimensions = list(centres), len(centres), len(centres[0])
     for remaining in range(passes, -1, -1):
-        clusters = _clusters(_with_centres(points, centres), k, dimensions).collect()
+        clusters = _clusters(_with_centres(points, centres), k, dimensions).select("segment", "size", "mean").collect()
         means = {cluster.segment: tuple(cluster.mean) for cluster in clusters}
         moved = [means.get(number, centre) for number, centre in enumerate(centres)]
         if not remaining or np.allclose(moved, centres, rtol=1e-13, atol=0):

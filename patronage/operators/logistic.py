@@ -4,15 +4,16 @@ MLlib fits the model. What is kept is its layout and coefficients, and rows are
 column expression, which works in batch jobs and streams alike and needs no vectors.
 """
 
+import functools
 import json
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +22,13 @@ from patronage.operators.features import FeatureSet, Layout
 from patronage.operators.projection import derive_once
 from patronage.sources import filesystem
 from patronage.sources.local import local_table
-from patronage.workspace import concurrently
+from patronage.workspace import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
 THRESHOLD = 0.5
-# MLlib's default of 1e-6 stops before the coefficients of rare categories have settled.
+# MLlib's default of 1e-6 can stop before the weights of rare categories have settled. At this one the
+# solver may log a failed line search, which only says that it has reached the limit of a double.
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 500
 # Stands in for the infinite log odds that are most likely when only one outcome occurs.
@@ -38,7 +40,7 @@ _MAX_ROWS_TO_REBALANCE_PER_CORE = 500_000
 
 @dataclass(frozen=True)
 class ResponseModel:
-    """Log odds as an intercept plus one weight per slot of ``layout.vector(drop_last=False)``.
+    """Log odds as an intercept plus one weight per number and per category of ``layout``, in its order.
 
     Each column's first category, its most frequent, has weight 0, and so has any unknown category.
     """
@@ -120,37 +122,65 @@ def fit_response(examples: DataFrame, features: FeatureSet, balanced: bool = Fal
 
     With ``balanced``, rows are weighted so that both outcomes count equally.
     """
-    layout, (rows, positives) = concurrently(
-        examples.sparkSession,
-        [
-            lambda: Layout.learn(examples, features),
-            lambda: examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first(),
-        ],
-    )
-    width = len(layout.numbers) + sum(map(len, layout.categories.values()))
-    if positives in (0, rows):
-        logger.warning("Fitting %d examples without both outcomes gives a constant model", rows)
-        return ResponseModel(layout, CERTAIN_LOG_ODDS * (1 if positives else -1) * bool(rows), (0.0,) * width)
-
-    weight = F.when(F.col("label") == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
-    # Keeping every category's slot leaves the solver a better conditioned problem than dropping one.
-    design = derive_once(
-        _sized_for_iteration(examples.select("label", *features.columns), rows),
-        features=array_to_vector(layout.vector(drop_last=False)),
-    ).select(
-        "label",
-        (weight if balanced else F.lit(1.0)).alias("weight"),
-        F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
+    return fit_each(examples, features, [F.lit(True)], balanced)[0]
+
+
+def fit_each(
+    examples: DataFrame, features: FeatureSet, subsets: Sequence[Column], balanced: bool = False
+) -> list[ResponseModel]:
+    """Encode ``examples`` once, and fit one model on the rows that meet each of ``subsets``."""
+    spark, flags = examples.sparkSession, [f"_subset_{number}" for number in range(len(subsets))]
+    flagged = examples.withColumns(dict(zip(flags, subsets, strict=True)))
+    class_sizes = flagged.groupBy("label").agg(*(F.count_if(flag).alias(flag) for flag in flags))
+    layout, sizes = concurrently(spark, [lambda: Layout.learn(examples, features), class_sizes.collect])
+    counts = {flag: {row.label: row[flag] for row in sizes if row[flag]} for flag in flags}
+    if all(len(classes) < 2 for classes in counts.values()):
+        return [_constant_model(layout, classes) for classes in counts.values()]
+
+    # MLlib reads its input several times, and again wherever it loses an executor.
+    vectors = materialize(_encoded(flagged, layout, flags, max(sum(classes.values()) for classes in counts.values())))
+    fits = [functools.partial(_fit, vectors.where(flag), layout, counts[flag], balanced) for flag in flags]
+    return concurrently(spark, fits)
+
+
+def _encoded(examples: DataFrame, layout: Layout, keep: Sequence[str], rows: int) -> DataFrame:
+    """``label``, the columns ``keep`` and a sparse ``features`` vector with a slot for every category.
+
+    Keeping every slot leaves the solver a better conditioned problem than dropping one per column.
+    """
+    indexes = (
+        layout.index(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": len(categories)}})
+        for column, categories in layout.categories.items()
     )
-    fitted = LogisticRegression(
-        family="binomial", weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS
-    ).fit(design)
-    return ResponseModel.relative_to_commonest(layout, fitted.intercept, fitted.coefficients.toArray().tolist())
+    encoded = _spread(examples.select("label", *keep, *layout.numbers, *indexes), rows)
+    slots = [f"_slots_{column}" for column in layout.categories]
+    if slots:
+        encoder = OneHotEncoder(inputCols=list(layout.categories), outputCols=slots, dropLast=False)
+        encoded = encoder.fit(encoded).transform(encoded)
+    assembler = VectorAssembler(inputCols=[*layout.numbers, *slots], outputCol="features")
+    return assembler.transform(encoded).select("label", *keep, "features")
 
 
-def _sized_for_iteration(frame: DataFrame, rows: int) -> DataFrame:
+def _spread(frame: DataFrame, rows: int) -> DataFrame:
     """Spread a modest table over as many tasks as repay their start. A large one is left where it lies."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if rows > cores * _MAX_ROWS_TO_REBALANCE_PER_CORE:
         return frame
     return frame.repartition(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
+
+
+def _fit(vectors: DataFrame, layout: Layout, classes: Mapping[int, int], balanced: bool) -> ResponseModel:
+    if len(classes) < 2:
+        return _constant_model(layout, classes)
+    regression = LogisticRegression(family="binomial", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    if balanced:
+        half = sum(classes.values()) / 2
+        weight = F.when(F.col("label") == 1, half / classes[1]).otherwise(half / classes[0])
+        vectors, regression = vectors.withColumn("weight", weight), regression.setWeightCol("weight")
+    fitted = regression.fit(vectors)
+    return ResponseModel.relative_to_commonest(layout, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+def _constant_model(layout: Layout, classes: Mapping[int, int]) -> ResponseModel:
+    logger.warning("The examples do not have both outcomes, so the model is constant")
+    return ResponseModel(layout, CERTAIN_LOG_ODDS * ((1 in classes) - (0 in classes)), (0.0,) * layout.width)

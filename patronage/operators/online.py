@@ -5,6 +5,7 @@ curvature of their loss there. With both kept, a few Newton steps over a batch o
 where a fit on all examples would.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -102,12 +103,16 @@ def _derivatives(model: ResponseModel, examples: DataFrame) -> _Derivatives:
     width = len(parameters)
     if width > MAX_SLOTS:
         raise ValueError(f"A model that keeps learning can have {MAX_SLOTS} slots, not {width}")
+    numbers = len(model.layout.numbers)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 + width + width * width)
         for batch in batches:
-            labels = batch["label"].to_numpy()
-            slots = batch["slots"].flatten().to_numpy().reshape(len(labels), width)
+            labels, *columns = (column.to_numpy() for column in batch.columns)
+            slots = np.zeros((len(labels), width))
+            slots[:, : 1 + numbers] = np.column_stack([np.ones(len(labels)), *columns[:numbers]])
+            for places in columns[numbers:]:
+                slots[np.arange(len(labels)), places] = 1
             log_odds = slots @ parameters
             chance = np.exp(-np.logaddexp(0, -log_odds))
             loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
@@ -115,8 +120,10 @@ def _derivatives(model: ResponseModel, examples: DataFrame) -> _Derivatives:
             total += np.concatenate([[loss], (chance - labels) @ slots, curvature.ravel()])
         yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
 
-    slots = F.concat(F.array(F.lit(1.0)), model.layout.vector(drop_last=False))
-    partial = examples.select("label", slots.alias("slots")).mapInArrow(sum_partition, "entry bigint, value double")
+    starts = itertools.accumulate(map(len, model.layout.categories.values()), initial=1 + numbers)
+    places = (model.layout.index(column) + start for column, start in zip(model.layout.categories, starts, strict=False))
+    indexed = examples.select("label", *model.layout.numbers, *places)
+    partial = indexed.mapInArrow(sum_partition, "entry bigint, value double")
     summed = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(1 + width + width * width)
     total[summed["entry"].to_numpy()] = summed["value"].to_numpy()

@@ -1,7 +1,6 @@
 """Choosing and deriving columns."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def derive_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -11,8 +10,8 @@ def derive_once(frame: DataFrame, **columns: Column) -> DataFrame:
     column, which would parse the same text several times. It leaves a generator's output alone.
     """
     kept = [f"`{name}`" for name in frame.columns if name not in columns]
-    derived = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*kept, F.inline(F.array(derived)))
+    derived = ", ".join(f"`{name}`" for name in columns)
+    return frame.withColumns(columns).selectExpr(*kept, f"inline(array(struct({derived})))")
 
 
 def column_named(frame: DataFrame, name: str) -> str:

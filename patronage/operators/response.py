@@ -10,7 +10,7 @@ from patronage.functions.values import month_start
 from patronage.operators import evaluation
 from patronage.operators.contacts import SUBSCRIPTION, distinct_calls, latest_decisions
 from patronage.operators.features import FeatureSet
-from patronage.operators.logistic import ResponseModel, fit_response
+from patronage.operators.logistic import ResponseModel, fit_each, fit_response
 from patronage.operators.ranking import top
 from patronage.operators.sampling import DEFAULT_SEED, fold_of, side_of
 from patronage.sources.local import local_table
@@ -62,11 +62,8 @@ def cross_validate(
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
     spark, fold = contacts.sparkSession, F.col("fold")
     examples = features.examples(contacts).withColumn("fold", fold_of(key, folds, seed))
-
-    def held_out(number: int) -> DataFrame:
-        return fit_response(examples.where(fold != number), features).score(examples.where(fold == number))
-
-    scored = concurrently(spark, [functools.partial(held_out, number) for number in range(folds)])
+    models = fit_each(examples, features, [fold != number for number in range(folds)])
+    scored = [model.score(examples.where(fold == number)) for number, model in enumerate(models)]
     every_fold = local_table(spark, [(number,) for number in range(folds)], "fold int")
     return evaluation.binary_metrics(functools.reduce(DataFrame.unionByName, scored), ["fold"], every_fold)
 

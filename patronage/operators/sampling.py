@@ -18,36 +18,30 @@ TRAIN_TEST_WEIGHTS = {"train": 0.75, "test": 0.25}
 _HEX_DIGITS = 12
 
 
-def uniform_draw(key: str, seed: int | str) -> Column:
-    """A number in [0, 1): the leading digits of the MD5 of the text ``<seed>:<key>``."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("bigint") / 16**_HEX_DIGITS
-
-
 def sample(frame: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw each row with chance ``fraction``, independently of any split under the same seed."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"A fraction lies between 0 and 1, not at {fraction}")
-    return frame.where(uniform_draw(key, f"sample-{seed}") < fraction)
+    return frame.where(_is_below(_draw(key, f"sample-{seed}"), fraction))
 
 
 def sample_per_group(
     frame: DataFrame, key: str, group: Sequence[str], size: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw ``size`` rows from each group, or all of a smaller group."""
-    drawn = frame.withColumn("_draw", uniform_draw(key, f"sample-{seed}"))
+    drawn = frame.withColumn("_draw", _draw(key, f"sample-{seed}"))
     return top_per_group(drawn, group, [F.col("_draw"), F.col(key)], size).drop("_draw", "position")
 
 
-def side_of(key: str, weights: Mapping[str, float] = TRAIN_TEST_WEIGHTS, seed: int = DEFAULT_SEED) -> Column:
+def side_of[T](key: str, weights: Mapping[T, float] = TRAIN_TEST_WEIGHTS, seed: int = DEFAULT_SEED) -> Column:
     """The name of the side that a row falls on. Each side's chance is in proportion to its weight."""
     total = sum(weights.values())
     if total <= 0 or min(weights.values()) < 0:
         raise ValueError(f"Weights cannot be negative or all zero: {dict(weights)}")
     *earlier, last = weights
-    draw, side = uniform_draw(key, seed), F.lit(last)
+    draw, side = _draw(key, seed), F.lit(last)
     for name, bound in reversed(list(zip(earlier, itertools.accumulate(weights.values()), strict=False))):
-        side = F.when(draw < bound / total, name).otherwise(side)
+        side = F.when(_is_below(draw, bound / total), name).otherwise(side)
     return side
 
 
@@ -61,4 +55,13 @@ def split(
 
 def fold_of(key: str, folds: int, seed: int = DEFAULT_SEED) -> Column:
     """A fold from 0 to ``folds - 1``. The last of four is the test side of the usual split."""
-    return F.floor(uniform_draw(key, seed) * folds).cast("int")
+    return side_of(key, dict.fromkeys(range(folds), 1), seed)
+
+
+def _draw(key: str, seed: int | str) -> Column:
+    """The MD5 of the text ``<seed>:<key>``, whose hex digits are those of a number from 0 to 1."""
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
+
+
+def _is_below(draw: Column, share: float) -> Column:
+    return draw < f"{int(share * 16**_HEX_DIGITS):0{_HEX_DIGITS}x}" if share < 1 else F.lit(True)

@@ -40,7 +40,7 @@ FROM campaign_contacts
 NEXT_ATTEMPTS = "SELECT contact_id, campaign, CAST(campaign AS BIGINT) + 1 AS next_attempt FROM campaign_contacts"
 
 SAMPLED_CONTACTS = """
-SELECT * FROM campaign_contacts WHERE CAST('0x' || md5('sample-42:' || contact_id)[:12] AS BIGINT) < 0.05 * 16 ** 12
+SELECT * FROM campaign_contacts WHERE CAST('0x' || md5('sample-42:' || contact_id)[:12] AS BIGINT) < (1::BIGINT << 48) // 20
 """
 
 SPLIT_SIDES = """

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.delimited import field_at, is_well_formed, split_fields
-from patronage.functions.values import has_form, read_integer
+from patronage.functions.delimited import field_at, has_fields, is_well_formed, split_fields
+from patronage.functions.values import INTEGER_FORM, has_form, read_integer
 from patronage.operators.projection import derive_once
 from patronage.sources.local import local_table
 from patronage.sources.tables import CALL_NUMBERS, CALL_TYPES, INVOICE_COLUMNS
@@ -73,15 +73,15 @@ def with_integers(text_records: DataFrame, export: Export) -> DataFrame:
 
 def check_lines(lines: DataFrame, export: Export) -> CheckedLines:
     """Type the records that fit the declared schema exactly, and give the other lines a ``reason``."""
-    reason = F.when(F.isnull("field_count"), "broken")
-    reason = reason.when(F.col("field_count") != len(export.columns), "ragged")
+    forms = [INTEGER_FORM if name in export.integers else None for name in export.columns]
+    fits = has_fields(F.col("line_text"), export.separator, forms)
+    reason = F.when(F.isnull("field_count"), "broken").when(F.col("field_count") != len(export.columns), "ragged")
     for name in export.integers:
-        reason = reason.when(F.isnotnull(name) & F.isnull(read_integer(F.col(name))), f"bad_{name}")
-    judged = split_lines(lines.where("line_no != 1"), export).withColumn("reason", reason)
-    accepted = judged.where("reason IS NULL").select("line_id", *export.columns)
+        reason = reason.when(~has_form(F.col(name), INTEGER_FORM), f"bad_{name}")
+    integers = {name: F.col(name).try_cast("int") for name in export.integers}
     return CheckedLines(
-        accepted.withColumns({name: F.col(name).try_cast("int") for name in export.integers}),
-        judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason"),
+        records(lines.where(fits), export).withColumns(integers),
+        split_lines(lines.where((F.col("line_no") != 1) & ~fits), export).select(*LINE_COLUMNS, reason.alias("reason")),
     )
 
 
