@@ -13,7 +13,7 @@ from patronage.jobs.campaign_response import model_contact_files
 from patronage.jobs.country_report import DEFAULT_TABLE, report_countries
 from patronage.jobs.outcome_profile import profile_outcomes
 from patronage.jobs.segmentation import segment_invoice_files
-from patronage.operators.invoices import InvoiceRules
+from patronage.operators.invoices import DATE_ORDERS, InvoiceRules
 from patronage.operators.sampling import DEFAULT_SEED
 from patronage.operators.segments import DEFAULT_SEGMENTS
 from patronage.session import build_session
@@ -65,6 +65,13 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return loading.audit_invoice_files(spark, options.input, InvoiceRules(date_order=options.date_order))
 
 
+def _infer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Read any folder of headed, delimited files, with names from the header and inferred types."""
+    records = exports.inferred_records(read_lines(spark, options.input), options.separator)
+    records.printSchema()
+    return records
+
+
 def _respond(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and test a subscription model on a folder of contact files."""
     return model_contact_files(spark, options.input, options.output, seed=options.seed).confusion_matrix
@@ -103,10 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     audit = command("audit", _audit, "input")
     respond = command("respond", _respond, "input", "output")
     command("profile", _profile, "input")
+    command("infer", _infer, "input").add_argument("--separator", default=";")
     for seeded in (segment, respond):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for dated in (segment, audit):
-        dated.add_argument("--date-order", choices=("dmy", "mdy", "ymd"), default="dmy")
+        dated.add_argument("--date-order", choices=list(DATE_ORDERS.values()), default="dmy")
 
     run = command("run", _run)
     run.add_argument("analysis", choices=sorted(analyses()), metavar="analysis", help="see the command list")

@@ -89,10 +89,9 @@ class Layout:
     ) -> Self:
         return cls(features.numbers, _list_categories(frame, features.categories, order, limit))
 
-    @property
-    def width(self) -> int:
-        """The number of numbers and categories."""
-        return len(self.numbers) + sum(map(len, self.categories.values()))
+    def slot_owners(self) -> list[str]:
+        """The column behind each number and each category, in order."""
+        return [*self.numbers, *(column for column, values in self.categories.items() for _ in values)]
 
     def index(self, column: str) -> Column:
         """The number of the row's category, from 0; null if it is null or not in the layout."""

@@ -31,6 +31,7 @@ TYPED_COLUMNS = (
     "country",
 )
 ACCEPTED = "accepted"
+DATE_ORDERS = {"day_first": "dmy", "month_first": "mdy", "year_first": "ymd"}
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,21 @@ def overview(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def date_orders(lines: DataFrame) -> DataFrame:
+    """Count the lines by the orders in which their date can be read, with an example of each kind.
+
+    An export that is read in the wrong order swaps day and month on many lines without any error. Its
+    true order is the one under which the fewest lines are unreadable.
+    """
+    readable = [read_time(F.col("invoice_date"), order).isNotNull().alias(name) for name, order in DATE_ORDERS.items()]
+    return (
+        lines.groupBy("invoice_date")
+        .count()
+        .groupBy(*readable)
+        .agg(F.sum("count").alias("line_count"), F.min("invoice_date").alias("example"))
+    )
+
+
 def totals_by_country(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
     """Lines, customers and invoices per country, and the spend on its priced, ordinary lines."""
     invoices = (

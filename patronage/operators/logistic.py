@@ -183,4 +183,4 @@ def _fit(vectors: DataFrame, layout: Layout, classes: Mapping[int, int], balance
 
 def _constant_model(layout: Layout, classes: Mapping[int, int]) -> ResponseModel:
     logger.warning("The examples do not have both outcomes, so the model is constant")
-    return ResponseModel(layout, CERTAIN_LOG_ODDS * ((1 in classes) - (0 in classes)), (0.0,) * layout.width)
+    return ResponseModel(layout, CERTAIN_LOG_ODDS * ((1 in classes) - (0 in classes)), (0.0,) * len(layout.slot_owners()))

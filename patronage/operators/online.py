@@ -5,32 +5,21 @@ curvature of their loss there. With both kept, a few Newton steps over a batch o
 where a fit on all examples would.
 """
 
-import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from patronage.operators.curvature import MAX_SLOTS, derivatives, parameters_of, with_parameters
 from patronage.operators.features import FeatureSet, Layout
 from patronage.operators.logistic import ResponseModel
 
-# The curvature is a square matrix of this order, which each task and each stored version holds.
-MAX_SLOTS = 1000
 MAX_STEPS = 25
 # Steps end once the next would improve the log likelihood by less than this.
 SETTLED_GAIN = 0.01
 
 
-class _Derivatives(NamedTuple):
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-
 @dataclass(frozen=True)
 class Learner:
     """A model, and the curvature of the loss of all it has learned from, intercept first."""
@@ -40,19 +29,19 @@ class Learner:
 
     @classmethod
     def from_fit(cls, model: ResponseModel, examples: DataFrame) -> Self:
-        return cls(model, _derivatives(model, examples).curvature)
+        return cls(model, derivatives(model, examples).curvature)
 
     def learn(self, examples: DataFrame, features: FeatureSet, memory: float = 1.0) -> Self:
         """Take in a batch, new categories included. A ``memory`` below 1 lets earlier batches fade."""
         seen = Layout.learn(examples, features, limit=MAX_SLOTS)
         widened = self._widened(seen)
-        model, start = widened.model, _parameters(widened.model)
+        model, start = widened.model, parameters_of(widened.model)
         # The identity is a weak prior that holds slots without evidence where they are.
         prior = memory * widened.curvature + np.eye(len(start))
         best, step, lowest = start, np.zeros_like(start), np.inf
         for _ in range(MAX_STEPS):
             trial = best + step
-            batch = _derivatives(_with_parameters(model, trial), examples)
+            batch = derivatives(with_parameters(model, trial), examples)
             loss = batch.loss + (trial - start) @ prior @ (trial - start) / 2
             if loss > lowest:
                 step = step / 4
@@ -83,48 +72,7 @@ class Learner:
         for column, known in old.categories.items():
             is_old += [place < len(known) for place in range(len(categories[column]))]
         parameters, curvature = np.zeros(len(is_old)), np.zeros((len(is_old), len(is_old)))
-        parameters[is_old] = _parameters(self.model)
+        parameters[is_old] = parameters_of(self.model)
         curvature[np.ix_(is_old, is_old)] = self.curvature
         model = replace(self.model, layout=Layout(old.numbers, categories))
-        return type(self)(_with_parameters(model, parameters), curvature)
-
-
-def _parameters(model: ResponseModel) -> np.ndarray:
-    return np.array([model.intercept, *model.weights])
-
-
-def _with_parameters(model: ResponseModel, parameters: np.ndarray) -> ResponseModel:
-    return replace(model, intercept=float(parameters[0]), weights=tuple(parameters[1:].tolist()))
-
-
-def _derivatives(model: ResponseModel, examples: DataFrame) -> _Derivatives:
-    """The negative log likelihood of ``examples`` and its derivatives, summed per task and then per entry."""
-    parameters = _parameters(model)
-    width = len(parameters)
-    if width > MAX_SLOTS:
-        raise ValueError(f"A model that keeps learning can have {MAX_SLOTS} slots, not {width}")
-    numbers = len(model.layout.numbers)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + width + width * width)
-        for batch in batches:
-            labels, *columns = (column.to_numpy() for column in batch.columns)
-            slots = np.zeros((len(labels), width))
-            slots[:, : 1 + numbers] = np.column_stack([np.ones(len(labels)), *columns[:numbers]])
-            for places in columns[numbers:]:
-                slots[np.arange(len(labels)), places] = 1
-            log_odds = slots @ parameters
-            chance = np.exp(-np.logaddexp(0, -log_odds))
-            loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
-            curvature = (slots.T * (chance * (1 - chance))) @ slots
-            total += np.concatenate([[loss], (chance - labels) @ slots, curvature.ravel()])
-        yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
-
-    starts = itertools.accumulate(map(len, model.layout.categories.values()), initial=1 + numbers)
-    places = (model.layout.index(column) + start for column, start in zip(model.layout.categories, starts, strict=False))
-    indexed = examples.select("label", *model.layout.numbers, *places)
-    partial = indexed.mapInArrow(sum_partition, "entry bigint, value double")
-    summed = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(1 + width + width * width)
-    total[summed["entry"].to_numpy()] = summed["value"].to_numpy()
-    return _Derivatives(total[0], total[1 : 1 + width], total[1 + width :].reshape(width, width))
+        return type(self)(with_parameters(model, parameters), curvature)

@@ -61,6 +61,25 @@ def monthly_snapshots(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) ->
     )
 
 
+def cohort_retention(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought ``months_since`` later, and for how much."""
+    active = (
+        purchases(lines, rules)
+        .groupBy("customer_id", month_start(F.col("invoiced_at")).alias("month"))
+        .agg(total_money("amount").alias("spend"))
+    )
+    # Both windows hold at most one row per calendar month.
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    return (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("customers"), F.sum("spend").alias("spend"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )
+
+
 def moments(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
     """Reduce all lines to one row per customer and recency, null being a value of both.
 

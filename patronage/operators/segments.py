@@ -1,23 +1,25 @@
 """Customer segments: k-means clusters of scaled recency, frequency and monetary value."""
 
 import functools
+import itertools
 import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from fractions import Fraction
 from importlib import resources
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.literals import double_array, double_matrix
+from patronage.functions.literals import double_array, double_matrix, double_sql
 from patronage.functions.values import total_money
 from patronage.operators import kmeans, rfm
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, purchases
 from patronage.operators.joins import lookup_join
 from patronage.operators.kmeans import Cluster, Point
-from patronage.operators.ranking import top_per_group
+from patronage.operators.ranking import exact_quantiles, top_per_group
 from patronage.operators.rfm import MEASURES
 from patronage.operators.sampling import DEFAULT_SEED, sample_per_group
 from patronage.sources import filesystem
@@ -167,6 +169,27 @@ def plot_points(customers: DataFrame, per_segment: int, k: int = DEFAULT_SEGMENT
     )
 
 
+def density_grid(segmented: DataFrame, bins: int) -> DataFrame:
+    """Count all customers per segment in a grid of ``bins`` by ``bins`` cells, for each pair of measures.
+
+    An axis runs from the measure's 1st to its 99th percentile, and its end cells take what lies beyond.
+    ``x_from`` and ``y_from`` are a cell's lower edges.
+    """
+    segmented = materialize(segmented.select(*MEASURES, "segment"))
+    limits = exact_quantiles(segmented, MEASURES, [Fraction(1, 100), Fraction(99, 100)])
+
+    def axis(name: str, measure: str) -> str:
+        low, high = (limit or 0 for limit in limits[measure])
+        cell = f"{bins} * ({measure} - {low}) DIV {high - low}" if high > low else "0"
+        number = f"CAST(least(greatest({cell}, 0), {bins - 1}) AS int)"
+        edge = f"{double_sql(low)} + {number} * {double_sql((high - low) / bins)}"
+        return f"'{measure}' AS {name}_measure, {number} AS {name}_bin, {edge} AS {name}_from"
+
+    pairs = (f"struct({axis('x', x)}, {axis('y', y)})" for x, y in itertools.combinations(MEASURES, 2))
+    cells = segmented.selectExpr(f"inline(array({', '.join(pairs)}))", "segment")
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("customers"))
+
+
 def with_silhouettes(customers: DataFrame, fitted: Segmentation) -> DataFrame:
     """Add the ``segment`` and the squared-Euclidean ``silhouette`` of the customers that were fitted.
 

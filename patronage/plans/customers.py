@@ -24,6 +24,11 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.monthly_snapshots(read_table(spark, data_dir, "invoice_lines"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in each later month, and what they spend."""
+    return rfm.cohort_retention(read_table(spark, data_dir, "invoice_lines"))
+
+
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's scores from 1 to 5 on the three measures, which outliers cannot distort."""
     return rfm.with_quantile_scores(rfm_history(spark, data_dir))

@@ -31,6 +31,19 @@ JOIN bought ON bought.customer_id = months.customer_id AND bought.month_start <=
 GROUP BY ALL
 """
 
+COHORT_RETENTION = f"""
+WITH bought AS (
+    SELECT *, CAST(date_trunc('month', min(invoiced_at) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+    FROM {purchases("invoice_lines")}
+), cohorts AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS size FROM bought GROUP BY cohort_month
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, invoiced_at) AS INT) AS months_since,
+       count(DISTINCT customer_id) AS customers, sum(amount) AS spend, customers / size AS retention
+FROM bought JOIN cohorts USING (cohort_month)
+GROUP BY cohort_month, months_since, size
+"""
+
 QUINTILE_SCORES = f"""
 SELECT *, concat(r_score, f_score, m_score) AS rfm_cell
 FROM (

@@ -1,5 +1,6 @@
 """What the analyses in ``files`` return, in DuckDB's SQL."""
 
+from patronage.plans.customers_sql import measures_at_latest_times
 from patronage.plans.values_sql import INVOICED_AT, QUANTITY, UNIT_PRICE
 from patronage.sources.exports import CONTACT_EXPORT, INVOICE_EXPORT, Export
 
@@ -26,6 +27,10 @@ _CONTACT_LINES = _lines("contact_files", CONTACT_EXPORT)
 
 INVOICE_RECORDS = f"SELECT line_id, {', '.join(INVOICE_EXPORT.columns)} FROM {_INVOICE_LINES} WHERE fields IS NOT NULL"
 
+MEASURES_TO_SEGMENT = f"""
+SELECT * REPLACE (coalesce(monetary, 0) AS monetary) FROM ({measures_at_latest_times(f"({INVOICE_RECORDS})")})
+"""
+
 INVOICE_FILE_AUDIT = f"""
 SELECT file_name,
        bool_or(line_no = 1

@@ -48,6 +48,11 @@ def retail_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.overview(read_table(spark, data_dir, "invoice_lines"))
 
 
+def invoice_date_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dates can be read day first, month first or year first, to tell the export's true order."""
+    return invoices.date_orders(read_table(spark, data_dir, "invoice_lines"))
+
+
 def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, customers, invoices and spend per country."""
     return invoices.totals_by_country(read_table(spark, data_dir, "invoice_lines"))

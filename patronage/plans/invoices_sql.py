@@ -1,6 +1,16 @@
 """What the analyses in ``invoices`` return, in DuckDB's SQL."""
 
-from patronage.plans.values_sql import AMOUNT, INVOICE_COLUMNS, INVOICED_AT, IS_SALE, QUANTITY, RECENCY, UNIT_PRICE
+from patronage.plans.values_sql import (
+    AMOUNT,
+    INVOICE_COLUMNS,
+    INVOICED_AT,
+    IS_SALE,
+    MONTH_FIRST_TIME,
+    QUANTITY,
+    RECENCY,
+    UNIT_PRICE,
+    YEAR_FIRST_TIME,
+)
 
 TYPED_LINES = f"""
 SELECT invoice_no, stock_code, description, {QUANTITY} AS quantity, {UNIT_PRICE} AS unit_price,
@@ -45,6 +55,13 @@ SELECT count(*) AS line_count, count(DISTINCT invoice_no) AS invoices,
 FROM ({TYPED_LINES})
 """
 
+LINES_BY_DATE_ORDER = f"""
+SELECT {INVOICED_AT} IS NOT NULL AS day_first, {MONTH_FIRST_TIME} IS NOT NULL AS month_first,
+       {YEAR_FIRST_TIME} IS NOT NULL AS year_first, count(*) AS line_count, min(invoice_date) AS example
+FROM invoice_lines
+GROUP BY day_first, month_first, year_first
+"""
+
 TOTALS_BY_COUNTRY = f"""
 SELECT country, count(*) AS line_count, count(customer_id) AS identified_lines,
        count(DISTINCT customer_id) AS customers, count(DISTINCT invoice_no) AS invoices,

@@ -7,6 +7,7 @@ from patronage.operators import evaluation, response
 from patronage.operators.contacts import SUBSCRIPTION
 from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, FeatureSet
 from patronage.operators.logistic import ResponseModel, fit_response
+from patronage.operators.significance import wald_tests
 from patronage.sources.tables import read_table
 from patronage.workspace import scratch_path
 
@@ -75,6 +76,12 @@ def campaign_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
     return saved_campaign_model(spark, data_dir).coefficients(spark)
 
 
+def campaign_feature_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each client and campaign attribute has an effect of its own on subscribing."""
+    examples = CAMPAIGN_FEATURES.examples(read_table(spark, data_dir, "campaign_contacts"))
+    return wald_tests(fit_response(examples, CAMPAIGN_FEATURES), examples)
+
+
 def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred undecided calls that are most likely to end in a subscription."""
     feed, outcomes = read_table(spark, data_dir, "contact_feed"), read_table(spark, data_dir, "contact_outcomes")

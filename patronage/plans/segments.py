@@ -65,6 +65,11 @@ def segment_assign_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return SegmentModel.standard().assign(rfm_history(spark, data_dir))
 
 
+def segment_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers of the standard segments, counted in a grid for a plot of each pair of measures."""
+    return segments.density_grid(segment_assign_saved(spark, data_dir), bins=20)
+
+
 def segment_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard model's centres after twenty passes over current customers, with their sizes."""
     model, sizes = segments.refine(rfm_history(spark, data_dir), SegmentModel.standard(), passes=20)

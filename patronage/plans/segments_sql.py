@@ -1,11 +1,39 @@
-"""What the analyses in ``segments`` that use the standard model return, in DuckDB's SQL."""
+"""What the analyses in ``segments`` return, as far as no fit decides it, in DuckDB's SQL."""
 
 from patronage.plans.values_sql import LINES_WITH_FEED, in_standard_segments, measures, purchases
 
 _ASSIGNED = in_standard_segments(measures("invoice_lines"))
 
+MEASURES_BY_COUNTRY = f"""
+SELECT country, customer_id, max(recency) AS recency, count(DISTINCT invoice_no) AS frequency, sum(amount) AS monetary
+FROM {purchases("invoice_lines")}
+GROUP BY country, customer_id
+"""
+
 STANDARD_SEGMENTS = f"SELECT * FROM {_ASSIGNED}"
 
+DENSITY_GRID = f"""
+WITH coordinates AS (
+    SELECT customer_id, segment, unnest([1, 2, 3]) AS place, unnest(['recency', 'frequency', 'monetary']) AS measure,
+           CAST(1000 * unnest([recency, frequency, monetary]) AS HUGEINT) AS value
+    FROM {_ASSIGNED}
+), limits AS (
+    SELECT measure, list_sort(list(value)) AS ordered,
+           ordered[(count(*) + 99) // 100] AS low, ordered[(99 * count(*) + 99) // 100] AS high
+    FROM coordinates
+    GROUP BY measure
+), cells AS (
+    SELECT customer_id, segment, place, measure,
+           CAST(if(high > low, least(greatest(20 * (value - low) // (high - low), 0), 19), 0) AS INT) AS bin,
+           (low + bin * (high - low) / 20) / 1000 AS edge
+    FROM coordinates JOIN limits USING (measure)
+)
+SELECT x.measure AS x_measure, x.bin AS x_bin, x.edge AS x_from,
+       y.measure AS y_measure, y.bin AS y_bin, y.edge AS y_from, x.segment, count(*) AS customers
+FROM cells AS x JOIN cells AS y ON x.customer_id = y.customer_id AND x.place < y.place
+GROUP BY ALL
+"""
+
 SEGMENT_MIGRATION = f"""
 SELECT earlier.segment AS segment_before, later.segment AS segment_after, count(*) AS customers,
        sum(later.monetary - coalesce(earlier.monetary, 0)) AS added_monetary

@@ -4,8 +4,20 @@ QUANTITY = r"""CASE WHEN regexp_full_match(quantity, ' *[+-]?\d{1,9} *')
                     THEN TRY_CAST(trim(quantity, ' ') AS INT) END"""
 UNIT_PRICE = r"""CASE WHEN regexp_full_match(unit_price, ' *[+-]?\d{1,9}(\.\d{1,3})? *')
                       THEN TRY_CAST(trim(unit_price, ' ') AS DECIMAL(12, 3)) END"""
-INVOICED_AT = r"""CASE WHEN regexp_full_match(invoice_date, ' *\d\d?/\d\d?/(19|20)?\d\d ([01]?\d|2[0-3]):[0-5]\d *')
-    THEN try_strptime(regexp_replace(trim(invoice_date, ' '), '/(\d\d) ', '/20\1 '), '%d/%m/%Y %H:%M') END"""
+
+
+def _time_in_order(date_form: str, widen_year: tuple[str, str], date_format: str) -> str:
+    """``invoice_date`` as a time if its date has ``date_form``, after the substitution ``widen_year``."""
+    pattern, replacement = widen_year
+    return rf"""CASE WHEN regexp_full_match(invoice_date, ' *{date_form} ([01]?\d|2[0-3]):[0-5]\d *')
+        THEN try_strptime(regexp_replace(trim(invoice_date, ' '), '{pattern}', '{replacement}'), '{date_format} %H:%M')
+    END"""
+
+
+_YEAR_LAST = (r"\d\d?/\d\d?/(19|20)?\d\d", (r"/(\d\d) ", r"/20\1 "))
+INVOICED_AT = _time_in_order(*_YEAR_LAST, "%d/%m/%Y")
+MONTH_FIRST_TIME = _time_in_order(*_YEAR_LAST, "%m/%d/%Y")
+YEAR_FIRST_TIME = _time_in_order(r"(19|20)?\d\d/\d\d?/\d\d?", (r"^(\d\d)/", r"20\1/"), "%Y/%m/%d")
 
 AMOUNT = f"CAST({QUANTITY} AS DECIMAL(20, 0)) * CAST({UNIT_PRICE} AS DECIMAL(18, 3))"
 RECENCY = f"date_diff('second', TIMESTAMP '2010-01-12 08:26:00', {INVOICED_AT})"

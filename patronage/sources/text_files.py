@@ -47,7 +47,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     return lookup_join(lines, offsets, _BLOCK).select(
         line_id.alias("line_id"),
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (line_id - F.col("_file_start") + 1).cast("int").alias("line_no"),
+        (line_id - F.col("_file_start") + 1).alias("line_no"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
 

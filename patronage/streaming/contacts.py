@@ -11,6 +11,7 @@ from patronage.functions.values import seconds_between
 from patronage.operators.contacts import SUBSCRIPTION
 from patronage.operators.logistic import ResponseModel
 from patronage.streaming import sinks
+from patronage.streaming.redelivery import once_per_key
 
 SCORE_SCHEMA = "contact_id bigint, status string, probability double, prediction int"
 PAIR_SCHEMA = (
@@ -22,7 +23,7 @@ PAIR_SCHEMA = (
 def score_calls(calls: DataFrame, model: ResponseModel, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each call's status, and its score if it can have one, to the table that ``scores`` reads."""
     scored = model.score(calls.withColumn("status", model.status()), only=F.col("status") == "scored")
-    once = scored.select("contact_id", "status", "probability", "prediction").dropDuplicates(["contact_id"])
+    once = once_per_key(scored.select("contact_id", "status", "probability", "prediction"), ["contact_id"])
     return sinks.append_to_table(once, folder, every)
 
 
@@ -38,17 +39,10 @@ def pair_outcomes(
     One contact can have any number of outcomes. They are dealt over ``spread`` slots, each of which
     gets a copy of the call. ``spread`` is part of the state and cannot change between restarts.
     """
-    logged = (
-        calls.select("contact_id", "logged_at")
-        .dropDuplicates(["contact_id"])
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    )
-    decided = (
-        SUBSCRIPTION.examples(outcomes)
-        .select("outcome_id", "contact_id", "decided_at", "label")
-        .dropDuplicates(["outcome_id"])
-        .withColumn("slot", F.pmod(F.hash("outcome_id"), F.lit(spread)))
-    )
+    logged = once_per_key(calls.select("contact_id", "logged_at"), ["contact_id"])
+    logged = logged.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    decided = SUBSCRIPTION.examples(outcomes).select("outcome_id", "contact_id", "decided_at", "label")
+    decided = once_per_key(decided, ["outcome_id"]).withColumn("slot", F.pmod(F.hash("outcome_id"), F.lit(spread)))
     logged_at, decided_at = F.col("logged_at"), F.col("decided_at")
     paired = (
         decided.join(logged, ["contact_id", "slot"])

@@ -6,7 +6,7 @@ drop no line for being late, and remember every message id in the state store in
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,7 @@ from patronage.sources.local import local_table
 from patronage.sources.text_files import number_lines, watch_folder
 from patronage.sources.versions import VersionedFolder
 from patronage.streaming import sinks
+from patronage.streaming.redelivery import once_per_key
 
 INGESTED_SCHEMA = (
     "message_id bigint, sent_at timestamp_ntz, invoice_no string, stock_code string, description string,"
@@ -37,7 +38,7 @@ def ingest(
     messages: DataFrame, folder: str, every: str | None = None, rules: InvoiceRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append each message once, typed, to the table that ``ingested`` reads."""
-    typed = invoices.typed_lines(messages.dropDuplicates(["message_id"]), rules)
+    typed = invoices.typed_lines(once_per_key(messages, ["message_id"]), rules)
     return sinks.append_to_table(typed.select("message_id", "sent_at", *TYPED_COLUMNS, "amount"), folder, every)
 
 
@@ -53,7 +54,7 @@ def track_customers(
     rules: InvoiceRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep each customer's measures and segment current in the table that ``tracked_customers`` reads."""
-    events = _first_sightings(invoices.purchases(messages, rules), _CUSTOMER_KEY, F.col("invoice_no"))
+    events = _first_sightings(invoices.purchases(messages, rules), _CUSTOMER_KEY, "invoice_no")
     customers = events.groupBy(*_CUSTOMER_KEY).agg(
         F.max("recency").alias("recency"), F.count("member").alias("frequency"), total_money("amount").alias("monetary")
     )
@@ -70,7 +71,7 @@ def track_days(
     """Keep lines, customers and spend per day of sale and country current; see ``tracked_days``."""
     sales = invoices.sales(messages, rules).withColumn("sale_day", F.col("invoiced_at").cast("date"))
     days = (
-        _first_sightings(sales, _DAY_KEY, F.col("customer_id"))
+        _first_sightings(sales, _DAY_KEY, "customer_id")
         .groupBy(*_DAY_KEY)
         .agg(
             F.count("message_id").alias("line_count"),
@@ -117,19 +118,14 @@ def tracked_countries(spark: SparkSession, folder: str) -> DataFrame:
     return versions[-1].read("countries") if versions else local_table(spark, [], COUNTRY_SCHEMA)
 
 
-def _first_sightings(lines: DataFrame, group: Sequence[str], member: Column) -> DataFrame:
+def _first_sightings(lines: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Two kinds of event, each let through once: a message, and a ``member`` of the message's group.
 
     A stream has no exact distinct count, but counting the second kind is one. The state is keyed by
     message and by member, so it is spread evenly even if one group has most of the lines.
     """
-    nothing = F.lit(None)
-    events = F.array(
-        F.struct("message_id", nothing.alias("member"), "recency", "amount"),
-        F.struct(nothing.alias("message_id"), member.alias("member"), nothing.alias("recency"), nothing.alias("amount")),
-    )
-    return (
-        lines.select(*group, F.inline(events))
-        .where("message_id IS NOT NULL OR member IS NOT NULL")
-        .dropDuplicates([*group, "message_id", "member"])
-    )
+    events = f"""inline(array(
+        struct(message_id, NULL AS member, recency, amount),
+        struct(NULL AS message_id, {member} AS member, NULL AS recency, NULL AS amount)))"""
+    sightings = lines.selectExpr(*group, events).where("message_id IS NOT NULL OR member IS NOT NULL")
+    return once_per_key(sightings, [*group, "message_id", "member"])

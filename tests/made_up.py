@@ -24,7 +24,7 @@ ODD_PRICES = [None, "", "0", "-1.5", "+2.125", " 4.10 ", "999999999.999", "1.234
 ODD_DATES = [None, "", "1/1/1970 0:00", "31/12/99 23:59", "1/1/1900 0:00", "29/2/2012 8:00", "29/2/2011 8:00"]
 ODD_DATES += ["14/3/2010 2:30", "7/11/2010 1:30", " 05/01/11 08:07 ", "12/25/2010 8:26", "2011-05-10 11:24"]
 ODD_DATES += ["1/1/2011 24:00", "1/1/2011 8:60", "1/1/2011 8:5", "1/1/2011  8:05", "1/1/2111 8:05", "0/1/2011 8:05"]
-ODD_DATES += ["1/1/2011", "1/1/2011 8:05:00", "1/1/2011 8:05\n", "1/1/011 8:05"]
+ODD_DATES += ["1/1/2011", "1/1/2011 8:05:00", "1/1/2011 8:05\n", "1/1/011 8:05", "2011/5/13 8:05"]
 BROKEN_LINES = ["", "   ", 'a"b', '"open', '"a"b', ' "a"', '"a" ', "a\rb", "a\nb", '"a\nb"', '"a\\""', '"""']
 
 INVOICE_DEFAULTS = {

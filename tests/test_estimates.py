@@ -9,18 +9,10 @@ from patronage.operators import estimates
 from patronage.operators.rfm import MEASURES
 from patronage.plans import estimates as plans
 from patronage.plans.customers_sql import WHOLE_HISTORY_MEASURES
-from patronage.plans.values_sql import INVOICED_AT
+from patronage.plans.estimates_sql import EXACT_ACTIVE_CUSTOMERS
 from patronage.sources.local import local_table
 from tests.comparing import assert_rows, connect, rows_of
 
-EXACT_CUSTOMERS = f"""
-SELECT ['country_month', 'country', 'month', 'all'][1 + grouping(country, month_start)], country, month_start,
-       count(*), count(DISTINCT customer_id)
-FROM (SELECT *, CAST(date_trunc('month', {INVOICED_AT}) AS DATE) AS month_start FROM invoice_lines)
-WHERE customer_id IS NOT NULL AND month_start IS NOT NULL
-GROUP BY CUBE (country, month_start)
-"""
-
 
 def exact(data_dir: str, sql: str) -> list[tuple]:
     with connect(data_dir) as connection:
@@ -35,7 +27,7 @@ def many_customers(spark, first: int, last: int):
 
 def test_customer_estimates_are_close_at_every_grain(spark, data_dir):
     found = {row[:4]: row[4] for row in rows_of(plans.approx_active_customers(spark, data_dir))}
-    expected = {row[:4]: row[4] for row in exact(data_dir, EXACT_CUSTOMERS)}
+    expected = {row[:4]: row[4] for row in exact(data_dir, EXACT_ACTIVE_CUSTOMERS)}
     assert found.keys() == expected.keys()
     assert all(abs(found[group] - true) <= max(2, 0.05 * true) for group, true in expected.items())
 

@@ -16,17 +16,12 @@ from patronage.operators import rfm
 from patronage.operators.features import CAMPAIGN_FEATURES
 from patronage.operators.segments import SegmentModel
 from patronage.plans import files, files_sql, invoices_sql
-from patronage.plans.customers_sql import measures_at_latest_times
 from patronage.sources.exports import CONTACT_EXPORT
 from patronage.sources.tables import read_table
 from patronage.sources.versions import VersionedFolder
 from tests.brute_force import ExactFit, assert_settled, fields_of, query, scaled, usable
 from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 
-SEGMENTED_ROWS = f"""
-SELECT * REPLACE (coalesce(monetary, 0) AS monetary) FROM ({measures_at_latest_times(f"({files_sql.INVOICE_RECORDS})")})
-"""
-
 
 def unpack(data_dir: str, table: str, folder: Path) -> str:
     """Write a table of lines out as the files that it stands for."""
@@ -64,7 +59,7 @@ def contact_folder(small_dir, tmp_path_factory):
 
 def test_segmentation_of_landed_lines(spark, data_dir):
     result = files.retail_segmentation_job(spark, data_dir)
-    assert_matches_sql(result.drop("segment"), SEGMENTED_ROWS, data_dir)
+    assert_matches_sql(result.drop("segment"), files_sql.MEASURES_TO_SEGMENT, data_dir)
     rows = result.toPandas()
     assert_settled(scaled(rows), rows.segment)
 
@@ -72,7 +67,7 @@ def test_segmentation_of_landed_lines(spark, data_dir):
 def test_segmentation_from_an_input_folder_to_an_output_folder(spark, small_dir, invoice_folder, tmp_path):
     run = segment_invoice_files(spark, invoice_folder, str(tmp_path))
     stored, rows = VersionedFolder(spark, str(tmp_path)).latest(), run.segments.toPandas()
-    assert_matches_sql(stored.read("segments").drop("segment"), SEGMENTED_ROWS, small_dir)
+    assert_matches_sql(stored.read("segments").drop("segment"), files_sql.MEASURES_TO_SEGMENT, small_dir)
     assert_rows(stored.read("plot_data"), rows_of(run.segments.drop("customer_id")))
     sizes = rows.monetary.astype(float).groupby(rows.segment).agg(["size", "mean"])
     assert rows_of(stored.read("summary").select("segment", "customers", "mean_monetary")) == [

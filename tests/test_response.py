@@ -8,6 +8,7 @@ import pytest
 from patronage.operators import evaluation, response
 from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, FeatureSet
 from patronage.operators.logistic import ResponseModel, fit_response
+from patronage.operators.significance import chi_square_tail
 from patronage.plans import response as plans
 from patronage.plans.streams import stream_contact_scores
 from patronage.sources.local import local_table
@@ -80,6 +81,24 @@ def test_coefficients_reach_the_lowest_loss(spark, data_dir):
     assert np.logaddexp(0, (1 - 2 * rows.label) * log_odds).mean() == pytest.approx(fit.loss, abs=1e-6)
 
 
+def test_significance_agrees_with_refitting_without_each_feature(spark, odd_dir):
+    rows, _, _, fit = expected_for(odd_dir)
+    tests = {row.feature: row for row in plans.campaign_feature_significance(spark, odd_dir).collect()}
+    assert list(tests) == list(CAMPAIGN_FEATURES.columns)
+    for name in ("age", "marital", "education", "contact_month"):
+        others = ([other for other in kind if other != name] for kind in (CAMPAIGN_FEATURES.numbers, CAMPAIGN_FEATURES.categories))
+        likelihood_ratio = 2 * len(rows) * (ExactFit(rows, FeatureSet(*map(tuple, others))).loss - fit.loss)
+        assert tests[name].chi_square == pytest.approx(likelihood_ratio, rel=0.05, abs=0.02)
+        assert tests[name].degrees_of_freedom == (1 if name == "age" else rows[name].nunique() - 1)
+    assert tests["duration"].p_value < 1e-20
+    assert [tests[name].p_value for name in ("in_default", "housing", "loan")] == [None] * 3
+
+
+@pytest.mark.parametrize(("statistic", "freedom"), [(3.841459, 1), (5.991465, 2), (11.070498, 5), (124.342113, 100)])
+def test_chi_square_tail_at_tabulated_five_percent_points(statistic, freedom):
+    assert chi_square_tail(statistic, freedom) == pytest.approx(0.05, abs=1e-6)
+
+
 def test_metrics_cover_both_sides(spark, odd_dir):
     rows, _, fit, _ = expected_for(odd_dir)
     for side in plans.campaign_model_metrics(spark, odd_dir).collect():
@@ -207,6 +226,7 @@ def test_perfectly_separable_outcomes_give_finite_weights(spark):
         (plans.hypothesis_comparison, 2),
         (plans.response_cross_validation, 4),
         (plans.campaign_model_coefficients, 5),
+        (plans.campaign_feature_significance, 11),
         (plans.follow_up_list, 0),
         (plans.model_monitoring, 0),
     ],

@@ -11,6 +11,7 @@ from patronage.operators.segments import Population, SegmentModel
 from patronage.plans import segments as plans
 from patronage.plans.customers import rfm_history
 from patronage.plans.customers_sql import WHOLE_HISTORY_MEASURES
+from patronage.plans.segments_sql import MEASURES_BY_COUNTRY
 from patronage.sources.local import local_table
 from tests.brute_force import assert_settled, query, scaled, squared_distances
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -156,8 +157,7 @@ def test_outliers_are_set_aside_and_the_rest_is_scaled_without_them(spark, data_
 
 def test_every_country_has_its_own_settled_segments(spark, data_dir):
     result = plans.segments_per_country(spark, data_dir)
-    per_country = WHOLE_HISTORY_MEASURES.replace("SELECT customer_id", "SELECT country, customer_id")
-    assert_matches_sql(result.drop("segment"), per_country.replace("GROUP BY customer_id", "GROUP BY ALL"), data_dir)
+    assert_matches_sql(result.drop("segment"), MEASURES_BY_COUNTRY, data_dir)
     for _, customers in result.toPandas().groupby("country", dropna=False):
         assert_settled(scaled(customers), customers.segment)
 

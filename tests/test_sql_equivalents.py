@@ -36,6 +36,7 @@ EQUIVALENTS = {
     invoices.invoice_lines_preview: invoices_sql.EARLIEST_LINES,
     invoices.invoice_describe: invoices_sql.COLUMN_STATISTICS,
     invoices.retail_overview: invoices_sql.OVERVIEW,
+    invoices.invoice_date_orders: invoices_sql.LINES_BY_DATE_ORDER,
     invoices.country_totals: invoices_sql.TOTALS_BY_COUNTRY,
     invoices.top_countries_by_customers: invoices_sql.COUNTRIES_WITH_MOST_CUSTOMERS,
     invoices.lines_at_last_purchase_times: invoices_sql.LINES_AT_LATEST_TIMES,
@@ -43,11 +44,13 @@ EQUIVALENTS = {
     customers.rfm_history: customers_sql.WHOLE_HISTORY_MEASURES,
     customers.rfm_latest: customers_sql.MEASURES_AT_LATEST_TIMES,
     customers.rfm_monthly_snapshots: customers_sql.MONTHLY_MEASURES,
+    customers.customer_cohort_retention: customers_sql.COHORT_RETENTION,
     customers.rfm_quintile_scores: customers_sql.QUINTILE_SCORES,
     customers.rfm_scaled: customers_sql.SCALED_MEASURES,
     customers.customer_spend_ranking: customers_sql.SPEND_RANKING,
     customers.customer_returns: customers_sql.RETURNS_BY_CUSTOMER,
     segments.segment_assign_saved: segments_sql.STANDARD_SEGMENTS,
+    segments.segment_density_grid: segments_sql.DENSITY_GRID,
     segments.segment_migration: segments_sql.SEGMENT_MIGRATION,
     segments.segment_top_products: segments_sql.TOP_PRODUCTS_BY_SEGMENT,
     contacts.campaign_extract: contacts_sql.THIS_CAMPAIGN,
