@@ -31,27 +31,29 @@ class OnlineSegments:
     A batch takes each customer it changes out of their segment, and puts them into the one whose centre
     is now nearest. A centre is always the exact mean of its members, so nobody counts twice however
     often they buy, and only the changed customers are looked at. The scale stays that of the first fit.
+    While there are fewer than ``k`` different customers, that fit is repeated with each batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        k: int = DEFAULT_SEGMENTS,
+        seed: int = DEFAULT_SEED,
+        rules: InvoiceRules = DEFAULT_RULES,
+    ):
         self._spark = spark
         self._folder = folder
+        self._k = k
+        self._seed = seed
         self._ledger = CustomerLedger(spark, f"{folder}/ledger", rules)
         self._members = KeyedTable(spark, sinks.table_folder(folder), "members", ["customer_id"])
 
-    def start(self, lines: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED) -> None:
+    def start(self, lines: DataFrame) -> None:
         """Fit the first segments on all lines so far, unless that has been done."""
         self._ledger.start(lines)
-        if self._members.folder.find(HISTORY):
-            return
-        population = Population(self._ledger.customers())
-        fitted = population.fit(k, seed)
-        if len(fitted.clusters) < k:
-            raise ValueError(f"The history has too few different customers for {k} segments")
-        with self._members.folder.new_version(HISTORY) as version:
-            self._members.write(version, _placed(fitted.model, population.customers))
-            model = replace(fitted.model, centres=tuple(cluster.mean for cluster in fitted.clusters))
-            _save(version, model, [cluster.size for cluster in fitted.clusters])
+        if not self._members.folder.find(HISTORY):
+            self._fit(HISTORY)
 
     def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         return sinks.for_each_batch(messages, self.update, self._folder, every)
@@ -61,11 +63,10 @@ class OnlineSegments:
         changed = self._ledger.merge(messages, label)
         if self._members.folder.find(label):
             return
-        model, sizes = _load(self._members.last_update())
-        leaving = self._members.rows_for(Arrivals(changed.select("customer_id")))
-        with self._members.folder.new_version(label) as version:
-            joining = self._members.write(version, _placed(model, changed))
-            _save(version, *_moved(model, sizes, leaving, joining))
+        if len(self.model().centres) < self._k:
+            self._fit(label)
+        else:
+            self._move(changed, label)
         self._members.compact_if_due()
 
     def model(self) -> SegmentModel:
@@ -83,6 +84,21 @@ class OnlineSegments:
             rows += [(step, number, sizes[number], *centre) for number, centre in enumerate(model.centres)]
         return local_table(self._spark, rows, TRAIL_SCHEMA)
 
+    def _fit(self, label: str) -> None:
+        population = Population(self._ledger.customers())
+        fitted = population.fit(self._k, self._seed)
+        with self._members.folder.new_version(label) as version:
+            self._members.write(version, _placed(fitted.model, population.customers))
+            model = replace(fitted.model, centres=tuple(cluster.mean for cluster in fitted.clusters))
+            _save(version, model, [cluster.size for cluster in fitted.clusters])
+
+    def _move(self, changed: DataFrame, label: str) -> None:
+        model, sizes = _load(self._members.last_update())
+        leaving = self._members.rows_for(Arrivals(changed.select("customer_id")))
+        with self._members.folder.new_version(label) as version:
+            joining = self._members.write(version, _placed(model, changed))
+            _save(version, *_moved(model, sizes, leaving, joining))
+
 
 def _placed(model: SegmentModel, customers: DataFrame) -> DataFrame:
     return model.assign(customers).select("customer_id", *MEASURES, "segment")

@@ -111,6 +111,18 @@ def test_online_centres_are_the_means_of_current_members(spark, odd_dir, tmp_pat
     assert list(trail.customers[-3:]) == list(members.groupby("segment").size())
 
 
+def test_online_segments_form_as_the_first_customers_arrive(spark, tmp_path):
+    online = OnlineSegments(spark, str(tmp_path))
+    online.start(made_up.frame(spark, "invoice_lines", []))
+    batches = [{"A": "1"}, {"B": "100", "C": "1000"}, {"D": "102"}]
+    for number, quantities in enumerate(batches):
+        messages = [made_up.message(ord(name), customer_id=name, quantity=units) for name, units in quantities.items()]
+        online.update(made_up.frame(spark, "invoice_feed", messages), f"batch-{number}")
+    assert_rows(online.members().select("customer_id", "segment"), [("A", 0), ("B", 1), ("C", 2), ("D", 1)])
+    sizes = online.trail().toPandas().groupby("step").customers.apply(list)
+    assert sizes.to_dict() == {1: [1], 2: [1, 1, 1], 3: [1, 2, 1]}
+
+
 def test_learning_batch_by_batch_lands_near_the_fit_on_everything(spark, sample_dir):
     examples = CAMPAIGN_FEATURES.examples(read_table(spark, sample_dir, "campaign_contacts"))
     rows = usable(query(sample_dir, "FROM campaign_contacts"), CAMPAIGN_FEATURES)
