@@ -18,8 +18,12 @@ from patronage.operators.sampling import DEFAULT_SEED
 from patronage.operators.segments import DEFAULT_SEGMENTS
 from patronage.session import build_session
 from patronage.sources import exports
+from patronage.sources.tables import read_table, stream_table
 from patronage.sources.text_files import read_lines
 from patronage.sources.versions import VersionedFolder
+from patronage.streaming.invoices import track_files, tracked_countries
+from patronage.streaming.online_response import OnlineResponse
+from patronage.streaming.online_segments import OnlineSegments
 
 PLAN_MODULES = (
     "files",
@@ -35,9 +39,9 @@ PLAN_MODULES = (
 )
 
 
-def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def analyses(module_names: Sequence[str] = PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The ready-made analyses of ``patronage.plans`` by name."""
-    modules = [importlib.import_module(f"patronage.plans.{name}") for name in PLAN_MODULES]
+    modules = [importlib.import_module(f"patronage.plans.{name}") for name in module_names]
     return {
         name: function
         for module in modules
@@ -85,41 +89,81 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made analysis on a data folder."""
-    result = analyses()[options.analysis](spark, options.data_dir)
+    result = analyses()[options.analysis](spark, options.data)
     if not options.output:
         return result
     with VersionedFolder(spark, options.output).new_version() as version:
         return version.write(options.analysis, result)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge what is new in a data folder's feeds into a stored table."""
+    return analyses()[options.analysis](spark, options.data, options.output)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a stored table current from a data folder's feeds, read as streams."""
+    return analyses()[options.analysis](spark, options.data, options.output, options.every)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep lines and spend per country current as invoice files arrive in a folder."""
+    track_files(spark, options.input, options.output, options.every).awaitTermination()
+    return tracked_countries(spark, options.output)
+
+
+def _learn_segments(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Let segment centres follow the customers of a data folder's invoice feed."""
+    online = OnlineSegments(spark, options.output, options.segments, options.seed)
+    online.start(read_table(spark, options.data, "invoice_lines"))
+    online.follow(stream_table(spark, options.data, "invoice_feed"), options.every).awaitTermination()
+    return online.trail()
+
+
+def _learn_response(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score a data folder's calls as they are logged, and learn from their decisions."""
+    online = OnlineResponse(spark, options.output)
+    online.start(read_table(spark, options.data, "campaign_contacts"))
+    calls, outcomes = (stream_table(spark, options.data, name) for name in ("contact_feed", "contact_outcomes"))
+    online.follow(calls, outcomes, options.every).awaitTermination()
+    return online.model().coefficients(spark)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronage", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job: Callable, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *folders: str, modules: Sequence[str] = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
+        if modules:
+            added.add_argument("analysis", choices=sorted(analyses(modules)), metavar="analysis", help="%(choices)s")
         for folder in folders:
             added.add_argument(folder, help=f"the {folder} folder")
         return added
 
     segment = command("segment", _segment, "input", "output")
-    segment.add_argument("--segments", type=int, default=DEFAULT_SEGMENTS)
     command("countries", _countries, "input").add_argument("--sql", help=f"a query on the table {DEFAULT_TABLE}")
     audit = command("audit", _audit, "input")
     respond = command("respond", _respond, "input", "output")
     command("profile", _profile, "input")
     command("infer", _infer, "input").add_argument("--separator", default=";")
-    for seeded in (segment, respond):
+    command("run", _run, "data", modules=PLAN_MODULES).add_argument("--output", help="a folder for the result")
+    command("merge", _merge, "data", "output", modules=["upkeep"])
+    stream = command("stream", _stream, "data", "output", modules=["streams"])
+    watch = command("watch", _watch, "input", "output")
+    learn_segments = command("learn-segments", _learn_segments, "data", "output")
+    learn_response = command("learn-response", _learn_response, "data", "output")
+
+    for clustering in (segment, learn_segments):
+        clustering.add_argument("--segments", type=int, default=DEFAULT_SEGMENTS)
+    for seeded in (segment, respond, learn_segments):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for dated in (segment, audit):
         dated.add_argument("--date-order", choices=list(DATE_ORDERS.values()), default="dmy")
-
-    run = command("run", _run)
-    run.add_argument("analysis", choices=sorted(analyses()), metavar="analysis", help="see the command list")
-    run.add_argument("data_dir", help="the folder that holds the tables")
-    run.add_argument("--output", help="a folder in which to store the result")
+    for streaming in (stream, watch, learn_segments, learn_response):
+        streaming.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of ending")
     commands.add_parser("list", help="List the ready-made analyses.")
     return parser
 

@@ -46,7 +46,7 @@ class ContactTable:
         merged = (
             stored.join(calls, "contact_id", "full")
             .join(decisions, "contact_id", "left")
-            .select("contact_id", F.coalesce("new_call", "old_call").alias("call"), F.greatest("old", "new").alias("won"))
+            .withColumns({"call": F.coalesce("new_call", "old_call"), "won": F.greatest("old", "new")})
             .select("contact_id", "call.*", "won.decision", *(f"won.{name}" for name in DECISION_STAMP))
         )
         with self._table.folder.new_version("merge") as version:

@@ -37,18 +37,18 @@ class CustomerLedger:
             customers = rfm.from_invoices(version.write("postings", postings))
             self._table.write(version, customers.withColumn("status", F.lit("unchanged")))
 
-    def merge(self, messages: DataFrame, label: str) -> DataFrame:
+    def merge(self, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Add the messages that are new, and return the rows of the customers that they change.
 
         A delivery whose ``label`` is known is not read again. Any other may repeat earlier messages.
         """
-        if done := self._table.folder.find(label):
+        if label and (done := self._table.folder.find(label)):
             return self._table.changed_in(done)
         if not (earlier := self._table.updates()):
             raise FileNotFoundError(f"Start the ledger in {self._table.folder.path} before merging into it")
         posted = read_together(earlier, "postings")
         arrivals = Arrivals(purchases(messages, self._rules).select(*POSTING_COLUMNS).distinct())
-        with self._table.folder.new_version(label) as version:
+        with self._table.folder.new_version(label or "merge") as version:
             fresh = version.write("postings", arrivals.unseen(posted.where("message_id IS NOT NULL"), ["message_id"]))
             opened = arrivals.unseen(posted, INVOICE_KEY, among=fresh.select(*INVOICE_KEY).distinct())
             changed = self._table.write(version, _add_up(self._table.rows_for(arrivals), fresh, opened))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.values import month_start, total_money
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, distinct_messages, with_amounts
 from patronage.operators.joins import Arrivals
+from patronage.sources import filesystem
 from patronage.sources.tables import INVOICE_COLUMNS, SCHEMAS
 
 SCHEMA = f"message_id bigint, {SCHEMAS['invoice_lines']}, month_start date"
@@ -23,7 +24,9 @@ class InvoiceMonths:
         self._month = month_start(rules.invoiced_at()).alias("month_start")
 
     def start(self, lines: DataFrame) -> None:
-        """Create the table. Its folder must not exist."""
+        """Create the table, unless that has been done. The folder of an unfinished first load is an error."""
+        if filesystem.exists(self._spark, f"{self._folder}/_SUCCESS"):
+            return
         first = lines.select(F.lit(None).cast("bigint").alias("message_id"), *INVOICE_COLUMNS, self._month)
         first.write.partitionBy("month_start").parquet(self._folder)
 

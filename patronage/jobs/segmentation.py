@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import rfm, segments
+from patronage.operators import rfm, segment_reports, segments
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules
 from patronage.operators.sampling import DEFAULT_SEED
 from patronage.sources import exports
@@ -63,7 +63,7 @@ def segment_invoice_files(
             spark,
             [
                 lambda: version.write("segments", segmented),
-                lambda: version.write("summary", segments.profile(segmented)),
+                lambda: version.write("summary", segment_reports.profile(segmented)),
                 lambda: version.write("plot_data", segmented.select(*rfm.MEASURES, "segment")),
             ],
         )

@@ -56,7 +56,7 @@ def derivatives(model: ResponseModel, examples: DataFrame) -> Derivatives:
         yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
 
     starts = itertools.accumulate(map(len, model.layout.categories.values()), initial=1 + numbers)
-    places = (model.layout.index(column) + start for column, start in zip(model.layout.categories, starts, strict=False))
+    places = (model.layout.index(name) + start for name, start in zip(model.layout.categories, starts, strict=False))
     indexed = examples.select("label", *model.layout.numbers, *places)
     partial = indexed.mapInArrow(sum_partition, "entry bigint, value double")
     summed = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()

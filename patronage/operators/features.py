@@ -74,6 +74,11 @@ CAMPAIGN_FEATURES = FeatureSet(
     numbers=(*CLIENT_FEATURES.numbers, "duration", "campaign"),
     categories=(*CLIENT_FEATURES.categories, "contact_month"),
 )
+# What is known before dialling. A call's duration is not, so it cannot help to choose whom to call.
+PRE_CALL_FEATURES = FeatureSet(
+    numbers=(*CLIENT_FEATURES.numbers, "campaign", "previous"),
+    categories=(*CLIENT_FEATURES.categories, "contact_month", "contact", "poutcome"),
+)
 
 
 @dataclass(frozen=True)

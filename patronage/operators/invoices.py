@@ -220,6 +220,8 @@ def with_customer_totals(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES)
     priced = with_amounts(lines.where("customer_id IS NOT NULL"))
     priced = priced.withColumn("amount", F.when(rules.is_sale(), F.col("amount")))
     totals = priced.groupBy("customer_id").agg(
-        F.count("invoice_date").alias("customer_lines"), F.sum("amount").alias("customer_spend")
+        F.count("invoice_date").alias("customer_lines"),
+        F.sum("amount").alias("customer_spend"),
+        F.count("*").alias("all_lines"),
     )
-    return lookup_join(priced, totals, ["customer_id"])
+    return lookup_join(priced, totals, ["customer_id"], row_count="all_lines")

@@ -14,7 +14,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from patronage.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024**2
-HOT_KEY_SHARE = 0.001
+# A key with more rows than this is hot, and is split into slots of about this size.
+ROWS_PER_SLOT = 1_000_000
+# Any further key has too small a share of the rows to hold a join up.
+MAX_SALTED_KEYS = 100_000
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
@@ -36,20 +39,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: str | None = None
+) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has at most one row per key, whatever the skew of ``rows``.
 
-    A lookup that is measured to be small is broadcast. Otherwise only its rows for the most frequent
-    keys are, of which there are at most ``1 / HOT_KEY_SHARE``, and the other keys are shuffled.
+    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, with hot keys
+    salted. Finding those takes a pass over ``rows``, unless the lookup knows how many rows each key has:
+    ``row_count`` names that column, which is left out of the result.
     """
     lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return join_on(rows, F.broadcast(lookup), keys, how)
-    fingerprint = F.xxhash64(*keys)
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
-    hot = join_on(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
-    return hot.unionByName(join_on(rows.where(~is_hot), lookup, keys, how))
+    values = lookup.drop(row_count) if row_count else lookup
+    if fits_broadcast(values):
+        return join_on(rows, F.broadcast(values), keys, how)
+    counts = lookup.select(*keys, F.col(row_count).alias("count")) if row_count else rows.groupBy(*keys).count()
+    return _salted_join(rows, values, keys, how, counts)
 
 
 class Arrivals:
@@ -69,9 +73,31 @@ class Arrivals:
 
     def unseen(self, stored: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The delivery's rows, or those ``among`` rows derived from it, whose key ``stored`` lacks."""
-        known = self.matching(stored.select(*keys), keys).distinct()
-        rows = self.rows if among is None else among
-        return join_on(rows, F.broadcast(known) if self._is_small else known, keys, "left_anti")
+        stored = stored.select(*keys)
+        known = F.broadcast(self.matching(stored, keys).distinct()) if self._is_small else stored.distinct()
+        return join_on(self.rows if among is None else among, known, keys, "left_anti")
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: DataFrame) -> DataFrame:
+    """Deal each hot key's rows over as many slots as its ``count`` calls for, and copy its lookup row to each."""
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = materialize(
+        counts.where(F.col("count") > ROWS_PER_SLOT)
+        .groupBy(fingerprint.alias("_fingerprint"))
+        .agg(F.ceil(F.max("count") / ROWS_PER_SLOT).alias("_slots"))
+        .orderBy(F.desc("_slots"))
+        .limit(MAX_SALTED_KEYS)
+    )
+    slots = F.coalesce("_slots", F.lit(1))
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        sized = frame.join(F.broadcast(hot), fingerprint == F.col("_fingerprint"), "left")
+        return sized.withColumn("_salt", salt).drop(*hot.columns)
+
+    # Unlike a hash, the partition's number parts equal rows. Unlike a random one, a retry gets it again.
+    dealt = with_salt(rows, F.spark_partition_id() % slots)
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slots - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _variable_bytes(field: StructField) -> Column | None:

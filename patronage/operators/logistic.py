@@ -89,7 +89,8 @@ class ResponseModel:
 
     def status(self) -> Column:
         """``missing`` if a feature is null, ``unseen`` if a category is new to the model, else ``scored``."""
-        return F.when(~self.layout.is_complete(), "missing").when(self.layout.is_covered(), "scored").otherwise("unseen")
+        layout = self.layout
+        return F.when(~layout.is_complete(), "missing").when(layout.is_covered(), "scored").otherwise("unseen")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The model as a table, each column's categories relative to its last in text order."""
@@ -143,6 +144,14 @@ def fit_each(
     return concurrently(spark, fits)
 
 
+def spread_for_fit(examples: DataFrame, rows: int) -> DataFrame:
+    """Spread a modest table over as many tasks as repay their start. A large one is left where it lies."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if rows > cores * _MAX_ROWS_TO_REBALANCE_PER_CORE:
+        return examples
+    return examples.repartition(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
+
+
 def _encoded(examples: DataFrame, layout: Layout, keep: Sequence[str], rows: int) -> DataFrame:
     """``label``, the columns ``keep`` and a sparse ``features`` vector with a slot for every category.
 
@@ -152,7 +161,7 @@ def _encoded(examples: DataFrame, layout: Layout, keep: Sequence[str], rows: int
         layout.index(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": len(categories)}})
         for column, categories in layout.categories.items()
     )
-    encoded = _spread(examples.select("label", *keep, *layout.numbers, *indexes), rows)
+    encoded = spread_for_fit(examples.select("label", *keep, *layout.numbers, *indexes), rows)
     slots = [f"_slots_{column}" for column in layout.categories]
     if slots:
         encoder = OneHotEncoder(inputCols=list(layout.categories), outputCols=slots, dropLast=False)
@@ -161,14 +170,6 @@ def _encoded(examples: DataFrame, layout: Layout, keep: Sequence[str], rows: int
     return assembler.transform(encoded).select("label", *keep, "features")
 
 
-def _spread(frame: DataFrame, rows: int) -> DataFrame:
-    """Spread a modest table over as many tasks as repay their start. A large one is left where it lies."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if rows > cores * _MAX_ROWS_TO_REBALANCE_PER_CORE:
-        return frame
-    return frame.repartition(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
-
-
 def _fit(vectors: DataFrame, layout: Layout, classes: Mapping[int, int], balanced: bool) -> ResponseModel:
     if len(classes) < 2:
         return _constant_model(layout, classes)
@@ -183,4 +184,5 @@ def _fit(vectors: DataFrame, layout: Layout, classes: Mapping[int, int], balance
 
 def _constant_model(layout: Layout, classes: Mapping[int, int]) -> ResponseModel:
     logger.warning("The examples do not have both outcomes, so the model is constant")
-    return ResponseModel(layout, CERTAIN_LOG_ODDS * ((1 in classes) - (0 in classes)), (0.0,) * len(layout.slot_owners()))
+    intercept = CERTAIN_LOG_ODDS * ((1 in classes) - (0 in classes))
+    return ResponseModel(layout, intercept, (0.0,) * len(layout.slot_owners()))

@@ -112,10 +112,13 @@ def at_latest_times(all_moments: DataFrame) -> DataFrame:
 def lines_at_latest_times(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
     """The lines on some customer's latest time; ``own_latest`` tells if it is their own customer's."""
     dated = with_times(lines, rules).where("invoiced_at IS NOT NULL")
-    latest = materialize(dated.groupBy("customer_id").agg(F.max("invoiced_at").alias("_latest")))
+    latest = materialize(
+        dated.groupBy("customer_id").agg(F.max("invoiced_at").alias("_latest"), F.count("*").alias("_lines"))
+    )
     times = latest.select(F.col("_latest").alias("invoiced_at")).distinct()
-    kept = lookup_join(lookup_join(dated, times, ["invoiced_at"], "left_semi"), latest, ["customer_id"])
-    return kept.withColumn("own_latest", F.col("invoiced_at") == F.col("_latest")).drop("_latest")
+    kept = lookup_join(dated, times, ["invoiced_at"], "left_semi")
+    marked = lookup_join(kept, latest, ["customer_id"], row_count="_lines")
+    return marked.withColumn("own_latest", F.col("invoiced_at") == F.col("_latest")).drop("_latest")
 
 
 def spend_ranking(lines: DataFrame, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:

@@ -1,33 +1,32 @@
 """Customer segments: k-means clusters of scaled recency, frequency and monetary value."""
 
 import functools
-import itertools
 import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from fractions import Fraction
 from importlib import resources
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.literals import double_array, double_matrix, double_sql
-from patronage.functions.values import total_money
+from patronage.functions.literals import double_matrix
 from patronage.operators import kmeans, rfm
-from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, purchases
 from patronage.operators.joins import lookup_join
 from patronage.operators.kmeans import Cluster, Point
-from patronage.operators.ranking import exact_quantiles, top_per_group
 from patronage.operators.rfm import MEASURES
-from patronage.operators.sampling import DEFAULT_SEED, sample_per_group
+from patronage.operators.sampling import DEFAULT_SEED
 from patronage.sources import filesystem
-from patronage.sources.local import local_table
 from patronage.workspace import cached, concurrently, materialize
 
 DEFAULT_SEGMENTS = 3
 
+# Points are spread thinly until a fit has enough tasks, and after that only as far as memory requires.
+_MIN_POINTS_PER_TASK = 50_000
+_MAX_POINTS_PER_TASK = 2_000_000
+_ENOUGH_TASKS = 200
+
 
 def scaled_point(divisors: Sequence[float]) -> Column:
     """The three measures, each divided by its divisor and not centred. A divisor of 0 gives 0."""
@@ -112,9 +111,10 @@ class Population:
     def _points(self) -> DataFrame:
         # MLlib draws its start partition by partition. A layout that depends on the rows alone, not on
         # the input files or the size of the cluster, makes a seeded fit repeatable.
-        partitions = max(1, min(self.size // 50_000, 200), self.size // 2_000_000)
-        laid_out = self._members.repartition(partitions, "customer_id", "recency")
-        return laid_out.sortWithinPartitions("customer_id", "recency").select(scaled_point(self.divisors).alias("point"))
+        tasks = max(1, min(self.size // _MIN_POINTS_PER_TASK, _ENOUGH_TASKS), self.size // _MAX_POINTS_PER_TASK)
+        key = ("customer_id", "recency")
+        laid_out = self._members.repartition(tasks, *key).sortWithinPartitions(*key)
+        return laid_out.select(scaled_point(self.divisors).alias("point"))
 
 
 def segment(customers: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -141,106 +141,17 @@ def segment_per_group(
         *(F.avg(F.col(measure).cast("double")).alias(f"_mean_{measure}") for measure in MEASURES),
         *(_deviation(measure).alias(f"_deviation_{measure}") for measure in MEASURES),
     )
-    # Centring moves all of a group's points alike, so it changes no segment.
-    coordinates = (
-        F.coalesce(F.try_divide(F.col(measure).cast("double") - F.col(f"_mean_{measure}"), f"_deviation_{measure}"), F.lit(0.0))
-        for measure in MEASURES
-    )
-    points = lookup_join(customers, scales, group).select(*customers.columns, "group_size", F.array(*coordinates).alias("point"))
-    points = materialize(points)
-    centres = kmeans.fit_per_group(points, group, k, len(MEASURES), seed)
-    return kmeans.with_nearest(lookup_join(points, centres, group), k, len(MEASURES)).select(*customers.columns, "segment")
-
-
-def profile(segmented: DataFrame) -> DataFrame:
-    """The size and the mean unscaled measures of each segment, in segment order."""
-    means = (F.avg(F.col(measure).cast("double")).alias(f"mean_{measure}") for measure in MEASURES)
-    return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means).orderBy("segment")
-
-
-def plot_points(customers: DataFrame, per_segment: int, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit segments and draw ``per_segment`` customers from each, with its ``centre`` and full size."""
-    population = Population(customers)
-    fitted = population.fit(k, seed)
-    assigned = fitted.model.assign(population.customers).drop("distance")
-    sizes = F.lit([cluster.size for cluster in fitted.clusters]).cast("array<bigint>")
-    return sample_per_group(assigned, "customer_id", ["segment"], per_segment, seed).withColumns(
-        {"centre": F.get(double_matrix(fitted.model.centres), "segment"), "segment_size": F.get(sizes, "segment")}
-    )
-
-
-def density_grid(segmented: DataFrame, bins: int) -> DataFrame:
-    """Count all customers per segment in a grid of ``bins`` by ``bins`` cells, for each pair of measures.
-
-    An axis runs from the measure's 1st to its 99th percentile, and its end cells take what lies beyond.
-    ``x_from`` and ``y_from`` are a cell's lower edges.
-    """
-    segmented = materialize(segmented.select(*MEASURES, "segment"))
-    limits = exact_quantiles(segmented, MEASURES, [Fraction(1, 100), Fraction(99, 100)])
-
-    def axis(name: str, measure: str) -> str:
-        low, high = (limit or 0 for limit in limits[measure])
-        cell = f"{bins} * ({measure} - {low}) DIV {high - low}" if high > low else "0"
-        number = f"CAST(least(greatest({cell}, 0), {bins - 1}) AS int)"
-        edge = f"{double_sql(low)} + {number} * {double_sql((high - low) / bins)}"
-        return f"'{measure}' AS {name}_measure, {number} AS {name}_bin, {edge} AS {name}_from"
-
-    pairs = (f"struct({axis('x', x)}, {axis('y', y)})" for x, y in itertools.combinations(MEASURES, 2))
-    cells = segmented.selectExpr(f"inline(array({', '.join(pairs)}))", "segment")
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("customers"))
-
-
-def with_silhouettes(customers: DataFrame, fitted: Segmentation) -> DataFrame:
-    """Add the ``segment`` and the squared-Euclidean ``silhouette`` of the customers that were fitted.
-
-    The mean squared distance to a segment's members is the squared distance to their mean plus their
-    variance, so no pair of customers is ever formed.
-    """
-    clusters, own = fitted.clusters, F.col("segment")
-    point = scaled_point(fitted.model.divisors)
-    to_members = F.zip_with(
-        double_matrix(cluster.mean for cluster in clusters),
-        double_array(cluster.scatter / cluster.size for cluster in clusters),
-        lambda mean, variance: sum(((point[axis] - mean[axis]) ** 2 for axis in range(len(MEASURES))), variance),
-    )
-    size = F.get(double_array(cluster.size for cluster in clusters), own)
-    within = F.try_divide(F.get("_to_members", own) * size, size - 1)
-    between = F.array_min(F.filter("_to_members", lambda _, number: number != own))
-    silhouette = F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0))
-    measured = fitted.model.assign(customers).withColumn("_to_members", to_members)
-    return measured.withColumn("silhouette", silhouette).drop("distance", "_to_members")
-
-
-def with_agreement(customers: DataFrame, seeds: Sequence[int], k: int = DEFAULT_SEGMENTS) -> DataFrame:
-    """Fit once per seed; add each customer's ``segments`` and the share of fits that give the commonest."""
-    population = Population(customers)
-    assigned, names = population.customers, [f"_fit_{number}" for number in range(len(seeds))]
-    for name, fitted in zip(names, population.fit_each([(k, seed) for seed in seeds]), strict=True):
-        assigned = fitted.model.assign(assigned).drop("distance").withColumnRenamed("segment", name)
-    votes = F.transform("segments", lambda mine: F.size(F.filter("segments", lambda other: other == mine)))
-    collected = assigned.withColumn("segments", F.array(*names)).drop(*names)
-    return collected.withColumn("agreement", F.array_max(votes) / len(seeds))
-
-
-def elbow(costs: dict[int, float]) -> int:
-    """Choose a number of segments from the costs of consecutive numbers.
-
-    That is the first number after which one more segment gains less than the one before did, the first
-    gain being compared with 0; failing that, the last number but one.
-    """
-    gains = {k: costs[k] - costs[k + 1] for k in sorted(costs)[:-1]}
-    return next((k for k, gain in gains.items() if gain < gains.get(k - 1, 0)), max(gains))
 
+    def standardised(measure: str) -> Column:
+        # Centring moves all of a group's points alike, so it changes no segment.
+        centred = F.col(measure).cast("double") - F.col(f"_mean_{measure}")
+        return F.coalesce(F.try_divide(centred, f"_deviation_{measure}"), F.lit(0.0))
 
-def cost_curve(customers: DataFrame, max_k: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The centres and cost of a fit for each ``k`` from 2 to ``max_k``; ``chosen`` marks the elbow."""
-    if max_k < 3:
-        raise ValueError(f"An elbow needs at least two costs, so max_k cannot be {max_k}")
-    counts = range(2, max_k + 1)
-    fits = dict(zip(counts, Population(customers).fit_each([(k, seed) for k in counts]), strict=True))
-    chosen = elbow({k: fitted.cost for k, fitted in fits.items()})
-    rows = [(k, fitted.model.centres, fitted.cost, k == chosen) for k, fitted in fits.items()]
-    return local_table(customers.sparkSession, rows, "k int, centres array<array<double>>, cost double, chosen boolean")
+    point = F.array(*map(standardised, MEASURES)).alias("point")
+    points = materialize(lookup_join(customers, scales, group).select(*customers.columns, "group_size", point))
+    centres = kmeans.fit_per_group(points, group, k, len(MEASURES), seed)
+    assigned = kmeans.with_nearest(lookup_join(points, centres, group), k, len(MEASURES))
+    return assigned.select(*customers.columns, "segment")
 
 
 def refine(customers: DataFrame, model: SegmentModel, passes: int) -> tuple[SegmentModel, list[int]]:
@@ -253,59 +164,6 @@ def refine(customers: DataFrame, model: SegmentModel, passes: int) -> tuple[Segm
     return replace(model, centres=tuple(centres)), sizes
 
 
-def migration(stored: DataFrame, added: DataFrame, model: SegmentModel, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
-    """Count the customers per segment before and after the ``added`` lines join the ``stored`` ones."""
-    tagged = stored.withColumn("is_stored", F.lit(True)).unionByName(added.withColumn("is_stored", F.lit(False)))
-    is_stored = F.col("is_stored")
-    customers = (
-        purchases(tagged, rules)
-        .groupBy("customer_id", "invoice_no")
-        .agg(
-            F.max(F.when(is_stored, F.col("recency"))).alias("old_recency"),
-            F.max("recency").alias("new_recency"),
-            F.sum(F.when(is_stored, F.col("amount"))).alias("old_amount"),
-            F.sum(F.when(~is_stored, F.col("amount"))).alias("added_amount"),
-        )
-        .groupBy("customer_id")
-        .agg(
-            F.max("old_recency").alias("recency"),
-            F.count("old_recency").alias("frequency"),
-            total_money("old_amount").alias("monetary"),
-            F.max("new_recency").alias("new_recency"),
-            F.count("*").alias("new_frequency"),
-            total_money("added_amount").alias("added"),
-        )
-    )
-    after = model.assign(customers).select(
-        F.col("segment").alias("segment_before"),
-        F.col("new_recency").alias("recency"),
-        F.col("new_frequency").alias("frequency"),
-        (F.col("monetary") + F.col("added")).alias("monetary"),
-        "added",
-    )
-    return (
-        model.assign(after)
-        .groupBy("segment_before", F.col("segment").alias("segment_after"))
-        .agg(F.count("*").alias("customers"), total_money("added").alias("added_monetary"))
-    )
-
-
-def top_products(lines: DataFrame, model: SegmentModel, count: int, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
-    """Per segment, the ``count`` articles on which its customers spend most, and their ``buyers``."""
-    segments = model.assign(rfm.history(lines, rules=rules)).select("customer_id", "segment")
-    bought = lookup_join(purchases(lines.where("stock_code IS NOT NULL"), rules), segments, ["customer_id"])
-    spend = bought.groupBy("segment", "stock_code").agg(total_money("amount").alias("spend"))
-    best = materialize(top_per_group(spend, ["segment"], [F.desc("spend"), F.asc("stock_code")], count))
-    # Counting distinct buyers only for the few winners avoids a shuffle nearly as large as the table.
-    winners = [row.stock_code for row in best.select("stock_code").collect()]
-    buyers = (
-        bought.where(F.col("stock_code").isin(winners))
-        .groupBy("segment", "stock_code")
-        .agg(F.count_distinct("customer_id").alias("buyers"))
-    )
-    return best.join(buyers, ["segment", "stock_code"]).select("segment", "position", "stock_code", "spend", "buyers")
-
-
 def _deviation(measure: str) -> Column:
     # Rounding can leave a tiny deviation for equal values, which would blow them up instead of giving 0.
     return F.when(F.min(measure) < F.max(measure), F.stddev_samp(measure)).otherwise(0.0)

@@ -31,7 +31,8 @@ def wald_tests(model: ResponseModel, examples: DataFrame) -> DataFrame:
         left = curvature[np.ix_(own, own)] - explained
         freedom = int((np.linalg.eigvalsh(left) > math.sqrt(_NEGLIGIBLE)).sum())
         statistic = max(0.0, float(parameters[own] @ left @ parameters[own]))
-        rows.append((feature, freedom, *((statistic, chi_square_tail(statistic, freedom)) if freedom else (None, None))))
+        test = (statistic, chi_square_tail(statistic, freedom)) if freedom else (None, None)
+        rows.append((feature, freedom, *test))
     schema = "feature string, degrees_of_freedom int, chi_square double, p_value double"
     return local_table(examples.sparkSession, rows, schema)
 

@@ -40,7 +40,8 @@ FROM campaign_contacts
 NEXT_ATTEMPTS = "SELECT contact_id, campaign, CAST(campaign AS BIGINT) + 1 AS next_attempt FROM campaign_contacts"
 
 SAMPLED_CONTACTS = """
-SELECT * FROM campaign_contacts WHERE CAST('0x' || md5('sample-42:' || contact_id)[:12] AS BIGINT) < (1::BIGINT << 48) // 20
+SELECT * FROM campaign_contacts
+WHERE CAST('0x' || md5('sample-42:' || contact_id)[:12] AS BIGINT) < (1::BIGINT << 48) // 20
 """
 
 SPLIT_SIDES = """
@@ -105,7 +106,9 @@ GROUP BY month_no, campaign
 
 CATEGORY_DRIFT = f"""
 WITH sides AS (
-    SELECT *, false AS is_new FROM campaign_contacts UNION ALL BY NAME SELECT DISTINCT *, true AS is_new FROM contact_feed
+    SELECT *, false AS is_new FROM campaign_contacts
+    UNION ALL BY NAME
+    SELECT DISTINCT *, true AS is_new FROM contact_feed
 ), counts AS (
     SELECT attribute, category, count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows,
            old_rows / nullif(sum(old_rows) OVER own, 0) - new_rows / nullif(sum(new_rows) OVER own, 0) AS gap

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import invoices, rfm
+from patronage.operators import evaluation, invoices, repurchase, response, rfm
+from patronage.operators.repurchase import REPURCHASE_FEATURES
 from patronage.operators.segments import Population, scaled_point
 from patronage.sources.tables import read_table
 from patronage.sources.versions import VersionedFolder
@@ -54,3 +55,12 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross spend, returns and net spend per customer."""
     return invoices.returns_by_customer(read_table(spark, data_dir, "invoice_lines"))
+
+
+def customer_repurchase_model(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Each customer's chance of buying in the history's last ``days``, foretold from their measures before."""
+    customers = materialize(repurchase.customers_at_cutoff(read_table(spark, data_dir, "invoice_lines"), days))
+    examples = response.split_examples(customers, REPURCHASE_FEATURES, "customer_id")
+    scored = response.train_and_score(examples, REPURCHASE_FEATURES)
+    evaluation.report_metrics(scored.where("is_test"), "Repurchase model on test customers")
+    return scored.select("customer_id", *rfm.MEASURES, "is_test", "label", "probability", "prediction")

@@ -33,7 +33,8 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector of client attributes and one label per usable contact."""
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    return features.feature_vectors(contacts, CLIENT_FEATURES, Order.FREQUENCY).select("contact_id", "features", "label")
+    encoded = features.feature_vectors(contacts, CLIENT_FEATURES, Order.FREQUENCY)
+    return encoded.select("contact_id", "features", "label")
 
 
 def campaign_features(spark: SparkSession, data_dir: str) -> DataFrame:

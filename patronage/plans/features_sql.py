@@ -51,7 +51,8 @@ INDEXES_BY_FREQUENCY = _indexes("campaign_contacts", [*_CLIENT, "decision"], _BY
 INDEXES_BY_TEXT = _indexes(_RECODED, [*_CLIENT, "decision", "contact_month"], _BY_TEXT)
 
 ONE_HOT_VECTORS = f"""
-SELECT contact_id, {", ".join(f"CASE WHEN {name} IS NOT NULL THEN {_slots(name)} END AS {name}_vec" for name in _CLIENT)}
+SELECT contact_id,
+       {", ".join(f"CASE WHEN {name} IS NOT NULL THEN {_slots(name)} END AS {name}_vec" for name in _CLIENT)}
 FROM campaign_contacts, {_lists("campaign_contacts", _CLIENT, _BY_FREQUENCY)}
 """
 

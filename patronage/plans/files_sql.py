@@ -82,4 +82,6 @@ _READABLE = " AND ".join(
     rf"coalesce(regexp_full_match(lines.{name}, ' *[+-]?\d{{1,9}} *'), true)" for name in CONTACT_EXPORT.integers
 )
 
-ACCEPTED_CONTACT_RECORDS = f"SELECT line_id, {_TYPED} FROM {_CONTACT_LINES} AS lines WHERE len(fields) = 17 AND {_READABLE}"
+ACCEPTED_CONTACT_RECORDS = f"""
+SELECT line_id, {_TYPED} FROM {_CONTACT_LINES} AS lines WHERE len(fields) = 17 AND {_READABLE}
+"""

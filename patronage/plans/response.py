@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import evaluation, response
+from patronage.operators import evaluation, response, sampling, vectors
 from patronage.operators.contacts import SUBSCRIPTION
-from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, FeatureSet
+from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
 from patronage.operators.logistic import ResponseModel, fit_response
 from patronage.operators.significance import wald_tests
+from patronage.plans.features import campaign_features
 from patronage.sources.tables import read_table
+from patronage.sources.versions import VersionedFolder
 from patronage.workspace import scratch_path
 
 LONG_CALL_SECONDS = 750
@@ -37,6 +39,14 @@ def balanced_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("contact_id", "label", "probability", "prediction")
 
 
+def feature_vector_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows under a model trained on the ready-made ``campaign_features``. Its figures are logged."""
+    sides = sampling.split(campaign_features(spark, data_dir), "contact_id")
+    test = vectors.train_and_test(sides["train"], sides["test"]).test
+    evaluation.report_metrics(test, "Vector model on test rows")
+    return test.select("contact_id", "label", "probability", "prediction")
+
+
 def campaign_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign model's confusion counts, accuracy and recall on training and on test rows."""
     return response.metrics_by_side(_scored(spark, data_dir))
@@ -65,6 +75,11 @@ def hypothesis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.compare_models(examples, {"client": CLIENT_FEATURES, "campaign": CAMPAIGN_FEATURES})
 
 
+def pre_call_gains_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers in each tenth of the test rows, ranked by only what is known before dialling."""
+    return evaluation.gains_deciles(_scored(spark, data_dir, PRE_CALL_FEATURES).where("is_test"), "contact_id")
+
+
 def response_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign model's accuracy and recall on each of four rotating test quarters."""
     folds = response.cross_validate(read_table(spark, data_dir, "campaign_contacts"), CAMPAIGN_FEATURES, "contact_id")
@@ -105,15 +120,18 @@ def baseline_metrics_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another yardstick, per job: the rule that whoever subscribed last time will again."""
     examples = SUBSCRIPTION.examples(read_table(spark, data_dir, "campaign_contacts"))
     prediction = F.col("poutcome").eqNullSafe("success").cast("int")
-    return evaluation.binary_metrics(examples.withColumn("prediction", prediction), ["job"]).drop("contacts", "positives")
-
-
-def saved_campaign_model(spark: SparkSession, data_dir: str) -> ResponseModel:
-    """Fit the campaign model on all usable contacts, save it, and return the saved copy."""
-    path = f"{scratch_path(spark, 'campaign-model')}/model.json"
-    examples = CAMPAIGN_FEATURES.examples(read_table(spark, data_dir, "campaign_contacts"))
-    fit_response(examples, CAMPAIGN_FEATURES).save(spark, path)
-    return ResponseModel.load(spark, path)
+    metrics = evaluation.binary_metrics(examples.withColumn("prediction", prediction), ["job"])
+    return metrics.drop("contacts", "positives")
+
+
+def saved_campaign_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> ResponseModel:
+    """The campaign model saved in ``folder``. If there is none yet, it is fitted on all usable contacts."""
+    models = VersionedFolder(spark, folder or scratch_path(spark, "campaign-model"))
+    if not models.versions():
+        examples = CAMPAIGN_FEATURES.examples(read_table(spark, data_dir, "campaign_contacts"))
+        with models.new_version() as version:
+            fit_response(examples, CAMPAIGN_FEATURES).save(spark, f"{version.path}/model.json")
+    return ResponseModel.load(spark, f"{models.latest().path}/model.json")
 
 
 def _scored(

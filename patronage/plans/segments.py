@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import rfm, segments
+from patronage.operators import rfm, segment_quality, segment_reports, segments
 from patronage.operators.invoices import distinct_messages
 from patronage.operators.segments import Population, SegmentModel
 from patronage.plans.customers import rfm_history
@@ -22,30 +22,30 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the mean measures of each of three segments."""
-    return segments.profile(customer_segments(spark, data_dir))
+    return segment_reports.profile(customer_segments(spark, data_dir))
 
 
 def segment_plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random thousand customers of each of three segments, few enough to plot."""
-    return segments.plot_points(rfm_history(spark, data_dir), per_segment=1000)
+    return segment_reports.plot_points(rfm_history(spark, data_dir), per_segment=1000)
 
 
 def segment_count_elbow(spark: SparkSession, data_dir: str, max_k: int = 9) -> DataFrame:
     """The cost of 2 to ``max_k`` segments, and the number that the elbow rule chooses."""
-    return segments.cost_curve(rfm_history(spark, data_dir), max_k)
+    return segment_quality.cost_curve(rfm_history(spark, data_dir), max_k)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each customer sits in their segment, from -1 to 1. The mean is logged."""
     population = Population(rfm_history(spark, data_dir))
-    scored = segments.with_silhouettes(population.customers, population.fit())
+    scored = segment_quality.with_silhouettes(population.customers, population.fit())
     logger.info("Mean silhouette: %s", scored.agg(F.avg("silhouette")).first()[0])
     return scored.select("customer_id", "segment", "silhouette")
 
 
 def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment under five different random starts, and how far those agree."""
-    agreed = segments.with_agreement(rfm_history(spark, data_dir), seeds=range(5))
+    agreed = segment_quality.with_agreement(rfm_history(spark, data_dir), seeds=range(5))
     return agreed.select("customer_id", "segments", "agreement")
 
 
@@ -67,7 +67,7 @@ def segment_assign_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers of the standard segments, counted in a grid for a plot of each pair of measures."""
-    return segments.density_grid(segment_assign_saved(spark, data_dir), bins=20)
+    return segment_reports.density_grid(segment_assign_saved(spark, data_dir), bins=20)
 
 
 def segment_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def segment_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between the standard segments when the feed's lines are added."""
     added = distinct_messages(read_table(spark, data_dir, "invoice_feed")).drop("message_id")
-    return segments.migration(read_table(spark, data_dir, "invoice_lines"), added, SegmentModel.standard())
+    return segment_reports.migration(read_table(spark, data_dir, "invoice_lines"), added, SegmentModel.standard())
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles on which the customers of each standard segment spend most."""
-    return segments.top_products(read_table(spark, data_dir, "invoice_lines"), SegmentModel.standard(), count=10)
+    return segment_reports.top_products(read_table(spark, data_dir, "invoice_lines"), SegmentModel.standard(), count=10)

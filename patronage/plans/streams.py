@@ -1,4 +1,8 @@
-"""The tables that the streams leave behind once they have caught up with the feeds."""
+"""The tables that the streams leave behind once they have caught up with the feeds.
+
+Given the ``folder`` of an earlier run, a stream goes on where that stopped. Given ``every``, a trigger
+interval such as ``"1 minute"``, it keeps running.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,38 +13,49 @@ from patronage.streaming import contacts, invoices
 from patronage.workspace import scratch_path
 
 
-def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invoice_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each invoice message exactly once, typed."""
-    folder = scratch_path(spark, "invoice-ingest")
-    invoices.ingest(stream_table(spark, data_dir, "invoice_feed"), folder).awaitTermination()
+    folder = folder or scratch_path(spark, "invoice-ingest")
+    invoices.ingest(stream_table(spark, data_dir, "invoice_feed"), folder, every).awaitTermination()
     return invoices.ingested(spark, folder)
 
 
-def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rfm_segments(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each customer's measures over the feed, and their segment under the standard model."""
-    folder = scratch_path(spark, "tracked-customers")
+    folder = folder or scratch_path(spark, "tracked-customers")
     messages = stream_table(spark, data_dir, "invoice_feed")
-    invoices.track_customers(messages, SegmentModel.standard(), folder).awaitTermination()
+    invoices.track_customers(messages, SegmentModel.standard(), folder, every).awaitTermination()
     return invoices.tracked_customers(spark, folder)
 
 
-def stream_daily_country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_country_spend(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Lines, customers and spend per day of sale and country."""
-    folder = scratch_path(spark, "tracked-days")
-    invoices.track_days(stream_table(spark, data_dir, "invoice_feed"), folder).awaitTermination()
+    folder = folder or scratch_path(spark, "tracked-days")
+    invoices.track_days(stream_table(spark, data_dir, "invoice_feed"), folder, every).awaitTermination()
     return invoices.tracked_days(spark, folder)
 
 
-def stream_contact_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contact_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each logged call's score under the saved campaign model, or the reason why it has none."""
-    folder, model = scratch_path(spark, "call-scores"), saved_campaign_model(spark, data_dir)
-    contacts.score_calls(stream_table(spark, data_dir, "contact_feed"), model, folder).awaitTermination()
+    folder = folder or scratch_path(spark, "call-scores")
+    model = saved_campaign_model(spark, data_dir, f"{folder}/model")
+    contacts.score_calls(stream_table(spark, data_dir, "contact_feed"), model, folder, every).awaitTermination()
     return contacts.scores(spark, folder)
 
 
-def stream_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contact_outcomes(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Labelled examples: each decision that followed its call within 30 days."""
-    folder = scratch_path(spark, "call-outcomes")
+    folder = folder or scratch_path(spark, "call-outcomes")
     calls, outcomes = stream_table(spark, data_dir, "contact_feed"), stream_table(spark, data_dir, "contact_outcomes")
-    contacts.pair_outcomes(calls, outcomes, folder).awaitTermination()
+    contacts.pair_outcomes(calls, outcomes, folder, every).awaitTermination()
     return contacts.pairs(spark, folder)

@@ -1,4 +1,7 @@
-"""Bringing stored tables up to date with the feeds."""
+"""Bringing stored tables up to date with the feeds.
+
+Given the ``folder`` of an earlier run, each adds what is new since then and leaves the rest as it is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +13,30 @@ from patronage.sources.tables import read_table
 from patronage.workspace import scratch_path
 
 
-def rfm_incremental_merge(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def rfm_incremental_merge(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """The stored customer measures after working off the feed in several deliveries, oldest first."""
-    ledger = CustomerLedger(spark, scratch_path(spark, "customer-ledger"))
+    ledger = CustomerLedger(spark, folder or scratch_path(spark, "customer-ledger"))
     ledger.start(read_table(spark, data_dir, "invoice_lines"))
     feed = read_table(spark, data_dir, "invoice_feed")
     bounds = delivery_bounds(feed, "sent_at", deliveries)
     for number in range(len(bounds) + 1):
-        ledger.merge(feed.where(delivery_number("sent_at", bounds) == number), f"delivery-{number}")
+        ledger.merge(feed.where(delivery_number("sent_at", bounds) == number))
     return ledger.customers()
 
 
-def invoice_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_month_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Lines and amount per month of the stored invoice table, after the feed has been added to it."""
-    table = InvoiceMonths(spark, scratch_path(spark, "invoice-months"))
+    table = InvoiceMonths(spark, folder or scratch_path(spark, "invoice-months"))
     table.start(read_table(spark, data_dir, "invoice_lines"))
     table.add(read_table(spark, data_dir, "invoice_feed"))
     return table.report()
 
 
-def contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored contact table after newly logged calls and late decisions have been merged in."""
-    table = ContactTable(spark, scratch_path(spark, "contact-table"))
+    table = ContactTable(spark, folder or scratch_path(spark, "contact-table"))
     table.start(read_table(spark, data_dir, "campaign_contacts"))
     table.merge(read_table(spark, data_dir, "contact_feed"), read_table(spark, data_dir, "contact_outcomes"))
     return table.contacts()

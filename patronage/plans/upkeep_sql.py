@@ -4,7 +4,8 @@ from patronage.plans.values_sql import AMOUNT, INVOICED_AT, IS_DECIDED, LINES_WI
 
 MERGED_MEASURES = f"""
 SELECT customer_id, max(recency) AS recency, count(DISTINCT invoice_no) AS frequency, sum(amount) AS monetary,
-       CASE WHEN bool_and(is_stored) THEN 'unchanged' WHEN bool_or(is_stored) THEN 'updated' ELSE 'inserted' END AS status
+       CASE WHEN bool_and(is_stored) THEN 'unchanged' WHEN bool_or(is_stored) THEN 'updated' ELSE 'inserted' END
+           AS status
 FROM {purchases(LINES_WITH_FEED)}
 GROUP BY customer_id
 """

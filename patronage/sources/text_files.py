@@ -39,12 +39,13 @@ def number_lines(text: DataFrame) -> DataFrame:
     before = F.col("_until") - F.col("_lines")
     offsets = counted.select(
         *_BLOCK,
+        "_lines",
         (before - F.col("_first")).alias("_shift"),
         F.min(before).over(Window.partitionBy("file_path")).alias("_file_start"),
     )
     line_id = F.col("_read") + F.col("_shift")
     encoded_name = F.substring_index("file_path", "/", -1)
-    return lookup_join(lines, offsets, _BLOCK).select(
+    return lookup_join(lines, offsets, _BLOCK, row_count="_lines").select(
         line_id.alias("line_id"),
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (line_id - F.col("_file_start") + 1).alias("line_no"),

@@ -18,6 +18,10 @@ PAIR_SCHEMA = (
     "outcome_id bigint, contact_id bigint, logged_at timestamp_ntz, decided_at timestamp_ntz,"
     " label int, wait_seconds bigint"
 )
+# Part of a stream's state, which cannot be resumed under another number.
+OUTCOME_SLOTS = 4096
+
+_SLOT_KEY = ["contact_id", "slot"]
 
 
 def score_calls(calls: DataFrame, model: ResponseModel, folder: str, every: str | None = None) -> StreamingQuery:
@@ -32,20 +36,21 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_outcomes(
-    calls: DataFrame, outcomes: DataFrame, folder: str, every: str | None = None, days: int = 30, spread: int = 4
+    calls: DataFrame, outcomes: DataFrame, folder: str, every: str | None = None, days: int = 30
 ) -> StreamingQuery:
     """Append each decision made within ``days`` of its call to the table that ``pairs`` reads.
 
-    One contact can have any number of outcomes. They are dealt over ``spread`` slots, each of which
-    gets a copy of the call. ``spread`` is part of the state and cannot change between restarts.
+    One contact can have any number of outcomes, so they are dealt over slots. A first join copies each
+    call to just the slots that its outcomes use, and a second pairs calls and outcomes within a slot.
     """
-    logged = once_per_key(calls.select("contact_id", "logged_at"), ["contact_id"])
-    logged = logged.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     decided = SUBSCRIPTION.examples(outcomes).select("outcome_id", "contact_id", "decided_at", "label")
-    decided = once_per_key(decided, ["outcome_id"]).withColumn("slot", F.pmod(F.hash("outcome_id"), F.lit(spread)))
+    decided = decided.withColumn("slot", F.pmod(F.hash("outcome_id"), F.lit(OUTCOME_SLOTS)))
+    slots_in_use = once_per_key(decided.select(*_SLOT_KEY), _SLOT_KEY)
+    logged = once_per_key(calls.select("contact_id", "logged_at"), ["contact_id"]).join(slots_in_use, "contact_id")
     logged_at, decided_at = F.col("logged_at"), F.col("decided_at")
     paired = (
-        decided.join(logged, ["contact_id", "slot"])
+        once_per_key(decided, ["outcome_id"])
+        .join(logged, _SLOT_KEY)
         .where(decided_at.between(logged_at, logged_at + F.make_dt_interval(F.lit(days))))
         .withColumn("wait_seconds", seconds_between(logged_at, decided_at))
     )

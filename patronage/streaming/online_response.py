@@ -42,7 +42,8 @@ class OnlineResponse:
             return
         examples = self._features.examples(contacts)
         learner = Learner.from_fit(fit_response(examples, self._features), examples)
-        no_calls, no_outcomes = (local_table(self._spark, [], SCHEMAS[name]) for name in ("contact_feed", "contact_outcomes"))
+        no_calls = local_table(self._spark, [], SCHEMAS["contact_feed"])
+        no_outcomes = local_table(self._spark, [], SCHEMAS["contact_outcomes"])
         with self._calls.folder.new_version(HISTORY) as version:
             self._calls.write(version, self._news(self._events(no_calls, no_outcomes), learner.model, step=0))
             _save(version, learner)

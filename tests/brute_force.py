@@ -57,15 +57,17 @@ def assert_settled(points: np.ndarray, segments: Sequence[int], k: int = 3) -> N
     distinct = len(np.unique(points, axis=0))
     assert set(segments) == set(range(min(k, distinct)))
     assert len(np.unique(np.column_stack([points, segments]), axis=0)) == distinct
-    distances = squared_distances(points, [points[segments == number].mean(axis=0) for number in range(max(segments) + 1)])
+    means = [points[segments == number].mean(axis=0) for number in range(max(segments) + 1)]
+    distances = squared_distances(points, means)
     assert distances.min(axis=1).sum() >= 0.99 * distances[np.arange(len(points)), segments].sum() - 1e-18
 
 
 def usable(contacts: pd.DataFrame, features: FeatureSet, key: str = "contact_id") -> pd.DataFrame:
     """The decided, complete contacts by key, with their ``label``, ``fold`` and ``is_test``."""
-    rows = contacts[contacts.decision.isin(["yes", "no"])].dropna(subset=list(features.columns)).set_index(key)
-    folds = [int(hashlib.md5(f"42:{number}".encode()).hexdigest()[0], 16) // 4 for number in rows.index]
-    return rows.assign(label=(rows.decision == "yes").astype(int), fold=folds, is_test=np.array(folds) == 3).sort_index()
+    decision = features.outcome.column
+    rows = contacts[contacts[decision].isin(["yes", "no"])].dropna(subset=list(features.columns)).set_index(key)
+    folds = np.array([int(hashlib.md5(f"42:{number}".encode()).hexdigest()[0], 16) // 4 for number in rows.index])
+    return rows.assign(label=(rows[decision] == "yes").astype(int), fold=folds, is_test=folds == 3).sort_index()
 
 
 class ExactFit:
@@ -96,7 +98,8 @@ class ExactFit:
 
     def rarest_count(self, rows: pd.DataFrame) -> pd.Series:
         """Per row, the number of training rows of its rarest category."""
-        return pd.concat([rows[name].map(counts).fillna(0) for name, counts in self._counts.items()], axis=1).min(axis=1)
+        per_column = [rows[name].map(counts).fillna(0) for name, counts in self._counts.items()]
+        return pd.concat(per_column, axis=1).min(axis=1)
 
     def bounds(self, rows: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
         """The probabilities that count as right: close to the exact ones, or any for a rare category."""

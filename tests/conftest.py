@@ -1,9 +1,11 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from patronage.session import build_session
 from tests import made_up
+from tests.brute_force import query
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,23 @@ def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+def unpack(data_dir: str, table: str, folder: Path) -> str:
+    """Write a table of lines out as the files that it stands for."""
+    for name, lines in query(data_dir, f"FROM {table} ORDER BY line_no").groupby("file_name"):
+        (folder / name).write_text("\n".join(lines.line_text) + "\n")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def invoice_folder(small_dir, tmp_path_factory):
+    return unpack(small_dir, "invoice_files", tmp_path_factory.mktemp("invoices"))
+
+
+@pytest.fixture(scope="session")
+def contact_folder(small_dir, tmp_path_factory):
+    return unpack(small_dir, "contact_files", tmp_path_factory.mktemp("contacts"))
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -49,5 +68,6 @@ def data_dir(request):
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    """Take the paths meant for tables that are too large to broadcast."""
+    """Take the paths meant for tables that are too large to broadcast and have hot keys."""
     monkeypatch.setattr("patronage.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("patronage.operators.joins.ROWS_PER_SLOT", 20)

@@ -25,6 +25,7 @@ ODD_DATES = [None, "", "1/1/1970 0:00", "31/12/99 23:59", "1/1/1900 0:00", "29/2
 ODD_DATES += ["14/3/2010 2:30", "7/11/2010 1:30", " 05/01/11 08:07 ", "12/25/2010 8:26", "2011-05-10 11:24"]
 ODD_DATES += ["1/1/2011 24:00", "1/1/2011 8:60", "1/1/2011 8:5", "1/1/2011  8:05", "1/1/2111 8:05", "0/1/2011 8:05"]
 ODD_DATES += ["1/1/2011", "1/1/2011 8:05:00", "1/1/2011 8:05\n", "1/1/011 8:05", "2011/5/13 8:05"]
+ODD_MONTHS = [None, "Aug", "sept", "1"]
 BROKEN_LINES = ["", "   ", 'a"b', '"open', '"a"b', ' "a"', '"a" ', "a\rb", "a\nb", '"a\nb"', '"a\\""', '"""']
 
 INVOICE_DEFAULTS = {
@@ -159,7 +160,7 @@ def _odd_contact(chance: random.Random, contact_id: int, extra_job: str = "never
         "housing": chance.choice(["yes", "no"]),
         "contact": None,
         "contact_day": _mostly(chance, chance.randint(1, 31), [None, 0, 32, -(2**31)]),
-        "contact_month": _mostly(chance, chance.choice(["jan", "feb", "sep", "oct", "dec"]), [None, "Aug", "sept", "1"]),
+        "contact_month": _mostly(chance, chance.choice(["jan", "feb", "sep", "oct", "dec"]), ODD_MONTHS),
         "duration": _mostly(chance, chance.randint(0, 1200), [None, 749, 750], 0.05),
         "campaign": _mostly(chance, chance.randint(1, 5), [None, 0, -1], 0.05),
         "pdays": _mostly(chance, -1, [None, 90]),

@@ -21,7 +21,9 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
 
 def many_customers(spark, first: int, last: int):
     return spark.range(first, last, 1, 1).select(
-        F.col("id").cast("string").alias("customer_id"), F.lit("1/1/2011 8:00").alias("invoice_date"), F.lit("X").alias("country")
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit("1/1/2011 8:00").alias("invoice_date"),
+        F.lit("X").alias("country"),
     )
 
 
@@ -34,7 +36,8 @@ def test_customer_estimates_are_close_at_every_grain(spark, data_dir):
 
 def test_sketches_of_overlapping_deliveries_combine_as_if_read_together(spark):
     at_once = estimates.active_customers(estimates.customer_sketches(many_customers(spark, 0, 90_000)))
-    deliveries = [many_customers(spark, 30_000, 90_000).orderBy(F.desc("customer_id")), many_customers(spark, 0, 60_000)]
+    backwards = many_customers(spark, 30_000, 90_000).orderBy(F.desc("customer_id"))
+    deliveries = [backwards, many_customers(spark, 0, 60_000)]
     first, second = map(estimates.customer_sketches, deliveries)
     assert_rows(estimates.active_customers(first.union(second)).drop("line_count"), rows_of(at_once.drop("line_count")))
     assert at_once.first().customers == pytest.approx(90_000, rel=0.03)
@@ -58,7 +61,8 @@ def test_frequent_keys_keep_their_bounds(spark, data_dir):
 
 @pytest.mark.parametrize("partitions", [1, 6])
 def test_frequent_keys_survive_a_flood_of_rare_ones(spark, partitions):
-    values = [f"early {number % 40}" for number in range(40 * 610)] + [f"under {number % 9}" for number in range(9 * 290)]
+    values = [f"early {number % 40}" for number in range(40 * 610)]
+    values += [f"under {number % 9}" for number in range(9 * 290)]
     values += [f"rare {number}" for number in range(300_000 - len(values))]
     table = local_table(spark, [(value,) for value in values], "key string").coalesce(1)
     found = estimates.frequent_values(table if partitions == 1 else table.repartition(partitions), ["key"], 0.002)
@@ -84,6 +88,8 @@ def test_a_quantile_too_long_for_a_double_is_still_an_actual_value(spark):
     assert_rows(estimates.quantiles(table, ["monetary"], [1, 99]), [("monetary", 1, 1, 2), ("monetary", 99, amount, 2)])
 
 
-@pytest.mark.parametrize("analysis", [plans.approx_active_customers, plans.approx_frequent_keys, plans.approx_rfm_quantiles])
+@pytest.mark.parametrize(
+    "analysis", [plans.approx_active_customers, plans.approx_frequent_keys, plans.approx_rfm_quantiles]
+)
 def test_no_lines_give_no_estimates(spark, empty_dir, analysis):
     assert analysis(spark, empty_dir).collect() == []

@@ -17,11 +17,14 @@ from tests import made_up
 from tests.brute_force import fields_of
 from tests.comparing import rows_of
 
+NEARLY_A_TIME = r" ?[0-3]?[0-9]/[01]?[0-9]/(19|20|21)?[0-9]{2} [0-2]?[0-9]:[0-6][0-9] ?"
+
 many_rows = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
 def evaluate(spark, column, texts):
-    return [value for (value,) in rows_of(local_table(spark, [(text,) for text in texts], "text string").select(column))]
+    table = local_table(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in rows_of(table.select(column))]
 
 
 def plain_time(text):
@@ -49,13 +52,15 @@ def test_numbers_are_read_only_in_their_exact_form(spark, generated):
 
 
 @many_rows
-@given(st.lists(st.from_regex(r" ?[0-3]?[0-9]/[01]?[0-9]/(19|20|21)?[0-9]{2} [0-2]?[0-9]:[0-6][0-9] ?", fullmatch=True), min_size=100))
+@given(st.lists(st.from_regex(NEARLY_A_TIME, fullmatch=True), min_size=100))
 def test_times_are_read_only_if_they_exist(spark, generated):
     texts = generated + made_up.ODD_DATES
     assert evaluate(spark, read_time(F.col("text")), texts) == [plain_time(text) for text in texts]
 
 
-@pytest.mark.parametrize(("order", "text"), [("dmy", "25/12/10 8:26"), ("mdy", "12/25/2010 8:26"), ("ymd", "10/12/25 08:26")])
+@pytest.mark.parametrize(
+    ("order", "text"), [("dmy", "25/12/10 8:26"), ("mdy", "12/25/2010 8:26"), ("ymd", "10/12/25 08:26")]
+)
 def test_date_parts_can_come_in_any_order(spark, order, text):
     assert evaluate(spark, read_time(F.col("text"), order), [text]) == [datetime(2010, 12, 25, 8, 26)]
 

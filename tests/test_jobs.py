@@ -5,7 +5,6 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from patronage import cli
 from patronage.functions.months import MONTH_NAMES
 from patronage.jobs import loading
 from patronage.jobs.campaign_response import model_contact_files
@@ -23,13 +22,6 @@ from tests.brute_force import ExactFit, assert_settled, fields_of, query, scaled
 from tests.comparing import assert_matches_sql, assert_rows, connect, rows_of
 
 
-def unpack(data_dir: str, table: str, folder: Path) -> str:
-    """Write a table of lines out as the files that it stands for."""
-    for name, lines in query(data_dir, f"FROM {table} ORDER BY line_no").groupby("file_name"):
-        (folder / name).write_text("\n".join(lines.line_text) + "\n")
-    return str(folder)
-
-
 def body_lines(data_dir: str, table: str) -> list[tuple]:
     with connect(data_dir) as connection:
         return connection.sql(f"FROM {table} WHERE line_no != 1").fetchall()
@@ -47,16 +39,6 @@ def contact_records(data_dir: str) -> pd.DataFrame:
     return records.replace({"contact_month": {name: str(number) for number, name in enumerate(MONTH_NAMES, 1)}})
 
 
-@pytest.fixture(scope="module")
-def invoice_folder(small_dir, tmp_path_factory):
-    return unpack(small_dir, "invoice_files", tmp_path_factory.mktemp("invoices"))
-
-
-@pytest.fixture(scope="module")
-def contact_folder(small_dir, tmp_path_factory):
-    return unpack(small_dir, "contact_files", tmp_path_factory.mktemp("contacts"))
-
-
 def test_segmentation_of_landed_lines(spark, data_dir):
     result = files.retail_segmentation_job(spark, data_dir)
     assert_matches_sql(result.drop("segment"), files_sql.MEASURES_TO_SEGMENT, data_dir)
@@ -83,7 +65,8 @@ def test_segmentation_from_an_input_folder_to_an_output_folder(spark, small_dir,
 
 def test_country_report_leaves_a_table_for_the_callers_sql(spark, small_dir, invoice_folder):
     assert_matches_sql(report_countries(spark, invoice_folder, "shop"), files_sql.FIRST_COUNTRIES_BY_NAME, small_dir)
-    assert_matches_sql(spark.sql("SELECT * FROM shop"), f"SELECT * EXCLUDE (line_id) FROM ({files_sql.INVOICE_RECORDS})", small_dir)
+    records = f"SELECT * EXCLUDE (line_id) FROM ({files_sql.INVOICE_RECORDS})"
+    assert_matches_sql(spark.sql("SELECT * FROM shop"), records, small_dir)
 
 
 def test_audit_of_a_folder_equals_that_of_its_landed_lines(spark, small_dir, invoice_folder):
@@ -102,7 +85,8 @@ def test_response_job_accounts_for_every_line_of_a_folder(spark, small_dir, cont
     run = model_contact_files(spark, contact_folder, str(tmp_path))
     test = run.scored.where("is_test").toPandas()
     assert run.scored.count() + run.unusable_records + run.broken_lines == len(body_lines(small_dir, "contact_files"))
-    assert_rows(run.confusion_matrix, [(*cell, count) for cell, count in test.groupby(["label", "prediction"]).size().items()])
+    cells = test.groupby(["label", "prediction"]).size()
+    assert_rows(run.confusion_matrix, [(*cell, count) for cell, count in cells.items()])
     assert run.metrics.accuracy == pytest.approx((test.label == test.prediction).mean())
     assert run.metrics.recall == pytest.approx(test[test.label == 1].prediction.mean())
     assert set() < {row.line_id for row in run.sample.collect()} < set(test.line_id)
@@ -125,7 +109,7 @@ def test_contact_lines_are_accepted_or_quarantined_with_a_reason_also_on_a_rerun
     assert_rows(stored.read("accepted").select("age", "pdays"), [(41, None)] * 2)
     assert_rows(
         stored.read("quarantine").drop("line_id"),
-        [("calls.txt", place, lines[place - 1], reason) for place, reason in [(3, "broken"), (4, "ragged"), (5, "bad_age")]],
+        [("calls.txt", place, lines[place - 1], why) for place, why in [(3, "broken"), (4, "ragged"), (5, "bad_age")]],
     )
 
 
@@ -153,13 +137,3 @@ def test_profiling_reports_the_schema_and_eight_examples(spark, small_dir, caplo
     with caplog.at_level(logging.INFO, "patronage"):
         profile_outcomes(read_table(spark, small_dir, "campaign_contacts"))
     assert [message.split(":")[0] for message in caplog.messages] == ["Schema", *["Example"] * 8]
-
-
-def test_command_line_runs_jobs_and_analyses(spark, small_dir, invoice_folder, contact_folder, tmp_path, capsys):
-    cli.main(["countries", invoice_folder, "--sql", "SELECT max(country) > '' AS has_country FROM invoice_records"])
-    cli.main(["profile", contact_folder])
-    cli.main(["run", "retail_overview", small_dir, "--output", str(tmp_path)])
-    cli.main(["list"])
-    printed = capsys.readouterr().out
-    assert all(word in printed for word in ("has_country", "class_size", "undated_lines", "rfm_history"))
-    assert_matches_sql(VersionedFolder(spark, str(tmp_path)).latest().read("retail_overview"), invoices_sql.OVERVIEW, small_dir)

@@ -60,7 +60,7 @@ def test_rules_set_the_date_order_the_origin_and_the_quantity_limit(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_is_exact_when_hot_keys_are_routed_apart(spark, no_broadcast, how):
+def test_lookup_join_is_exact_when_hot_keys_are_salted(spark, no_broadcast, how):
     keys = ["hot"] * 3000 + [None] * 2000 + ["lost"] * 500 + [str(number) for number in range(4000)]
     lookup = {"hot": 1, None: 2} | {str(number): number for number in range(0, 5000, 2)}
     rows = local_table(spark, [(key,) for key in keys], "key string").repartition(3)
@@ -70,7 +70,18 @@ def test_lookup_join_is_exact_when_hot_keys_are_routed_apart(spark, no_broadcast
         "left_semi": [(key,) for key in keys if key in lookup],
         "left_anti": [(key,) for key in keys if key not in lookup],
     }
-    assert_rows(lookup_join(rows, local_table(spark, lookup.items(), "key string, value int"), ["key"], how), expected[how])
+    table = local_table(spark, lookup.items(), "key string, value int")
+    assert_rows(lookup_join(rows, table, ["key"], how), expected[how])
+
+
+@pytest.mark.parametrize("row_count", [None, "rows"])
+def test_equal_rows_of_a_hot_key_are_joined_in_many_tasks(spark, no_broadcast, many_partitions, row_count):
+    rows = spark.range(0, 9000, 1, 30).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    lookup = rows.groupBy(F.col("key").cast("int").alias("key")).agg(F.count("*").alias("rows"))
+    joined = lookup_join(rows, lookup.hint("merge"), ["key"], row_count=row_count)
+    hot = Counter(task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if key == 0)
+    assert hot.total() == 3000
+    assert max(hot.values()) < 1000
 
 
 def test_a_few_very_long_values_are_too_large_to_broadcast(spark):
@@ -84,35 +95,39 @@ def test_running_totals_are_exact_and_in_order_across_partitions(spark, many_par
     chance = random.Random(3)
     amounts = [chance.choice([Decimal(7), Decimal(f"{chance.randrange(-(10**29), 10**29)}.001")]) for _ in range(900)]
     rows = local_table(spark, enumerate(amounts), "id int, amount decimal(38,3)").repartition(5)
-    ranked, totals = ranking.running_totals(rows, [F.desc("amount"), F.asc("id")], {"place": F.lit(1), "sum": F.col("amount")})
+    order, summed = [F.desc("amount"), F.asc("id")], {"place": F.lit(1), "sum": F.col("amount")}
+    ranked, totals = ranking.running_totals(rows, order, summed)
     ordered = sorted(enumerate(amounts), key=lambda row: (-Fraction(row[1]), row[0]))
     sums = list(itertools.accumulate(Fraction(amount) for _, amount in ordered))
     assert ranked.rdd.getNumPartitions() > 1
-    assert rows_of(ranked) == [(*row, place, total) for place, (row, total) in enumerate(zip(ordered, sums, strict=True), 1)]
+    assert rows_of(ranked) == [(*row, place + 1, sums[place]) for place, row in enumerate(ordered)]
     assert totals == {"place": 900, "sum": sums[-1]}
 
 
 def test_exact_quantiles_with_a_third_of_the_rows_tied(spark, many_partitions):
     columns = {"a": [0] * 333 + list(range(-300, 368)), "b": [number**2 % 1013 for number in range(1001)]}
     shares = [Fraction(0), Fraction(1, 5), Fraction(1, 2), Fraction(99, 100), Fraction(1)]
-    found = ranking.exact_quantiles(local_table(spark, zip(*columns.values(), strict=True), "a int, b int"), "ab", shares)
+    table = local_table(spark, zip(*columns.values(), strict=True), "a int, b int")
+    found = ranking.exact_quantiles(table, list(columns), shares)
     assert found == {
-        name: [sorted(values)[max(0, math.ceil(share * 1001) - 1)] for share in shares] for name, values in columns.items()
+        name: [sorted(values)[max(0, math.ceil(share * 1001) - 1)] for share in shares]
+        for name, values in columns.items()
     }
 
 
 @pytest.mark.parametrize("count", [2, 1500])
 def test_top_per_group_of_any_count(spark, count):
     rows = spark.range(0, 6000, 1, 4).select("id", (F.col("id") < 5000).alias("is_early"))
-    expected = [(4999 - n, True, n + 1) for n in range(count)] + [(5999 - n, False, n + 1) for n in range(min(count, 1000))]
+    expected = [(4999 - n, True, n + 1) for n in range(count)]
+    expected += [(5999 - n, False, n + 1) for n in range(min(count, 1000))]
     assert_rows(ranking.top_per_group(rows, ["is_early"], [F.desc("id")], count), expected)
 
 
 def test_a_split_is_complete_disjoint_and_blind_to_partitioning(spark):
     weights = {"a": 6, "none": 0, "b": 3, "c": 1}
     splits = [
-        {name: set(rows_of(side)) for name, side in sampling.split(spark.range(0, 20_000, 1, parts), "id", weights).items()}
-        for parts in (1, 5)
+        {name: set(rows_of(side)) for name, side in sampling.split(rows, "id", weights).items()}
+        for rows in (spark.range(20_000, numPartitions=1), spark.range(20_000, numPartitions=5))
     ]
     assert splits[0] == splits[1]
     assert sum(map(len, splits[0].values())) == len(set.union(*splits[0].values())) == 20_000
@@ -143,7 +158,8 @@ def test_the_label_is_refused_as_a_feature(label):
 
 def test_frequency_ties_go_by_text_and_the_last_category_has_no_slot(spark):
     rows = local_table(spark, [(value, "only") for value in ("b", "a", "c", "c", None)], "x string, y string")
-    encoded = features.with_one_hot(features.with_indexes(rows, ["x"], Order.FREQUENCY), ["x", "y"]).drop("y").distinct()
+    indexed = features.with_indexes(rows, ["x"], Order.FREQUENCY)
+    encoded = features.with_one_hot(indexed, ["x", "y"]).drop("y").distinct()
     expected = [("c", 0, [1.0, 0.0], []), ("a", 1, [0.0, 1.0], []), ("b", 2, [0.0, 0.0], []), (None, None, None, [])]
     assert_rows(encoded, expected)
 
@@ -169,7 +185,8 @@ def test_a_layout_refuses_more_categories_than_it_may_hold(spark):
 
 def test_an_attribute_that_gives_the_label_away_is_flagged(spark):
     rows = [("p", "x", 1), ("q", "x", 0), ("q", "y", 0), ("r", "y", 1), (None, None, 1)]
-    measured = profiling.association_with_outcome(local_table(spark, rows, "leak string, noise string, label int"), ["leak", "noise"])
+    examples = local_table(spark, rows, "leak string, noise string, label int")
+    measured = profiling.association_with_outcome(examples, ["leak", "noise"])
     assert_rows(measured, [("leak", 4, 3, 4.0, 1.0, True), ("noise", 4, 2, 0.0, 0.0, False)])
 
 

@@ -4,12 +4,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
-from patronage.operators import evaluation, response
-from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, FeatureSet
+from patronage.operators import evaluation, response, vectors
+from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
 from patronage.operators.logistic import ResponseModel, fit_response
+from patronage.operators.repurchase import REPURCHASE_FEATURES
 from patronage.operators.significance import chi_square_tail
+from patronage.plans import contacts_sql, customers_sql
 from patronage.plans import response as plans
+from patronage.plans.customers import customer_repurchase_model
 from patronage.plans.streams import stream_contact_scores
 from patronage.sources.local import local_table
 from tests import made_up
@@ -37,7 +41,8 @@ def expected_for(data_dir: str, features: FeatureSet = CAMPAIGN_FEATURES) -> Exp
 
 def known_calls(data_dir: str) -> pd.DataFrame:
     """The feed's complete calls whose categories all occur in training, with their latest decision."""
-    calls = query(data_dir, f"FROM (SELECT DISTINCT * FROM contact_feed) LEFT JOIN ({LATEST_DECISIONS}) USING (contact_id)")
+    sql = f"FROM (SELECT DISTINCT * FROM contact_feed) LEFT JOIN ({LATEST_DECISIONS}) USING (contact_id)"
+    calls = query(data_dir, sql)
     calls = calls.dropna(subset=list(CAMPAIGN_FEATURES.columns)).set_index("contact_id")
     return calls[expected_for(data_dir).on_all_rows.rarest_count(calls) > 0]
 
@@ -71,12 +76,47 @@ def test_balanced_probabilities_are_those_of_the_exact_weighted_fit(spark, data_
     fit.assert_close(expected.test, by_contact(plans.balanced_response_model(spark, data_dir)).probability)
 
 
+def test_a_model_on_ready_made_vectors_is_the_exact_fit(spark, data_dir):
+    rows = usable(query(data_dir, contacts_sql.THIS_CAMPAIGN), CAMPAIGN_FEATURES)
+    test, scored = rows[rows.is_test], by_contact(plans.feature_vector_model(spark, data_dir))
+    ExactFit(rows[~rows.is_test], CAMPAIGN_FEATURES).assert_close(test, scored.probability)
+    assert (scored.label == test.label).all()
+    assert (scored.prediction == (scored.probability > 0.5)).all()
+
+
+def test_vectors_of_an_mllib_pipeline_are_taken_under_any_column_names(spark):
+    cells = [(1, 1.0)] * 3 + [(1, 0.0)] + [(0, 1.0)] * 2 + [(0, 0.0)] * 8
+    rows = local_table(spark, cells, "is_long int, subscribed double")
+    assembled = VectorAssembler(inputCols=["is_long"], outputCol="inputs").transform(rows)
+    trial = vectors.train_and_test(assembled, assembled.where("subscribed = 1"), "inputs", "subscribed")
+    rates = dict(trial.train.select("is_long", "probability").distinct().collect())
+    assert rates == pytest.approx({1: 0.75, 0: 0.2}, abs=1e-6)
+    assert_rows(trial.confusion_matrix(), [(1, 1, 3), (1, 0, 2)])
+    assert_rows(trial.metrics().select("accuracy", "recall"), [(0.6, 0.6)])
+    with pytest.raises(ValueError, match="no rows"):
+        vectors.train_and_test(assembled.limit(0), assembled, "inputs", "subscribed")
+
+
+def test_repurchases_are_foretold_from_earlier_measures_alone(spark, data_dir):
+    customers = query(data_dir, customers_sql.MEASURES_BEFORE_LAST_90_DAYS)
+    scales = [(customers.cutoff - customers.recency) / 86_400, customers.frequency, customers.monetary]
+    customers[list(REPURCHASE_FEATURES.numbers)] = np.arcsinh(np.column_stack(scales))
+    rows = usable(customers, REPURCHASE_FEATURES, key="customer_id")
+    scored = customer_repurchase_model(spark, data_dir).toPandas().set_index("customer_id").sort_index()
+    exact = ["recency", "frequency", "monetary", "is_test", "label"]
+    pd.testing.assert_frame_equal(scored[exact].astype(float), rows[exact].astype(float))
+    fit = ExactFit(rows[~rows.is_test], REPURCHASE_FEATURES)
+    assert list(scored.probability) == pytest.approx(list(fit.probabilities(rows)), abs=1e-4)
+
+
 def test_coefficients_reach_the_lowest_loss(spark, data_dir):
-    table = {(feature, category): value for feature, category, value in rows_of(plans.campaign_model_coefficients(spark, data_dir))}
+    coefficients = rows_of(plans.campaign_model_coefficients(spark, data_dir))
+    table = {(feature, category): value for feature, category, value in coefficients}
     rows, _, _, fit = expected_for(data_dir)
     listed = {(name, category) for name in CAMPAIGN_FEATURES.categories for category in sorted(set(rows[name]))[:-1]}
     assert set(table) == listed | {(name, None) for name in ("intercept", *CAMPAIGN_FEATURES.numbers)}
-    log_odds = table["intercept", None] + sum(rows[name].astype(float) * table[name, None] for name in CAMPAIGN_FEATURES.numbers)
+    log_odds = table["intercept", None]
+    log_odds += sum(rows[name].astype(float) * table[name, None] for name in CAMPAIGN_FEATURES.numbers)
     log_odds += sum((rows[name] == category) * table[name, category] for name, category in listed)
     assert np.logaddexp(0, (1 - 2 * rows.label) * log_odds).mean() == pytest.approx(fit.loss, abs=1e-6)
 
@@ -86,7 +126,8 @@ def test_significance_agrees_with_refitting_without_each_feature(spark, odd_dir)
     tests = {row.feature: row for row in plans.campaign_feature_significance(spark, odd_dir).collect()}
     assert list(tests) == list(CAMPAIGN_FEATURES.columns)
     for name in ("age", "marital", "education", "contact_month"):
-        others = ([other for other in kind if other != name] for kind in (CAMPAIGN_FEATURES.numbers, CAMPAIGN_FEATURES.categories))
+        kinds = (CAMPAIGN_FEATURES.numbers, CAMPAIGN_FEATURES.categories)
+        others = ([other for other in kind if other != name] for kind in kinds)
         likelihood_ratio = 2 * len(rows) * (ExactFit(rows, FeatureSet(*map(tuple, others))).loss - fit.loss)
         assert tests[name].chi_square == pytest.approx(likelihood_ratio, rel=0.05, abs=0.02)
         assert tests[name].degrees_of_freedom == (1 if name == "age" else rows[name].nunique() - 1)
@@ -126,9 +167,13 @@ def test_threshold_sweep_counts_the_test_rows_above_each_threshold(spark, odd_di
             assert above + below == (test.label == label).sum()
 
 
-def test_gains_fall_from_decile_to_decile(spark, sample_dir):
-    _, test, fit, _ = expected_for(sample_dir)
-    gains = plans.response_gains_deciles(spark, sample_dir).toPandas().sort_values("decile")
+@pytest.mark.parametrize(
+    ("analysis", "features"),
+    [(plans.response_gains_deciles, CAMPAIGN_FEATURES), (plans.pre_call_gains_deciles, PRE_CALL_FEATURES)],
+)
+def test_gains_fall_from_decile_to_decile(spark, sample_dir, analysis, features):
+    _, test, fit, _ = expected_for(sample_dir, features)
+    gains = analysis(spark, sample_dir).toPandas().sort_values("decile")
     ranked = fit.probabilities(test).sort_values(ascending=False)
     assert list(gains.mean_probability) == pytest.approx(
         list(ranked.groupby(10 * np.arange(len(ranked)) // len(ranked)).mean()), abs=0.005
@@ -184,7 +229,8 @@ def test_streamed_calls_are_scored_once_or_told_why_not(spark, odd_dir):
     scores, known = by_contact(stream_contact_scores(spark, odd_dir)), known_calls(odd_dir)
     calls = query(odd_dir, "SELECT DISTINCT * FROM contact_feed").set_index("contact_id").sort_index()
     missing = calls[list(CAMPAIGN_FEATURES.columns)].isna().any(axis=1)
-    assert list(scores.status) == list(np.select([missing, calls.index.isin(known.index)], ["missing", "scored"], "unseen"))
+    expected = np.select([missing, calls.index.isin(known.index)], ["missing", "scored"], "unseen")
+    assert list(scores.status) == list(expected)
     assert set(scores.status) == {"missing", "scored", "unseen"}
     assert (scores.prediction.notna() == (scores.status == "scored")).all()
     expected_for(odd_dir).on_all_rows.assert_close(known, scores.probability.dropna())
@@ -192,12 +238,15 @@ def test_streamed_calls_are_scored_once_or_told_why_not(spark, odd_dir):
 
 def test_one_categorical_feature_predicts_each_categorys_rate_and_survives_saving(spark, tmp_path):
     features, rates = FeatureSet((), ("job",)), {"": 0.1, "it's": 0.75, "\U0001f600": 0.5}
-    rows = [made_up.contact(0, "yes" if n < 20 * rate else "no", job=job) for job, rate in rates.items() for n in range(20)]
+    rows = [
+        made_up.contact(0, "yes" if n < 20 * rate else "no", job=job) for job, rate in rates.items() for n in range(20)
+    ]
     examples = features.examples(made_up.frame(spark, "campaign_contacts", rows))
     model = fit_response(examples, features)
     model.save(spark, str(tmp_path / "model.json"))
     assert ResponseModel.load(spark, str(tmp_path / "model.json")) == model
-    assert dict(model.score(examples).select("job", "probability").distinct().collect()) == pytest.approx(rates, abs=1e-6)
+    predicted = dict(model.score(examples).select("job", "probability").distinct().collect())
+    assert predicted == pytest.approx(rates, abs=1e-6)
 
 
 @pytest.mark.parametrize("decision", ["yes", "no"])
@@ -229,9 +278,11 @@ def test_perfectly_separable_outcomes_give_finite_weights(spark):
         (plans.campaign_feature_significance, 11),
         (plans.follow_up_list, 0),
         (plans.model_monitoring, 0),
+        (plans.pre_call_gains_deciles, 0),
+        (customer_repurchase_model, 0),
     ],
 )
-def test_no_contacts_is_no_error(spark, empty_dir, analysis, rows):
+def test_empty_tables_are_no_error(spark, empty_dir, analysis, rows):
     assert len(analysis(spark, empty_dir).collect()) == rows
 
 
@@ -251,4 +302,5 @@ def test_ranked_measures_with_ties(spark):
         evaluation.gains_deciles(scored, "id"),
         [(1, 1, 1, 0.9, 1 / 3), (3, 1, 0, 0.5, 1 / 3), (5, 1, 1, 0.5, 2 / 3), (7, 1, 1, 0.5, 1.0), (9, 1, 0, 0.1, 1.0)],
     )
-    assert_rows(evaluation.threshold_sweep(scored, [50, 95]), [(50, 1, 2, 0, 2, 1.0, 1 / 3), (95, 0, 2, 0, 3, None, 0.0)])
+    sweep = evaluation.threshold_sweep(scored, [50, 95])
+    assert_rows(sweep, [(50, 1, 2, 0, 2, 1.0, 1 / 3), (95, 0, 2, 0, 3, None, 0.0)])

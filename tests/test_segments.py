@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.operators import kmeans, segments
+from patronage.operators import kmeans, segment_quality, segment_reports, segments
 from patronage.operators.rfm import MEASURES
 from patronage.operators.segments import Population, SegmentModel
 from patronage.plans import segments as plans
@@ -77,7 +77,7 @@ def test_profile_gives_sizes_and_means_in_segment_order(spark, sample_dir):
 
 
 def test_plot_points_are_a_bounded_draw_from_each_segment(spark, sample_dir):
-    drawn = by_customer(segments.plot_points(rfm_history(spark, sample_dir), per_segment=40))
+    drawn = by_customer(segment_reports.plot_points(rfm_history(spark, sample_dir), per_segment=40))
     customers = measures(sample_dir)
     centres = drawn.groupby("segment").centre.first().tolist()
     nearest = pd.Series(squared_distances(scaled(customers), centres).argmin(axis=1), customers.index)
@@ -102,7 +102,8 @@ def test_silhouettes_equal_those_from_all_pairs(spark, data_dir):
 
 def test_silhouette_is_zero_with_only_one_segment(spark):
     population = Population(customers_at(spark, [(5, 1, 2)] * 3))
-    assert_rows(segments.with_silhouettes(population.customers, population.fit()).select("silhouette"), [(0.0,)] * 3)
+    scored = segment_quality.with_silhouettes(population.customers, population.fit())
+    assert_rows(scored.select("silhouette"), [(0.0,)] * 3)
 
 
 def test_stability_numbers_each_fit_by_spend_and_counts_agreement(spark, data_dir):
@@ -122,7 +123,7 @@ def test_cost_curve_has_settled_centres_and_their_true_costs(spark, data_dir):
         distances = squared_distances(points, row.centres)
         assert row.cost == pytest.approx(distances.min(axis=1).sum())
         assert_settled(points, distances.argmin(axis=1), row.k)
-    assert [row.k for row in curve if row.chosen] == [segments.elbow({row.k: row.cost for row in curve})]
+    assert [row.k for row in curve if row.chosen] == [segment_quality.elbow({row.k: row.cost for row in curve})]
 
 
 @pytest.mark.parametrize(
@@ -136,7 +137,7 @@ def test_cost_curve_has_settled_centres_and_their_true_costs(spark, data_dir):
     ],
 )
 def test_elbow_is_where_the_gain_first_falls(costs, chosen):
-    assert segments.elbow(dict(enumerate(costs, start=2))) == chosen
+    assert segment_quality.elbow(dict(enumerate(costs, start=2))) == chosen
 
 
 def test_cost_curve_refuses_a_sweep_without_an_elbow(spark, small_dir):
@@ -147,7 +148,8 @@ def test_cost_curve_refuses_a_sweep_without_an_elbow(spark, small_dir):
 def test_outliers_are_set_aside_and_the_rest_is_scaled_without_them(spark, data_dir):
     customers = plans.segments_without_outliers(spark, data_dir).toPandas()
     extreme = [
-        customers[name] > sorted(customers[name])[-(-99 * len(customers) // 100) - 1] for name in ("frequency", "monetary")
+        customers[name] > sorted(customers[name])[-(-99 * len(customers) // 100) - 1]
+        for name in ("frequency", "monetary")
     ]
     assert (customers.is_outlier == (extreme[0] | extreme[1])).all()
     assert (customers.segment.isna() == customers.is_outlier).all()

@@ -40,7 +40,8 @@ def test_an_export_without_a_schema_gets_names_from_its_header_and_types_from_it
     (tmp_path / "2.txt").write_text('"n";"big";"x.y";"note";"none"\n"7";31000000000;8;9;\nbro"ken\n')
     (tmp_path / "3.txt").write_text("N;BIG\n")
     records = exports.inferred_records(read_lines(spark, str(tmp_path)), ";").drop("line_id")
-    assert records.dtypes == [("n", "int"), ("big", "bigint"), ("x.y", "double"), ("note", "string"), ("none", "string")]
+    types = {"n": "int", "big": "bigint", "x.y": "double", "note": "string", "none": "string"}
+    assert records.dtypes == list(types.items())
     assert_rows(records, [(1, 2, 3.0, "4", None), (-5, None, 6.5, "a;b", None), (7, 31000000000, 8.0, "9", None)])
 
 

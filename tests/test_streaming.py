@@ -71,9 +71,12 @@ def test_paired_outcomes(spark, odd_dir, tmp_path):
 
 def test_scored_calls(spark, odd_dir, tmp_path):
     model = fit_response(CAMPAIGN_FEATURES.examples(read_table(spark, odd_dir, "campaign_contacts")), CAMPAIGN_FEATURES)
-    folder = run_in_two_parts(spark, tmp_path, ["contact_feed"], lambda calls, out: contacts.score_calls(calls, model, out))
+    folder = run_in_two_parts(
+        spark, tmp_path, ["contact_feed"], lambda calls, out: contacts.score_calls(calls, model, out)
+    )
     at_once = model.score(read_table(spark, odd_dir, "contact_feed").distinct(), only=model.layout.is_covered())
-    assert_rows(contacts.scores(spark, folder).drop("status"), rows_of(at_once.select("contact_id", "probability", "prediction")))
+    expected = rows_of(at_once.select("contact_id", "probability", "prediction"))
+    assert_rows(contacts.scores(spark, folder).drop("status"), expected)
 
 
 def test_a_stream_that_has_seen_no_file_has_an_empty_table(spark, tmp_path):
@@ -103,7 +106,8 @@ def test_online_centres_are_the_means_of_current_members(spark, odd_dir, tmp_pat
         return online.follow(messages)
 
     online = OnlineSegments(spark, run_in_two_parts(spark, tmp_path, ["invoice_feed"], start))
-    assert_matches_sql(online.members().drop("segment"), f"SELECT * EXCLUDE (status) FROM ({upkeep_sql.MERGED_MEASURES})", odd_dir)
+    measures = f"SELECT * EXCLUDE (status) FROM ({upkeep_sql.MERGED_MEASURES})"
+    assert_matches_sql(online.members().drop("segment"), measures, odd_dir)
     members, model, trail = online.members().toPandas(), online.model(), online.trail().toPandas()
     points = members[list(MEASURES)].astype(float) / model.divisors
     assert np.array(model.centres) == pytest.approx(points.groupby(members.segment).mean().to_numpy())
@@ -150,7 +154,8 @@ def test_online_model_scores_first_and_learns_each_call_once(spark, tmp_path):
     for calls, outcomes in deliveries:
         made_up.deliver(inbox, "contact_feed", calls)
         made_up.deliver(inbox, "contact_outcomes", outcomes)
-        online.follow(*(stream_table(spark, str(inbox), name) for name in ("contact_feed", "contact_outcomes"))).awaitTermination()
+        streams = (stream_table(spark, str(inbox), name) for name in ("contact_feed", "contact_outcomes"))
+        online.follow(*streams).awaitTermination()
         forget_last_commit(folder)
 
     scores = online.scores().toPandas().set_index("contact_id").sort_index()

@@ -54,7 +54,8 @@ def test_a_late_line_of_a_known_invoice_adds_only_spend(spark, tmp_path):
     ledger.start(made_up.frame(spark, "invoice_lines", [made_up.line(), made_up.line(customer_id="B")]))
     feed = [made_up.message(1, invoice_date="1/1/2010 0:00"), made_up.message(2, customer_id="C")]
     ledger.merge(made_up.frame(spark, "invoice_feed", feed), "first")
-    assert_rows(ledger.customers(), [("A", 60, 1, 2, "updated"), ("B", 60, 1, 1, "unchanged"), ("C", 60, 1, 1, "inserted")])
+    expected = [("A", 60, 1, 2, "updated"), ("B", 60, 1, 1, "unchanged"), ("C", 60, 1, 1, "inserted")]
+    assert_rows(ledger.customers(), expected)
 
 
 def test_a_ledger_has_to_be_started_first(spark, tmp_path):
@@ -92,5 +93,6 @@ def test_only_months_that_gain_lines_change_and_only_once(spark, tmp_path):
     table.add(made_up.frame(spark, "invoice_feed", messages))
 
     assert stored < refreshed == files()
-    assert {path.parent.name for path in refreshed - stored} == {"month_start=2010-01-01", "month_start=__HIVE_DEFAULT_PARTITION__"}
+    changed = {path.parent.name for path in refreshed - stored}
+    assert changed == {"month_start=2010-01-01", "month_start=__HIVE_DEFAULT_PARTITION__"}
     assert_rows(table.report().drop("month_start"), [(1, 2, 3), (1, 0, 1), (0, 1, 1)])
