@@ -1,19 +1,28 @@
-"""The loss of a response model over a table of examples, with its gradient and curvature."""
+"""The loss of a response model over a table of examples: its gradient, its curvature, and steps down it."""
 
 import itertools
+import logging
 from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.logistic import ResponseModel
+from patronage.operators.response_model import ResponseModel
+
+logger = logging.getLogger(__name__)
 
 # The curvature is a square matrix of at most this order, which each task holds.
 MAX_SLOTS = 1000
+MAX_STEPS = 100
+# On a scaled curvature, a direction this flat is one in which features repeat each other.
+NEGLIGIBLE = 1e-12
+
+_SURE_LOG_ODDS = 20.0
+_SAFE_WORSENING = 3.0
 
 
 class Derivatives(NamedTuple):
@@ -24,6 +33,11 @@ class Derivatives(NamedTuple):
     curvature: np.ndarray
 
 
+class Minimum(NamedTuple):
+    model: ResponseModel
+    curvature: np.ndarray
+
+
 def parameters_of(model: ResponseModel) -> np.ndarray:
     return np.array([model.intercept, *model.weights])
 
@@ -32,7 +46,44 @@ def with_parameters(model: ResponseModel, parameters: np.ndarray) -> ResponseMod
     return replace(model, intercept=float(parameters[0]), weights=tuple(parameters[1:].tolist()))
 
 
-def derivatives(model: ResponseModel, examples: DataFrame) -> Derivatives:
+def unit_scale(curvature: np.ndarray) -> np.ndarray:
+    """The factor per parameter that brings the diagonal to 1, whatever the units of the features."""
+    return np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+
+
+def newton_steps(
+    model: ResponseModel,
+    examples: DataFrame,
+    settled_gain: float,
+    prior: np.ndarray | None = None,
+    weight: Column | None = None,
+) -> Minimum:
+    """Go on from ``model``, one pass per step, until the next would lower the loss by under ``settled_gain``.
+
+    ``prior`` is the curvature of a penalty for leaving ``model``. The curvature returned is without it.
+    """
+    start = parameters_of(model)
+    prior = np.zeros((len(start), len(start))) if prior is None else prior
+    best, step, lowest = start, np.zeros_like(start), np.inf
+    for _ in range(MAX_STEPS):
+        trial = best + step
+        found = derivatives(with_parameters(model, trial), examples, weight)
+        loss = found.loss + (trial - start) @ prior @ (trial - start) / 2
+        if loss > lowest + settled_gain:
+            step *= min(0.5, _safe_share(with_parameters(model, best), with_parameters(model, step), examples))
+            continue
+        best, lowest, curvature = trial, loss, found.curvature
+        gradient, scale = found.gradient + prior @ (trial - start), unit_scale(prior + curvature)
+        step = -np.linalg.lstsq((prior + curvature) / np.outer(scale, scale), gradient / scale, NEGLIGIBLE)[0] / scale
+        if -step @ gradient / 2 < settled_gain:
+            best = best + step
+            break
+    else:
+        logger.warning("The fit has not settled after %d steps", MAX_STEPS)
+    return Minimum(ResponseModel.relative_to_commonest(model.layout, float(best[0]), best[1:].tolist()), curvature)
+
+
+def derivatives(model: ResponseModel, examples: DataFrame, weight: Column | None = None) -> Derivatives:
     """The negative log likelihood of ``examples`` and its derivatives, summed per task and then per entry."""
     parameters = parameters_of(model)
     width = len(parameters)
@@ -43,23 +94,36 @@ def derivatives(model: ResponseModel, examples: DataFrame) -> Derivatives:
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 + width + width * width)
         for batch in batches:
-            labels, *columns = (column.to_numpy() for column in batch.columns)
+            labels, weights, *columns = (column.to_numpy() for column in batch.columns)
             slots = np.zeros((len(labels), width))
             slots[:, : 1 + numbers] = np.column_stack([np.ones(len(labels)), *columns[:numbers]])
             for places in columns[numbers:]:
                 slots[np.arange(len(labels)), places] = 1
-            log_odds = slots @ parameters
-            chance = np.exp(-np.logaddexp(0, -log_odds))
-            loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
-            curvature = (slots.T * (chance * (1 - chance))) @ slots
-            total += np.concatenate([[loss], (chance - labels) @ slots, curvature.ravel()])
+            signs = 1 - 2 * labels
+            against = signs * (slots @ parameters)
+            miss = np.exp(-np.logaddexp(0, -against))
+            loss, gradient = weights @ np.logaddexp(0, against), (weights * signs * miss) @ slots
+            curvature = (slots.T * (weights * miss * (1 - miss))) @ slots
+            total += np.concatenate([[loss], gradient, curvature.ravel()])
         yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
 
     starts = itertools.accumulate(map(len, model.layout.categories.values()), initial=1 + numbers)
-    places = (model.layout.index(name) + start for name, start in zip(model.layout.categories, starts, strict=False))
-    indexed = examples.select("label", *model.layout.numbers, *places)
+    categories = zip(model.layout.categories, starts, strict=False)
+    places = ((model.layout.index(name) + start).alias(name) for name, start in categories)
+    row_weight = (F.lit(1.0) if weight is None else weight).alias("_weight")
+    indexed = examples.select("label", row_weight, *model.layout.numbers, *places)
     partial = indexed.mapInArrow(sum_partition, "entry bigint, value double")
     summed = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(1 + width + width * width)
     total[summed["entry"].to_numpy()] = summed["value"].to_numpy()
     return Derivatives(total[0], total[1 : 1 + width], total[1 + width :].reshape(width, width))
+
+
+def _safe_share(model: ResponseModel, step: ResponseModel, examples: DataFrame) -> float:
+    """The share of ``step`` that leaves every example either surely right or only a little worse off.
+
+    A row with an extreme value can be too sure to show in the curvature, and yet be ruined by a small step.
+    """
+    sign = 2 * F.col("label") - 1
+    room = F.greatest(sign * model.log_odds() - _SURE_LOG_ODDS, F.lit(0.0)) + _SAFE_WORSENING
+    return 1 / max(1.0, examples.agg(F.max(-sign * step.log_odds() / room)).first()[0] or 0.0)

@@ -1,32 +1,24 @@
-"""Logistic regression of a yes-or-no outcome.
-
-MLlib fits the model. What is kept is its layout and coefficients, and rows are scored by an ordinary
-column expression, which works in batch jobs and streams alike and needs no vectors.
-"""
+"""Fitting a ``ResponseModel`` with MLlib's logistic regression."""
 
 import functools
-import json
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+import operator
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.literals import double_array
+from patronage.operators.curvature import MAX_SLOTS, newton_steps
 from patronage.operators.features import FeatureSet, Layout
-from patronage.operators.projection import derive_once
-from patronage.sources import filesystem
-from patronage.sources.local import local_table
+from patronage.operators.response_model import ResponseModel
 from patronage.workspace import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
-THRESHOLD = 0.5
 # MLlib's default of 1e-6 can stop before the weights of rare categories have settled. At this one the
 # solver may log a failed line search, which only says that it has reached the limit of a double.
 TOLERANCE = 1e-10
@@ -34,88 +26,20 @@ MAX_ITERATIONS = 500
 # Stands in for the infinite log odds that are most likely when only one outcome occurs.
 CERTAIN_LOG_ODDS = 30.0
 
+# A column has extreme values if its standard deviation is this many times its typical size.
+_EXTREME_SPREAD = 100
+_SETTLED_GAIN_PER_ROW = 1e-12
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_TO_REBALANCE_PER_CORE = 500_000
 
 
-@dataclass(frozen=True)
-class ResponseModel:
-    """Log odds as an intercept plus one weight per number and per category of ``layout``, in its order.
-
-    Each column's first category, its most frequent, has weight 0, and so has any unknown category.
-    """
+class _ClassSizes(NamedTuple):
+    no: int
+    yes: int
 
-    layout: Layout
-    intercept: float
-    weights: tuple[float, ...]
-
-    @classmethod
-    def relative_to_commonest(cls, layout: Layout, intercept: float, weights: list[float]) -> Self:
-        """Move the weight of each column's first category into the intercept, which changes no score."""
-        given = cls(layout, intercept, tuple(weights))
-        shifted = list(given.slopes().values())
-        for _, effects in given.effects():
-            baseline = effects[0] if effects else 0.0
-            intercept += baseline
-            shifted += [effect - baseline for effect in effects]
-        return cls(layout, intercept, tuple(shifted))
-
-    def slopes(self) -> dict[str, float]:
-        return dict(zip(self.layout.numbers, self.weights, strict=False))
-
-    def effects(self) -> Iterator[tuple[str, tuple[float, ...]]]:
-        """Each categorical column with the weights of its categories."""
-        start = len(self.layout.numbers)
-        for column, categories in self.layout.categories.items():
-            yield column, self.weights[start : start + len(categories)]
-            start += len(categories)
-
-    def log_odds(self) -> Column:
-        terms = [F.col(name) * slope for name, slope in self.slopes().items()]
-        terms += [
-            F.coalesce(F.get(double_array(effects), self.layout.index(column)), F.lit(0.0))
-            for column, effects in self.effects()
-        ]
-        return sum(terms, F.lit(self.intercept))
-
-    def score(self, frame: DataFrame, only: Column | None = None) -> DataFrame:
-        """Add ``log_odds``, ``probability`` and ``prediction``, null on rows that fail ``only``."""
-        log_odds = self.log_odds() if only is None else F.when(only, self.log_odds())
-        return (
-            derive_once(frame, log_odds=log_odds)
-            .withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
-            .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
-        )
-
-    def status(self) -> Column:
-        """``missing`` if a feature is null, ``unseen`` if a category is new to the model, else ``scored``."""
-        layout = self.layout
-        return F.when(~layout.is_complete(), "missing").when(layout.is_covered(), "scored").otherwise("unseen")
-
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """The model as a table, each column's categories relative to its last in text order."""
-        intercept, rows = self.intercept, [(name, None, slope) for name, slope in self.slopes().items()]
-        for column, effects in self.effects():
-            by_text = sorted(zip(self.layout.categories[column], effects, strict=True))
-            baseline = by_text[-1][1] if by_text else 0.0
-            intercept += baseline
-            rows += [(column, category, effect - baseline) for category, effect in by_text[:-1]]
-        schema = "feature string, category string, coefficient double"
-        return local_table(spark, [("intercept", None, intercept), *rows], schema)
-
-    def to_dict(self) -> dict:
-        return {"layout": self.layout.to_dict(), "intercept": self.intercept, "weights": self.weights}
-
-    @classmethod
-    def from_dict(cls, stored: dict) -> Self:
-        return cls(Layout.from_dict(stored["layout"]), stored["intercept"], tuple(stored["weights"]))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        filesystem.write_text(spark, path, json.dumps(self.to_dict(), indent=1))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls.from_dict(json.loads(filesystem.read_text(spark, path)))
+    def balancing_weight(self) -> Column:
+        half = (self.no + self.yes) / 2
+        return F.when(F.col("label") == 1, half / self.yes).otherwise(half / self.no)
 
 
 def fit_response(examples: DataFrame, features: FeatureSet, balanced: bool = False) -> ResponseModel:
@@ -131,17 +55,24 @@ def fit_each(
 ) -> list[ResponseModel]:
     """Encode ``examples`` once, and fit one model on the rows that meet each of ``subsets``."""
     spark, flags = examples.sparkSession, [f"_subset_{number}" for number in range(len(subsets))]
-    flagged = examples.withColumns(dict(zip(flags, subsets, strict=True)))
-    class_sizes = flagged.groupBy("label").agg(*(F.count_if(flag).alias(flag) for flag in flags))
-    layout, sizes = concurrently(spark, [lambda: Layout.learn(examples, features), class_sizes.collect])
-    counts = {flag: {row.label: row[flag] for row in sizes if row[flag]} for flag in flags}
-    if all(len(classes) < 2 for classes in counts.values()):
-        return [_constant_model(layout, classes) for classes in counts.values()]
+    flagged = examples.withColumns(dict(zip(flags, subsets, strict=True))).select("label", *flags, *features.columns)
+    census = flagged.agg(_has_extreme_values(features.numbers), *map(_count_classes, flags))
+    layout, (has_extremes, *counts) = concurrently(spark, [lambda: Layout.learn(examples, features), census.first])
+    sizes = [_ClassSizes(*count) for count in counts]
+    if not any(map(all, sizes)):
+        return [_constant_model(layout, classes) for classes in sizes]
 
     # MLlib reads its input several times, and again wherever it loses an executor.
-    vectors = materialize(_encoded(flagged, layout, flags, max(sum(classes.values()) for classes in counts.values())))
-    fits = [functools.partial(_fit, vectors.where(flag), layout, counts[flag], balanced) for flag in flags]
-    return concurrently(spark, fits)
+    vectors = materialize(_encoded(flagged, layout, flags, max(map(sum, sizes))))
+
+    def fit(flag: str, classes: _ClassSizes) -> ResponseModel:
+        if not all(classes):
+            return _constant_model(layout, classes)
+        weight = classes.balancing_weight() if balanced else F.lit(1.0)
+        model = _mllib_fit(vectors.where(flag).withColumn("weight", weight), layout)
+        return _finished(model, flagged.where(flag), weight, sum(classes)) if has_extremes else model
+
+    return concurrently(spark, [functools.partial(fit, *subset) for subset in zip(flags, sizes, strict=True)])
 
 
 def spread_for_fit(examples: DataFrame, rows: int) -> DataFrame:
@@ -170,19 +101,36 @@ def _encoded(examples: DataFrame, layout: Layout, keep: Sequence[str], rows: int
     return assembler.transform(encoded).select("label", *keep, "features")
 
 
-def _fit(vectors: DataFrame, layout: Layout, classes: Mapping[int, int], balanced: bool) -> ResponseModel:
-    if len(classes) < 2:
-        return _constant_model(layout, classes)
-    regression = LogisticRegression(family="binomial", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    if balanced:
-        half = sum(classes.values()) / 2
-        weight = F.when(F.col("label") == 1, half / classes[1]).otherwise(half / classes[0])
-        vectors, regression = vectors.withColumn("weight", weight), regression.setWeightCol("weight")
+def _count_classes(flag: str) -> Column:
+    return F.array(*(F.count_if(F.col(flag) & (F.col("label") == label)) for label in (0, 1)))
+
+
+def _has_extreme_values(numbers: Sequence[str]) -> Column:
+    """Whether a few values make up nearly all of some column's deviation. They barely move a geometric mean."""
+    values = (F.col(name).cast("double") for name in numbers)
+    checks = (F.stddev_pop(value) > _EXTREME_SPREAD * F.exp(F.avg(F.log1p(F.abs(value)))) for value in values)
+    return functools.reduce(operator.or_, checks, F.lit(False))
+
+
+def _mllib_fit(vectors: DataFrame, layout: Layout) -> ResponseModel:
+    regression = LogisticRegression(family="binomial", weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
     fitted = regression.fit(vectors)
     return ResponseModel.relative_to_commonest(layout, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
-def _constant_model(layout: Layout, classes: Mapping[int, int]) -> ResponseModel:
+def _finished(model: ResponseModel, examples: DataFrame, weight: Column, rows: int) -> ResponseModel:
+    """Take a fit the rest of the way where columns have extreme values.
+
+    MLlib divides a column by its deviation. Ordinary values then hardly differ, and it can stop long before
+    their slope is right. Newton steps do not depend on the scale.
+    """
+    if len(model.weights) >= MAX_SLOTS:
+        logger.warning("Extreme values may have ended the fit early, and it has too many slots to be checked")
+        return model
+    return newton_steps(model, materialize(examples), _SETTLED_GAIN_PER_ROW * rows, weight=weight).model
+
+
+def _constant_model(layout: Layout, classes: _ClassSizes) -> ResponseModel:
     logger.warning("The examples do not have both outcomes, so the model is constant")
-    intercept = CERTAIN_LOG_ODDS * ((1 in classes) - (0 in classes))
+    intercept = CERTAIN_LOG_ODDS * (bool(classes.yes) - bool(classes.no))
     return ResponseModel(layout, intercept, (0.0,) * len(layout.slot_owners()))

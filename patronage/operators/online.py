@@ -11,11 +11,10 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from patronage.operators.curvature import MAX_SLOTS, derivatives, parameters_of, with_parameters
+from patronage.operators.curvature import MAX_SLOTS, derivatives, newton_steps, parameters_of, with_parameters
 from patronage.operators.features import FeatureSet, Layout
-from patronage.operators.logistic import ResponseModel
+from patronage.operators.response_model import ResponseModel
 
-MAX_STEPS = 25
 # Steps end once the next would improve the log likelihood by less than this.
 SETTLED_GAIN = 0.01
 
@@ -33,27 +32,11 @@ class Learner:
 
     def learn(self, examples: DataFrame, features: FeatureSet, memory: float = 1.0) -> Self:
         """Take in a batch, new categories included. A ``memory`` below 1 lets earlier batches fade."""
-        seen = Layout.learn(examples, features, limit=MAX_SLOTS)
-        widened = self._widened(seen)
-        model, start = widened.model, parameters_of(widened.model)
+        widened = self._widened(Layout.learn(examples, features, limit=MAX_SLOTS))
+        remembered = memory * widened.curvature
         # The identity is a weak prior that holds slots without evidence where they are.
-        prior = memory * widened.curvature + np.eye(len(start))
-        best, step, lowest = start, np.zeros_like(start), np.inf
-        for _ in range(MAX_STEPS):
-            trial = best + step
-            batch = derivatives(with_parameters(model, trial), examples)
-            loss = batch.loss + (trial - start) @ prior @ (trial - start) / 2
-            if loss > lowest:
-                step = step / 4
-                continue
-            best, lowest, curvature = trial, loss, batch.curvature
-            gradient = batch.gradient + prior @ (trial - start)
-            step = -np.linalg.solve(prior + curvature, gradient)
-            if -step @ gradient / 2 < SETTLED_GAIN:
-                best = best + step
-                break
-        learned = ResponseModel.relative_to_commonest(model.layout, float(best[0]), best[1:].tolist())
-        return type(self)(learned, memory * widened.curvature + curvature)
+        batch = newton_steps(widened.model, examples, SETTLED_GAIN, prior=remembered + np.eye(len(remembered)))
+        return type(self)(batch.model, remembered + batch.curvature)
 
     def to_dict(self) -> dict:
         return {"model": self.model.to_dict(), "curvature": self.curvature.tolist()}

@@ -10,8 +10,9 @@ from patronage.functions.values import month_start
 from patronage.operators import evaluation
 from patronage.operators.contacts import SUBSCRIPTION, distinct_calls, latest_decisions
 from patronage.operators.features import FeatureSet
-from patronage.operators.logistic import ResponseModel, fit_each, fit_response
+from patronage.operators.logistic import fit_each, fit_response
 from patronage.operators.ranking import top
+from patronage.operators.response_model import ResponseModel
 from patronage.operators.sampling import DEFAULT_SEED, fold_of, side_of
 from patronage.sources.local import local_table
 from patronage.workspace import concurrently

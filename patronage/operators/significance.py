@@ -5,12 +5,10 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame
 
-from patronage.operators.curvature import derivatives, parameters_of
-from patronage.operators.logistic import ResponseModel
+from patronage.operators.curvature import NEGLIGIBLE, derivatives, parameters_of, unit_scale
+from patronage.operators.response_model import ResponseModel
 from patronage.sources.local import local_table
 
-_NEGLIGIBLE = 1e-12
-
 
 def wald_tests(model: ResponseModel, examples: DataFrame) -> DataFrame:
     """Per feature, the Wald test of "all its weights are 0" on the ``examples`` that fitted ``model``.
@@ -20,16 +18,16 @@ def wald_tests(model: ResponseModel, examples: DataFrame) -> DataFrame:
     determine, has no degrees of freedom and no p-value.
     """
     parameters, curvature = parameters_of(model), derivatives(model, examples).curvature
-    scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+    scale = unit_scale(curvature)
     parameters, curvature = parameters * scale, curvature / np.outer(scale, scale)
     owners = np.array([None, *model.layout.slot_owners()])
     rows = []
     for feature in (*model.layout.numbers, *model.layout.categories):
         own, other = owners == feature, owners != feature
         shared = curvature[np.ix_(own, other)]
-        explained = shared @ np.linalg.pinv(curvature[np.ix_(other, other)], _NEGLIGIBLE, hermitian=True) @ shared.T
+        explained = shared @ np.linalg.pinv(curvature[np.ix_(other, other)], NEGLIGIBLE, hermitian=True) @ shared.T
         left = curvature[np.ix_(own, own)] - explained
-        freedom = int((np.linalg.eigvalsh(left) > math.sqrt(_NEGLIGIBLE)).sum())
+        freedom = int((np.linalg.eigvalsh(left) > math.sqrt(NEGLIGIBLE)).sum())
         statistic = max(0.0, float(parameters[own] @ left @ parameters[own]))
         test = (statistic, chi_square_tail(statistic, freedom)) if freedom else (None, None)
         rows.append((feature, freedom, *test))

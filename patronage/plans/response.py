@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from patronage.operators import evaluation, response, sampling, vectors
 from patronage.operators.contacts import SUBSCRIPTION
 from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
-from patronage.operators.logistic import ResponseModel, fit_response
+from patronage.operators.logistic import fit_response
+from patronage.operators.response_model import ResponseModel
 from patronage.operators.significance import wald_tests
 from patronage.plans.features import campaign_features
 from patronage.sources.tables import read_table

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.values import seconds_between
 from patronage.operators.contacts import SUBSCRIPTION
-from patronage.operators.logistic import ResponseModel
+from patronage.operators.response_model import ResponseModel
 from patronage.streaming import sinks
 from patronage.streaming.redelivery import once_per_key
 

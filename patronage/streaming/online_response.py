@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronage.operators.features import CAMPAIGN_FEATURES, FeatureSet
 from patronage.operators.joins import Arrivals
-from patronage.operators.logistic import THRESHOLD, ResponseModel, fit_response
+from patronage.operators.logistic import fit_response
 from patronage.operators.online import Learner
+from patronage.operators.response_model import THRESHOLD, ResponseModel
 from patronage.sources import filesystem
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.local import local_table

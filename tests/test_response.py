@@ -8,8 +8,9 @@ from pyspark.ml.feature import VectorAssembler
 
 from patronage.operators import evaluation, response, vectors
 from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
-from patronage.operators.logistic import ResponseModel, fit_response
+from patronage.operators.logistic import fit_response
 from patronage.operators.repurchase import REPURCHASE_FEATURES
+from patronage.operators.response_model import ResponseModel
 from patronage.operators.significance import chi_square_tail
 from patronage.plans import contacts_sql, customers_sql
 from patronage.plans import response as plans
@@ -76,6 +77,17 @@ def test_balanced_probabilities_are_those_of_the_exact_weighted_fit(spark, data_
     fit.assert_close(expected.test, by_contact(plans.balanced_response_model(spark, data_dir)).probability)
 
 
+@pytest.mark.parametrize(("stride", "balanced"), [(1, False), (1, True), (10, False)])
+def test_a_few_extreme_values_do_not_end_the_fit_early(spark, sample_dir, stride, balanced):
+    rows = expected_for(sample_dir).rows[["label", *CAMPAIGN_FEATURES.columns]].iloc[::stride].copy()
+    yes, no = rows.index[rows.label == 1], rows.index[rows.label == 0]
+    for contact_id, name in [(yes[0], "balance"), (yes[1], "duration"), (yes[2], "age"), (no[0], "campaign")]:
+        rows.loc[contact_id, name] = 2**31 - 1
+    examples = spark.createDataFrame(rows.reset_index())
+    scored = by_contact(fit_response(examples, CAMPAIGN_FEATURES, balanced).score(examples))
+    ExactFit(rows, CAMPAIGN_FEATURES, balanced).assert_close(rows, scored.probability)
+
+
 def test_a_model_on_ready_made_vectors_is_the_exact_fit(spark, data_dir):
     rows = usable(query(data_dir, contacts_sql.THIS_CAMPAIGN), CAMPAIGN_FEATURES)
     test, scored = rows[rows.is_test], by_contact(plans.feature_vector_model(spark, data_dir))
