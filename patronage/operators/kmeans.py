@@ -160,6 +160,8 @@ def _lloyd_pass(points: DataFrame, k: int, dimensions: int, group: Sequence[str]
     """
     cluster = """struct(mean[size(mean) - 1] AS sort_key, segment, centre, mean, size, cost,
                         greatest(cost - size * squared_shift, 0D) AS scatter)"""
+    # In a very tight cluster, the rest of the way to the mean can be too short for a double to take.
+    possible_shift = "if(mean = centre, 0D, squared_shift)"
     return (
         _clusters(points, k, dimensions, group)
         .groupBy(*group)
@@ -167,7 +169,7 @@ def _lloyd_pass(points: DataFrame, k: int, dimensions: int, group: Sequence[str]
             F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
             F.expr(f"count(*) < {k} AND max(reach) > 0 AS has_room"),
             F.expr("max_by(farthest, struct(reach, segment)) AS newcomer"),
-            F.expr(f"max(squared_shift) <= {SETTLED_SHIFT**2}D * sum(cost) / sum(size) AS is_still"),
+            F.expr(f"max({possible_shift}) <= {SETTLED_SHIFT**2}D * sum(cost) / sum(size) AS is_still"),
         )
         .selectExpr(
             *group,

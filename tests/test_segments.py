@@ -66,6 +66,15 @@ def test_few_distinct_points_each_get_a_segment(spark, points):
     assert_settled(scaled(customers), customers.segment)
 
 
+def test_clusters_as_tight_as_a_double_allows_still_settle(spark, caplog, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 10)
+    points = [(0, 1, amount) for amount in (0.317, 0.954, 1.486, 2.873, 3.529, 4.218, 4.761, 49 * 10**12)]
+    customers = customers_at(spark, points).selectExpr("*", "'X' AS country")
+    segmented = by_customer(segments.segment_per_group(customers, ["country"]))
+    assert list(segmented.segment) == [0, 0, 0, 1, 1, 1, 1, 2]
+    assert "not settled" not in caplog.text
+
+
 def test_profile_gives_sizes_and_means_in_segment_order(spark, sample_dir):
     profile = plans.segment_profile(spark, sample_dir).toPandas()
     customers = measures(sample_dir)
