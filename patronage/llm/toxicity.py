@@ -39,17 +39,22 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``features`` are sorted 64-bit hashes. ``length_weight`` applies to the centred logarithm of the word count."""
+    """``features`` are sorted 64-bit hashes.
+
+    ``length_weight`` applies to the logarithm of the word count, which is held within the ``length_range`` of the
+    examples: the model knows nothing of other lengths, and none may make a text toxic by itself.
+    """
 
     features: np.ndarray
     weights: np.ndarray
-    length_weight: float
     intercept: float
+    length_weight: float = 0.0
+    length_range: tuple[float, float] = (0.0, 0.0)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         rows, columns, lengths = _encode(texts, self.features)
         evidence = np.bincount(rows, self.weights[columns], len(texts))
-        scores = _sigmoid(evidence + self.length_weight * lengths + self.intercept)
+        scores = _sigmoid(evidence + self.length_weight * lengths.clip(*self.length_range) + self.intercept)
         return pa.StructArray.from_arrays([scores, (scores >= 0.5).astype(np.int32)], ["score", "predicted"])
 
 
@@ -72,7 +77,7 @@ def fit_toxicity_model(
     sample = _examples(documents, labels, max_examples)
     size, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic < size:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0, float(np.log((toxic + 1) / (size - toxic + 2))))
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((toxic + 1) / (size - toxic + 2))))
     features = _telling_features(sample, toxic / size, max_features)
     penalty = pairing * _pairing_penalty(sample, features, identity_terms)
 
@@ -85,7 +90,8 @@ def fit_toxicity_model(
     encoded = with_fields(sample, arrays.text_function(encode, "present array<int>, length double")("text"))
     examples = encoded.drop("text").toArrow().sort_by("digest")
     weights, length_weight, intercept = _descend(examples, penalty, sparsity)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], length_weight, intercept)
+    length_range = (examples["length"].to_numpy().min(), examples["length"].to_numpy().max())
+    return ToxicityModel(features[weights > 0], weights[weights > 0], intercept, length_weight, length_range)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -185,7 +191,7 @@ def _descend(examples: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[
     columns = present.flatten().to_numpy()
     rows = present.value_parent_indices().to_numpy()[np.argsort(columns, kind="stable")]
     rows_of = np.split(rows, np.cumsum(np.bincount(columns, minlength=len(penalty)))[:-1])
-    dense = np.column_stack([lengths, np.ones(len(labels))])
+    dense = np.column_stack([lengths - lengths.mean(), np.ones(len(labels))])
     weights, dense_weights, logits = np.zeros(len(penalty)), np.zeros(2), np.zeros(len(labels))
     loss = np.inf
     for _ in range(MAX_SWEEPS):
@@ -209,7 +215,7 @@ def _descend(examples: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[
         fit = np.logaddexp(0, logits).sum() - labels @ logits + 0.05 * dense_weights @ dense_weights
         previous, loss = loss, fit + sparsity * weights.sum() + weights @ penalty @ weights
         if abs(previous - loss) <= 1e-4 * loss:
-            return weights, float(dense_weights[0]), float(dense_weights[1])
+            return weights, float(dense_weights[0]), float(dense_weights[1] - dense_weights[0] * lengths.mean())
     raise ArithmeticError(f"The toxicity model did not settle in {MAX_SWEEPS} sweeps")
 
 
@@ -223,7 +229,7 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         longer = words.lengths > length
         rows.append(owners[longer])
         hashes.append(~words.hashes(length)[longer])
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.log1p(words.per_text) - np.log(100)
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.log1p(words.per_text)
 
 
 def _encode(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -20,7 +21,8 @@ def invented(name: str, seed: int) -> str:
 
 def spectrum(text: str) -> set[str]:
     padded = [f" {word} " for word in text.split()]
-    return {word[start : start + n] for word in padded for n in range(1, 5) for start in range(len(word) - n + 1)} - {" "}
+    grams = {word[start : start + n] for word in padded for n in range(1, 5) for start in range(len(word) - n + 1)}
+    return grams - {" "}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,7 @@ def test_with_every_example_a_landmark_the_model_is_kernel_ridge_regression(labe
 
     def kernel(texts: list[str]) -> np.ndarray:
         sets = [spectrum(row.text) for row in rows]
-        return np.array([[len(own & other) / (len(own) * len(other)) ** 0.5 for other in sets] for own in map(spectrum, texts)])
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in map(spectrum, texts)])
 
     targets = np.array([[row.lang == name for name in sorted(ALPHABETS)] for row in rows], float)
     outputs = kernel(probes) @ np.linalg.solve(kernel([row.text for row in rows]) + 0.01 * np.eye(len(rows)), targets)
@@ -56,7 +58,8 @@ def test_with_every_example_a_landmark_the_model_is_kernel_ridge_regression(labe
 
 def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
     rows = [(seed, invented("latin", seed), "latin") for seed in range(500)]
-    rows += [(500 + seed, invented("greek", seed), "greek") for seed in range(3)] + [(None, None, "latin"), (7, "x", None)]
+    rows += [(500 + seed, invented("greek", seed), "greek") for seed in range(3)]
+    rows += [(None, None, "latin"), (7, "x", None)]
     model = language.fit_language_model(local_table(spark, rows, "doc_id long, text string, lang string"), 20, 8)
     predicted = model.predict(pa.array([invented("greek", 99), invented("latin", 999)]))
     assert predicted.field("lang_pred").to_pylist() == ["greek", "latin"]
@@ -69,7 +72,8 @@ def test_odd_texts_get_a_language_exactly_if_they_have_a_letter(spark, labelled)
     assert len(found) == 2 * len(corpus.ODD_TEXTS)
     for row in found:
         assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, row.text or "")))
-        assert row.score == pytest.approx(model.predict(pa.array([row.text], pa.string()))[0]["score"].as_py(), abs=1e-5)
+        alone = model.predict(pa.array([row.text], pa.string()))[0]
+        assert row.score == pytest.approx(alone["score"].as_py(), abs=1e-5)
 
 
 def test_the_end_of_a_long_text_counts(labelled):
@@ -83,8 +87,8 @@ def test_without_labelled_letters_no_language_is_known(spark, rows):
     assert model.predict(pa.array(["words"])).to_pylist() == [{"lang_pred": "und", "score": 0.0}]
 
 
-def test_held_out_toxic_documents_are_caught(spark, small_dir):
-    data_dir = small_dir.replace("sf0.001", "sf0.1")
+def test_held_out_toxic_documents_are_caught(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = read_corpus_table(spark, data_dir, "labels")
     found = queries.document_toxicity(spark, data_dir).join(labels, "doc_id").where("held_out").toPandas()
     assert found[found.toxic == 1].predicted.mean() > 0.85
@@ -103,12 +107,10 @@ def biased(spark):
 
 
 def test_pairing_stops_a_mere_mention_from_counting_as_abuse(biased):
-    probes = pa.array(["Those zorbs are kind and good neighbours", "Those plims are kind and good neighbours", "So vile"])
+    probes = pa.array([*(f"Those {group} are kind and good neighbours" for group in ("zorbs", "plims")), "So vile"])
     terms = [("zorbs", "plims", "people")]
-    plain, paired = (
-        toxicity.fit_toxicity_model(*biased, pairing=pairing, identity_terms=terms).score(probes).field("score").to_numpy()
-        for pairing in (0.0, 1.0)
-    )
+    models = (toxicity.fit_toxicity_model(*biased, pairing=pairing, identity_terms=terms) for pairing in (0.0, 1.0))
+    plain, paired = (model.score(probes).field("score").to_numpy() for model in models)
     assert plain[0] > 0.5 > plain[1]
     assert paired[0] < 0.5 < paired[2] and abs(paired[0] - paired[1]) < 0.03
 

@@ -24,8 +24,9 @@ def brute_force(rows: list[tuple], similarity: str = "0.8", width: int = 5) -> l
             links[a], links[b], merged = links[a] + 1, links[b] + 1, groups[a] | groups[b]
             for member in merged:
                 groups[member] = merged
-    leaders = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
-    return [(row[0], len(own), leader, count) for row, own, leader, count in zip(rows, sets, leaders, links, strict=True)]
+    ids = [doc_id for doc_id, _ in rows]
+    leaders = [min({ids[member] for member in group} - {None}, default=None) for group in groups]
+    return list(zip(ids, map(len, sets), leaders, links, strict=True))
 
 
 def edited_copies(seed: int, copies: int, length: int, edits: int) -> list[str]:
@@ -71,7 +72,8 @@ def test_odd_rows(spark, either_join):
 
 def test_one_row_of_each_component_stays(spark):
     text = corpus.prose(6, 100)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, ""), (None, "a"), (None, "A")]
+    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, "")]
+    rows += [(None, "a"), (None, "A")]
     kept = jaccard_join.drop_near_copies(corpus.documents(spark, rows).withColumn("kept", F.lit("clash")))
     assert_rows(kept.select("doc_id", "kept"), [(doc_id, "clash") for doc_id in (3, 8, 9, None)])
 

@@ -72,7 +72,8 @@ def test_token_counts_are_those_of_a_word_piece_tokenizer(spark, small_dir, voca
 def test_odd_texts_are_counted(spark):
     counter = word_pieces.WordPieceCounter(["a", "##a", "long", "te", "##xt"])
     rows = corpus.documents(spark, [(None, text) for text in corpus.ODD_TEXTS]).withColumn("n_tokens", F.lit("clash"))
-    counted = {row.text: (row.n_words, row.n_tokens, row.n_unknown) for row in word_pieces.count_tokens(rows, counter).collect()}
+    found = word_pieces.count_tokens(rows, counter).collect()
+    counted = {row.text: (row.n_words, row.n_tokens, row.n_unknown) for row in found}
     assert counted[None] == counted[""] == counted[" "] == (0, 0, 0)
     assert counted["12 34 !!"] == (4, 4, 4)
     assert counted["a" * 3000] == (1, 3000, 0)
@@ -104,13 +105,14 @@ def test_any_text_survives_encoding_and_decoding(tokenizer, texts):
     assert tokenizer.decode(tokenizer.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
-def test_the_published_decoder_reads_the_ids(spark, small_dir):
+def test_the_published_decoder_reads_the_ids_and_its_encoder_scores_no_better(spark, small_dir, vocabulary):
     other = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL_FILE}")
     texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
     encoded = queries.document_tokens(spark, small_dir).collect()
     assert {row.doc_id: other.decode(row.token_ids) for row in encoded} == texts
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in encoded)
-    assert sum(row.n_tokens for row in encoded) <= sum(map(len, other.encode(list(texts.values()))))
+    scores = vocabulary.log_scores
+    assert all(scores[row.token_ids].sum() >= scores[other.encode(texts[row.doc_id])].sum() - 1e-6 for row in encoded)
 
 
 def test_odd_texts_round_trip_through_spark(spark, tokenizer):
@@ -125,4 +127,5 @@ def test_odd_texts_round_trip_through_spark(spark, tokenizer):
 def test_ids_that_spell_no_text_are_decoded_visibly(spark, tokenizer, vocabulary):
     word, lone_byte = vocabulary.pieces[f"{MARKER}the"], vocabulary.byte_ids[0xC3]
     rows = local_table(spark, [([1, word, 2],), ([word, 10**6, None],), ([lone_byte],)], "token_ids array<int>")
-    assert [row.text for row in unigram.decode_documents(rows, tokenizer).collect()] == ["the", "the ⁇  ⁇ ", "\ufffd"]
+    decoded = unigram.decode_documents(rows, tokenizer).collect()
+    assert [row.text for row in decoded] == ["the", "the ⁇  ⁇ ", "\ufffd"]

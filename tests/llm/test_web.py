@@ -12,6 +12,8 @@ from patronage.sources.local import local_table
 from tests.comparing import assert_rows
 from tests.llm import corpus
 
+SEED_SCHEMA = "host string, trust double, distrust double"
+
 
 def pages(spark, rows):
     """All addresses and pages are made up."""
@@ -51,7 +53,7 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark, eithe
         (5, "http://alone.test/", '<a data-href="http://spam.test/"> <a href="http://alone.test/2">'),
         (6, None, '<a href="http://spam.test/">'),
     ]
-    seeds = local_table(spark, [("Scam.test", 0.0, 1.0), (None, 1.0, None)], "host string, trust double, distrust double")
+    seeds = local_table(spark, [("Scam.test", 0.0, 1.0), (None, 1.0, None)], SEED_SCHEMA)
     judged = url_filter.judge_urls(pages(spark, rows), [Rule(BLOCK, "spam.test"), Rule(ALLOW, "good.test")], seeds)
     verdicts = [(1, BLOCK, 0, 1), (2, BLOCK, 0, 0.85), (3, ALLOW, 1, 0.7225), (4, ALLOW, 0.85, 0.85)]
     expected = [(n, verdict, float(trust), float(distrust)) for n, verdict, trust, distrust in verdicts]
@@ -63,7 +65,7 @@ def test_propagation_solves_the_pagerank_equations(spark):
     linked = (generator.random((25, 25)) < 0.15) & ~np.eye(25, dtype=bool)
     sown = generator.random((25, 2)) * (generator.random((25, 2)) < 0.2)
     links = local_table(spark, [(str(a), str(b)) for a, b in np.argwhere(linked)], "source string, target string")
-    seeds = local_table(spark, [(str(n), *row) for n, row in enumerate(sown.tolist())], "host string, trust double, distrust double")
+    seeds = local_table(spark, [(str(n), *row) for n, row in enumerate(sown.tolist())], SEED_SCHEMA)
     found = np.zeros((25, 2))
     for row in url_filter.propagate(links, seeds, damping=0.5).collect():
         found[int(row.host)] = row.trust, row.distrust
@@ -85,10 +87,12 @@ def test_archives_hold_each_payload_once_and_give_all_back(spark, tmp_path, eith
         role = ("response", None) if page_id == first else ("revisit", first)
         expected.append((page_id, payload, len(payload), digest(payload), *role))
     records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out")))
-    assert_rows(records.select("page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"), expected)
+    columns = ["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert_rows(records.select(columns), expected)
     assert records.select("record_id").distinct().count() == len(rows)
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.gz"))
-    assert stored.count(b"crowd") == 1 and stored.startswith(b"WARC/1.1\r\nWARC-Type: ") and stored.endswith(b"\r\n\r\n")
+    assert stored.count(b"crowd") == 1
+    assert stored.startswith(b"WARC/1.1\r\nWARC-Type: ") and stored.endswith(b"\r\n\r\n")
 
 
 def test_small_payloads_and_repeated_rows_stay_responses(spark, tmp_path):
@@ -100,8 +104,9 @@ def test_small_payloads_and_repeated_rows_stay_responses(spark, tmp_path):
 
 def foreign_record(kind: str, url: str, payload: bytes, stored: bytes) -> bytes:
     block = b"HTTP/1.1 200 OK\r\n\r\n" + stored
-    fields = f"warc-type: {kind}\r\nWARC-Target-URI: {url}\r\nWARC-Date: 2020-01-01T00:00:00Z\r\nWARC-Record-ID: <urn:{url}>\r\n"
-    fields += f"Content-Type: application/http;\r\n msgtype=response\r\nWARC-Payload-Digest: sha1:{digest(payload)}\r\n"
+    fields = f"warc-type: {kind}\r\nWARC-Target-URI: {url}\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+    fields += f"WARC-Record-ID: <urn:{url}>\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+    fields += f"WARC-Payload-Digest: sha1:{digest(payload)}\r\n"
     return f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -118,7 +123,7 @@ def test_foreign_archives_are_rewritten_without_repeats(spark, tmp_path):
     assert_rows(records, [("a", "response", image), ("b", "revisit", None), ("c", "revisit", None)])
 
 
-@pytest.mark.parametrize(("stored", "cut", "message"), [(b"whole", -7, "ends inside"), (b"wrong", None, "does not match")])
+@pytest.mark.parametrize(("stored", "cut", "message"), [(b"whole", -7, "ends inside"), (b"wrong", None, "not match")])
 def test_damaged_archives_fail(spark, tmp_path, stored, cut, message):
     # Deliberately corrupted for the test.
     (tmp_path / "bad.warc").write_bytes(foreign_record("response", "a", b"whole", stored)[:cut])
