@@ -1,13 +1,13 @@
-"""Small Python lists as typed constant columns."""
+"""Python lists as typed constant columns."""
 
+import json
+import zlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def string_array(values: Iterable[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+_VALUES_PER_BUCKET = 16
 
 
 def double_sql(value: float) -> str:
@@ -16,17 +16,27 @@ def double_sql(value: float) -> str:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    return F.expr(f"CAST({_array_sql(values)} AS array<double>)")
+    return _constant([float(value) for value in values], "array<double>")
 
 
 def double_matrix(rows: Iterable[Sequence[float]]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(_array_sql, rows))}) AS array<array<double>>)")
+    return _constant([[float(value) for value in row] for row in rows], "array<array<double>>")
+
 
+def position_in(values: Sequence[str], text: Column) -> Column:
+    """The place of ``text`` among ``values``, from 0; null if it is null or not among them.
 
-def position_in(values: Iterable[str], text: Column) -> Column:
-    """The place of ``text`` among ``values``, from 0; null if it is null or not among them."""
-    return F.nullif(F.array_position(string_array(values), text), F.lit(0)).cast("int") - 1
+    The values are laid out as a hash table, so a row costs the same however many there are.
+    """
+    buckets = [{} for _ in range(len(values) // _VALUES_PER_BUCKET + 1)]
+    for place, value in enumerate(values):
+        buckets[zlib.crc32(value.encode()) % len(buckets)].setdefault(value, place)
+    bucket = (F.crc32(text.cast("binary")) % len(buckets)).cast("int") if buckets[1:] else 0
+    keys = F.get(_constant([list(entries) for entries in buckets], "array<array<string>>"), bucket)
+    places = F.get(_constant([list(entries.values()) for entries in buckets], "array<array<int>>"), bucket)
+    return F.get(places, F.array_position(keys, text).cast("int") - 1)
 
 
-def _array_sql(values: Iterable[float]) -> str:
-    return f"array({', '.join(map(double_sql, values))})"
+def _constant(values: list, data_type: str) -> Column:
+    """One text, which the optimiser folds into a constant, instead of one expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -42,7 +42,7 @@ def model_contact_files(
 
     Commits one version of ``output_folder`` with the fitted ``model.json`` and the tables ``records``,
     ``quarantine`` (broken lines), ``unusable`` (undecided or incomplete records), ``scored``, and for
-    the test rows ``confusion_matrix`` and a 5% ``sample``.
+    the test rows ``confusion_matrix``, a 5% ``sample`` and ``metrics.json``.
     """
     lines = read_lines(spark, input_folder)
     typed = exports.with_integers(exports.records(lines, CONTACT_EXPORT), CONTACT_EXPORT)
@@ -55,7 +55,7 @@ def model_contact_files(
             ],
         )
         is_usable = F.coalesce(features.is_complete() & features.outcome.is_decided(), F.lit(False))
-        examples = response.split_examples(records, features, "line_id", seed)
+        examples = response.stored_split(records, features, "line_id", seed)
         model, unusable = concurrently(
             spark,
             [
@@ -74,7 +74,7 @@ def model_contact_files(
             [
                 lambda: version.write("confusion_matrix", evaluation.confusion_matrix(test)),
                 lambda: version.write("sample", sampling.sample(test, "line_id", SAMPLE_FRACTION, seed)),
-                lambda: evaluation.report_metrics(test, "Test rows"),
+                lambda: evaluation.report_metrics(test, "Test rows", version),
             ],
         )
     return ResponseRun(scored, matrix, sample, metrics, broken, unusable)

@@ -8,10 +8,10 @@ from patronage.operators import rfm
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, purchases
 from patronage.operators.joins import Arrivals
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.versions import read_together
 
 HISTORY = "history"
-INVOICE_KEY = ["customer_id", "invoice_no"]
+# Invoice numbers rise with time, so a delivery touches a narrow range of postings in this order.
+INVOICE_KEY = ["invoice_no", "customer_id"]
 POSTING_COLUMNS = ["message_id", *INVOICE_KEY, "recency", "amount"]
 
 
@@ -24,7 +24,7 @@ class CustomerLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
-        self._table = KeyedTable(spark, folder, "customers", ["customer_id"])
+        self._table = KeyedTable(spark, folder, "customers", ["customer_id"], logs={"postings": INVOICE_KEY})
         self._rules = rules
 
     def start(self, lines: DataFrame) -> None:
@@ -34,7 +34,7 @@ class CustomerLedger:
         invoices = rfm.invoice_totals(purchases(lines, self._rules))
         postings = invoices.withColumn("message_id", F.lit(None).cast("bigint")).select(*POSTING_COLUMNS)
         with self._table.folder.new_version(HISTORY) as version:
-            customers = rfm.from_invoices(version.write("postings", postings))
+            customers = rfm.from_invoices(self._table.append(version, "postings", postings))
             self._table.write(version, customers.withColumn("status", F.lit("unchanged")))
 
     def merge(self, messages: DataFrame, label: str | None = None) -> DataFrame:
@@ -44,12 +44,11 @@ class CustomerLedger:
         """
         if label and (done := self._table.folder.find(label)):
             return self._table.changed_in(done)
-        if not (earlier := self._table.updates()):
-            raise FileNotFoundError(f"Start the ledger in {self._table.folder.path} before merging into it")
-        posted = read_together(earlier, "postings")
+        posted = self._table.log("postings")
         arrivals = Arrivals(purchases(messages, self._rules).select(*POSTING_COLUMNS).distinct())
         with self._table.folder.new_version(label or "merge") as version:
-            fresh = version.write("postings", arrivals.unseen(posted.where("message_id IS NOT NULL"), ["message_id"]))
+            unseen = arrivals.unseen(posted.where("message_id IS NOT NULL"), ["message_id"])
+            fresh = self._table.append(version, "postings", unseen)
             opened = arrivals.unseen(posted, INVOICE_KEY, among=fresh.select(*INVOICE_KEY).distinct())
             changed = self._table.write(version, _add_up(self._table.rows_for(arrivals), fresh, opened))
         self._table.compact_if_due()

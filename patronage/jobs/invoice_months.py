@@ -1,6 +1,7 @@
 """Invoice lines stored by the month of their date, to which new and late lines are added.
 
-The table is plain partitioned Parquet. Files are only ever added, and only to months that gain lines.
+The table is plain partitioned Parquet inside the one version that the first load commits.
+Files are only ever added, and only to months that gain lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from patronage.functions.values import month_start, total_money
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, distinct_messages, with_amounts
 from patronage.operators.joins import Arrivals
-from patronage.sources import filesystem
 from patronage.sources.tables import INVOICE_COLUMNS, SCHEMAS
+from patronage.sources.versions import VersionedFolder
 
 SCHEMA = f"message_id bigint, {SCHEMAS['invoice_lines']}, month_start date"
 
@@ -20,15 +21,16 @@ class InvoiceMonths:
 
     def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
         self._spark = spark
-        self._folder = folder
+        self._folder = VersionedFolder(spark, folder)
         self._month = month_start(rules.invoiced_at()).alias("month_start")
 
     def start(self, lines: DataFrame) -> None:
-        """Create the table, unless that has been done. The folder of an unfinished first load is an error."""
-        if filesystem.exists(self._spark, f"{self._folder}/_SUCCESS"):
+        """Create the table, unless that has been done. A load that was stopped is simply run again."""
+        if self._folder.count():
             return
         first = lines.select(F.lit(None).cast("bigint").alias("message_id"), *INVOICE_COLUMNS, self._month)
-        first.write.partitionBy("month_start").parquet(self._folder)
+        with self._folder.new_version("history") as version:
+            version.write("lines", first.hint("rebalance", "month_start"), partition_by=["month_start"])
 
     def add(self, feed: DataFrame) -> None:
         """Add the messages that the table lacks. Repeating this completes a stopped run, and no more."""
@@ -38,10 +40,10 @@ class InvoiceMonths:
         in_those_months = F.col("month_start").isin([month for month in months if month]) | F.isnull("month_start")
         known = self.lines().where(in_those_months & F.isnotnull("message_id"))
         fresh = arrivals.unseen(known, ["message_id"]).hint("rebalance", "month_start")
-        fresh.write.partitionBy("month_start").parquet(self._folder, mode="append")
+        fresh.write.partitionBy("month_start").parquet(self._path(), mode="append")
 
     def lines(self) -> DataFrame:
-        return self._spark.read.schema(SCHEMA).parquet(self._folder)
+        return self._spark.read.schema(SCHEMA).parquet(self._path())
 
     def report(self) -> DataFrame:
         """Per stored month: the lines of the first load, those added since, and the amount of all."""
@@ -54,3 +56,6 @@ class InvoiceMonths:
                 total_money("amount").alias("amount"),
             )
         )
+
+    def _path(self) -> str:
+        return f"{self._folder.latest().path}/lines"

@@ -57,7 +57,7 @@ def store_typed_lines(lines: DataFrame, output_folder: str, rules: InvoiceRules
         *TYPED_COLUMNS, "recency", "amount", month_start(F.col("invoiced_at")).alias("month_start")
     )
     with VersionedFolder(lines.sparkSession, output_folder).new_version() as version:
-        return version.write("lines", typed, partition_by=["month_start"])
+        return version.write("lines", typed.hint("rebalance", "month_start"), partition_by=["month_start"])
 
 
 def store_clients_by_outcome(contacts: DataFrame, output_folder: str, outcome: Outcome = SUBSCRIPTION) -> DataFrame:

@@ -1,129 +1,96 @@
-"""The loss of a response model over a table of examples: its gradient, its curvature, and steps down it."""
+"""The curvature of a model's loss, kept as the entries that are not zero.
 
-import itertools
-import logging
-from collections.abc import Iterator
-from dataclasses import replace
-from typing import NamedTuple
+Categories of one column never occur together, so the entries grow with the number of slots and not with its square.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from patronage.operators.response_model import ResponseModel
+from dataclasses import dataclass
+from typing import Self
 
-logger = logging.getLogger(__name__)
+import numpy as np
 
-# The curvature is a square matrix of at most this order, which each task holds.
-MAX_SLOTS = 1000
-MAX_STEPS = 100
-# On a scaled curvature, a direction this flat is one in which features repeat each other.
+# On a unit diagonal, a direction this flat is one in which features repeat each other.
 NEGLIGIBLE = 1e-12
 
-_SURE_LOG_ODDS = 20.0
-_SAFE_WORSENING = 3.0
-
-
-class Derivatives(NamedTuple):
-    """Taken by the model's parameters, in the order of ``parameters_of``."""
-
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-
-class Minimum(NamedTuple):
-    model: ResponseModel
-    curvature: np.ndarray
-
-
-def parameters_of(model: ResponseModel) -> np.ndarray:
-    return np.array([model.intercept, *model.weights])
-
-
-def with_parameters(model: ResponseModel, parameters: np.ndarray) -> ResponseModel:
-    return replace(model, intercept=float(parameters[0]), weights=tuple(parameters[1:].tolist()))
-
-
-def unit_scale(curvature: np.ndarray) -> np.ndarray:
-    """The factor per parameter that brings the diagonal to 1, whatever the units of the features."""
-    return np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
-
-
-def newton_steps(
-    model: ResponseModel,
-    examples: DataFrame,
-    settled_gain: float,
-    prior: np.ndarray | None = None,
-    weight: Column | None = None,
-) -> Minimum:
-    """Go on from ``model``, one pass per step, until the next would lower the loss by under ``settled_gain``.
-
-    ``prior`` is the curvature of a penalty for leaving ``model``. The curvature returned is without it.
-    """
-    start = parameters_of(model)
-    prior = np.zeros((len(start), len(start))) if prior is None else prior
-    best, step, lowest = start, np.zeros_like(start), np.inf
-    for _ in range(MAX_STEPS):
-        trial = best + step
-        found = derivatives(with_parameters(model, trial), examples, weight)
-        loss = found.loss + (trial - start) @ prior @ (trial - start) / 2
-        if loss > lowest + settled_gain:
-            step *= min(0.5, _safe_share(with_parameters(model, best), with_parameters(model, step), examples))
-            continue
-        best, lowest, curvature = trial, loss, found.curvature
-        gradient, scale = found.gradient + prior @ (trial - start), unit_scale(prior + curvature)
-        step = -np.linalg.lstsq((prior + curvature) / np.outer(scale, scale), gradient / scale, NEGLIGIBLE)[0] / scale
-        if -step @ gradient / 2 < settled_gain:
-            best = best + step
-            break
-    else:
-        logger.warning("The fit has not settled after %d steps", MAX_STEPS)
-    return Minimum(ResponseModel.relative_to_commonest(model.layout, float(best[0]), best[1:].tolist()), curvature)
-
-
-def derivatives(model: ResponseModel, examples: DataFrame, weight: Column | None = None) -> Derivatives:
-    """The negative log likelihood of ``examples`` and its derivatives, summed per task and then per entry."""
-    parameters = parameters_of(model)
-    width = len(parameters)
-    if width > MAX_SLOTS:
-        raise ValueError(f"The curvature is kept for at most {MAX_SLOTS} slots, not {width}")
-    numbers = len(model.layout.numbers)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + width + width * width)
-        for batch in batches:
-            labels, weights, *columns = (column.to_numpy() for column in batch.columns)
-            slots = np.zeros((len(labels), width))
-            slots[:, : 1 + numbers] = np.column_stack([np.ones(len(labels)), *columns[:numbers]])
-            for places in columns[numbers:]:
-                slots[np.arange(len(labels)), places] = 1
-            signs = 1 - 2 * labels
-            against = signs * (slots @ parameters)
-            miss = np.exp(-np.logaddexp(0, -against))
-            loss, gradient = weights @ np.logaddexp(0, against), (weights * signs * miss) @ slots
-            curvature = (slots.T * (weights * miss * (1 - miss))) @ slots
-            total += np.concatenate([[loss], gradient, curvature.ravel()])
-        yield pa.record_batch({"entry": np.arange(len(total)), "value": total})
-
-    starts = itertools.accumulate(map(len, model.layout.categories.values()), initial=1 + numbers)
-    categories = zip(model.layout.categories, starts, strict=False)
-    places = ((model.layout.index(name) + start).alias(name) for name, start in categories)
-    row_weight = (F.lit(1.0) if weight is None else weight).alias("_weight")
-    indexed = examples.select("label", row_weight, *model.layout.numbers, *places)
-    partial = indexed.mapInArrow(sum_partition, "entry bigint, value double")
-    summed = partial.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(1 + width + width * width)
-    total[summed["entry"].to_numpy()] = summed["value"].to_numpy()
-    return Derivatives(total[0], total[1 : 1 + width], total[1 + width :].reshape(width, width))
-
-
-def _safe_share(model: ResponseModel, step: ResponseModel, examples: DataFrame) -> float:
-    """The share of ``step`` that leaves every example either surely right or only a little worse off.
-
-    A row with an extreme value can be too sure to show in the curvature, and yet be ruined by a small step.
-    """
-    sign = 2 * F.col("label") - 1
-    room = F.greatest(sign * model.log_odds() - _SURE_LOG_ODDS, F.lit(0.0)) + _SAFE_WORSENING
-    return 1 / max(1.0, examples.agg(F.max(-sign * step.log_odds() / room)).first()[0] or 0.0)
+
+@dataclass(frozen=True)
+class Curvature:
+    """A symmetric matrix of order ``size``, with both triangles spelled out and each entry once."""
+
+    size: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def summed(cls, size: int, rows, columns, values) -> Self:
+        """Entries in the same place add up."""
+        flat = np.asarray(rows, np.int64) * size + np.asarray(columns, np.int64)
+        places, which = np.unique(flat, return_inverse=True)
+        return cls(size, places // size, places % size, np.bincount(which, values, len(places)))
+
+    @classmethod
+    def identity(cls, size: int, factor: float = 1.0) -> Self:
+        return cls(size, np.arange(size), np.arange(size), np.full(size, factor))
+
+    def __add__(self, other: Self) -> Self:
+        pairs = ((self.rows, other.rows), (self.columns, other.columns), (self.values, other.values))
+        return self.summed(self.size, *map(np.concatenate, pairs))
+
+    def __mul__(self, factor: float) -> Self:
+        return type(self)(self.size, self.rows, self.columns, self.values * factor)
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.size)
+
+    def moved(self, places: np.ndarray, size: int) -> Self:
+        """Each slot renumbered to its entry of ``places``, or left out where that is -1."""
+        rows, columns = places[self.rows], places[self.columns]
+        kept = (rows >= 0) & (columns >= 0)
+        return type(self)(size, rows[kept], columns[kept], self.values[kept])
+
+    def among(self, chosen: np.ndarray) -> Self:
+        return self.moved(np.where(chosen, np.cumsum(chosen) - 1, -1), int(chosen.sum()))
+
+    def solve(self, target: np.ndarray) -> np.ndarray:
+        """A vector that the matrix maps to ``target``, by conjugate gradients. Flat directions stay near 0."""
+        unit, scale = self._on_unit_diagonal()
+        solution, residual = np.zeros(self.size), target / scale
+        direction, remaining = residual, residual @ residual
+        enough = 1e-20 * remaining
+        for _ in range(20 * self.size):
+            image = unit @ direction + NEGLIGIBLE * direction
+            if remaining <= enough or direction @ image <= 2 * NEGLIGIBLE * (direction @ direction):
+                break
+            length = remaining / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            previous, remaining = remaining, residual @ residual
+            direction = residual + remaining / previous * direction
+        return solution / scale
+
+    def rank(self) -> int:
+        """Slots that never meet, such as a long list of categories, are counted; only the rest is decomposed."""
+        unit, _ = self._on_unit_diagonal()
+        meetings = np.bincount(unit.rows, minlength=self.size) * self.size + np.arange(self.size)
+        apart = np.ones(self.size, bool)
+        apart[unit.rows[meetings[unit.columns] < meetings[unit.rows]]] = False
+        others = np.cumsum(~apart) - 1
+        dense, wanted = np.zeros((self.size, int((~apart).sum()))), ~apart[unit.columns]
+        dense[unit.rows[wanted], others[unit.columns[wanted]]] = unit.values[wanted]
+        left = np.linalg.eigvalsh(dense[~apart] - dense[apart].T @ dense[apart])
+        return int((apart & (self._diagonal() > 0)).sum() + (left > np.sqrt(NEGLIGIBLE)).sum())
+
+    def to_dict(self) -> dict:
+        return {"size": self.size} | {name: getattr(self, name).tolist() for name in ("rows", "columns", "values")}
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> Self:
+        return cls.summed(**stored)
+
+    def _diagonal(self) -> np.ndarray:
+        return np.bincount(self.rows, self.values * (self.rows == self.columns), self.size)
+
+    def _on_unit_diagonal(self) -> tuple[Self, np.ndarray]:
+        """The matrix freed of the features' units, and the factor per slot that does it."""
+        scale = np.sqrt(np.where(self._diagonal() > 0, self._diagonal(), 1))
+        values = self.values / scale[self.rows] / scale[self.columns]
+        return type(self)(self.size, self.rows, self.columns, values), scale

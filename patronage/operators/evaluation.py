@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.values import ratio
 from patronage.operators.ranking import running_totals
+from patronage.sources.versions import Version, VersionedFolder
+from patronage.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -43,13 +45,21 @@ def binary_metrics(scored: DataFrame, by: Sequence[str] = (), groups: DataFrame
     )
 
 
-def report_metrics(scored: DataFrame, title: str) -> Row:
-    """Log the confusion matrix, accuracy and recall of ``scored``, and return them."""
+def report_metrics(scored: DataFrame, title: str, version: Version) -> Row:
+    """Store the confusion counts, accuracy and recall of ``scored`` as ``metrics.json``, log and return them."""
     metrics = binary_metrics(scored).first()
+    version.write_json("metrics", metrics.asDict())
     logger.info("%s: %s", title, metrics.asDict())
     return metrics
 
 
+def commit_metrics(scored: DataFrame, title: str, folder: str | None = None) -> Row:
+    """``report_metrics`` into a new version of ``folder``, by default a new one in the shared folder."""
+    spark = scored.sparkSession
+    with VersionedFolder(spark, folder or scratch_path(spark, "metrics")).new_version() as version:
+        return report_metrics(scored, title, version)
+
+
 def threshold_sweep(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Confusion counts, precision and recall when predicting yes above each percent of probability."""
     steps = ", ".join(

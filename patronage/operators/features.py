@@ -15,23 +15,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.literals import position_in, string_array
+from patronage.functions.literals import position_in
 from patronage.operators.contacts import SUBSCRIPTION, Outcome
 from patronage.operators.joins import lookup_join
 from patronage.operators.profiling import category_counts
 from patronage.operators.ranking import running_totals
 from patronage.sources import filesystem
 
-# A layout is held in memory and written into query plans, and each category is a slot of a vector.
-MAX_CATEGORIES = 10_000
-# Up to this many categories are numbered by a search through a constant list, and more by a join.
+# Up to this many categories are numbered through a constant in the plan, and more by a join.
 MAX_LISTED_CATEGORIES = 500
 
 
-class TooManyCategories(ValueError):
-    """The columns have more categories than a layout may hold."""
-
-
 class Order(enum.Enum):
     """How a column's categories are ordered. Text, which also breaks ties, goes by code point."""
 
@@ -89,10 +83,12 @@ class Layout:
     categories: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def learn(
-        cls, frame: DataFrame, features: FeatureSet, order: Order = Order.FREQUENCY, limit: int = MAX_CATEGORIES
-    ) -> Self:
-        return cls(features.numbers, _list_categories(frame, features.categories, order, limit))
+    def learn(cls, frame: DataFrame, features: FeatureSet, order: Order = Order.FREQUENCY) -> Self:
+        """Any number of categories will do. A layout is as large as one vector, or as a model's weights."""
+        return cls(features.numbers, _list_categories(frame, features.categories, order))
+
+    def slots(self) -> int:
+        return len(self.numbers) + sum(map(len, self.categories.values()))
 
     def slot_owners(self) -> list[str]:
         """The column behind each number and each category, in order."""
@@ -124,7 +120,7 @@ class Layout:
 
     def is_covered(self) -> Column:
         """Whether the row has no ``problems``."""
-        known = (F.array_contains(string_array(values), F.col(name)) for name, values in self.categories.items())
+        known = (self.index(name).isNotNull() for name in self.categories)
         return functools.reduce(operator.and_, known, self.is_complete())
 
     def to_dict(self) -> dict:
@@ -150,32 +146,31 @@ def feature_vectors(contacts: DataFrame, features: FeatureSet, order: Order) ->
 
 def with_one_hot(frame: DataFrame, columns: Sequence[str], order: Order = Order.FREQUENCY) -> DataFrame:
     """Add ``<column>_vec``: the indicators of all but the last category, null for a null value."""
-    layout = Layout((), _list_categories(frame, columns, order, MAX_CATEGORIES))
+    layout = Layout((), _list_categories(frame, columns, order))
     return frame.withColumns({f"{column}_vec": layout.one_hot(column) for column in columns})
 
 
 def with_indexes(frame: DataFrame, columns: Sequence[str], order: Order) -> DataFrame:
     """Add ``<column>_idx``: the category's number from 0, null for a null value. Any number will do."""
-    try:
-        layout = Layout((), _list_categories(frame, columns, order, MAX_LISTED_CATEGORIES))
-    except TooManyCategories:
-        indexed = frame
-        for column in columns:
-            indexed = lookup_join(indexed, _index_table(frame, column, order), [column], "left")
-        return indexed
-    return frame.withColumns({f"{column}_idx": layout.index(column) for column in columns})
+    layout = Layout((), _list_categories(frame, columns, order, MAX_LISTED_CATEGORIES + 1))
+    if layout.slots() <= MAX_LISTED_CATEGORIES:
+        return frame.withColumns({f"{column}_idx": layout.index(column) for column in columns})
+    indexed = frame
+    for column in columns:
+        indexed = lookup_join(indexed, _index_table(frame, column, order), [column], "left")
+    return indexed
 
 
 def _list_categories(
-    frame: DataFrame, columns: Sequence[str], order: Order, limit: int
+    frame: DataFrame, columns: Sequence[str], order: Order, first: int | None = None
 ) -> dict[str, tuple[str, ...]]:
+    """Each column's categories in ``order``; with ``first``, only so many between them."""
     if not columns:
         return {}
     counts = category_counts(frame, columns, rows=F.lit(True)).where("category IS NOT NULL")
-    rows = counts.orderBy(*_sort_keys("category", order)).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooManyCategories(f"{list(columns)} have more than {limit} categories between them")
-    return {column: tuple(row.category for row in rows if row.attribute == column) for column in columns}
+    found = (counts.limit(first) if first else counts).select("attribute", "category", "rows").collect()
+    found.sort(key=lambda row: (-row.rows if order is Order.FREQUENCY else 0, row.category))
+    return {column: tuple(row.category for row in found if row.attribute == column) for column in columns}
 
 
 def _index_table(frame: DataFrame, column: str, order: Order) -> DataFrame:

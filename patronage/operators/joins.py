@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructField, StructType
 
 from patronage.workspace import materialize
 
@@ -19,6 +19,9 @@ ROWS_PER_SLOT = 1_000_000
 # Any further key has too small a share of the rows to hold a join up.
 MAX_SALTED_KEYS = 100_000
 
+# A delivery with at most this many different keys asks the stored files for each, and a larger one for their range.
+MAX_LISTED_KEYS = 100
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -33,10 +36,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether ``frame`` is small enough to copy to every executor. This reads it once."""
-    sizes = [_variable_bytes(field) for field in frame.schema]
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(sizes)).cast("bigint")
-    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in sizes if size is not None), fixed)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return frame.agg(_total_bytes(frame)).first()[0] <= BROADCAST_BYTES
 
 
 def lookup_join(
@@ -59,24 +59,42 @@ def lookup_join(
 class Arrivals:
     """A delivery, computed and measured once, whose keys are to be looked up in large stored tables.
 
-    The keys of a small delivery are broadcast, so that history is scanned but never shuffled.
+    The delivery's keys, or their range, are pushed into the scan, which skips the rest of files sorted by key. The
+    keys of a small delivery are also broadcast, so that what is read of history is never shuffled.
     """
 
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
-        self._is_small = fits_broadcast(self.rows)
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, StringType | IntegralType)]
+        figures = (F.min, F.max, F.approx_count_distinct, lambda name: F.bool_or(F.isnull(name)))
+        summaries = (F.struct(*(figure(f"`{name}`") for figure in figures)) for name in plain)
+        size, *found = self.rows.agg(_total_bytes(rows), *summaries).first()
+        self._is_small, self._summaries = size <= BROADCAST_BYTES, dict(zip(plain, found, strict=True))
 
     def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``stored`` whose key occurs in the delivery."""
-        arrived = self.rows.select(*keys)
-        return join_on(stored, F.broadcast(arrived) if self._is_small else arrived.distinct(), keys, "left_semi")
+        arrived, near = self.rows.select(*keys), stored.where(self._may_match(keys[0]))
+        return join_on(near, F.broadcast(arrived) if self._is_small else arrived.distinct(), keys, "left_semi")
 
     def unseen(self, stored: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The delivery's rows, or those ``among`` rows derived from it, whose key ``stored`` lacks."""
         stored = stored.select(*keys)
-        known = F.broadcast(self.matching(stored, keys).distinct()) if self._is_small else stored.distinct()
+        if self._is_small:
+            known = F.broadcast(self.matching(stored, keys).distinct())
+        else:
+            known = stored.where(self._may_match(keys[0])).distinct()
         return join_on(self.rows if among is None else among, known, keys, "left_anti")
 
+    def _may_match(self, key: str) -> Column:
+        """A condition that all of the delivery's values of ``key`` meet, and that Parquet's statistics can test."""
+        if key not in self._summaries:
+            return F.lit(True)
+        lowest, highest, variety, has_null = self._summaries[key]
+        condition = F.col(key).between(lowest, highest)
+        if 0 < variety <= MAX_LISTED_KEYS:
+            condition = F.col(key).isin([row[0] for row in self.rows.select(key).dropna().distinct().collect()])
+        return condition | F.isnull(key) if has_null else condition
+
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: DataFrame) -> DataFrame:
     """Deal each hot key's rows over as many slots as its ``count`` calls for, and copy its lookup row to each."""
@@ -94,15 +112,23 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         sized = frame.join(F.broadcast(hot), fingerprint == F.col("_fingerprint"), "left")
         return sized.withColumn("_salt", salt).drop(*hot.columns)
 
-    # Unlike a hash, the partition's number parts equal rows. Unlike a random one, a retry gets it again.
-    dealt = with_salt(rows, F.spark_partition_id() % slots)
+    # The hash parts different rows of one partition, and the partition's number equal ones. A retry gets both again.
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), slots))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slots - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    sizes = [_variable_bytes(field) for field in frame.schema]
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(sizes)).cast("bigint")
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in sizes if size is not None), fixed)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 def _variable_bytes(field: StructField) -> Column | None:
     name = f"`{field.name}`"
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return F.octet_length(name)
     if isinstance(field.dataType, ArrayType | MapType | StructType):
         # Each element takes at least three characters of text, separator included.

@@ -1,46 +1,17 @@
-"""Fitting a ``ResponseModel`` with MLlib's logistic regression."""
+"""Fitting a ``ResponseModel``: learning its layout, encoding the examples, and maximising their likelihood."""
 
 import functools
-import logging
-import math
-import operator
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.curvature import MAX_SLOTS, newton_steps
 from patronage.operators.features import FeatureSet, Layout
+from patronage.operators.likelihood import fit_vectors
 from patronage.operators.response_model import ResponseModel
 from patronage.workspace import concurrently, materialize
 
-logger = logging.getLogger(__name__)
-
-# MLlib's default of 1e-6 can stop before the weights of rare categories have settled. At this one the
-# solver may log a failed line search, which only says that it has reached the limit of a double.
-TOLERANCE = 1e-10
-MAX_ITERATIONS = 500
-# Stands in for the infinite log odds that are most likely when only one outcome occurs.
-CERTAIN_LOG_ODDS = 30.0
-
-# A column has extreme values if its standard deviation is this many times its typical size.
-_EXTREME_SPREAD = 100
-_SETTLED_GAIN_PER_ROW = 1e-12
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_TO_REBALANCE_PER_CORE = 500_000
-
-
-class _ClassSizes(NamedTuple):
-    no: int
-    yes: int
-
-    def balancing_weight(self) -> Column:
-        half = (self.no + self.yes) / 2
-        return F.when(F.col("label") == 1, half / self.yes).otherwise(half / self.no)
-
 
 def fit_response(examples: DataFrame, features: FeatureSet, balanced: bool = False) -> ResponseModel:
     """Fit by unpenalised maximum likelihood on rows from ``features.examples``.
@@ -54,83 +25,34 @@ def fit_each(
     examples: DataFrame, features: FeatureSet, subsets: Sequence[Column], balanced: bool = False
 ) -> list[ResponseModel]:
     """Encode ``examples`` once, and fit one model on the rows that meet each of ``subsets``."""
-    spark, flags = examples.sparkSession, [f"_subset_{number}" for number in range(len(subsets))]
-    flagged = examples.withColumns(dict(zip(flags, subsets, strict=True))).select("label", *flags, *features.columns)
-    census = flagged.agg(_has_extreme_values(features.numbers), *map(_count_classes, flags))
-    layout, (has_extremes, *counts) = concurrently(spark, [lambda: Layout.learn(examples, features), census.first])
-    sizes = [_ClassSizes(*count) for count in counts]
-    if not any(map(all, sizes)):
-        return [_constant_model(layout, classes) for classes in sizes]
+    flags = {f"_subset_{number}": subset for number, subset in enumerate(subsets)}
+    layout = Layout.learn(examples, features)
+    vectors = stored_vectors(examples.withColumns(flags), layout, list(flags))
 
-    # MLlib reads its input several times, and again wherever it loses an executor.
-    vectors = materialize(_encoded(flagged, layout, flags, max(map(sum, sizes))))
+    def fit(flag: str) -> ResponseModel:
+        return ResponseModel.from_parameters(layout, fit_vectors(vectors.where(flag), layout.slots(), balanced))
 
-    def fit(flag: str, classes: _ClassSizes) -> ResponseModel:
-        if not all(classes):
-            return _constant_model(layout, classes)
-        weight = classes.balancing_weight() if balanced else F.lit(1.0)
-        model = _mllib_fit(vectors.where(flag).withColumn("weight", weight), layout)
-        return _finished(model, flagged.where(flag), weight, sum(classes)) if has_extremes else model
+    return concurrently(examples.sparkSession, [functools.partial(fit, flag) for flag in flags])
 
-    return concurrently(spark, [functools.partial(fit, *subset) for subset in zip(flags, sizes, strict=True)])
 
+def stored_vectors(examples: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """``label``, a ``weight`` of 1, the columns ``keep`` and sparse ``features`` with a slot for every category.
 
-def spread_for_fit(examples: DataFrame, rows: int) -> DataFrame:
-    """Spread a modest table over as many tasks as repay their start. A large one is left where it lies."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if rows > cores * _MAX_ROWS_TO_REBALANCE_PER_CORE:
-        return examples
-    return examples.repartition(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
-
-
-def _encoded(examples: DataFrame, layout: Layout, keep: Sequence[str], rows: int) -> DataFrame:
-    """``label``, the columns ``keep`` and a sparse ``features`` vector with a slot for every category.
-
-    Keeping every slot leaves the solver a better conditioned problem than dropping one per column.
+    Keeping every slot leaves the solver a better conditioned problem than dropping one per column. The rows are
+    stored, since a fit reads them many times.
     """
+    # A column has no categories only where there are no examples.
+    sizes = {column: max(len(categories), 1) for column, categories in layout.categories.items()}
     indexes = (
-        layout.index(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": len(categories)}})
-        for column, categories in layout.categories.items()
+        layout.index(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+        for column, size in sizes.items()
     )
-    encoded = spread_for_fit(examples.select("label", *keep, *layout.numbers, *indexes), rows)
-    slots = [f"_slots_{column}" for column in layout.categories]
+    encoded = examples.select("label", *keep, *layout.numbers, *indexes)
+    slots = [f"_slots_{column}" for column in sizes]
     if slots:
-        encoder = OneHotEncoder(inputCols=list(layout.categories), outputCols=slots, dropLast=False)
+        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=slots, dropLast=False)
         encoded = encoder.fit(encoded).transform(encoded)
-    assembler = VectorAssembler(inputCols=[*layout.numbers, *slots], outputCol="features")
-    return assembler.transform(encoded).select("label", *keep, "features")
-
-
-def _count_classes(flag: str) -> Column:
-    return F.array(*(F.count_if(F.col(flag) & (F.col("label") == label)) for label in (0, 1)))
-
-
-def _has_extreme_values(numbers: Sequence[str]) -> Column:
-    """Whether a few values make up nearly all of some column's deviation. They barely move a geometric mean."""
-    values = (F.col(name).cast("double") for name in numbers)
-    checks = (F.stddev_pop(value) > _EXTREME_SPREAD * F.exp(F.avg(F.log1p(F.abs(value)))) for value in values)
-    return functools.reduce(operator.or_, checks, F.lit(False))
-
-
-def _mllib_fit(vectors: DataFrame, layout: Layout) -> ResponseModel:
-    regression = LogisticRegression(family="binomial", weightCol="weight", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    fitted = regression.fit(vectors)
-    return ResponseModel.relative_to_commonest(layout, fitted.intercept, fitted.coefficients.toArray().tolist())
-
-
-def _finished(model: ResponseModel, examples: DataFrame, weight: Column, rows: int) -> ResponseModel:
-    """Take a fit the rest of the way where columns have extreme values.
-
-    MLlib divides a column by its deviation. Ordinary values then hardly differ, and it can stop long before
-    their slope is right. Newton steps do not depend on the scale.
-    """
-    if len(model.weights) >= MAX_SLOTS:
-        logger.warning("Extreme values may have ended the fit early, and it has too many slots to be checked")
-        return model
-    return newton_steps(model, materialize(examples), _SETTLED_GAIN_PER_ROW * rows, weight=weight).model
-
-
-def _constant_model(layout: Layout, classes: _ClassSizes) -> ResponseModel:
-    logger.warning("The examples do not have both outcomes, so the model is constant")
-    intercept = CERTAIN_LOG_ODDS * (bool(classes.yes) - bool(classes.no))
-    return ResponseModel(layout, intercept, (0.0,) * len(layout.slot_owners()))
+    assembled = VectorAssembler(inputCols=[*layout.numbers, *slots], outputCol="features").transform(encoded)
+    # A name for every slot would travel with each task.
+    unnamed = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": layout.slots()}})
+    return materialize(assembled.select("label", F.lit(1.0).alias("weight"), *keep, unnamed))

@@ -5,14 +5,16 @@ curvature of their loss there. With both kept, a few Newton steps over a batch o
 where a fit on all examples would.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from patronage.operators.curvature import MAX_SLOTS, derivatives, newton_steps, parameters_of, with_parameters
+from patronage.operators.curvature import Curvature
 from patronage.operators.features import FeatureSet, Layout
+from patronage.operators.likelihood import derivatives, newton_steps
+from patronage.operators.logistic import stored_vectors
 from patronage.operators.response_model import ResponseModel
 
 # Steps end once the next would improve the log likelihood by less than this.
@@ -24,26 +26,27 @@ class Learner:
     """A model, and the curvature of the loss of all it has learned from, intercept first."""
 
     model: ResponseModel
-    curvature: np.ndarray
+    curvature: Curvature
 
     @classmethod
     def from_fit(cls, model: ResponseModel, examples: DataFrame) -> Self:
-        return cls(model, derivatives(model, examples).curvature)
+        return cls(model, derivatives(model.parameters(), stored_vectors(examples, model.layout)).curvature)
 
     def learn(self, examples: DataFrame, features: FeatureSet, memory: float = 1.0) -> Self:
         """Take in a batch, new categories included. A ``memory`` below 1 lets earlier batches fade."""
-        widened = self._widened(Layout.learn(examples, features, limit=MAX_SLOTS))
-        remembered = memory * widened.curvature
+        widened = self._widened(Layout.learn(examples, features))
+        layout, remembered = widened.model.layout, widened.curvature * memory
         # The identity is a weak prior that holds slots without evidence where they are.
-        batch = newton_steps(widened.model, examples, SETTLED_GAIN, prior=remembered + np.eye(len(remembered)))
-        return type(self)(batch.model, remembered + batch.curvature)
+        prior = remembered + Curvature.identity(remembered.size)
+        batch = newton_steps(widened.model.parameters(), stored_vectors(examples, layout), SETTLED_GAIN, prior)
+        return type(self)(ResponseModel.from_parameters(layout, batch.parameters), remembered + batch.curvature)
 
     def to_dict(self) -> dict:
-        return {"model": self.model.to_dict(), "curvature": self.curvature.tolist()}
+        return {"model": self.model.to_dict(), "curvature": self.curvature.to_dict()}
 
     @classmethod
     def from_dict(cls, stored: dict) -> Self:
-        return cls(ResponseModel.from_dict(stored["model"]), np.array(stored["curvature"]))
+        return cls(ResponseModel.from_dict(stored["model"]), Curvature.from_dict(stored["curvature"]))
 
     def _widened(self, seen: Layout) -> Self:
         """Give each new category a slot, with weight 0 and no evidence."""
@@ -54,8 +57,7 @@ class Learner:
         is_old = [True] * (1 + len(old.numbers))
         for column, known in old.categories.items():
             is_old += [place < len(known) for place in range(len(categories[column]))]
-        parameters, curvature = np.zeros(len(is_old)), np.zeros((len(is_old), len(is_old)))
-        parameters[is_old] = parameters_of(self.model)
-        curvature[np.ix_(is_old, is_old)] = self.curvature
-        model = replace(self.model, layout=Layout(old.numbers, categories))
-        return type(self)(with_parameters(model, parameters), curvature)
+        parameters = np.zeros(len(is_old))
+        parameters[is_old] = self.model.parameters()
+        model = ResponseModel.from_parameters(Layout(old.numbers, categories), parameters)
+        return type(self)(model, self.curvature.moved(np.flatnonzero(is_old), len(is_old)))

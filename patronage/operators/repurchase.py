@@ -1,6 +1,7 @@
 """Whether recency, frequency and monetary value foretell the next purchase."""
 
-from fractions import Fraction
+import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +10,31 @@ from patronage.functions.values import total_money
 from patronage.operators.contacts import Outcome
 from patronage.operators.features import FeatureSet
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, purchases
-from patronage.operators.ranking import exact_quantiles
 from patronage.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # The measures have long tails, so the model sees them on a logarithmic scale.
 REPURCHASE_FEATURES = FeatureSet(("idle_scale", "frequency_scale", "monetary_scale"), (), Outcome("bought_again"))
 
 _SECONDS_PER_DAY = 86_400
 
 
-def customers_at_cutoff(lines: DataFrame, days: int, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
+def customers_at_cutoff(
+    lines: DataFrame, days: int, until: datetime | None = None, rules: InvoiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Set the last ``days`` of the history aside: the measures before them, and who ``bought_again`` in them.
 
-    The history ends when 99% of the invoices have been written, so a few dates far ahead do not move its end.
+    The history ends with its latest sale, or at ``until``, in which case the sales after it are counted and logged.
     Customers who had not bought before are left out. The others also get ``REPURCHASE_FEATURES``.
     """
     bought = purchases(lines, rules).groupBy("customer_id", "invoice_no", "recency")
     sales = materialize(bought.agg(total_money("amount").alias("amount")))
-    (end,) = exact_quantiles(sales, ["recency"], [Fraction(99, 100)])["recency"]
-    end = int(end or 0)
+    if until is None:
+        end = sales.agg(F.max("recency")).first()[0] or 0
+    else:
+        end = int((until - rules.origin).total_seconds())
+        logger.warning("%d sales after %s are left out", sales.where(F.col("recency") > end).count(), until)
     cutoff = end - days * _SECONDS_PER_DAY
     is_before = F.col("recency") <= cutoff
     return (

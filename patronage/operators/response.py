@@ -12,10 +12,10 @@ from patronage.operators.contacts import SUBSCRIPTION, distinct_calls, latest_de
 from patronage.operators.features import FeatureSet
 from patronage.operators.logistic import fit_each, fit_response
 from patronage.operators.ranking import top
-from patronage.operators.response_model import ResponseModel
+from patronage.operators.response_model import ResponseModel, with_scores
 from patronage.operators.sampling import DEFAULT_SEED, fold_of, side_of
 from patronage.sources.local import local_table
-from patronage.workspace import concurrently
+from patronage.workspace import concurrently, materialize
 
 
 def split_examples(contacts: DataFrame, features: FeatureSet, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -23,6 +23,11 @@ def split_examples(contacts: DataFrame, features: FeatureSet, key: str, seed: in
     return features.examples(contacts).withColumn("is_test", side_of(key, seed=seed) == "test")
 
 
+def stored_split(contacts: DataFrame, features: FeatureSet, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Just the columns of ``split_examples`` that a model needs, read and split once for all that follows."""
+    return materialize(split_examples(contacts, features, key, seed).select(key, "is_test", "label", *features.columns))
+
+
 def train_and_score(examples: DataFrame, features: FeatureSet, balanced: bool = False) -> DataFrame:
     """Fit on the training rows of ``split_examples``, layout included, and score all the rows."""
     return fit_response(examples.where("NOT is_test"), features, balanced).score(examples)
@@ -63,10 +68,11 @@ def cross_validate(
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
     spark, fold = contacts.sparkSession, F.col("fold")
     examples = features.examples(contacts).withColumn("fold", fold_of(key, folds, seed))
+    examples = materialize(examples.select("fold", "label", *features.columns))
     models = fit_each(examples, features, [fold != number for number in range(folds)])
-    scored = [model.score(examples.where(fold == number)) for number, model in enumerate(models)]
+    log_odds = F.coalesce(*(F.when(fold == number, model.log_odds()) for number, model in enumerate(models)))
     every_fold = local_table(spark, [(number,) for number in range(folds)], "fold int")
-    return evaluation.binary_metrics(functools.reduce(DataFrame.unionByName, scored), ["fold"], every_fold)
+    return evaluation.binary_metrics(with_scores(examples, log_odds), ["fold"], every_fold)
 
 
 def most_promising_calls(model: ResponseModel, feed: DataFrame, outcomes: DataFrame, count: int) -> DataFrame:

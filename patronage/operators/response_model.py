@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,15 @@ from patronage.sources.local import local_table
 THRESHOLD = 0.5
 
 
+def with_scores(frame: DataFrame, log_odds: Column) -> DataFrame:
+    """Add ``log_odds``, ``probability`` and ``prediction``."""
+    return (
+        derive_once(frame, log_odds=log_odds)
+        .withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
+        .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
+    )
+
+
 @dataclass(frozen=True)
 class ResponseModel:
     """Log odds as an intercept plus one weight per number and per category of ``layout``, in its order.
@@ -33,8 +43,9 @@ class ResponseModel:
     weights: tuple[float, ...]
 
     @classmethod
-    def relative_to_commonest(cls, layout: Layout, intercept: float, weights: list[float]) -> Self:
+    def from_parameters(cls, layout: Layout, parameters: np.ndarray) -> Self:
         """Move the weight of each column's first category into the intercept, which changes no score."""
+        intercept, *weights = parameters.tolist()
         given = cls(layout, intercept, tuple(weights))
         shifted = list(given.slopes().values())
         for _, effects in given.effects():
@@ -43,6 +54,9 @@ class ResponseModel:
             shifted += [effect - baseline for effect in effects]
         return cls(layout, intercept, tuple(shifted))
 
+    def parameters(self) -> np.ndarray:
+        return np.array([self.intercept, *self.weights])
+
     def slopes(self) -> dict[str, float]:
         return dict(zip(self.layout.numbers, self.weights, strict=False))
 
@@ -63,12 +77,7 @@ class ResponseModel:
 
     def score(self, frame: DataFrame, only: Column | None = None) -> DataFrame:
         """Add ``log_odds``, ``probability`` and ``prediction``, null on rows that fail ``only``."""
-        log_odds = self.log_odds() if only is None else F.when(only, self.log_odds())
-        return (
-            derive_once(frame, log_odds=log_odds)
-            .withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
-            .withColumn("prediction", (F.col("probability") > THRESHOLD).cast("int"))
-        )
+        return with_scores(frame, self.log_odds() if only is None else F.when(only, self.log_odds()))
 
     def status(self) -> Column:
         """``missing`` if a feature is null, ``unseen`` if a category is new to the model, else ``scored``."""

@@ -5,7 +5,8 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame
 
-from patronage.operators.curvature import NEGLIGIBLE, derivatives, parameters_of, unit_scale
+from patronage.operators.likelihood import derivatives
+from patronage.operators.logistic import stored_vectors
 from patronage.operators.response_model import ResponseModel
 from patronage.sources.local import local_table
 
@@ -17,18 +18,15 @@ def wald_tests(model: ResponseModel, examples: DataFrame) -> DataFrame:
     when all other weights are free to make up for them. A feature that is constant, or that others
     determine, has no degrees of freedom and no p-value.
     """
-    parameters, curvature = parameters_of(model), derivatives(model, examples).curvature
-    scale = unit_scale(curvature)
-    parameters, curvature = parameters * scale, curvature / np.outer(scale, scale)
-    owners = np.array([None, *model.layout.slot_owners()])
-    rows = []
+    parameters = model.parameters()
+    curvature = derivatives(parameters, stored_vectors(examples, model.layout)).curvature
+    owners, rank, rows = np.array([None, *model.layout.slot_owners()]), curvature.rank(), []
     for feature in (*model.layout.numbers, *model.layout.categories):
-        own, other = owners == feature, owners != feature
-        shared = curvature[np.ix_(own, other)]
-        explained = shared @ np.linalg.pinv(curvature[np.ix_(other, other)], NEGLIGIBLE, hermitian=True) @ shared.T
-        left = curvature[np.ix_(own, own)] - explained
-        freedom = int((np.linalg.eigvalsh(left) > math.sqrt(NEGLIGIBLE)).sum())
-        statistic = max(0.0, float(parameters[own] @ left @ parameters[own]))
+        is_other = owners != feature
+        others, pull = curvature.among(is_other), curvature @ np.where(is_other, 0, parameters)
+        explained = pull[is_other] @ others.solve(pull[is_other])
+        statistic = max(0.0, float(parameters[~is_other] @ pull[~is_other] - explained))
+        freedom = max(0, rank - others.rank())
         test = (statistic, chi_square_tail(statistic, freedom)) if freedom else (None, None)
         rows.append((feature, freedom, *test))
     schema = "feature string, degrees_of_freedom int, chi_square double, p_value double"

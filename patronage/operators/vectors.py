@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.literals import double_array
 from patronage.operators import evaluation
-from patronage.operators.logistic import MAX_ITERATIONS, TOLERANCE, spread_for_fit
+from patronage.operators.likelihood import fit_vectors
+from patronage.operators.response_model import with_scores
 from patronage.workspace import materialize
 
 
@@ -17,7 +18,8 @@ from patronage.workspace import materialize
 class Trial:
     """A fitted model, and both sides of the split with ``label``, ``probability`` and ``prediction``."""
 
-    model: LogisticRegressionModel
+    intercept: float
+    weights: tuple[float, ...]
     train: DataFrame
     test: DataFrame
 
@@ -31,26 +33,17 @@ class Trial:
 def train_and_test(train: DataFrame, test: DataFrame, features: str = "features", label: str = "label") -> Trial:
     """Fit unpenalised logistic regression on ``train``, and score both sides.
 
-    ``features`` names a column of MLlib vectors or of arrays, and ``label`` one of 0 and 1.
+    ``features`` names a column of MLlib vectors or of arrays, and ``label`` one of 0 and 1. Without training rows,
+    every probability is one half.
     """
-    examples = materialize(train.select(_vector(train, features).alias("_vector"), F.col(label).alias("label")))
-    if not (size := examples.count()):
-        raise ValueError("There are no rows to train on")
-    regression = LogisticRegression(
-        featuresCol="_vector", rawPredictionCol="", family="binomial", tol=TOLERANCE, maxIter=MAX_ITERATIONS
-    )
-    model = regression.fit(spread_for_fit(examples, size))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        results = {
-            "label": F.col(label).cast("int"),
-            "probability": vector_to_array("probability")[1],
-            "prediction": F.col("prediction").cast("int"),
-        }
-        return model.transform(rows.withColumn("_vector", _vector(rows, features))).withColumns(results).drop("_vector")
-
-    return Trial(model, scored(train), scored(test))
-
-
-def _vector(frame: DataFrame, name: str) -> Column:
-    return F.col(name) if isinstance(frame.select(name).schema[0].dataType, VectorUDT) else array_to_vector(name)
+    is_vector = isinstance(train.select(features).schema[0].dataType, VectorUDT)
+    vector = F.col(features) if is_vector else array_to_vector(features)
+    examples = materialize(train.select(vector.alias("features"), F.col(label).alias("label")))
+    first = examples.first()
+    intercept, *weights = fit_vectors(examples, len(first.features) if first else 0).tolist()
+
+    values = vector_to_array(features) if is_vector else F.col(features)
+    terms = F.zip_with(values, double_array(weights), lambda value, weight: F.coalesce(value * weight, F.lit(0.0)))
+    log_odds = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+    scored = (with_scores(rows.withColumn("label", F.col(label).cast("int")), log_odds) for rows in (train, test))
+    return Trial(intercept, tuple(weights), *(rows.drop("log_odds") for rows in scored))

@@ -50,9 +50,8 @@ def train_test_split(
 ) -> DataFrame:
     """The side of a repeatable random split that each contact is on."""
     calls = read_table(spark, data_dir, "campaign_contacts")
-    sides = sampling.split(calls, "contact_id", dict(zip(("train", "test"), weights, strict=True)), seed)
-    train, test = (rows.select("contact_id", "decision", F.lit(side).alias("side")) for side, rows in sides.items())
-    return train.unionByName(test)
+    side = sampling.side_of("contact_id", dict(zip(("train", "test"), weights, strict=True)), seed)
+    return calls.select("contact_id", "decision", side.alias("side"))
 
 
 def outcome_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

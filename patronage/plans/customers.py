@@ -1,5 +1,7 @@
 """How recently, how often and for how much each customer bought."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import evaluation, invoices, repurchase, response, rfm
@@ -57,10 +59,15 @@ def customer_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.returns_by_customer(read_table(spark, data_dir, "invoice_lines"))
 
 
-def customer_repurchase_model(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    """Each customer's chance of buying in the history's last ``days``, foretold from their measures before."""
-    customers = materialize(repurchase.customers_at_cutoff(read_table(spark, data_dir, "invoice_lines"), days))
+def customer_repurchase_model(
+    spark: SparkSession, data_dir: str, days: int = 90, until: datetime | None = None, folder: str | None = None
+) -> DataFrame:
+    """Each customer's chance of buying in the history's last ``days``, foretold from their measures before.
+
+    The history ends with its latest sale or at ``until``. The test figures are committed to ``folder``.
+    """
+    customers = materialize(repurchase.customers_at_cutoff(read_table(spark, data_dir, "invoice_lines"), days, until))
     examples = response.split_examples(customers, REPURCHASE_FEATURES, "customer_id")
     scored = response.train_and_score(examples, REPURCHASE_FEATURES)
-    evaluation.report_metrics(scored.where("is_test"), "Repurchase model on test customers")
+    evaluation.commit_metrics(scored.where("is_test"), "Repurchase model on test customers", folder)
     return scored.select("customer_id", *rfm.MEASURES, "is_test", "label", "probability", "prediction")

@@ -87,13 +87,12 @@ MEASURES_BEFORE_LAST_90_DAYS = f"""
 WITH sales AS (
     SELECT customer_id, invoice_no, recency, sum(amount) AS amount FROM {purchases("invoice_lines")} GROUP BY ALL
 ),
-timed AS (SELECT *, (SELECT quantile_disc(recency, 0.99) FROM sales) - 90 * 86400 AS cutoff FROM sales)
+timed AS (SELECT *, (SELECT max(recency) FROM sales) - 90 * 86400 AS cutoff FROM sales)
 SELECT customer_id, max(recency) FILTER (recency <= cutoff) AS recency,
        count(DISTINCT invoice_no) FILTER (recency <= cutoff) AS frequency,
        sum(amount) FILTER (recency <= cutoff) AS monetary,
        any_value(cutoff) AS cutoff, if(max(recency) > any_value(cutoff), 'yes', 'no') AS bought_again
 FROM timed
-WHERE recency <= cutoff + 90 * 86400
 GROUP BY customer_id
 HAVING frequency > 0
 """

@@ -1,4 +1,7 @@
-"""Predicting who subscribes, and measuring how well that works."""
+"""Predicting who subscribes, and measuring how well that works.
+
+Where an analysis takes a ``folder``, it commits its test figures there as ``metrics.json``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,39 +15,39 @@ from patronage.operators.significance import wald_tests
 from patronage.plans.features import campaign_features
 from patronage.sources.tables import read_table
 from patronage.sources.versions import VersionedFolder
-from patronage.workspace import scratch_path
+from patronage.workspace import materialize, scratch_path
 
 LONG_CALL_SECONDS = 750
 
 _SCORE_COLUMNS = ("contact_id", "is_test", "label", "probability", "prediction")
 
 
-def client_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable contact, scored from client attributes alone. The test figures are logged."""
+def client_response_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every usable contact, scored from client attributes alone."""
     scored = _scored(spark, data_dir, CLIENT_FEATURES)
-    evaluation.report_metrics(scored.where("is_test"), "Client model on test rows")
+    evaluation.commit_metrics(scored.where("is_test"), "Client model on test rows", folder)
     return scored.select(*_SCORE_COLUMNS)
 
 
-def campaign_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable contact, scored from client and campaign attributes. The test figures are logged."""
+def campaign_response_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every usable contact, scored from client and campaign attributes."""
     scored = _scored(spark, data_dir)
-    evaluation.report_metrics(scored.where("is_test"), "Campaign model on test rows")
+    evaluation.commit_metrics(scored.where("is_test"), "Campaign model on test rows", folder)
     return scored.select(*_SCORE_COLUMNS)
 
 
-def balanced_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows under a campaign model that weights both outcomes equally. Its figures are logged."""
+def balanced_response_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The test rows under a campaign model that weights both outcomes equally."""
     test = _scored(spark, data_dir, balanced=True).where("is_test")
-    evaluation.report_metrics(test, "Balanced model on test rows")
+    evaluation.commit_metrics(test, "Balanced model on test rows", folder)
     return test.select("contact_id", "label", "probability", "prediction")
 
 
-def feature_vector_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows under a model trained on the ready-made ``campaign_features``. Its figures are logged."""
-    sides = sampling.split(campaign_features(spark, data_dir), "contact_id")
+def feature_vector_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The test rows under a model trained on the ready-made ``campaign_features``."""
+    sides = sampling.split(materialize(campaign_features(spark, data_dir)), "contact_id")
     test = vectors.train_and_test(sides["train"], sides["test"]).test
-    evaluation.report_metrics(test, "Vector model on test rows")
+    evaluation.commit_metrics(test, "Vector model on test rows", folder)
     return test.select("contact_id", "label", "probability", "prediction")
 
 
@@ -72,7 +75,7 @@ def response_gains_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def hypothesis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the campaign matters: the client and the campaign model on the same rows and split."""
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    examples = response.split_examples(contacts, CAMPAIGN_FEATURES, "contact_id")
+    examples = response.stored_split(contacts, CAMPAIGN_FEATURES, "contact_id")
     return response.compare_models(examples, {"client": CLIENT_FEATURES, "campaign": CAMPAIGN_FEATURES})
 
 
@@ -128,7 +131,7 @@ def baseline_metrics_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_campaign_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> ResponseModel:
     """The campaign model saved in ``folder``. If there is none yet, it is fitted on all usable contacts."""
     models = VersionedFolder(spark, folder or scratch_path(spark, "campaign-model"))
-    if not models.versions():
+    if not models.count():
         examples = CAMPAIGN_FEATURES.examples(read_table(spark, data_dir, "campaign_contacts"))
         with models.new_version() as version:
             fit_response(examples, CAMPAIGN_FEATURES).save(spark, f"{version.path}/model.json")
@@ -138,5 +141,5 @@ def saved_campaign_model(spark: SparkSession, data_dir: str, folder: str | None
 def _scored(
     spark: SparkSession, data_dir: str, features: FeatureSet = CAMPAIGN_FEATURES, balanced: bool = False
 ) -> DataFrame:
-    examples = response.split_examples(read_table(spark, data_dir, "campaign_contacts"), features, "contact_id")
+    examples = response.stored_split(read_table(spark, data_dir, "campaign_contacts"), features, "contact_id")
     return response.train_and_score(examples, features, balanced)

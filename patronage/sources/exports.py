@@ -62,6 +62,13 @@ def records(lines: DataFrame, export: Export) -> DataFrame:
     return split_lines(lines, export).where("field_count IS NOT NULL").select("line_id", *export.columns)
 
 
+def as_records(lines: DataFrame, export: Export) -> DataFrame:
+    """Lines that need no numbers, each taken for a record: the columns are added, and broken lines left out."""
+    split = derive_once(lines, _fields=split_fields(F.col("line_text"), export.separator)).where("_fields IS NOT NULL")
+    fields = (field_at("_fields", place).alias(name) for place, name in enumerate(export.columns))
+    return split.select(*lines.columns, *fields)
+
+
 def broken_lines(lines: DataFrame, export: Export) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & ~is_well_formed(F.col("line_text"), export.separator))
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +18,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in the folders or files that ``path``, which may be a pattern, names."""
+    system, location = _open(spark, path)
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in system.globStatus(location) or ())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``, none if it does not exist."""
     system, location = _open(spark, folder)

@@ -1,6 +1,6 @@
 """A stored table with one row per key, updated by writing only the rows that change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,25 +13,43 @@ COMPACT_AFTER = 16
 
 
 class KeyedTable:
-    """The table ``name`` in a versioned folder. A key's row in a later version replaces earlier ones."""
-
-    def __init__(self, spark: SparkSession, path: str, name: str, keys: Sequence[str]):
+    """The table ``name`` in a versioned folder. A key's row in a later version replaces earlier ones.
+
+    Each file is sorted by key, so that looking up a delivery skips most of it. ``logs`` names further tables, to which
+    every version appends, and their sort columns. They are compacted along with the rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str,
+        keys: Sequence[str],
+        logs: Mapping[str, Sequence[str]] | None = None,
+    ):
         self.folder = VersionedFolder(spark, path)
         self.name = name
         self.keys = list(keys)
-
-    def updates(self) -> list[Version]:
-        """The versions that jobs wrote, oldest first."""
-        return [version for version in self.folder.versions() if version.label != COMPACTED]
+        self._logs = dict(logs or {})
 
     def last_update(self) -> Version:
-        if not (updates := self.updates()):
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
-        return updates[-1]
+        """The latest version that a job wrote."""
+        for version in self.folder.newest_first():
+            if version.label != COMPACTED:
+                return version
+        raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
 
     def write(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store new and changed rows as part of ``version``, and return the stored copy."""
-        return version.write(self.name, rows.withColumn("_version", F.lit(version.number))).drop("_version")
+        stamped = rows.withColumn("_version", F.lit(version.number)).sortWithinPartitions(*self.keys)
+        return version.write(self.name, stamped).drop("_version")
+
+    def append(self, version: Version, log: str, rows: DataFrame) -> DataFrame:
+        """Store what ``version`` adds to a log, and return the stored copy."""
+        return version.write(log, rows.sortWithinPartitions(*self._logs[log]))
+
+    def log(self, log: str) -> DataFrame:
+        return read_together(self._live_versions(), log)
 
     def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
         """Commit new and changed rows as a version of their own."""
@@ -61,14 +79,20 @@ class KeyedTable:
         """Write the table out whole once reading it takes more than ``COMPACT_AFTER`` versions."""
         if len(self._live_versions()) > COMPACT_AFTER:
             with self.folder.new_version(COMPACTED) as version:
-                self.write(version, self.read())
+                self.write(version, self.read().repartitionByRange(*self.keys))
+                for log, order in self._logs.items():
+                    self.append(version, log, self.log(log).repartitionByRange(*order))
 
     def _live_versions(self) -> list[Version]:
-        versions = self.folder.versions()
-        if not versions:
+        """The last compaction and the versions since, oldest first."""
+        live = []
+        for version in self.folder.newest_first():
+            live.insert(0, version)
+            if version.label == COMPACTED:
+                break
+        if not live:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
-        start = max((place for place, version in enumerate(versions) if version.label == COMPACTED), default=0)
-        return versions[start:]
+        return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))

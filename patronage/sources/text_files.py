@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup_join
 from patronage.operators.ranking import running_totals
+from patronage.sources import filesystem
 from patronage.sources.tables import DEFAULT_BATCH_BYTES, LINE_SCHEMA, STREAM_OPTIONS
 from patronage.workspace import materialize
 
 _TEXT_SCHEMA = "value string"
 _BLOCK = ["file_path", "block_start"]
+# With this much text per core, Spark cuts blocks of the configured size even if the cluster grows severalfold.
+IN_PLACE_BYTES_PER_CORE = 1024**3
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -17,16 +20,24 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(source)
     text = _with_origin(spark.read.schema(_TEXT_SCHEMA).text(source, lineSep="\n"))
-    # Spark may cut the files differently for each scan, and the numbering needs two.
-    return number_lines(materialize(text))
+    # The numbering needs two scans that cut the files alike. How Spark cuts a small folder depends on how many cores it
+    # has at the moment, so only that is copied.
+    is_large = filesystem.size_of(spark, source) >= IN_PLACE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return number_lines(text if is_large else materialize(text))
 
 
 def watch_folder(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """The text of files as they arrive, whole, in ``folder``. Give each batch to ``number_lines``."""
+    """The text of files as they arrive, whole, in ``folder``, as ``line_text`` with its file and block."""
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(maxBytesPerTrigger=batch_bytes, **STREAM_OPTIONS)
     return _with_origin(reader.text(folder, lineSep="\n"))
 
 
+def first_lines(text: DataFrame) -> DataFrame:
+    """The ``line_text`` that each file begins with. Only first blocks are read, and nothing is numbered."""
+    leading = text.where("block_start = 0").withColumn("_read", F.monotonically_increasing_id())
+    return leading.groupBy("file_path").agg(F.min_by("line_text", "_read").alias("line_text"))
+
+
 def number_lines(text: DataFrame) -> DataFrame:
     """Number lines within their file and across all files, in the order of the files' paths.
 
@@ -40,18 +51,23 @@ def number_lines(text: DataFrame) -> DataFrame:
     offsets = counted.select(
         *_BLOCK,
         "_lines",
+        "_first",
+        (F.col("_first") + F.col("_lines") - 1).alias("_last"),
         (before - F.col("_first")).alias("_shift"),
         F.min(before).over(Window.partitionBy("file_path")).alias("_file_start"),
     )
-    line_id = F.col("_read") + F.col("_shift")
+    as_counted = F.col("_read").between(F.col("_first"), F.col("_last"))
+    recut = F.raise_error("The files were cut differently between two scans; run the job again")
+    line_id = F.when(as_counted, F.col("_read") + F.col("_shift")).otherwise(recut)
     encoded_name = F.substring_index("file_path", "/", -1)
-    return lookup_join(lines, offsets, _BLOCK, row_count="_lines").select(
+    return lookup_join(lines, offsets, _BLOCK, "left", row_count="_lines").select(
         line_id.alias("line_id"),
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (line_id - F.col("_file_start") + 1).alias("line_no"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        "line_text",
     )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block_start", "value")
+    line = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    return text.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block_start"), line)

@@ -4,11 +4,15 @@ Each run of a job writes its Parquet tables to a new version folder, and then na
 ``_committed``. Readers follow those names. A rerun therefore adds no rows to what they see, a run
 that stops half way is invisible, and nothing is ever overwritten. One job writes a folder at a time.
 
+Commits are numbered without gaps, so the latest is found by bisection and none of this lists the history.
+
     output/
-        _committed/000001.5f3a9c1e.run
+        _committed/000001/000001.5f3a9c1e.run
+        _labels/batch-7/000002.0c41d7aa.batch-7
         000001.5f3a9c1e.run/segments/part-00000.parquet
 """
 
+import bisect
 import json
 import re
 import uuid
@@ -42,36 +46,56 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return read_together([self], name)
 
+    def write_json(self, name: str, content: dict) -> None:
+        filesystem.write_text(self.spark, f"{self.path}/{name}.json", json.dumps(content))
+
+    def read_json(self, name: str) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{name}.json"))
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Commits are never taken back, so the search for the latest can go on from the last one seen.
+        self._seen = 0
 
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        names = filesystem.names_in(self.spark, f"{self.path}/_committed")
-        return sorted(map(self._version, names), key=lambda version: version.number)
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions, each looked up only when it is asked for."""
+        return map(self._committed, range(self.count(), 0, -1))
+
+    def count(self) -> int:
+        step = 1
+        while self._committed(self._seen + step):
+            self._seen, step = self._seen + step, 2 * step
+        unknown = range(self._seen + 1, self._seen + step)
+        self._seen += bisect.bisect_left(unknown, True, key=lambda number: not self._committed(number))
+        return self._seen
 
     def find(self, label: str) -> Version | None:
         """The version committed under ``label``, by which a job recognises work it has done."""
-        return next((version for version in self.versions() if version.label == label), None)
+        attempts = map(self._version, filesystem.names_in(self.spark, f"{self.path}/_labels/{label}"))
+        return next((version for version in attempts if self._committed(version.number) == version), None)
 
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
+        if not (version := next(self.newest_first(), None)):
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return versions[-1]
+        return version
 
     @contextmanager
     def new_version(self, label: str = "run") -> Iterator[Version]:
         """A version to write to. It is committed if the block ends without an error."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"A label is made of letters, digits, '_' and '-', not {label!r}")
-        number = 1 + max((version.number for version in self.versions()), default=0)
+        number = self.count() + 1
         name = f"{number:06d}.{uuid.uuid4().hex[:8]}.{label}"
         yield self._version(name)
-        filesystem.write_text(self.spark, f"{self.path}/_committed/{name}", "")
+        filesystem.write_text(self.spark, f"{self.path}/_labels/{label}/{name}", "")
+        filesystem.write_text(self.spark, f"{self.path}/_committed/{number:06d}/{name}", "")
+
+    def _committed(self, number: int) -> Version | None:
+        names = filesystem.names_in(self.spark, f"{self.path}/_committed/{number:06d}")
+        return self._version(names[0]) if names else None
 
     def _version(self, name: str) -> Version:
         number, _, label = name.split(".")

@@ -16,7 +16,7 @@ from patronage.operators.invoices import DEFAULT_RULES, TYPED_COLUMNS, InvoiceRu
 from patronage.operators.segments import SegmentModel
 from patronage.sources import exports
 from patronage.sources.local import local_table
-from patronage.sources.text_files import number_lines, watch_folder
+from patronage.sources.text_files import first_lines, watch_folder
 from patronage.sources.versions import VersionedFolder
 from patronage.streaming import sinks
 from patronage.streaming.redelivery import once_per_key
@@ -95,15 +95,19 @@ def track_files(
     def add_files(text: DataFrame, label: str) -> None:
         if output.find(label):
             return
-        lines = invoices.with_amounts(exports.records(number_lines(text), exports.INVOICE_EXPORT))
-        added = lines.select(
-            "country",
-            F.isnotnull("invoice_no").cast("bigint").alias("line_count"),
-            F.when(rules.is_sale(), F.col("amount")).alias("spend"),
+        # Totals add up, so the headers are counted with all other lines and then taken off again.
+        headers = first_lines(text).select("line_text", F.lit(-1).alias("sign"))
+        signed = headers.union(text.select("line_text", F.lit(1)))
+        lines, sign = invoices.with_amounts(exports.as_records(signed, exports.INVOICE_EXPORT)), F.col("sign")
+        amount = F.when(sign > 0, F.col("amount")).otherwise(-F.col("amount"))
+        added = lines.groupBy("country").agg(
+            F.sum(F.isnotnull("invoice_no").cast("bigint") * sign).alias("line_count"),
+            total_money(F.when(rules.is_sale(), amount)).alias("spend"),
+            F.sum(sign).alias("records"),
         )
         totals = (
             tracked_countries(spark, folder)
-            .unionByName(added)
+            .unionByName(added.where("records > 0").drop("records"))
             .groupBy("country")
             .agg(F.sum("line_count").alias("line_count"), total_money("spend").alias("spend"))
         )
@@ -114,8 +118,8 @@ def track_files(
 
 
 def tracked_countries(spark: SparkSession, folder: str) -> DataFrame:
-    versions = VersionedFolder(spark, sinks.table_folder(folder)).versions()
-    return versions[-1].read("countries") if versions else local_table(spark, [], COUNTRY_SCHEMA)
+    output = VersionedFolder(spark, sinks.table_folder(folder))
+    return output.latest().read("countries") if output.count() else local_table(spark, [], COUNTRY_SCHEMA)
 
 
 def _first_sightings(lines: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -124,8 +128,6 @@ def _first_sightings(lines: DataFrame, group: Sequence[str], member: str) -> Dat
     A stream has no exact distinct count, but counting the second kind is one. The state is keyed by
     message and by member, so it is spread evenly even if one group has most of the lines.
     """
-    events = f"""inline(array(
-        struct(message_id, NULL AS member, recency, amount),
-        struct(NULL AS message_id, {member} AS member, NULL AS recency, NULL AS amount)))"""
-    sightings = lines.selectExpr(*group, events).where("message_id IS NOT NULL OR member IS NOT NULL")
-    return once_per_key(sightings, [*group, "message_id", "member"])
+    messages = once_per_key(lines.select(*group, "message_id", "recency", "amount"), ["message_id"])
+    members = lines.where(F.isnotnull(member)).select(*group, F.col(member).alias("member"), "message_id")
+    return messages.unionByName(once_per_key(members, [*group, "member"], "message_id"), allowMissingColumns=True)

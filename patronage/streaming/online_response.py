@@ -1,7 +1,5 @@
 """A response model that scores calls as they are logged, and learns from their decisions as they follow."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,6 @@ from patronage.operators.joins import Arrivals
 from patronage.operators.logistic import fit_response
 from patronage.operators.online import Learner
 from patronage.operators.response_model import THRESHOLD, ResponseModel
-from patronage.sources import filesystem
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.local import local_table
 from patronage.sources.tables import SCHEMAS
@@ -47,13 +44,13 @@ class OnlineResponse:
         no_outcomes = local_table(self._spark, [], SCHEMAS["contact_outcomes"])
         with self._calls.folder.new_version(HISTORY) as version:
             self._calls.write(version, self._news(self._events(no_calls, no_outcomes), learner.model, step=0))
-            _save(version, learner)
+            _save(version, learner, step=0)
 
     def follow(self, calls: DataFrame, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
         return sinks.for_each_batch(self._events(calls, outcomes), self._update, self._folder, every)
 
     def model(self) -> ResponseModel:
-        return _load(self._calls.last_update()).model
+        return _load(self._calls.last_update())[0].model
 
     def scores(self) -> DataFrame:
         """Per call: the ``step`` (batch, from 1) in which it was scored, its score, and its label if known.
@@ -94,7 +91,8 @@ class OnlineResponse:
     def _update(self, events: DataFrame, label: str) -> None:
         if self._calls.folder.find(label):
             return
-        step, learner = len(self._calls.updates()), _load(self._calls.last_update())
+        learner, steps_done = _load(self._calls.last_update())
+        step = steps_done + 1
         arrivals = Arrivals(self._news(events, learner.model, step))
         with self._calls.folder.new_version(label) as version:
             changed = self._calls.write(version, _earliest(self._calls.rows_for(arrivals).unionByName(arrivals.rows)))
@@ -103,7 +101,7 @@ class OnlineResponse:
                 & F.isnotnull("verdict")
                 & (F.greatest("call.step", "verdict.step") == step)
             ).select("verdict.label", *(f"call.{name}" for name in self._features.columns))
-            _save(version, learner.learn(examples, self._features, self._memory))
+            _save(version, learner.learn(examples, self._features, self._memory), step)
         self._calls.compact_if_due()
 
 
@@ -111,9 +109,10 @@ def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("contact_id").agg(F.min("call").alias("call"), F.min("verdict").alias("verdict"))
 
 
-def _save(version: Version, learner: Learner) -> None:
-    filesystem.write_text(version.spark, f"{version.path}/learner.json", json.dumps(learner.to_dict()))
+def _save(version: Version, learner: Learner, step: int) -> None:
+    version.write_json("learner", learner.to_dict() | {"step": step})
 
 
-def _load(version: Version) -> Learner:
-    return Learner.from_dict(json.loads(filesystem.read_text(version.spark, f"{version.path}/learner.json")))
+def _load(version: Version) -> tuple[Learner, int]:
+    stored = version.read_json("learner")
+    return Learner.from_dict(stored), stored["step"]

@@ -1,6 +1,5 @@
 """Segment centres that follow customers' behaviour as invoice messages stream in."""
 
-import json
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -14,7 +13,6 @@ from patronage.operators.joins import Arrivals
 from patronage.operators.rfm import MEASURES
 from patronage.operators.sampling import DEFAULT_SEED
 from patronage.operators.segments import DEFAULT_SEGMENTS, Population, SegmentModel, scaled_point
-from patronage.sources import filesystem
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.local import local_table
 from patronage.sources.versions import Version
@@ -47,7 +45,7 @@ class OnlineSegments:
         self._k = k
         self._seed = seed
         self._ledger = CustomerLedger(spark, f"{folder}/ledger", rules)
-        self._members = KeyedTable(spark, sinks.table_folder(folder), "members", ["customer_id"])
+        self._members = KeyedTable(spark, sinks.table_folder(folder), "members", ["customer_id"], {"trail": ["step"]})
 
     def start(self, lines: DataFrame) -> None:
         """Fit the first segments on all lines so far, unless that has been done."""
@@ -78,11 +76,7 @@ class OnlineSegments:
 
     def trail(self) -> DataFrame:
         """Each segment's size and scaled centre after each batch; step 0 is the first fit."""
-        rows = []
-        for step, version in enumerate(self._members.updates()):
-            model, sizes = _load(version)
-            rows += [(step, number, sizes[number], *centre) for number, centre in enumerate(model.centres)]
-        return local_table(self._spark, rows, TRAIL_SCHEMA)
+        return self._members.log("trail")
 
     def _fit(self, label: str) -> None:
         population = Population(self._ledger.customers())
@@ -90,14 +84,20 @@ class OnlineSegments:
         with self._members.folder.new_version(label) as version:
             self._members.write(version, _placed(fitted.model, population.customers))
             model = replace(fitted.model, centres=tuple(cluster.mean for cluster in fitted.clusters))
-            _save(version, model, [cluster.size for cluster in fitted.clusters])
+            self._save(version, model, [cluster.size for cluster in fitted.clusters])
 
     def _move(self, changed: DataFrame, label: str) -> None:
         model, sizes = _load(self._members.last_update())
         leaving = self._members.rows_for(Arrivals(changed.select("customer_id")))
         with self._members.folder.new_version(label) as version:
             joining = self._members.write(version, _placed(model, changed))
-            _save(version, *_moved(model, sizes, leaving, joining))
+            self._save(version, *_moved(model, sizes, leaving, joining))
+
+    def _save(self, version: Version, model: SegmentModel, sizes: list[int]) -> None:
+        step = self._members.last_update().read_json("model")["step"] + 1 if version.number > 1 else 0
+        version.write_json("model", asdict(model) | {"sizes": sizes, "step": step})
+        rows = [(step, number, sizes[number], *centre) for number, centre in enumerate(model.centres)]
+        self._members.append(version, "trail", local_table(self._spark, rows, TRAIL_SCHEMA).coalesce(1))
 
 
 def _placed(model: SegmentModel, customers: DataFrame) -> DataFrame:
@@ -122,10 +122,6 @@ def _moved(
     return replace(model, centres=tuple(centres)), sizes
 
 
-def _save(version: Version, model: SegmentModel, sizes: list[int]) -> None:
-    filesystem.write_text(version.spark, f"{version.path}/model.json", json.dumps(asdict(model) | {"sizes": sizes}))
-
-
 def _load(version: Version) -> tuple[SegmentModel, list[int]]:
-    stored = json.loads(filesystem.read_text(version.spark, f"{version.path}/model.json"))
+    stored = version.read_json("model")
     return SegmentModel.from_dict(stored), stored["sizes"]

@@ -1,24 +1,22 @@
 """Letting each row of a stream through once, however late or often it is delivered."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Part of a stream's state, which cannot be resumed under another number.
+SPREAD_SLOTS = 64
 
-def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, null being a value like any other. Rows with one key must be copies.
 
-    Every key stays in the state store, because a watermark would drop the rows that come late. On a
-    stream ``dropDuplicates`` shuffles all copies of a key to one task, so each task thins its own first.
-    """
-    keys = list(keys)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+def once_per_key(stream: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
+    """The first row of each key, null being a value like any other.
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    Every key stays in the state store, because a watermark would drop the rows that come late. On a stream,
+    ``dropDuplicates`` sends all rows of a key to one task. Where a key can have very many, ``spread_by`` names a column
+    in which they differ: they are first thinned to one per slot of its hash, and the column is dropped.
+    """
+    if spread_by:
+        slotted = stream.withColumn(spread_by, F.pmod(F.hash(spread_by), F.lit(SPREAD_SLOTS)))
+        stream = slotted.dropDuplicates([*keys, spread_by]).drop(spread_by)
+    return stream.dropDuplicates(list(keys))

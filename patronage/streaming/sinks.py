@@ -39,7 +39,7 @@ def update_table(totals: DataFrame, keys: Sequence[str], folder: str, every: str
 
 def read_updated(spark: SparkSession, folder: str, keys: Sequence[str], schema: str) -> DataFrame:
     table = _keyed_table(spark, folder, keys)
-    return table.read() if table.updates() else local_table(spark, [], schema)
+    return table.read() if table.folder.count() else local_table(spark, [], schema)
 
 
 def for_each_batch(

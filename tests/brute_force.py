@@ -122,5 +122,24 @@ class ExactFit:
         return np.column_stack([np.ones(len(rows)), numbers, *slots]).astype(float)
 
 
+def one_slope_fit(groups: np.ndarray, values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The most likely probabilities under an intercept per group and one slope from -1 to 1, all found by bisection."""
+
+    def root(rising, low, high):
+        for _ in range(30):
+            is_above = rising(middle := (low + high) / 2) > 0
+            low, high = np.where(is_above, low, middle), np.where(is_above, middle, high)
+        return low
+
+    def chances(slope: float) -> np.ndarray:
+        def excess(intercepts: np.ndarray) -> np.ndarray:
+            return np.bincount(groups, _logistic(intercepts[groups] + slope * values) - labels)
+
+        bound = np.full(groups.max() + 1, 40.0)
+        return _logistic(root(excess, -bound, bound)[groups] + slope * values)
+
+    return chances(root(lambda slope: (chances(slope) - labels) @ values, -1.0, 1.0))
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

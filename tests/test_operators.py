@@ -2,7 +2,7 @@ import itertools
 import math
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import features, profiling, ranking, rfm, sampling
 from patronage.operators.features import CLIENT_FEATURES, FeatureSet, Layout, Order
-from patronage.operators.invoices import InvoiceRules
+from patronage.operators.invoices import InvoiceRules, date_orders
 from patronage.operators.joins import fits_broadcast, lookup_join
 from patronage.operators.projection import leading_columns
 from patronage.plans import features as feature_plans
@@ -177,10 +177,14 @@ def test_too_many_categories_to_list_are_numbered_by_joins(spark, odd_dir, monke
     assert_matches_sql(analysis(spark, odd_dir), sql, odd_dir)
 
 
-def test_a_layout_refuses_more_categories_than_it_may_hold(spark):
-    jobs = spark.range(10).select(F.col("id").cast("string").alias("job"))
-    with pytest.raises(features.TooManyCategories):
-        Layout.learn(jobs, FeatureSet((), ("job",)), limit=9)
+def test_a_layout_holds_any_number_of_categories(spark):
+    jobs = spark.range(12_000).select("id", F.format_string("é%05d", "id").alias("job"))
+    layout = Layout.learn(jobs, FeatureSet((), ("job",)), features.Order.TEXT)
+    strangers = local_table(spark, [(None, "é"), (None, None)], "id bigint, job string")
+    assert jobs.union(strangers).where(~layout.index("job").eqNullSafe(F.col("id"))).count() == 0
+    encoded = features.with_one_hot(jobs, ["job"]).where("id IN (0, 7000, 11999)")
+    shape = encoded.selectExpr("size(job_vec)", "array_position(job_vec, 1D)")
+    assert_rows(shape, [(11_999, 1), (11_999, 7001), (11_999, 0)])
 
 
 def test_an_attribute_that_gives_the_label_away_is_flagged(spark):
@@ -195,3 +199,24 @@ def test_columns_are_chosen_by_position_and_the_label_by_name_in_any_case(spark)
     assert leading_columns(table, 2, "decision").columns == ["a", "b", "DECISION"]
     with pytest.raises(ValueError, match="one column named"):
         leading_columns(table, 2, "outcome")
+
+
+def test_dates_are_counted_by_the_orders_in_which_they_can_be_read(spark):
+    dates = ["5/6/2011 8:00", "5/6/2011 8:00", "25/6/2011 8:00", "6/25/2011 8:00", "2011/6/25 8:00", "soon", None]
+    lines = made_up.frame(spark, "invoice_lines", [made_up.line(invoice_date=text) for text in dates])
+    expected = [
+        (True, True, False, 2, "5/6/2011 8:00"),
+        (True, False, False, 1, "25/6/2011 8:00"),
+        (False, True, False, 1, "6/25/2011 8:00"),
+        (False, False, True, 1, "2011/6/25 8:00"),
+        (False, False, False, 2, "soon"),
+    ]
+    assert_rows(date_orders(lines), expected)
+
+
+def test_cohorts_are_followed_across_the_turn_of_the_year(spark):
+    visits = [("A", "1/12/2010"), ("A", "9/12/2010"), ("B", "2/12/2010"), ("A", "1/2/2011"), ("C", "3/2/2011")]
+    lines = [made_up.line(customer_id=customer, invoice_date=f"{day} 9:00") for customer, day in visits]
+    december, february = date(2010, 12, 1), date(2011, 2, 1)
+    expected = [(december, 0, 2, 3, 1.0), (december, 2, 1, 1, 0.5), (february, 0, 1, 1, 1.0)]
+    assert_rows(rfm.cohort_retention(made_up.frame(spark, "invoice_lines", lines)), expected)

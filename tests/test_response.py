@@ -1,24 +1,28 @@
 import functools
+from datetime import datetime
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
-from patronage.operators import evaluation, response, vectors
-from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
+from patronage.operators import evaluation, likelihood, response, vectors
+from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet, Layout
 from patronage.operators.logistic import fit_response
-from patronage.operators.repurchase import REPURCHASE_FEATURES
+from patronage.operators.online import Learner
+from patronage.operators.repurchase import REPURCHASE_FEATURES, customers_at_cutoff
 from patronage.operators.response_model import ResponseModel
-from patronage.operators.significance import chi_square_tail
+from patronage.operators.significance import chi_square_tail, wald_tests
 from patronage.plans import contacts_sql, customers_sql
 from patronage.plans import response as plans
 from patronage.plans.customers import customer_repurchase_model
 from patronage.plans.streams import stream_contact_scores
 from patronage.sources.local import local_table
+from patronage.sources.versions import VersionedFolder
 from tests import made_up
-from tests.brute_force import ExactFit, query, usable
+from tests.brute_force import ExactFit, one_slope_fit, query, usable
 from tests.comparing import assert_rows, rows_of
 
 LATEST_DECISIONS = """
@@ -85,7 +89,65 @@ def test_a_few_extreme_values_do_not_end_the_fit_early(spark, sample_dir, stride
         rows.loc[contact_id, name] = 2**31 - 1
     examples = spark.createDataFrame(rows.reset_index())
     scored = by_contact(fit_response(examples, CAMPAIGN_FEATURES, balanced).score(examples))
-    ExactFit(rows, CAMPAIGN_FEATURES, balanced).assert_close(rows, scored.probability)
+    exact = ExactFit(rows, CAMPAIGN_FEATURES, balanced)
+    exact.assert_close(rows, scored.probability)
+    if not balanced:
+        ready_made = examples.withColumn("features", Layout.learn(examples, CAMPAIGN_FEATURES).vector())
+        exact.assert_close(rows, by_contact(vectors.train_and_test(ready_made, ready_made).test).probability)
+
+
+def test_a_wide_model_with_extreme_values_is_the_exact_fit(spark):
+    random, features = np.random.default_rng(1), FeatureSet(("balance",), ("job",))
+    jobs, balances = np.arange(22_000) % 1100, random.integers(-500, 500, 22_000)
+    labels = (random.logistic(size=22_000) < balances / 300 + np.sin(jobs) / 2).astype(int)
+    balances[np.flatnonzero(labels)[:2]] = 2**31 - 1
+    rows = pd.DataFrame({"label": labels, "balance": balances, "job": jobs.astype(str)}).rename_axis("contact_id")
+    examples = spark.createDataFrame(rows.reset_index())
+    scored = by_contact(fit_response(examples, features).score(examples))
+    assert np.abs(scored.probability - one_slope_fit(jobs, balances, labels)).max() < 0.005
+
+
+def test_twelve_thousand_categories_are_fitted_scored_tested_and_learned(spark):
+    def calls(first: int, count: int):
+        """Four calls per job, of which one subscribes where the job's number is even and three where it is odd."""
+        job, call = F.floor(F.col("id") / 4), F.col("id") % 4
+        rows = spark.range(4 * first, 4 * (first + count))
+        return rows.select(job.cast("string").alias("job"), (call <= 2 * (job % 2)).cast("int").alias("label"))
+
+    features, examples = FeatureSet((), ("job",)), calls(0, 12_000)
+    model = fit_response(examples, features)
+    error = F.abs(F.col("probability") - 0.25 - F.col("job").cast("int") % 2 / 2)
+    assert model.score(examples).agg(F.max(error)).first()[0] < 1e-4
+    (test,) = wald_tests(model, examples).collect()
+    assert (test.degrees_of_freedom, test.chi_square) == (11_999, pytest.approx(12_000 * 0.75 * np.log(3) ** 2, 1e-3))
+    learner = Learner.from_dict(Learner.from_fit(model, examples).to_dict())
+    learned = learner.learn(calls(12_000, 1500), features).model
+    assert len(learned.weights) == 13_500
+    even, odd = learned.score(calls(13_000, 2)).groupBy("job").avg("probability").orderBy("job").collect()
+    assert even[1] + 0.1 < odd[1]
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(likelihood, "MAX_STEPS", 0)
+    with pytest.raises(likelihood.NotSettled):
+        plans.client_response_model(spark, sample_dir)
+
+
+def test_a_models_test_figures_are_stored(spark, odd_dir, tmp_path):
+    test = plans.client_response_model(spark, odd_dir, str(tmp_path)).where("is_test")
+    stored = VersionedFolder(spark, str(tmp_path)).latest().read_json("metrics")
+    assert stored == evaluation.binary_metrics(test).first().asDict()
+
+
+def test_a_buyer_on_the_last_day_has_bought_again_unless_the_history_ends_earlier(spark):
+    early = [made_up.line(customer_id=str(number), invoice_date="1/3/2011 9:00") for number in range(300)]
+    late = [("0", "31/12/2011 9:00"), ("1", "1/11/2011 9:00"), ("new", "1/12/2011 9:00")]
+    late = [made_up.line(customer_id=customer, invoice_date=date, invoice_no="9") for customer, date in late]
+    lines = made_up.frame(spark, "invoice_lines", early + late)
+    for until, returning in [(None, ["0", "1"]), (datetime(2011, 12, 1), ["1"])]:
+        customers = customers_at_cutoff(lines, 90, until)
+        assert_rows(customers.where("bought_again = 'yes'").select("customer_id"), [(name,) for name in returning])
+        assert_rows(customers.groupBy("frequency").count(), [(1, 300)])
 
 
 def test_a_model_on_ready_made_vectors_is_the_exact_fit(spark, data_dir):
@@ -105,8 +167,8 @@ def test_vectors_of_an_mllib_pipeline_are_taken_under_any_column_names(spark):
     assert rates == pytest.approx({1: 0.75, 0: 0.2}, abs=1e-6)
     assert_rows(trial.confusion_matrix(), [(1, 1, 3), (1, 0, 2)])
     assert_rows(trial.metrics().select("accuracy", "recall"), [(0.6, 0.6)])
-    with pytest.raises(ValueError, match="no rows"):
-        vectors.train_and_test(assembled.limit(0), assembled, "inputs", "subscribed")
+    untrained = vectors.train_and_test(assembled.limit(0), assembled, "inputs", "subscribed")
+    assert_rows(untrained.test.select("probability", "prediction").distinct(), [(0.5, 0)])
 
 
 def test_repurchases_are_foretold_from_earlier_measures_alone(spark, data_dir):
@@ -281,6 +343,7 @@ def test_perfectly_separable_outcomes_give_finite_weights(spark):
     [
         (plans.campaign_response_model, 0),
         (plans.balanced_response_model, 0),
+        (plans.feature_vector_model, 0),
         (plans.campaign_model_metrics, 2),
         (plans.response_threshold_sweep, 19),
         (plans.response_gains_deciles, 0),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Row
 
 from patronage.operators.joins import Arrivals
-from patronage.sources import exports, keyed_table
+from patronage.sources import exports, filesystem, keyed_table
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.local import local_table
 from patronage.sources.text_files import read_lines
@@ -24,7 +24,10 @@ def tiny_blocks(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path, tiny_blocks):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path, tiny_blocks, monkeypatch, in_place):
+    if in_place:
+        monkeypatch.setattr("patronage.sources.text_files.IN_PLACE_BYTES_PER_CORE", 1)
     files = {"long.csv": [f"line {number}" for number in range(600)], "a b+c%20.csv": ["", "x\ry", "", "end"]}
     (tmp_path / "long.csv").write_bytes("\r\n".join(files["long.csv"]).encode())
     (tmp_path / "a b+c%20.csv").write_bytes(("\n".join(files["a b+c%20.csv"]) + "\n").encode())
@@ -32,7 +35,9 @@ def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path
     (tmp_path / "empty.csv").touch()
     files["packed.csv.gz"] = ["one", "two"]
     expected = [(name, place, text) for name in sorted(files) for place, text in enumerate(files[name], start=1)]
-    assert_rows(read_lines(spark, str(tmp_path)), [(number, *line) for number, line in enumerate(expected)])
+    lines = read_lines(spark, str(tmp_path))
+    assert_rows(lines, [(number, *line) for number, line in enumerate(expected)])
+    assert bool(lines.inputFiles()) == in_place
 
 
 def test_an_export_without_a_schema_gets_names_from_its_header_and_types_from_its_values(spark, tmp_path):
@@ -62,7 +67,7 @@ def test_a_rerun_replaces_what_readers_see_and_removes_nothing(spark, tmp_path):
         with folder.new_version() as version:
             version.write("pairs", local_table(spark, [("a", value), (None, 0)], PAIRS), partition_by=["key"])
     assert_rows(folder.latest().read("pairs"), [("a", 2), (None, 0)])
-    assert_rows(folder.versions()[0].read("pairs"), [("a", 1), (None, 0)])
+    assert_rows(list(folder.newest_first())[-1].read("pairs"), [("a", 1), (None, 0)])
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -76,6 +81,18 @@ def test_a_stopped_run_is_invisible(spark, tmp_path):
         folder.latest()
 
 
+def test_finding_a_commit_does_not_list_the_history(spark, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(70):
+        assert folder.count() == number
+        with folder.new_version(f"batch-{number}"):
+            pass
+    folder, listings, names_in = VersionedFolder(spark, str(tmp_path)), [], filesystem.names_in
+    monkeypatch.setattr(filesystem, "names_in", lambda *place: listings.append(names_in(*place)) or listings[-1])
+    assert (folder.latest().label, folder.find("batch-3").number, folder.find("batch-70")) == ("batch-69", 4, None)
+    assert len(listings) < 20 and max(map(len, listings)) == 1
+
+
 def test_a_label_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"), VersionedFolder(spark, str(tmp_path)).new_version("../x"):
         pass

@@ -8,8 +8,10 @@ import pytest
 from patronage.jobs.contact_table import ContactTable
 from patronage.jobs.customer_ledger import CustomerLedger
 from patronage.jobs.invoice_months import InvoiceMonths
+from patronage.operators.joins import Arrivals
 from patronage.plans import upkeep_sql
 from patronage.sources import filesystem, keyed_table
+from patronage.sources.local import local_table
 from patronage.sources.tables import read_table
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -58,6 +60,44 @@ def test_a_late_line_of_a_known_invoice_adds_only_spend(spark, tmp_path):
     assert_rows(ledger.customers(), expected)
 
 
+def test_postings_are_compacted_with_the_customers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    ledger = CustomerLedger(spark, str(tmp_path))
+    ledger.start(made_up.frame(spark, "invoice_lines", [made_up.line()]))
+    for number in (1, 2, 3, 1):
+        ledger.merge(made_up.frame(spark, "invoice_feed", [made_up.message(number)]))
+    postings = keyed_table.KeyedTable(spark, str(tmp_path), "customers", ["customer_id"]).log("postings")
+    assert {file.split("/")[-3].split(".")[-1] for file in postings.inputFiles()} == {keyed_table.COMPACTED}
+    assert_rows(postings.select("message_id"), [(None,), (1,), (2,), (3,)])
+    assert_rows(ledger.customers(), [("A", 60, 1, 4, "updated")])
+
+
+@pytest.mark.parametrize("keys", [[5, 600_000], list(range(300_000, 301_000))], ids=["scattered", "close"])
+def test_a_small_delivery_reads_only_part_of_the_stored_table(spark, tmp_path, keys):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "rows", ["id"])
+    table.upsert(spark.range(800_000).repartition(2))
+    found = table.rows_for(Arrivals(local_table(spark, [(key,) for key in keys], "id bigint")))
+    assert sorted(row.id for row in found.collect()) == keys
+    assert 0 < rows_scanned(found) < 200_000
+
+
+def rows_scanned(frame) -> int:
+    """How many rows the Parquet scan of an executed query produced."""
+    plan = frame._jdf.queryExecution().executedPlan().executedPlan()
+    while not plan.nodeName().startswith("Scan parquet"):
+        plan = plan.plan() if "QueryStage" in plan.nodeName() else plan.children().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_a_stopped_first_load_of_months_is_run_again(spark, tmp_path, monkeypatch):
+    table, lines = InvoiceMonths(spark, str(tmp_path)), made_up.frame(spark, "invoice_lines", [made_up.line()])
+    with stopped_before_commit(monkeypatch):
+        table.start(lines)
+    for _ in range(2):
+        table.start(lines)
+    assert table.lines().count() == 1
+
+
 def test_a_ledger_has_to_be_started_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         CustomerLedger(spark, str(tmp_path)).merge(made_up.frame(spark, "invoice_feed", []), "first")
@@ -82,7 +122,7 @@ def test_contacts_merge_the_same_when_decisions_come_first_and_newest_first(spar
 
 def test_only_months_that_gain_lines_change_and_only_once(spark, tmp_path):
     def files() -> set[Path]:
-        return set(tmp_path.glob("table/*/*.parquet"))
+        return set(tmp_path.glob("table/*/lines/*/*.parquet"))
 
     table = InvoiceMonths(spark, str(tmp_path / "table"))
     table.start(made_up.frame(spark, "invoice_lines", [made_up.line(), made_up.line(invoice_date="1/2/2010 9:00")]))
