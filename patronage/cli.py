@@ -55,7 +55,8 @@ def analyses(module_names: Sequence[str] = PLAN_MODULES) -> dict[str, Callable[.
 def _segment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Segment the customers of a folder of invoice files."""
     rules = InvoiceRules(date_order=options.date_order)
-    return segment_invoice_files(spark, options.input, options.output, options.segments, options.seed, rules).summary
+    settings = (options.segments, options.seed, rules, options.elbow)
+    return segment_invoice_files(spark, options.input, options.output, *settings).summary
 
 
 def _countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     segment = command("segment", _segment, "input", "output")
+    segment.add_argument("--elbow", action="store_true", help="try up to --segments, and choose by the elbow")
     command("countries", _countries, "input").add_argument("--sql", help=f"a query on the table {DEFAULT_TABLE}")
     audit = command("audit", _audit, "input")
     respond = command("respond", _respond, "input", "output")

@@ -32,11 +32,13 @@ def segment_invoice_files(
     k: int = segments.DEFAULT_SEGMENTS,
     seed: int = DEFAULT_SEED,
     rules: InvoiceRules = DEFAULT_RULES,
+    by_elbow: bool = False,
 ) -> SegmentationRun:
     """Segment customers by their measures at latest-purchase times (see ``rfm.at_latest_times``).
 
     Commits one version of ``output_folder`` with the tables ``segments``, ``summary``, ``plot_data``
     and ``quarantine``, and the fitted ``model.json``. ``customer_ids`` counts null as one customer.
+    With ``by_elbow``, ``k`` is the most segments to try, and the elbow of their costs decides.
     """
     lines = read_lines(spark, input_folder)
     with VersionedFolder(spark, output_folder).new_version() as version:
@@ -56,7 +58,8 @@ def segment_invoice_files(
         )
         logger.info("%d distinct customer ids; %d broken lines set aside", customer_ids, broken)
 
-        model = population.fit(k, seed).model
+        chosen, fits = population.fit_at_elbow(k, seed) if by_elbow else (k, {k: population.fit(k, seed)})
+        model = fits[chosen].model
         model.save(spark, f"{version.path}/model.json")
         segmented = model.assign(population.customers).drop("distance")
         stored, summary, _ = concurrently(

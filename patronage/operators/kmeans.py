@@ -6,36 +6,31 @@ every cluster, is one aggregation, and covers all four.
 """
 
 import functools
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import double_matrix
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import fits_broadcast, join_on, lookup_join
+from patronage.operators.likelihood import NotSettled
 from patronage.operators.projection import derive_once
 from patronage.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 Point = tuple[float, ...]
 
 # Clusters have settled when no centre lies further from its mean than this share of the typical
 # distance of a point. Another pass could then lower the cost by at most four times that share.
 SETTLED_SHIFT = 0.002
-MAX_PASSES = 100
+MAX_PASSES = 300
 
 _MLLIB_TOLERANCE = 5e-4
-_FINE_GRID_MAX_POINTS = 20_000
-_FINE_CELLS_PER_UNIT = 4096
-_COARSE_CELLS_PER_UNIT = 16
-_RESTARTS = 4
+# The clusters of a group have also settled once a pass lowers their cost by less than this share.
+SETTLED_GAIN = 0.004
 
 
 @dataclass(frozen=True)
@@ -77,12 +72,12 @@ def fit(points: DataFrame, k: int, dimensions: int, seed: int) -> list[Cluster]:
     model = KMeans(k=k, seed=seed, solver="row", maxIter=MAX_PASSES, tol=_MLLIB_TOLERANCE).fit(vectors)
     centres = sorted(model.clusterCenters(), key=lambda centre: centre[-1])
     for _ in range(MAX_PASSES):
-        step = _lloyd_pass(_with_centres(points, centres), k, dimensions).first()
+        step = _lloyd_pass(_with_centres(points, centres), k, dimensions, seed).first()
         if step.settled:
             break
         centres = step.next_centres
     else:
-        logger.warning("k-means has not settled after %d passes", MAX_PASSES)
+        raise NotSettled(f"k-means has not settled after {MAX_PASSES} passes")
     return [Cluster(tuple(c.centre), tuple(c.mean), c.size, c.cost, c.scatter) for c in step.clusters]
 
 
@@ -104,22 +99,53 @@ def refine(points: DataFrame, centres: Sequence[Point], passes: int) -> tuple[li
 
 
 def fit_per_group(points: DataFrame, group: Sequence[str], k: int, dimensions: int, seed: int) -> DataFrame:
-    """The settled ``centres`` of each group, from passes that serve all unsettled groups at once.
+    """The settled ``centres`` of each group of stored ``points``, from passes that serve all groups at once.
 
-    Within a group the points have mean 0 and deviation 1 (or 0), and ``group_size`` is their number.
+    Every group starts from one centre and gains another with each pass, by the k-means++ rule. No task sees more of a
+    group than its own share of the points. Those of settled groups are dropped once they are the majority.
     """
-    unsettled = _starting_centres(points, group, k, dimensions, seed)
+    unsettled = points.groupBy(*group).agg(F.count("*").alias("size"))
+    origins = {"centres": double_matrix([[0.0] * dimensions] * k), "before": F.lit(None).cast("array<array<double>>")}
+    unsettled = materialize(unsettled.withColumns(origins | {"cost_before": F.lit(None).cast("double")}))
+    # No later pass has more groups or more centres, so one measurement holds for all.
+    is_small, stored = fits_broadcast(unsettled.withColumn("before", F.col("centres"))), None
     finished = []
     for _ in range(MAX_PASSES):
-        step = materialize(_lloyd_pass(lookup_join(points, unsettled, group), k, dimensions, group))
-        finished.append(step.where("settled").select(*group, F.col("clusters.centre").alias("centres")))
-        unsettled = step.where("NOT settled").select(*group, F.col("next_centres").alias("centres"))
-        if unsettled.isEmpty():
-            break
-    else:
-        logger.warning("Some groups have not settled after %d passes", MAX_PASSES)
-        finished.append(unsettled)
-    return functools.reduce(DataFrame.unionByName, finished)
+        groups, remaining = unsettled.agg(F.count("*"), F.sum("size")).first()
+        if not groups:
+            return functools.reduce(DataFrame.unionByName, finished, unsettled.select(*group, "centres"))
+        if is_small:
+            paired = join_on(points, F.broadcast(unsettled.select(*group, "centres")), group)
+        else:
+            paired = lookup_join(points, unsettled.select(*group, "centres", "size"), group, row_count="size")
+        if stored and remaining < stored / 2:
+            paired = materialize(paired)
+            points, stored = paired.select(*group, "point"), remaining
+        stored = stored or remaining
+        step = materialize(_judged(_lloyd_pass(paired, k, dimensions, seed, group), unsettled, group))
+        finished.append(step.where("settled").select(*group, F.col("final").alias("centres")))
+        unsettled = step.where("NOT settled").drop("settled", "final")
+    raise NotSettled(f"k-means has not settled for every group after {MAX_PASSES} passes")
+
+
+def _judged(step: DataFrame, before: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Settle the groups whose centres have stopped, or whose last pass gained too little to matter.
+
+    The ``final`` centres of the latter are those of the pass before, since this pass has shown how little their
+    clusters could still improve.
+    """
+    cost, scatter = (f"aggregate(clusters.{name}, 0D, (a, b) -> a + b)" for name in ("cost", "scatter"))
+    is_steady = "size(clusters) = size(next_centres) AND size(clusters) = size(centres)"
+    has_stalled = f"coalesce({is_steady} AND {cost} >= {1 - SETTLED_GAIN}D * cost_before, false)"
+    return join_on(step, before, group).selectExpr(
+        *group,
+        "size",
+        "next_centres AS centres",
+        "clusters.centre AS before",
+        f"if(size(clusters) = size(next_centres), {scatter}, NULL) AS cost_before",
+        f"settled OR {has_stalled} AS settled",
+        "if(settled, clusters.centre, before) AS final",
+    )
 
 
 def _with_centres(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -127,8 +153,12 @@ def _with_centres(points: DataFrame, centres: Sequence[Sequence[float]]) -> Data
     return derive_once(points, centres=double_matrix(centres))
 
 
-def _clusters(points: DataFrame, k: int, dimensions: int, group: Sequence[str] = ()) -> DataFrame:
-    """One row per non-empty cluster. Averaging offsets from the centre keeps equal points exact."""
+def _clusters(points: DataFrame, k: int, dimensions: int, seed: int = 0, group: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty cluster. Averaging offsets from the centre keeps equal points exact.
+
+    The ``drawn`` point wins a race in which each one's chance is in proportion to its squared distance.
+    """
+    luck = f"squared_distance / -ln((pmod(xxhash64(point, squared_distance, {seed}), {2**52}) + 0.5D) / {2**52})"
 
     def per_axis(aggregate: str) -> str:
         return f"array({', '.join(aggregate.format(axis=axis) for axis in range(dimensions))})"
@@ -136,8 +166,8 @@ def _clusters(points: DataFrame, k: int, dimensions: int, group: Sequence[str] =
     aggregates = {
         "size": "count(*)",
         "cost": "sum(squared_distance)",
-        "reach": "max(squared_distance)",
-        "farthest": per_axis("max_by(point[{axis}], squared_distance)"),
+        "reach": f"max({luck})",
+        "drawn": per_axis(f"max_by(point[{{axis}}], {luck})"),
         "centre": per_axis("first(centres[segment][{axis}])"),
         "offset": per_axis("avg(point[{axis}] - centres[segment][{axis}])"),
     }
@@ -153,22 +183,22 @@ def _clusters(points: DataFrame, k: int, dimensions: int, group: Sequence[str] =
     )
 
 
-def _lloyd_pass(points: DataFrame, k: int, dimensions: int, group: Sequence[str] = ()) -> DataFrame:
+def _lloyd_pass(points: DataFrame, k: int, dimensions: int, seed: int, group: Sequence[str] = ()) -> DataFrame:
     """Per group: its ``clusters``, whether they have ``settled``, and the ``next_centres`` if not.
 
-    While a group has fewer than ``k`` clusters, the point farthest from its centre starts another.
+    While a group has fewer than ``k`` clusters, a point that is drawn from far off its centre starts another.
     """
     cluster = """struct(mean[size(mean) - 1] AS sort_key, segment, centre, mean, size, cost,
                         greatest(cost - size * squared_shift, 0D) AS scatter)"""
     # In a very tight cluster, the rest of the way to the mean can be too short for a double to take.
     possible_shift = "if(mean = centre, 0D, squared_shift)"
     return (
-        _clusters(points, k, dimensions, group)
+        _clusters(points, k, dimensions, seed, group)
         .groupBy(*group)
         .agg(
             F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
             F.expr(f"count(*) < {k} AND max(reach) > 0 AS has_room"),
-            F.expr("max_by(farthest, struct(reach, segment)) AS newcomer"),
+            F.expr("max_by(drawn, struct(reach, segment)) AS newcomer"),
             F.expr(f"max({possible_shift}) <= {SETTLED_SHIFT**2}D * sum(cost) / sum(size) AS is_still"),
         )
         .selectExpr(
@@ -178,47 +208,3 @@ def _lloyd_pass(points: DataFrame, k: int, dimensions: int, group: Sequence[str]
             "if(has_room, array_append(clusters.mean, newcomer), clusters.mean) AS next_centres",
         )
     )
-
-
-def _starting_centres(points: DataFrame, group: Sequence[str], k: int, dimensions: int, seed: int) -> DataFrame:
-    """Cluster a grid summary of each group, so that few passes over the points themselves remain.
-
-    Cells widen away from the mean, which keeps their number small however many points a group has.
-    """
-    axes = [f"axis_{axis}" for axis in range(dimensions)]
-    density = F.when(F.col("group_size") <= _FINE_GRID_MAX_POINTS, _FINE_CELLS_PER_UNIT).otherwise(
-        _COARSE_CELLS_PER_UNIT
-    )
-    coordinates = [F.col("point")[axis] for axis in range(dimensions)]
-    cells = (
-        points.groupBy(*group, *(F.floor(F.asinh(x) * density) for x in coordinates))
-        .agg(F.count("*").alias("weight"), *(F.avg(x).alias(name) for x, name in zip(coordinates, axes, strict=True)))
-        .select(*group, "weight", *axes)
-    )
-
-    def cluster_cells(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values(axes)
-        places, weights = summary[axes].to_numpy(), summary["weight"].to_numpy(dtype=float)
-        random = np.random.default_rng(seed)
-
-        def distances(centres: np.ndarray) -> np.ndarray:
-            return ((places[:, None] - centres) ** 2).sum(axis=2)
-
-        def attempt() -> np.ndarray:
-            centres, pull = np.empty((0, dimensions)), weights
-            while len(centres) < k and pull.any():
-                centres = np.vstack([centres, places[random.choice(len(places), p=pull / pull.sum())]])
-                pull = weights * distances(centres).min(axis=1)
-            for _ in range(MAX_PASSES):
-                nearest = distances(centres).argmin(axis=1)
-                members = (nearest == np.unique(nearest)[:, None]) * weights
-                previous, centres = centres, members @ places / members.sum(axis=1, keepdims=True)
-                if np.array_equal(previous, centres):
-                    break
-            return centres
-
-        best = min((attempt() for _ in range(_RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-        return summary[list(group)].head(1).assign(centres=[best[best[:, -1].argsort()].tolist()])
-
-    schema = cells.select(*group).schema.toDDL() + ", centres array<array<double>>"
-    return cells.groupBy(*group).applyInPandas(cluster_cells, schema)

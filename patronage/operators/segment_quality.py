@@ -44,22 +44,8 @@ def with_agreement(customers: DataFrame, seeds: Sequence[int], k: int = DEFAULT_
     return collected.withColumn("agreement", F.array_max(votes) / len(seeds))
 
 
-def elbow(costs: dict[int, float]) -> int:
-    """Choose a number of segments from the costs of consecutive numbers.
-
-    That is the first number after which one more segment gains less than the one before did, the first
-    gain being compared with 0; failing that, the last number but one.
-    """
-    gains = {k: costs[k] - costs[k + 1] for k in sorted(costs)[:-1]}
-    return next((k for k, gain in gains.items() if gain < gains.get(k - 1, 0)), max(gains))
-
-
 def cost_curve(customers: DataFrame, max_k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The centres and cost of a fit for each ``k`` from 2 to ``max_k``; ``chosen`` marks the elbow."""
-    if max_k < 3:
-        raise ValueError(f"An elbow needs at least two costs, so max_k cannot be {max_k}")
-    counts = range(2, max_k + 1)
-    fits = dict(zip(counts, Population(customers).fit_each([(k, seed) for k in counts]), strict=True))
-    chosen = elbow({k: fitted.cost for k, fitted in fits.items()})
+    chosen, fits = Population(customers).fit_at_elbow(max_k, seed)
     rows = [(k, fitted.model.centres, fitted.cost, k == chosen) for k, fitted in fits.items()]
     return local_table(customers.sparkSession, rows, "k int, centres array<array<double>>, cost double, chosen boolean")

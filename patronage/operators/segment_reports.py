@@ -99,8 +99,9 @@ def migration(
 
 def top_products(lines: DataFrame, model: SegmentModel, count: int, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:
     """Per segment, the ``count`` articles on which its customers spend most, and their ``buyers``."""
-    segments = model.assign(rfm.history(lines, rules=rules)).select("customer_id", "segment")
-    bought = lookup_join(purchases(lines.where("stock_code IS NOT NULL"), rules), segments, ["customer_id"])
+    parsed = materialize(purchases(lines, rules).select("customer_id", "invoice_no", "stock_code", "recency", "amount"))
+    segments = model.assign(rfm.from_invoices(rfm.invoice_totals(parsed))).select("customer_id", "segment")
+    bought = lookup_join(parsed.where("stock_code IS NOT NULL"), segments, ["customer_id"])
     spend = bought.groupBy("segment", "stock_code").agg(total_money("amount").alias("spend"))
     best = materialize(top_per_group(spend, ["segment"], [F.desc("spend"), F.asc("stock_code")], count))
     # Counting distinct buyers only for the few winners avoids a shuffle nearly as large as the table.

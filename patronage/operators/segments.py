@@ -108,6 +108,14 @@ class Population:
             for clusters in fitted
         ]
 
+    def fit_at_elbow(self, max_k: int, seed: int = DEFAULT_SEED) -> tuple[int, dict[int, Segmentation]]:
+        """The ``elbow`` of the costs of 2 to ``max_k`` segments, and the fit for each of those numbers."""
+        if max_k < 3:
+            raise ValueError(f"An elbow needs at least two costs, so max_k cannot be {max_k}")
+        counts = range(2, max_k + 1)
+        fits = dict(zip(counts, self.fit_each([(k, seed) for k in counts]), strict=True))
+        return elbow({k: fitted.cost for k, fitted in fits.items()}), fits
+
     def _points(self) -> DataFrame:
         # MLlib draws its start partition by partition. A layout that depends on the rows alone, not on
         # the input files or the size of the cluster, makes a seeded fit repeatable.
@@ -117,6 +125,16 @@ class Population:
         return laid_out.select(scaled_point(self.divisors).alias("point"))
 
 
+def elbow(costs: dict[int, float]) -> int:
+    """Choose a number of segments from the costs of consecutive numbers.
+
+    That is the first number after which one more segment gains less than the one before did, the first
+    gain being compared with 0; failing that, the last number but one.
+    """
+    gains = {k: costs[k] - costs[k + 1] for k in sorted(costs)[:-1]}
+    return next((k for k, gain in gains.items() if gain < gains.get(k - 1, 0)), max(gains))
+
+
 def segment(customers: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit ``k`` segments and add each customer's ``segment``."""
     population = Population(customers)
@@ -137,7 +155,6 @@ def segment_per_group(
     """Scale and segment the customers of each group on their own. No group is gathered in one place."""
     customers = materialize(customers)
     scales = customers.groupBy(*group).agg(
-        F.count("*").alias("group_size"),
         *(F.avg(F.col(measure).cast("double")).alias(f"_mean_{measure}") for measure in MEASURES),
         *(_deviation(measure).alias(f"_deviation_{measure}") for measure in MEASURES),
     )
@@ -148,7 +165,7 @@ def segment_per_group(
         return F.coalesce(F.try_divide(centred, f"_deviation_{measure}"), F.lit(0.0))
 
     point = F.array(*map(standardised, MEASURES)).alias("point")
-    points = materialize(lookup_join(customers, scales, group).select(*customers.columns, "group_size", point))
+    points = materialize(lookup_join(customers, scales, group).select(*customers.columns, point))
     centres = kmeans.fit_per_group(points, group, k, len(MEASURES), seed)
     assigned = kmeans.with_nearest(lookup_join(points, centres, group), k, len(MEASURES))
     return assigned.select(*customers.columns, "segment")

@@ -45,6 +45,12 @@ def retail_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_invoice_files(spark, source, output).segments
 
 
+def retail_segmentation_by_elbow(spark: SparkSession, data_dir: str, max_k: int = 9) -> DataFrame:
+    """Customer segments from the invoice files, as many as the elbow of their costs suggests."""
+    source, output = table_path(data_dir, "invoice_files"), scratch_path(spark, "segmentation")
+    return segment_invoice_files(spark, source, output, max_k, by_elbow=True).segments
+
+
 def campaign_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable record of the contact files, scored by a model trained on three quarters of them."""
     source, output = table_path(data_dir, "contact_files"), scratch_path(spark, "campaign-response")

@@ -13,7 +13,7 @@ from patronage.jobs.outcome_profile import profile_outcomes
 from patronage.jobs.segmentation import segment_invoice_files
 from patronage.operators import rfm
 from patronage.operators.features import CAMPAIGN_FEATURES
-from patronage.operators.segments import SegmentModel
+from patronage.operators.segments import Population, SegmentModel, elbow
 from patronage.plans import files, files_sql, invoices_sql
 from patronage.sources.exports import CONTACT_EXPORT
 from patronage.sources.tables import read_table
@@ -63,6 +63,13 @@ def test_segmentation_from_an_input_folder_to_an_output_folder(spark, small_dir,
     assert_rows(stored.read("quarantine").drop("line_id"), [line[1:] for line in broken])
 
 
+def test_the_elbow_can_choose_the_number_of_segments(spark, invoice_folder, tmp_path):
+    run = segment_invoice_files(spark, invoice_folder, str(tmp_path), k=5, by_elbow=True)
+    population = Population(run.segments.drop("segment"))
+    costs = {k: population.fit(k).cost for k in range(2, 6)}
+    assert run.summary.count() == elbow(costs) < 5
+
+
 def test_country_report_leaves_a_table_for_the_callers_sql(spark, small_dir, invoice_folder):
     assert_matches_sql(report_countries(spark, invoice_folder, "shop"), files_sql.FIRST_COUNTRIES_BY_NAME, small_dir)
     records = f"SELECT * EXCLUDE (line_id) FROM ({files_sql.INVOICE_RECORDS})"

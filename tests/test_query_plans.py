@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from patronage.plans import contacts, customers, features, files, invoices, segments
+from patronage.plans import contacts, customers, features, files, invoices, response, segments
+from patronage.sources.tables import stream_table
+from patronage.streaming import invoices as invoice_streams
 
 MEASURE_COLUMNS = {"invoice_no", "quantity", "invoice_date", "unit_price", "customer_id"}
 
@@ -60,3 +62,35 @@ def test_work_on_single_rows_needs_no_shuffle_and_no_python(plan_of, analysis):
 def test_a_file_is_audited_in_one_scan_and_one_shuffle(plan_of):
     plan = plan_of(files.invoice_csv_audit)
     assert len(columns_read(plan)) == operators(plan).count("Exchange") == 1
+
+
+def test_the_split_takes_one_scan(plan_of):
+    assert len(columns_read(plan_of(contacts.train_test_split))) == 1
+
+
+@pytest.mark.parametrize(
+    "analysis", [response.campaign_response_model, response.response_cross_validation, segments.segment_top_products]
+)
+def test_a_table_that_is_needed_many_times_is_read_once(spark, small_dir, analysis):
+    def scans() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        runs = (executions.apply(place) for place in range(max(executions.size() - 200, 0), executions.size()))
+        return sum(small_dir in run.physicalPlanDescription() for run in runs if run.submissionTime() >= started)
+
+    started = spark._jvm.System.currentTimeMillis()
+    analysis(spark, small_dir).collect()
+    assert scans() == 1
+
+
+def test_long_lists_of_categories_are_folded_into_constants(plan_of):
+    assert "from_json" not in plan_of(features.campaign_features)
+
+
+@pytest.mark.parametrize("start", [invoice_streams.ingest, invoice_streams.track_days])
+def test_streams_run_no_python(spark, small_dir, tmp_path, capsys, start):
+    stream = start(stream_table(spark, small_dir, "invoice_feed"), str(tmp_path))
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow|Pandas", plan)

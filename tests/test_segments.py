@@ -5,9 +5,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.operators import kmeans, segment_quality, segment_reports, segments
+from patronage.operators import kmeans, segment_reports, segments
+from patronage.operators.likelihood import NotSettled
 from patronage.operators.rfm import MEASURES
-from patronage.operators.segments import Population, SegmentModel
+from patronage.operators.segments import Population, SegmentModel, elbow
 from patronage.plans import segments as plans
 from patronage.plans.customers import rfm_history
 from patronage.plans.customers_sql import WHOLE_HISTORY_MEASURES
@@ -66,13 +67,28 @@ def test_few_distinct_points_each_get_a_segment(spark, points):
     assert_settled(scaled(customers), customers.segment)
 
 
-def test_clusters_as_tight_as_a_double_allows_still_settle(spark, caplog, monkeypatch):
+def test_clusters_as_tight_as_a_double_allows_still_settle(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_PASSES", 10)
     points = [(0, 1, amount) for amount in (0.317, 0.954, 1.486, 2.873, 3.529, 4.218, 4.761, 49 * 10**12)]
     customers = customers_at(spark, points).selectExpr("*", "'X' AS country")
     segmented = by_customer(segments.segment_per_group(customers, ["country"]))
     assert list(segmented.segment) == [0, 0, 0, 1, 1, 1, 1, 2]
-    assert "not settled" not in caplog.text
+
+
+@pytest.mark.parametrize("analysis", [plans.segments_per_country, plans.customer_segments])
+def test_a_fit_that_has_not_settled_is_an_error(spark, small_dir, monkeypatch, analysis):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(NotSettled):
+        analysis(spark, small_dir)
+
+
+def test_density_grid_of_customers_on_a_line(spark):
+    points = [(number, 1, 100 - number) for number in range(101)]
+    grid = segment_reports.density_grid(customers_at(spark, points).selectExpr("*", "0 AS segment"), bins=2)
+    cells = grid.where("x_measure = 'recency' AND y_measure = 'monetary'")
+    expected = [(0, 1.0, 1, 50.0, 50), (1, 50.0, 1, 50.0, 1), (1, 50.0, 0, 1.0, 50)]
+    assert_rows(cells.select("x_bin", "x_from", "y_bin", "y_from", "customers"), expected)
+    assert_rows(grid.where("x_measure = 'frequency'").select("x_bin", "customers"), [(0, 50), (0, 51)])
 
 
 def test_profile_gives_sizes_and_means_in_segment_order(spark, sample_dir):
@@ -132,7 +148,7 @@ def test_cost_curve_has_settled_centres_and_their_true_costs(spark, data_dir):
         distances = squared_distances(points, row.centres)
         assert row.cost == pytest.approx(distances.min(axis=1).sum())
         assert_settled(points, distances.argmin(axis=1), row.k)
-    assert [row.k for row in curve if row.chosen] == [segment_quality.elbow({row.k: row.cost for row in curve})]
+    assert [row.k for row in curve if row.chosen] == [elbow({row.k: row.cost for row in curve})]
 
 
 @pytest.mark.parametrize(
@@ -146,7 +162,7 @@ def test_cost_curve_has_settled_centres_and_their_true_costs(spark, data_dir):
     ],
 )
 def test_elbow_is_where_the_gain_first_falls(costs, chosen):
-    assert segment_quality.elbow(dict(enumerate(costs, start=2))) == chosen
+    assert elbow(dict(enumerate(costs, start=2))) == chosen
 
 
 def test_cost_curve_refuses_a_sweep_without_an_elbow(spark, small_dir):
@@ -173,8 +189,7 @@ def test_every_country_has_its_own_settled_segments(spark, data_dir):
         assert_settled(scaled(customers), customers.segment)
 
 
-def test_groups_settle_from_a_coarse_summary_without_broadcasts(spark, odd_dir, no_broadcast, monkeypatch):
-    monkeypatch.setattr(kmeans, "_FINE_CELLS_PER_UNIT", 0.01)
+def test_groups_settle_without_broadcasts(spark, odd_dir, no_broadcast):
     for _, customers in plans.segments_per_country(spark, odd_dir).toPandas().groupby("country", dropna=False):
         assert_settled(scaled(customers), customers.segment)
 
