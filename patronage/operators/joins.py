@@ -112,9 +112,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         sized = frame.join(F.broadcast(hot), fingerprint == F.col("_fingerprint"), "left")
         return sized.withColumn("_salt", salt).drop(*hot.columns)
 
-    # The hash parts different rows of one partition, and the partition's number equal ones. A retry gets both again.
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
-    dealt = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), slots))
+    # The partition's number parts equal rows, needs no column read, and is the same on a retry. A key that lies in few
+    # partitions uses few slots, but then has no more rows than those partitions hold.
+    dealt = with_salt(rows, F.spark_partition_id() % slots)
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slots - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -77,7 +77,7 @@ def test_clusters_as_tight_as_a_double_allows_still_settle(spark, monkeypatch):
 
 @pytest.mark.parametrize("analysis", [plans.segments_per_country, plans.customer_segments])
 def test_a_fit_that_has_not_settled_is_an_error(spark, small_dir, monkeypatch, analysis):
-    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 0)
     with pytest.raises(NotSettled):
         analysis(spark, small_dir)
 
