@@ -52,8 +52,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang``.
 
-    At most ``max_examples`` whole texts are used, chosen by the hash of doc_id and evenly among the languages; the
-    first ``landmarks`` of them are the landmarks. Without labelled letters the model knows no language.
+    A sample of about ``max_examples`` whole texts is used, chosen by hash and evenly among the languages.
+    The first ``landmarks`` of them are the landmarks. Without labelled letters the model knows no language.
     """
     labelled = documents.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     counts = dict(sorted(labelled.groupBy("lang").count().collect()))
@@ -114,10 +114,17 @@ class _Landmarks:
 def _even_sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
     """A uniform draw times the language's size ranks the rows, so that each language comes up equally often."""
     sizes = F.create_map(*(F.lit(value) for pair in counts.items() for value in pair))
-    ranked = labelled.withColumn("priority", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * sizes[F.col("lang")])
-    first_left_out = ranked.select("priority").orderBy("priority").offset(size).first()
-    within = ranked.where(F.col("priority") < first_left_out[0]) if first_left_out else ranked
-    return materialize(within.repartition(TRAINING_TASKS, "priority").sortWithinPartitions("priority"))
+    draw = F.xxhash64("doc_id", "text")
+    ranked = labelled.withColumn("priority", (draw / 2.0**64 + 0.5) * sizes[F.col("lang")])
+    # About min(count, share) rows of a language rank below a share, so the sample needs no sort of the table.
+    share, left = np.inf, size
+    for number, count in enumerate(sorted(counts.values())):
+        if count * (len(counts) - number) > left:
+            share = left / (len(counts) - number)
+            break
+        left -= count
+    drawn = ranked.where(F.col("priority") < share).select("priority", "text", "lang")
+    return materialize(drawn.repartition(TRAINING_TASKS, "priority").distinct().sortWithinPartitions("priority"))
 
 
 def _normal_equations(sample: DataFrame, basis: _Landmarks, languages: tuple[str, ...]) -> np.ndarray:
