@@ -56,6 +56,23 @@ def lookup_join(
     return _salted_join(rows, values, keys, how, counts)
 
 
+def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that grows with them, and whose ``count`` tells how many of them each key has.
+
+    Adaptive execution cannot split a join that reuses an aggregate's partitioning, so the aggregate is stored first.
+    Hot keys, if there are any, are salted.
+    """
+    summary = materialize(summary)
+    if summary.where(F.col("count") > ROWS_PER_SLOT).isEmpty():
+        return join_on(rows, summary, keys, how)
+    return _salted_join(rows, summary, keys, how, summary)
+
+
+def slots_for(rows: Column) -> Column:
+    """Over how many slots a key with so many ``rows`` is dealt."""
+    return F.ceil(rows / ROWS_PER_SLOT)
+
+
 class Arrivals:
     """A delivery, computed and measured once, whose keys are to be looked up in large stored tables.
 
@@ -102,7 +119,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hot = materialize(
         counts.where(F.col("count") > ROWS_PER_SLOT)
         .groupBy(fingerprint.alias("_fingerprint"))
-        .agg(F.ceil(F.max("count") / ROWS_PER_SLOT).alias("_slots"))
+        .agg(slots_for(F.max("count")).alias("_slots"))
         .orderBy(F.desc("_slots"))
         .limit(MAX_SALTED_KEYS)
     )

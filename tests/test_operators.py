@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patronage.operators import features, profiling, ranking, rfm, sampling
 from patronage.operators.features import CLIENT_FEATURES, FeatureSet, Layout, Order
 from patronage.operators.invoices import InvoiceRules, date_orders
-from patronage.operators.joins import fits_broadcast, lookup_join
+from patronage.operators.joins import fits_broadcast, lookup_join, summary_join
 from patronage.operators.projection import leading_columns
 from patronage.plans import features as feature_plans
 from patronage.plans import features_sql
@@ -84,6 +84,14 @@ def test_equal_rows_of_a_hot_key_are_joined_in_many_tasks(spark, no_broadcast, m
     assert max(hot.values()) < 1000
 
 
+def test_a_hot_key_meets_its_own_aggregate_in_many_tasks(spark, no_broadcast, many_partitions):
+    rows = spark.range(0, 9000, 1, 30).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    joined = summary_join(rows.hint("merge"), rows.groupBy("key").count(), ["key"])
+    found = rows_of(joined.select("key", "count", F.spark_partition_id()))
+    assert Counter(count for _, count, _ in found) == {3000: 3000, 1: 6000}
+    assert max(Counter(task for key, _, task in found if key == 0).values()) < 1000
+
+
 def test_a_few_very_long_values_are_too_large_to_broadcast(spark):
     texts = spark.range(100).select(F.repeat(F.lit("x"), 1024**2).alias("text"))
     assert fits_broadcast(texts.limit(10))
