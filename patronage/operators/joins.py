@@ -133,7 +133,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     # partitions uses few slots, but then has no more rows than those partitions hold.
     dealt = with_salt(rows, F.spark_partition_id() % slots)
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slots - 1)))
-    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    # Equal rows compress so well that Spark might broadcast them, and all copies of their lookup row lie in one task.
+    return join_on(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _total_bytes(frame: DataFrame) -> Column:
