@@ -36,7 +36,7 @@ _INDEX_SCHEMA = "shard int, level_sizes array<long>, bits binary, digests binary
 
 def build_index(history: DataFrame) -> DataFrame:
     """The index of the documents in ``history``."""
-    return _index_of(materialize(_fingerprints(history, F.lit(False))))
+    return _index_of(_fingerprints(history, F.lit(False)))
 
 
 def deduplicate_against(arrivals: DataFrame, index: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def deduplicate_against(arrivals: DataFrame, index: DataFrame) -> DataFrame:
     An arrival that beats the indexed winner is kept and named in ``keep_id``. Texts that the index lacks are grouped
     among themselves.
     """
-    return _decide(materialize(_fingerprints(arrivals, F.lit(True))), index).select(*RESULT_COLUMNS)
+    return _decide(_fingerprints(arrivals, F.lit(True)), index).select(*RESULT_COLUMNS)
 
 
 def deduplicate(documents: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
 def _deduplicate(documents: DataFrame) -> DataFrame:
     lowest, highest = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
     is_new = F.coalesce(F.col("doc_id") > ((lowest or 0) + (highest or 0)) // 2, F.lit(True))
-    prints = materialize(_fingerprints(documents, is_new))
+    prints = _fingerprints(documents, is_new)
     decisions = materialize(_decide(prints, _index_of(prints.where(~F.col("is_new")))))
     _confirm_bytes(documents, decisions)
     return decisions
@@ -78,28 +78,27 @@ def _squeezed() -> Column:
 
 
 def _fingerprints(documents: DataFrame, is_new: Column) -> DataFrame:
-    """What is needed of each row. Rows that agree in all of it are one, with their number in ``copies``."""
-    return (
-        documents.select(
-            F.col("doc_id").cast("long"),
-            text_hash().alias("text_hash"),
-            F.unhex(F.sha2(_squeezed(), 256)).alias("digest"),
-            F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"),
-            is_new.alias("is_new"),
-        )
-        .groupBy(*ROW_KEY, "digest", "chars", "is_new")
-        .agg(F.count("*").alias("copies"))
+    """What is needed of each row, stored so that the ``serial`` that tells repeated rows apart stays the same."""
+    prints = documents.select(
+        F.col("doc_id").cast("long"),
+        text_hash().alias("text_hash"),
+        F.unhex(F.sha2(_squeezed(), 256)).alias("digest"),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"),
+        is_new.alias("is_new"),
+        F.monotonically_increasing_id().alias("serial"),
     )
+    return materialize(prints)
 
 
-def _rank(chars: str, doc_id: str, is_new: Column, content: Column) -> Column:
+def _rank(chars: str, doc_id: str, is_new: Column, content: str, serial: str) -> Column:
     """Orders the rows of a group, the winner first."""
     fields = {"shortness": -F.col(chars), "unnamed": F.isnull(doc_id), "doc_id": F.col(doc_id), "is_new": is_new}
-    return F.struct(*(value.alias(name) for name, value in (fields | {"text_hash": content}).items()))
+    fields |= {"text_hash": F.col(content), "serial": F.col(serial)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _row_rank() -> Column:
-    return _rank("chars", "doc_id", F.col("is_new"), F.col("text_hash"))
+    return _rank("chars", "doc_id", F.col("is_new"), "text_hash", "serial")
 
 
 def _shard(shards: int) -> Column:
@@ -108,7 +107,7 @@ def _shard(shards: int) -> Column:
 
 def _index_of(prints: DataFrame) -> DataFrame:
     shards = max(MIN_SHARDS, math.ceil(prints.count() / DIGESTS_PER_SHARD))
-    winners = prints.groupBy("digest").agg(F.min(_row_rank()).alias("best"), F.sum("copies").alias("known_size"))
+    winners = prints.groupBy("digest").agg(F.min(_row_rank()).alias("best"), F.count("*").alias("known_size"))
     known = [F.col("best.doc_id").alias("known_id"), (-F.col("best.shortness")).alias("known_chars"), "known_size"]
     built = winners.select(_shard(shards), "digest", *known).groupBy("shard").applyInArrow(_build_shard, _INDEX_SCHEMA)
     return materialize(built.withColumn("shards", F.lit(shards)))
@@ -144,24 +143,25 @@ def _decide(prints: DataFrame, index: DataFrame) -> DataFrame:
     shards = index.agg(F.max("shards")).first()[0] or 1
     probes = prints.groupBy("digest").agg(
         F.min(F.when(F.col("is_new"), _row_rank())).alias("best_new"),
-        F.min(F.when(~F.col("is_new"), _row_rank())).text_hash.alias("known_hash"),
-        F.sum(F.when(F.col("is_new"), F.col("copies")).otherwise(0)).alias("new_size"),
+        F.min(F.when(~F.col("is_new"), _row_rank())).alias("best_old"),
+        F.count_if("is_new").alias("new_size"),
         F.count("*").alias("rows"),
     )
     probes = probes.withColumn("shard", _shard(shards))
     schema = StructType([*probes.schema, *(StructField(name, LongType()) for name in _SLOT_FIELDS)])
     slots = index.drop("shards").groupBy("shard")
     looked_up = probes.groupBy("shard").cogroup(slots).applyInArrow(_look_up, schema)
-    best_known = F.when(F.isnotnull("known_size"), _rank("known_chars", "known_id", F.lit(False), F.col("known_hash")))
+    known_rank = _rank("known_chars", "known_id", F.lit(False), "best_old.text_hash", "best_old.serial")
+    best_known = F.when(F.isnotnull("known_size"), known_rank)
     size = F.col("new_size") + F.coalesce("known_size", F.lit(0))
     groups = looked_up.select("digest", "rows", F.least("best_new", best_known).alias("best"), size.alias("size"))
     rows = lookup_join(prints, groups.where(F.col("size") > 1), ["digest"], "left", row_count="rows")
     best = F.coalesce("best", _row_rank())
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return rows.select(
         *ROW_KEY,
         best.doc_id.alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
-        (best.eqNullSafe(_row_rank()) & (F.col("copy") == 1)).alias("kept"),
+        best.eqNullSafe(_row_rank()).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
