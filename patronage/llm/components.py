@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import summary_join
 from patronage.workspace import materialize
 
 
@@ -10,7 +11,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for each node that is not its own root.
 
     ``edges`` has ``node`` and ``other``, in either order. The number of rounds grows with the logarithm of a
-    component's size. Neighbourhoods are only ever reduced to their minimum, so a hub is never gathered in one task.
+    component's size. Neighbourhoods are only ever reduced to their minimum, and a hub's links are salted.
     """
     ordered = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
     links = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
@@ -19,20 +20,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
-    above = links.join(_lowest(links).withColumnRenamed("node", "root"), "root", "left")
-    return above.select("node", F.coalesce("lowest", "root").alias("root"))
+    ends = links.select(F.col("node").alias("end"), "root").union(links.select("root", "root"))
+    pointed_at = F.count_if(F.col("end") == F.col("root")).alias("count")
+    hubs = ends.groupBy("end").agg(F.min("root").alias("lowest"), pointed_at).where(F.col("count") > 0)
+    above = summary_join(links, hubs.withColumnRenamed("end", "root"), ["root"])
+    return above.select("node", F.col("lowest").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("count"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest(links), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return summary_join(links, lowest, ["node"]).select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

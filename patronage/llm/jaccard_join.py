@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from patronage.llm import arrays, voronoi
 from patronage.llm.components import component_roots
 from patronage.llm.tables import ROW_KEY, apply_decisions, text_hash, with_fields
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import lookup_join, summary_join
 from patronage.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -94,8 +94,8 @@ def _components(documents: DataFrame, similarity: float, width: int, capacity: i
         .withColumns({"root": F.coalesce("root", "node"), "links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1})
         .where(F.col("links") > 0)
     )
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    outcomes = rooted.join(leaders, "root").select("digest", "leader", "links", "copies")
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("count"))
+    outcomes = summary_join(rooted, leaders, ["root"]).select("digest", "leader", "links", "copies")
     leader = F.coalesce("leader", rank)
     return lookup_join(rows.drop("shingles"), outcomes, ["digest"], "left", row_count="copies").select(
         *ROW_KEY,
@@ -156,9 +156,10 @@ def _regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     of_set = Window.partitionBy("node").orderBy("count", "shingle")
     # Shingles that no other set has are the rarest, and come before the shared ones.
     place = F.col("size") - F.count("*").over(Window.partitionBy("node")) + F.row_number().over(of_set)
-    ranked = shingles.join(shared, "shingle").withColumn("place", place)
+    ranked = summary_join(shingles, shared, ["shingle"]).withColumn("place", place)
     in_prefix = F.col("place") <= _may_lack(F.col("size"), threshold) + 1
     prefixes = materialize(ranked.where(in_prefix).select("node", "shingle"))
-    edges = prefixes.join(prefixes.groupBy("shingle").agg(F.min("node").alias("other")), "shingle")
+    holders = prefixes.groupBy("shingle").agg(F.min("node").alias("other"), F.count("*").alias("count"))
+    edges = summary_join(prefixes, holders.where(F.col("count") > 1), ["shingle"])
     members = component_roots(edges).withColumnRenamed("root", "region")
     return members.union(members.select("region", "region").distinct())

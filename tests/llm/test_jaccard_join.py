@@ -78,6 +78,18 @@ def test_one_row_of_each_component_stays(spark):
     assert_rows(kept.select("doc_id", "kept"), [(doc_id, "clash") for doc_id in (3, 8, 9, None)])
 
 
+def test_a_crowd_of_near_copies_is_one_component_when_its_shingles_are_salted(spark, no_broadcast):
+    rows = [(number, f"{corpus.prose(7, 40)} {corpus.prose(number, 1)}") for number in range(100, 160)]
+    rows += [(1, corpus.prose(8, 40))]
+    assert_rows(jaccard_join.near_duplicate_components(corpus.documents(spark, rows)), brute_force(rows))
+
+
+def test_hubs_are_salted_whether_they_are_the_smallest_node_or_the_largest(spark, no_broadcast):
+    edges = [*((0, leaf) for leaf in range(1, 70)), *((500, leaf) for leaf in range(69, 140))]
+    found = component_roots(local_table(spark, edges, "node long, other long"))
+    assert_rows(found, [(node, 0) for node in [*range(1, 140), 500]])
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(300), 300)
     edges = [*itertools.pairwise(path), *((2000, leaf) for leaf in range(1000, 1100)), (5000, 5000)]
