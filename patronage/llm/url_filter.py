@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import lookup_join, slots_for, summary_join
 from patronage.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -72,7 +72,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     """``host``, ``trust`` and ``distrust`` for every seed and every host that their scores reach.
 
     A host passes ``damping`` of what it receives on to its neighbours in equal parts. Only the latest increments
-    travel, until less than ``tolerance`` of the seeds' total is under way in each direction.
+    travel, until less than ``tolerance`` of the seeds' total is under way in each direction. The edges of a host with
+    very many are dealt over slots once, and its share is sent to each slot.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0")
@@ -81,15 +82,18 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         F.struct(F.lit(False).alias("trusts"), F.col("target").alias("host"), F.col("source").alias("receiver")),
     )
     edges = materialize(links.select(F.inline(both_ways)))
-    degrees = materialize(edges.groupBy("trusts", "host").count())
+    degrees, slots = materialize(edges.groupBy("trusts", "host").count()), slots_for(F.col("count"))
+    sized = summary_join(edges, degrees, ["trusts", "host"])
+    dealt = materialize(sized.withColumn("slot", F.pmod(F.xxhash64("receiver"), slots)).drop("count"))
     kinds = F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("trusts", "moving")
     sown = seeds.select("host", kinds).where(F.col("moving") > 0).groupBy("trusts", "host")
     state = materialize(sown.agg(F.sum("moving").cast("double").alias("moving")).withColumn("score", F.col("moving")))
     initial = moving = _under_way(state)
     while any(amount > tolerance * initial[trusts] for trusts, amount in moving.items()):
         senders = state.where(F.col("moving") > 0).join(degrees, ["trusts", "host"])
+        sent = senders.withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1)))
         share = (damping * F.col("moving") / F.col("count")).alias("moving")
-        received = senders.join(edges, ["trusts", "host"]).select("trusts", F.col("receiver").alias("host"), share)
+        received = sent.join(dealt, ["trusts", "host", "slot"]).select("trusts", F.col("receiver").alias("host"), share)
         merged = state.withColumn("moving", F.lit(0.0)).unionByName(received.withColumn("score", F.col("moving")))
         sums = [F.sum(name).alias(name) for name in ("moving", "score")]
         state = materialize(merged.groupBy("trusts", "host").agg(*sums))

@@ -106,13 +106,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = materialize(records)
     is_response = F.col("record_type") == RESPONSE
     revisits, responses = records.where(~is_response).drop("payload_bytes", "payload"), records.where(is_response)
-    wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
+    wanted = lookup_join(responses, revisits.select("payload_digest").distinct(), ["payload_digest"], "left_semi")
     order = F.struct(F.isnull("page_id"), "page_id", "date", "record_id")
     original = F.min_by(F.struct("page_id", "payload_bytes", "payload"), order)
-    named = wanted.groupBy("payload_digest", F.col("record_id").alias("refers_to_id")).agg(original.alias("named"))
+    identified = wanted.withColumn("refers_to_id", F.col("record_id")).where(F.isnotnull("refers_to_id"))
+    named = identified.groupBy("payload_digest", "refers_to_id").agg(original.alias("named"))
     first = wanted.groupBy("payload_digest").agg(original.alias("first"))
-    # Payloads make these sides too large to broadcast; adaptive execution splits the revisits of a popular one.
-    joined = revisits.join(named, ["payload_digest", "refers_to_id"], "left").join(first, "payload_digest", "left")
+    by_name = lookup_join(revisits, named, ["payload_digest", "refers_to_id"], "left")
+    joined = lookup_join(by_name, first, ["payload_digest"], "left")
     source = F.coalesce("named", "first")
     gained = {"payload_bytes": source.payload_bytes, "payload": source.payload, "refers_to": source.page_id}
     restored = joined.withColumns(gained | {"resolved": source.isNotNull()})

@@ -74,6 +74,14 @@ def test_propagation_solves_the_pagerank_equations(spark):
         assert found[:, column] == pytest.approx(np.linalg.solve(np.eye(25) - 0.5 * steps.T, sown[:, column]), abs=2e-3)
 
 
+def test_a_hub_whose_edges_are_dealt_over_slots_reaches_each_neighbour_once(spark, no_broadcast):
+    leaves = [f"leaf{number}" for number in range(50)]
+    edges = [*(("portal", leaf) for leaf in leaves), *((leaf, "spam") for leaf in leaves)]
+    seeds = local_table(spark, [("portal", 1.0, 0.0), ("spam", 0.0, 1.0)], SEED_SCHEMA)
+    scores = url_filter.propagate(local_table(spark, edges, "source string, target string"), seeds, damping=0.5)
+    assert_rows(scores, [("portal", 1.0, 0.25), ("spam", 0.25, 1.0), *((leaf, 0.01, 0.01) for leaf in leaves)])
+
+
 def test_archives_hold_each_payload_once_and_give_all_back(spark, tmp_path, either_join):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     htmls = [*corpus.ODD_TEXTS, tricky] * 2 + ["crowd"] * 45
