@@ -5,6 +5,7 @@ them, to the hosts that link there (Anti-TrustRank, Krishnan and Raj 2006). Both
 that a full seed starts with 1 whatever the size of the graph.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -45,7 +46,8 @@ def judge_urls(
     The longest rule that fits decides; of two as long, the one that blocks. Any other page is blocked if its host's
     distrust exceeds its trust by ``threshold``. A host is a seed of either kind by the share of its pages that the
     rules allow or block; ``seeds`` (host, trust, distrust) adds known hosts. A URL that is null or lacks ``://`` has
-    an empty host and path, and neither gives nor gets a score. A null html has no links.
+    an empty host and path, and neither gives nor gets a score. A null html has no links. Scores are exact to within
+    ``tolerance`` times the threshold, or ``tolerance`` itself if the threshold is 0.
     """
     addressed = pages.select("page_id", "html", *_address())
     ruled = addressed.select("page_id", "host", "path", _best_rule(rules).alias("best"))
@@ -53,7 +55,7 @@ def judge_urls(
     sown = ruled.where(F.col("host") != "").groupBy("host").agg(shares[0].alias("trust"), shares[1].alias("distrust"))
     if seeds is not None:
         sown = sown.unionByName(seeds.select(_lower(F.col("host")).alias("host"), "trust", "distrust"))
-    scores = propagate(host_links(pages), sown.where(F.col("host") != ""), damping, tolerance)
+    scores = propagate(host_links(pages), sown.where(F.col("host") != ""), damping, tolerance * (abs(threshold) or 1))
     scored = lookup_join(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     by_graph = F.when(F.col("distrust") - F.col("trust") >= threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("best.verdict", by_graph).alias("verdict")
@@ -72,8 +74,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     """``host``, ``trust`` and ``distrust`` for every seed and every host that their scores reach.
 
     A host passes ``damping`` of what it receives on to its neighbours in equal parts. Only the latest increments
-    travel, until less than ``tolerance`` of the seeds' total is under way in each direction. The edges of a host with
-    very many are dealt over slots once, and its share is sent to each slot.
+    travel, until all further hops together could add at most ``tolerance`` in each direction. No score is short by more
+    than that, however many seeds there are; these must be finite. The edges of a host with very many are dealt over
+    slots once, and its share is sent to each slot.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0")
@@ -88,8 +91,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     kinds = F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("trusts", "moving")
     sown = seeds.select("host", kinds).where(F.col("moving") > 0).groupBy("trusts", "host")
     state = materialize(sown.agg(F.sum("moving").cast("double").alias("moving")).withColumn("score", F.col("moving")))
-    initial = moving = _under_way(state)
-    while any(amount > tolerance * initial[trusts] for trusts, amount in moving.items()):
+    while _still_to_come(state, damping) > tolerance:
         senders = state.where(F.col("moving") > 0).join(degrees, ["trusts", "host"])
         sent = senders.withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1)))
         share = (damping * F.col("moving") / F.col("count")).alias("moving")
@@ -97,14 +99,17 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         merged = state.withColumn("moving", F.lit(0.0)).unionByName(received.withColumn("score", F.col("moving")))
         sums = [F.sum(name).alias(name) for name in ("moving", "score")]
         state = materialize(merged.groupBy("trusts", "host").agg(*sums))
-        moving = _under_way(state)
     sides = {"trust": F.col("trusts"), "distrust": ~F.col("trusts")}
     totals = [F.sum(F.col("score") * side.cast("int")).alias(name) for name, side in sides.items()]
     return state.groupBy("host").agg(*totals)
 
 
-def _under_way(state: DataFrame) -> dict[bool, float]:
-    return dict(state.groupBy("trusts").agg(F.sum("moving")).collect())
+def _still_to_come(state: DataFrame, damping: float) -> float:
+    """The most that further hops can add in either direction: a geometric series, all of which may reach one host."""
+    under_way = [amount for _, amount in state.groupBy("trusts").agg(F.sum("moving")).collect()]
+    if not all(map(math.isfinite, under_way)):
+        raise ValueError("The seeds' trust and distrust must be finite")
+    return max(under_way, default=0.0) * damping / (1 - damping)
 
 
 def _lower(text: Column) -> Column:

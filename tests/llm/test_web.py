@@ -60,6 +60,39 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark, eithe
     assert_rows(judged.drop("host", "path", "rule"), [*expected, (5, ALLOW, 0.0, 0.0), (6, ALLOW, 0.0, 0.0)])
 
 
+@pytest.mark.parametrize("unlinked", [0, 5000])
+def test_a_chain_keeps_its_verdicts_among_unlinked_blocked_hosts(spark, unlinked):
+    chain = ["spam.net", "a.com", "b.com", "c.com", "d.com", "e.com"]
+    rows = [(hop, f"http://{chain[hop]}/", f'<a href="http://{chain[hop - 1]}/">') for hop in range(1, 6)]
+    rows += [(0, "http://spam.net/", None), *((None, f"http://idle{n}.net/", None) for n in range(unlinked))]
+    judged = url_filter.judge_urls(pages(spark, rows), queries.URL_RULES).where(F.col("page_id").isNotNull())
+    expected = [(host, BLOCK if hop <= 4 else ALLOW, 0.85**hop) for hop, host in enumerate(chain)]
+    assert_rows(judged.select("host", "verdict", "distrust"), expected)
+
+
+def test_a_low_threshold_makes_the_scores_finer(spark):
+    rows = [(1, "http://a.test/", '<a href="http://faint.test/">'), (2, "http://b.test/", '<a href="http://a.test/">')]
+    seeds = local_table(spark, [("faint.test", 0.0, 1e-4), ("idle.test", 0.0, 1.0)], SEED_SCHEMA)
+    judged = url_filter.judge_urls(pages(spark, rows), [], seeds, threshold=5e-5)
+    assert_rows(judged.select("host", "verdict"), [("a.test", BLOCK), ("b.test", BLOCK)])
+
+
+def test_faint_scores_that_gather_in_a_cycle_are_within_the_tolerance(spark):
+    leaves = [f"leaf{number}" for number in range(2000)]
+    edges = [*((leaf, "a") for leaf in leaves), ("a", "b"), ("b", "a")]
+    sown = [("idle", 1e6, 0.0), *((leaf, 5e-4, 0.0) for leaf in leaves)]
+    links, seeds = local_table(spark, edges, "source string, target string"), local_table(spark, sown, SEED_SCHEMA)
+    trust = dict(url_filter.propagate(links, seeds, damping=0.6).select("host", "trust").collect())
+    assert [trust.get("a"), trust.get("b")] == pytest.approx([0.6 / (1 - 0.6**2), 0.6**2 / (1 - 0.6**2)], abs=1e-3)
+
+
+@pytest.mark.parametrize("distrust", [float("inf"), float("nan")])
+def test_seeds_whose_scores_could_never_settle_are_refused(spark, distrust):
+    links = local_table(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    with pytest.raises(ValueError, match="finite"):
+        url_filter.propagate(links, local_table(spark, [("a", 0.0, distrust)], SEED_SCHEMA))
+
+
 def test_propagation_solves_the_pagerank_equations(spark):
     generator = np.random.default_rng(1)
     linked = (generator.random((25, 25)) < 0.15) & ~np.eye(25, dtype=bool)
