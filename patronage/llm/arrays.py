@@ -89,6 +89,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 class Words:
     """The runs of non-zero ``symbols`` in texts that begin at ``text_starts``."""
 

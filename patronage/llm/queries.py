@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import (
+    conversations,
     decontamination,
     exact_dedup,
     jaccard_join,
     language,
+    quality,
     sharding,
+    spelling,
     toxicity,
     unigram,
     url_filter,
@@ -97,3 +100,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain 80% of a benchmark item's five-word shingles, each with the item."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_leaks(documents, benchmark)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a quarter are held out of training."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), is_in_fold(2, 4)
+    model = quality.fit_quality_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents, with the much more frequent spelling that it is one edit away from, if any."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return spelling.group_variants(spelling.word_occurrences(documents, spelling.MIN_LENGTH))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversations.repair_report(conversations.repair_conversations(turns))

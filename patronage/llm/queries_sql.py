@@ -59,3 +59,34 @@ FROM texts, shingles
 GROUP BY doc_id, item_id
 HAVING 100 * shared >= 80 * item_shingles
 """
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE occurrences AS (
+    SELECT doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-z\x{C0}-\x{FF}]+'
+    )) AS word
+    FROM documents
+), words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), deletions AS (
+    SELECT word, n, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT *, unnest(range(1, length(word) + 1)) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other, b.n
+    FROM deletions a JOIN deletions b ON a.rest = b.rest AND a.place = b.place AND a.word <> b.word
+    UNION SELECT a.word, b.word, b.n FROM deletions a JOIN words b ON a.rest = b.word
+    UNION SELECT b.word, a.word, a.n FROM deletions a JOIN words b ON a.rest = b.word
+), judged AS MATERIALIZED (
+    SELECT word, words.n, count(other) AS n_near,
+           first(other ORDER BY near.n DESC, other) FILTER (near.n >= 10 * words.n) AS form,
+           max(near.n) FILTER (near.n >= 10 * words.n) AS form_n
+    FROM words LEFT JOIN near USING (word)
+    GROUP BY word, words.n
+), chains (word, reached, steps) AS (
+    SELECT word, word, 0 FROM judged
+    UNION ALL
+    SELECT chains.word, form, steps + 1 FROM chains JOIN judged ON judged.word = reached WHERE form IS NOT NULL
+)
+SELECT word, form, root, n, n_near, form_n
+FROM judged JOIN (SELECT word, arg_max(reached, steps) AS root FROM chains GROUP BY word) USING (word)
+"""

@@ -1,9 +1,10 @@
 """The corpus tables of a data folder, and steps on their rows that several operators share.
 
-``documents`` has doc_id, text and lang; ``labels`` doc_id and toxic; ``benchmark`` item_id and text;
-``pages`` page_id, url and html.
+``documents`` has doc_id, text and lang; ``labels`` doc_id, quality and toxic; ``benchmark`` item_id and text;
+``pages`` page_id, url and html; ``conversations`` conv_id, turn, role and text.
 """
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup_join
 from patronage.sources.tables import table_path
+from patronage.workspace import materialize
 
 # What tells the rows of a corpus apart even where ids are null or repeated.
 ROW_KEY = ("doc_id", "text_hash")
@@ -29,6 +31,22 @@ def is_in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int, per_shard: int) -> DataFrame:
+    """The distinct texts of at most ``size`` labelled ids, chosen by hash, with the mean of their ``label``.
+
+    Null ids and labels other than 0 and 1 are ignored, and a null text is empty. The rows are stored in partitions of
+    about ``per_shard``, in a shuffled order that depends on the texts alone.
+    """
+    valid = labels.where(F.isnotnull("doc_id") & F.col(label).isin(0, 1))
+    means = valid.groupBy("doc_id").agg(F.avg(label).alias("label"))
+    chosen = materialize(means.orderBy(F.xxhash64("doc_id")).limit(size))
+    shards = max(1, math.ceil(chosen.count() / per_shard))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    dealt = texts.withColumn("shard", F.pmod(text_hash(), F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    distinct = dealt.groupBy("shard", "text").agg(F.avg("label").alias("label"))
+    return materialize(distinct.sortWithinPartitions(text_hash()).drop("shard"))
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have the same names."""
     name = _unused_name()

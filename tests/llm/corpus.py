@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.sources.local import local_table
 from tests.comparing import assert_rows
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 ODD_TEXTS = [
     None,
     "",

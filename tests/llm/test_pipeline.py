@@ -17,6 +17,9 @@ QUERIES = [
     queries.document_shards,
     queries.document_tokens,
     queries.benchmark_leaks,
+    queries.document_quality,
+    queries.spelling_variants,
+    queries.conversation_repairs,
     corpus_pipeline.run,
 ]
 
