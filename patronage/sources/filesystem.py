@@ -1,5 +1,7 @@
 """Listing folders and keeping small text files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return sum(system.getContentSummary(entry.getPath()).getLength() for entry in system.globStatus(location) or ())
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How far below the root the folder lies that holds all that ``path``, a folder, file or pattern, names."""
+    system, location = _open(spark, re.sub(r"[^/]*[*?\[{].*", "", path) or ".")
+    return system.makeQualified(location).depth() - system.isFile(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``, none if it does not exist."""
     system, location = _open(spark, folder)
@@ -32,6 +40,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """An existing ``new_path`` is an error, and is left alone."""
+    (system, location), (_, target) = _open(spark, path), _open(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file. An existing one is an error, and is left alone."""
     system, location = _open(spark, path)

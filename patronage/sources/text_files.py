@@ -7,23 +7,21 @@ from patronage.operators.joins import lookup_join
 from patronage.operators.ranking import running_totals
 from patronage.sources import filesystem
 from patronage.sources.tables import DEFAULT_BATCH_BYTES, LINE_SCHEMA, STREAM_OPTIONS
-from patronage.workspace import materialize
+from patronage.workspace import planned_once
 
 _TEXT_SCHEMA = "value string"
 _BLOCK = ["file_path", "block_start"]
-# With this much text per core, Spark cuts blocks of the configured size even if the cluster grows severalfold.
-IN_PLACE_BYTES_PER_CORE = 1024**3
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of a folder of text files, or of a ``.parquet`` table in which they were landed."""
+    """The lines of a folder of text files, or of a ``.parquet`` table in which they were landed.
+
+    A file is named by its path within the folder. It is read where it lies, and no id depends on how it is split.
+    """
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(source)
     text = _with_origin(spark.read.schema(_TEXT_SCHEMA).text(source, lineSep="\n"))
-    # The numbering needs two scans that cut the files alike. How Spark cuts a small folder depends on how many cores it
-    # has at the moment, so only that is copied.
-    is_large = filesystem.size_of(spark, source) >= IN_PLACE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return number_lines(text if is_large else materialize(text))
+    return number_lines(text, filesystem.folder_depth(spark, source))
 
 
 def watch_folder(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
@@ -38,18 +36,23 @@ def first_lines(text: DataFrame) -> DataFrame:
     return leading.groupBy("file_path").agg(F.min_by("line_text", "_read").alias("line_text"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, folder_depth: int) -> DataFrame:
     """Number lines within their file and across all files, in the order of the files' paths.
 
     A task reads a block of a file from start to end, so a line's place in its block is known where
     it lies. Only the blocks' line counts are brought together, and a large file is never in one task.
     """
-    lines = text.withColumn("_read", F.monotonically_increasing_id())
+    # As bytes, a line that is no valid UTF-8 comes through unchanged.
+    marks = {"_read": F.monotonically_increasing_id(), "line_text": F.col("line_text").cast("binary")}
+    # Spark would otherwise cut the files anew for each query, by the settings and the cores of that moment.
+    lines = planned_once(text.withColumns(marks))
     blocks = lines.groupBy(*_BLOCK).agg(F.min("_read").alias("_first"), F.count("*").alias("_lines"))
     counted = running_totals(blocks, [F.col(name) for name in _BLOCK], {"_until": F.col("_lines")}).rows
     before = F.col("_until") - F.col("_lines")
+    encoded_name = F.regexp_replace("file_path", rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/", "")
     offsets = counted.select(
         *_BLOCK,
+        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "_lines",
         "_first",
         (F.col("_first") + F.col("_lines") - 1).alias("_last"),
@@ -57,17 +60,18 @@ def number_lines(text: DataFrame) -> DataFrame:
         F.min(before).over(Window.partitionBy("file_path")).alias("_file_start"),
     )
     as_counted = F.col("_read").between(F.col("_first"), F.col("_last"))
-    recut = F.raise_error("The files were cut differently between two scans; run the job again")
-    line_id = F.when(as_counted, F.col("_read") + F.col("_shift")).otherwise(recut)
-    encoded_name = F.substring_index("file_path", "/", -1)
+    changed = F.raise_error("A file changed while it was being read; run the job again")
+    line_id = F.when(as_counted, F.col("_read") + F.col("_shift")).otherwise(changed)
     return lookup_join(lines, offsets, _BLOCK, "left", row_count="_lines").select(
         line_id.alias("line_id"),
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "file_name",
         (line_id - F.col("_file_start") + 1).alias("line_no"),
-        "line_text",
+        F.col("line_text").cast("string"),
     )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    line = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    value = F.col("value")
+    shortened = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
+    line = F.when(value.endswith("\r"), shortened).otherwise(value).alias("line_text")
     return text.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block_start"), line)

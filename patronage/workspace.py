@@ -4,6 +4,7 @@ import functools
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# A checkpoint keeps Spark's estimate of its size, and every join multiplies those. In a loop, the number soon has so
+# many digits that planning takes minutes, so an estimate longer than this is dropped.
+MAX_ESTIMATE_BITS = 512
 
 _setup_lock = threading.Lock()
+_stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 @functools.cache
@@ -44,8 +49,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if frame not in _stored:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        if frame._jdf.queryExecution().analyzed().stats().sizeInBytes().bit_length() > MAX_ESTIMATE_BITS:
+            frame = planned_once(frame)
+        _stored.add(frame)
+    return frame
+
+
+def planned_once(frame: DataFrame) -> DataFrame:
+    """``frame`` as a fixed set of tasks, which every use runs alike. Nothing is stored, and no row leaves the JVM."""
+    spark, plan = frame.sparkSession, frame._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import pytest
 from patronage.plans import contacts, customers, features, files, invoices, response, segments
 from patronage.sources.tables import stream_table
 from patronage.streaming import invoices as invoice_streams
+from patronage.workspace import MAX_ESTIMATE_BITS, materialize
 
 MEASURE_COLUMNS = {"invoice_no", "quantity", "invoice_date", "unit_price", "customer_id"}
 
@@ -83,6 +84,14 @@ def test_a_table_that_is_needed_many_times_is_read_once(spark, small_dir, analys
     assert scans() == 1
 
 
+def test_size_estimates_stay_short_in_a_loop_of_joins(spark):
+    rows = spark.range(3).coalesce(1)
+    for _ in range(9):
+        rows = materialize(rows.join(rows, "id"))
+        assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**MAX_ESTIMATE_BITS
+    assert rows.count() == 3
+
+
 def test_long_lists_of_categories_are_folded_into_constants(plan_of):
     assert "from_json" not in plan_of(features.campaign_features)
 

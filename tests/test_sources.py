@@ -18,16 +18,13 @@ PAIRS = "key string, value int"
 
 
 @pytest.fixture
-def tiny_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    yield
+def set_block_bytes(spark):
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.parametrize("in_place", [False, True])
-def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path, tiny_blocks, monkeypatch, in_place):
-    if in_place:
-        monkeypatch.setattr("patronage.sources.text_files.IN_PLACE_BYTES_PER_CORE", 1)
+@pytest.mark.parametrize(("first", "later"), [(700, 10**8), (1100, 300), (10**8, 700)])
+def test_lines_keep_their_numbers_however_files_are_cut_into_blocks(spark, tmp_path, set_block_bytes, first, later):
     files = {"long.csv": [f"line {number}" for number in range(600)], "a b+c%20.csv": ["", "x\ry", "", "end"]}
     (tmp_path / "long.csv").write_bytes("\r\n".join(files["long.csv"]).encode())
     (tmp_path / "a b+c%20.csv").write_bytes(("\n".join(files["a b+c%20.csv"]) + "\n").encode())
@@ -35,9 +32,18 @@ def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path
     (tmp_path / "empty.csv").touch()
     files["packed.csv.gz"] = ["one", "two"]
     expected = [(name, place, text) for name in sorted(files) for place, text in enumerate(files[name], start=1)]
+    set_block_bytes(first)
     lines = read_lines(spark, str(tmp_path))
+    set_block_bytes(later)
     assert_rows(lines, [(number, *line) for number, line in enumerate(expected)])
-    assert bool(lines.inputFiles()) == in_place
+    assert "FileScanRDD" in lines._jdf.rdd().toDebugString()
+
+
+@pytest.mark.parametrize(("source", "name"), [("", "day=1/a.csv"), ("*/a*", "day=1/a.csv"), ("day=1/a.csv", "a.csv")])
+def test_a_file_is_named_by_its_path_within_the_folder(spark, tmp_path, source, name):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "a.csv").write_text("one\n")
+    assert_rows(read_lines(spark, f"{tmp_path}/{source}"), [(0, name, 1, "one")])
 
 
 def test_an_export_without_a_schema_gets_names_from_its_header_and_types_from_its_values(spark, tmp_path):
