@@ -10,7 +10,7 @@ from patronage.operators.joins import Arrivals
 from patronage.sources.keyed_table import KeyedTable
 
 HISTORY = "history"
-# Invoice numbers rise with time, so a delivery touches a narrow range of postings in this order.
+# A redelivered message names the same invoice, so one lookup in this order finds known messages and known invoices.
 INVOICE_KEY = ["invoice_no", "customer_id"]
 POSTING_COLUMNS = ["message_id", *INVOICE_KEY, "recency", "amount"]
 
@@ -34,8 +34,8 @@ class CustomerLedger:
         invoices = rfm.invoice_totals(purchases(lines, self._rules))
         postings = invoices.withColumn("message_id", F.lit(None).cast("bigint")).select(*POSTING_COLUMNS)
         with self._table.folder.new_version(HISTORY) as version:
-            customers = rfm.from_invoices(self._table.append(version, "postings", postings))
-            self._table.write(version, customers.withColumn("status", F.lit("unchanged")))
+            stored = self._table.append(version, "postings", postings.repartitionByRange(*INVOICE_KEY))
+            self._table.write(version, rfm.from_invoices(stored).withColumn("status", F.lit("unchanged")))
 
     def merge(self, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Add the messages that are new, and return the rows of the customers that they change.
@@ -44,8 +44,8 @@ class CustomerLedger:
         """
         if label and (done := self._table.folder.find(label)):
             return self._table.changed_in(done)
-        posted = self._table.log("postings")
         arrivals = Arrivals(purchases(messages, self._rules).select(*POSTING_COLUMNS).distinct())
+        posted = self._table.near(arrivals, "postings")
         with self._table.folder.new_version(label or "merge") as version:
             unseen = arrivals.unseen(posted.where("message_id IS NOT NULL"), ["message_id"])
             fresh = self._table.append(version, "postings", unseen)

@@ -42,7 +42,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: str | None = None
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has at most one row per key, whatever the skew of ``rows``.
+    """Join ``rows`` to ``lookup``, which has one row or a few per key, whatever the skew of ``rows``.
 
     A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, with hot keys
     salted. Finding those takes a pass over ``rows``, unless the lookup knows how many rows each key has:
@@ -88,6 +88,10 @@ class Arrivals:
         size, *found = self.rows.agg(_total_bytes(rows), *summaries).first()
         self._is_small, self._summaries = size <= BROADCAST_BYTES, dict(zip(plain, found, strict=True))
 
+    def can_list(self, key: str) -> bool:
+        """Whether the values of ``key`` are plain, never null, and few enough to be handed to every task."""
+        return self._is_small and key in self._summaries and not self._summaries[key][-1]
+
     def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``stored`` whose key occurs in the delivery."""
         arrived, near = self.rows.select(*keys), stored.where(self._may_match(keys[0]))

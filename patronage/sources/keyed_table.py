@@ -6,17 +6,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import Arrivals, join_on
+from patronage.sources import filesystem, zone_index
 from patronage.sources.versions import Version, VersionedFolder, read_together
 
 COMPACTED = "compacted"
 COMPACT_AFTER = 16
 
 
+def runs_to_merge(sizes: Sequence[int]) -> int:
+    """How many of the newest runs to merge, given the sizes of all from the oldest on.
+
+    A run is rewritten only once ``COMPACT_AFTER`` newer ones have together reached its size. Both the number of runs
+    and the number of times that a row is rewritten thus grow with the logarithm of the table's size.
+    """
+    due = (count for count in range(len(sizes), COMPACT_AFTER, -1) if 2 * sizes[-count] <= sum(sizes[-count:]))
+    return next(due, 0)
+
+
 class KeyedTable:
     """The table ``name`` in a versioned folder. A key's row in a later version replaces earlier ones.
 
-    Each file is sorted by key, so that looking up a delivery skips most of it. ``logs`` names further tables, to which
-    every version appends, and their sort columns. They are compacted along with the rows.
+    Each version is a *run* of files sorted by key. Unless the table is never looked up, and so not ``indexed``, a run
+    of some size gets a ``zone_index``. ``logs`` names further tables, to which every version appends, and their sort
+    columns. They are indexed and compacted along with the rows.
     """
 
     def __init__(
@@ -26,11 +38,14 @@ class KeyedTable:
         name: str,
         keys: Sequence[str],
         logs: Mapping[str, Sequence[str]] | None = None,
+        indexed: bool = True,
     ):
         self.folder = VersionedFolder(spark, path)
         self.name = name
         self.keys = list(keys)
         self._logs = dict(logs or {})
+        self._orders = {name: self.keys} | self._logs
+        self._indexed = indexed
 
     def last_update(self) -> Version:
         """The latest version that a job wrote."""
@@ -41,12 +56,11 @@ class KeyedTable:
 
     def write(self, version: Version, rows: DataFrame) -> DataFrame:
         """Store new and changed rows as part of ``version``, and return the stored copy."""
-        stamped = rows.withColumn("_version", F.lit(version.number)).sortWithinPartitions(*self.keys)
-        return version.write(self.name, stamped).drop("_version")
+        return self._store(version, self.name, rows.withColumn("_version", F.lit(version.number))).drop("_version")
 
     def append(self, version: Version, log: str, rows: DataFrame) -> DataFrame:
         """Store what ``version`` adds to a log, and return the stored copy."""
-        return version.write(log, rows.sortWithinPartitions(*self._logs[log]))
+        return self._store(version, log, rows)
 
     def log(self, log: str) -> DataFrame:
         return read_together(self._live_versions(), log)
@@ -62,36 +76,63 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base, *later = self._live_versions()
-        if not later:
-            return self.changed_in(base)
-        changes = read_together(later, self.name)
-        untouched = join_on(self.changed_in(base), changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(self._newest(changes) if later[1:] else changes.drop("_version"))
+        return self._current(self._live_versions())
 
     def rows_for(self, arrivals: Arrivals) -> DataFrame:
         """The current rows of the keys that occur in a delivery."""
-        versions = self._live_versions()
-        stored = arrivals.matching(read_together(versions, self.name), self.keys)
-        return self._newest(stored) if versions[1:] else stored.drop("_version")
+        stored = arrivals.matching(self.near(arrivals, self.name), self.keys)
+        return self._newest(stored) if self._live_versions()[1:] else stored.drop("_version")
+
+    def near(self, arrivals: Arrivals, name: str) -> DataFrame:
+        """All stored rows of the table or log ``name`` whose first sort column has a value of the delivery, and others.
+
+        Of the indexed runs, only the zones that may hold such a value are read.
+        """
+        versions, key = self._live_versions(), self._orders[name][0]
+        indexed = [version for version in versions if zone_index.exists(version, name)]
+        if not (indexed and arrivals.can_list(key)):
+            return read_together(versions, name)
+        found = zone_index.read_zones(indexed, name, arrivals.rows, key)
+        others = [version for version in versions if version not in indexed]
+        return found.unionByName(read_together(others, name)) if others else found
 
     def compact_if_due(self) -> None:
-        """Write the table out whole once reading it takes more than ``COMPACT_AFTER`` versions."""
-        if len(self._live_versions()) > COMPACT_AFTER:
-            with self.folder.new_version(COMPACTED) as version:
-                self.write(version, self.read().repartitionByRange(*self.keys))
-                for log, order in self._logs.items():
-                    self.append(version, log, self.log(log).repartitionByRange(*order))
+        """Merge the newest runs if ``runs_to_merge`` says so. Older and larger ones stay as they are."""
+        live = self._live_versions()
+        if len(live) <= COMPACT_AFTER:
+            return
+        sizes = [sum(self._size(version, name) for name in self._orders) for version in live]
+        if not (count := runs_to_merge(sizes)):
+            return
+        with self.folder.new_version(COMPACTED) as version:
+            version.write_json("run", {"follows": live[-count - 1].number if live[:-count] else 0})
+            self.write(version, self._current(live[-count:]).repartitionByRange(*self.keys))
+            for log, order in self._logs.items():
+                self.append(version, log, read_together(live[-count:], log).repartitionByRange(*order))
+
+    def _store(self, version: Version, name: str, rows: DataFrame) -> DataFrame:
+        order = self._orders[name]
+        stored = version.write(name, rows.sortWithinPartitions(*order), **zone_index.WRITE_OPTIONS)
+        if self._indexed and self._size(version, name) >= zone_index.MIN_INDEXED_BYTES:
+            zone_index.build(version, name, order[0])
+        return stored
+
+    def _size(self, version: Version, name: str) -> int:
+        return filesystem.size_of(version.spark, f"{version.path}/{name}")
+
+    def _current(self, versions: Sequence[Version]) -> DataFrame:
+        base, *later = versions
+        if not later:
+            return self.changed_in(base)
+        changes = read_together(later, self.name)
+        untouched = join_on(self.changed_in(base), changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._newest(changes) if later[1:] else changes.drop("_version"))
 
     def _live_versions(self) -> list[Version]:
-        """The last compaction and the versions since, oldest first."""
-        live = []
-        for version in self.folder.newest_first():
-            live.insert(0, version)
-            if version.label == COMPACTED:
-                break
-        if not live:
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}")
+        """The runs, oldest first: the versions that no compaction has replaced."""
+        live = [self.folder.latest()]
+        while number := live[0].read_json("run")["follows"] if live[0].label == COMPACTED else live[0].number - 1:
+            live.insert(0, self.folder.committed(number))
         return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:

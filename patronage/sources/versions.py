@@ -35,10 +35,10 @@ class Version:
     number: int
     label: str
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Store ``frame`` as the table ``name`` and return the stored copy."""
         folder = f"{self.path}/{name}"
-        frame.write.partitionBy(*partition_by).parquet(folder)
+        frame.write.options(**options).partitionBy(*partition_by).parquet(folder)
         # A partitioned table without rows has no file that could tell its schema.
         filesystem.write_text(self.spark, f"{folder}/_schema.json", frame.schema.json())
         return _read(self.spark, [folder], frame.schema)
@@ -62,20 +62,20 @@ class VersionedFolder:
 
     def newest_first(self) -> Iterator[Version]:
         """The committed versions, each looked up only when it is asked for."""
-        return map(self._committed, range(self.count(), 0, -1))
+        return map(self.committed, range(self.count(), 0, -1))
 
     def count(self) -> int:
         step = 1
-        while self._committed(self._seen + step):
+        while self.committed(self._seen + step):
             self._seen, step = self._seen + step, 2 * step
         unknown = range(self._seen + 1, self._seen + step)
-        self._seen += bisect.bisect_left(unknown, True, key=lambda number: not self._committed(number))
+        self._seen += bisect.bisect_left(unknown, True, key=lambda number: not self.committed(number))
         return self._seen
 
     def find(self, label: str) -> Version | None:
         """The version committed under ``label``, by which a job recognises work it has done."""
         attempts = map(self._version, filesystem.names_in(self.spark, f"{self.path}/_labels/{label}"))
-        return next((version for version in attempts if self._committed(version.number) == version), None)
+        return next((version for version in attempts if self.committed(version.number) == version), None)
 
     def latest(self) -> Version:
         if not (version := next(self.newest_first(), None)):
@@ -93,7 +93,7 @@ class VersionedFolder:
         filesystem.write_text(self.spark, f"{self.path}/_labels/{label}/{name}", "")
         filesystem.write_text(self.spark, f"{self.path}/_committed/{number:06d}/{name}", "")
 
-    def _committed(self, number: int) -> Version | None:
+    def committed(self, number: int) -> Version | None:
         names = filesystem.names_in(self.spark, f"{self.path}/_committed/{number:06d}")
         return self._version(names[0]) if names else None
 

@@ -50,7 +50,7 @@ def for_each_batch(
 
 
 def _keyed_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
-    return KeyedTable(spark, table_folder(folder), "rows", keys)
+    return KeyedTable(spark, table_folder(folder), "rows", keys, indexed=False)
 
 
 def _writer(rows: DataFrame, folder: str, every: str | None) -> DataStreamWriter:

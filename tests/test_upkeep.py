@@ -1,16 +1,19 @@
 """Stored tables end up the same however their deliveries are cut, ordered, repeated or interrupted."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from patronage.jobs.contact_table import ContactTable
-from patronage.jobs.customer_ledger import CustomerLedger
+from patronage.jobs.customer_ledger import INVOICE_KEY, CustomerLedger
 from patronage.jobs.invoice_months import InvoiceMonths
+from patronage.operators import rfm
+from patronage.operators.invoices import distinct_messages
 from patronage.operators.joins import Arrivals
 from patronage.plans import upkeep_sql
-from patronage.sources import filesystem, keyed_table
+from patronage.sources import filesystem, keyed_table, zone_index
 from patronage.sources.local import local_table
 from patronage.sources.tables import read_table
 from tests import made_up
@@ -81,6 +84,61 @@ def test_a_small_delivery_reads_only_part_of_the_stored_table(spark, tmp_path, k
     assert 0 < rows_scanned(found) < 200_000
 
 
+def test_a_days_delivery_of_scattered_invoices_skips_most_postings(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    lines, feed = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "invoice_feed")
+    delivery, ledger = feed.where("CAST(sent_at AS date) = DATE '2012-02-14'"), CustomerLedger(spark, str(tmp_path))
+    ledger.start(lines)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "customers", ["customer_id"], {"postings": INVOICE_KEY})
+    stored = [row.invoice_no for row in table.log("postings").select("invoice_no").collect()]
+    arrived = {row.invoice_no for row in delivery.collect()}
+    lowest, highest = min(arrived), max(arrived)
+    assert sum(lowest <= number <= highest for number in stored) > 0.5 * len(stored)
+
+    near = table.near(Arrivals(delivery), "postings").repartition(1)
+    assert {row.invoice_no for row in near.collect()} >= arrived.intersection(stored) != set()
+    assert rows_scanned(near) < 0.2 * len(stored)
+    ledger.merge(delivery)
+    expected = rfm.history(lines.union(distinct_messages(delivery).drop("message_id")))
+    assert_rows(ledger.customers().drop("status"), rows_of(expected))
+
+
+def test_new_keys_inside_the_stored_range_open_no_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zone_index, "MIN_INDEXED_BYTES", 0)
+    monkeypatch.setattr(zone_index, "MAX_RANGES", 3)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "rows", ["id"])
+    table.upsert(spark.range(0, 80_000, 2, 4).selectExpr("nullif(id, 0) AS id"))
+    for keys, files in [([11, 30_001, 50_001, 70_001], 0), ([11, 30_002, 70_001], 1), (range(1, 40_000, 999), 2)]:
+        arrivals = Arrivals(local_table(spark, zip(keys), "id int"))
+        assert len(table.near(arrivals, "rows").inputFiles()) == files
+        assert_rows(table.rows_for(arrivals), [(key,) for key in keys if key % 2 == 0])
+    assert_rows(table.rows_for(Arrivals(local_table(spark, [(None,), (4,)], "id int"))), [(None,), (4,)])
+
+
+def test_a_large_run_is_not_rewritten_for_small_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "rows", ["id"])
+    table.upsert(spark.range(200_000).selectExpr("id", "0 AS value"), "history")
+    for value in (1, 2, 3, 4):
+        table.upsert(local_table(spark, [(7, value), (-value, value)], "id bigint, value int").coalesce(1))
+    runs = sorted({file.split("/")[-3] for file in table.read().inputFiles()})
+    assert [run.split(".")[-1] for run in runs] == ["history", keyed_table.COMPACTED, "upsert"]
+    assert_rows(table.read().where("value > 0 OR id = 7"), [(7, 4), (-1, 1), (-2, 2), (-3, 3), (-4, 4)])
+    wanted = Arrivals(local_table(spark, [(7,), (-2,), (150_000,)], "id bigint"))
+    assert_rows(table.rows_for(wanted), [(7, 4), (-2, 2), (150_000, 0)])
+
+
+def test_tiers_keep_both_the_runs_and_the_rewriting_logarithmic():
+    sizes, rewritten = [], 0
+    for _ in range(20_000):
+        sizes.append(1)
+        if count := keyed_table.runs_to_merge(sizes):
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= keyed_table.COMPACT_AFTER + 12
+    assert rewritten < 8 * 20_000
+
+
 def rows_scanned(frame) -> int:
     """How many rows the Parquet scan of an executed query produced."""
     plan = frame._jdf.queryExecution().executedPlan().executedPlan()
