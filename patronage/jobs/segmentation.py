@@ -4,8 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.operators import rfm, segment_reports, segments
+from patronage.operators import rfm, segment_quality, segment_reports, segments
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules
 from patronage.operators.sampling import DEFAULT_SEED
 from patronage.sources import exports
@@ -21,6 +22,7 @@ logger = logging.getLogger(__name__)
 class SegmentationRun:
     segments: DataFrame
     summary: DataFrame
+    cost_curve: DataFrame
     customer_ids: int
     broken_lines: int
 
@@ -36,9 +38,10 @@ def segment_invoice_files(
 ) -> SegmentationRun:
     """Segment customers by their measures at latest-purchase times (see ``rfm.at_latest_times``).
 
-    Commits one version of ``output_folder`` with the tables ``segments``, ``summary``, ``plot_data``
+    Commits one version of ``output_folder`` with the tables ``segments``, ``summary``, ``plot_data``, ``cost_curve``
     and ``quarantine``, and the fitted ``model.json``. ``customer_ids`` counts null as one customer.
-    With ``by_elbow``, ``k`` is the most segments to try, and the elbow of their costs decides.
+    With ``by_elbow``, ``k`` is the most segments to try, and the elbow of their costs decides. Each row then also has
+    the ``chosen_k`` and its ``segments`` under every number from 2 up, so another choice needs no new run.
     """
     lines = read_lines(spark, input_folder)
     with VersionedFolder(spark, output_folder).new_version() as version:
@@ -61,13 +64,17 @@ def segment_invoice_files(
         chosen, fits = population.fit_at_elbow(k, seed) if by_elbow else (k, {k: population.fit(k, seed)})
         model = fits[chosen].model
         model.save(spark, f"{version.path}/model.json")
-        segmented = model.assign(population.customers).drop("distance")
-        stored, summary, _ = concurrently(
+        segmented = detailed = model.assign(population.customers).drop("distance")
+        if by_elbow:
+            detailed = segments.with_segments(population.customers, [fitted.model for fitted in fits.values()])
+            detailed = detailed.withColumns({"chosen_k": F.lit(chosen), "segment": F.col("segments")[chosen - 2]})
+        stored, curve, summary, _ = concurrently(
             spark,
             [
-                lambda: version.write("segments", segmented),
+                lambda: version.write("segments", detailed),
+                lambda: version.write("cost_curve", segment_quality.curve_table(spark, chosen, fits).coalesce(1)),
                 lambda: version.write("summary", segment_reports.profile(segmented)),
                 lambda: version.write("plot_data", segmented.select(*rfm.MEASURES, "segment")),
             ],
         )
-    return SegmentationRun(stored, summary.orderBy("segment"), customer_ids, broken)
+    return SegmentationRun(stored, summary.orderBy("segment"), curve, customer_ids, broken)

@@ -1,8 +1,8 @@
 """K-means over a ``point`` column: MLlib's fit, and the Lloyd passes for what it does not offer.
 
-MLlib fits one model from a random start. It cannot go on from given centres or fit a model per group,
-and it may stop early or leave a cluster empty. A Lloyd pass, which assigns every point and averages
-every cluster, is one aggregation, and covers all four.
+MLlib fits one model from a random start. It cannot go on from given centres, or fit a model per group or per k
+in the same scans, and it may stop early or leave a cluster empty. A Lloyd pass, which assigns every point and
+averages every cluster, is one aggregation, and covers all of these.
 """
 
 import functools
@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import double_matrix
 from patronage.operators.joins import fits_broadcast, join_on, lookup_join
+from patronage.operators.kmeans_start import oversampled_starts
 from patronage.operators.likelihood import NotSettled
 from patronage.operators.projection import derive_once
 from patronage.workspace import materialize
@@ -78,7 +79,31 @@ def fit(points: DataFrame, k: int, dimensions: int, seed: int) -> list[Cluster]:
         centres = step.next_centres
     else:
         raise NotSettled(f"k-means has not settled after {MAX_PASSES} passes")
-    return [Cluster(tuple(c.centre), tuple(c.mean), c.size, c.cost, c.scatter) for c in step.clusters]
+    return _as_clusters(step)
+
+
+def fit_each_k(points: DataFrame, counts: Sequence[int], dimensions: int, seed: int) -> dict[int, list[Cluster]]:
+    """What ``fit`` gives for each k of ``counts``, from one start and a few passes that serve all of them at once.
+
+    ``points`` are as for ``oversampled_starts``. The result does not depend on how they are partitioned.
+    """
+    starts = oversampled_starts(points, [], counts, seed).select("k", "centres")
+    unsettled, before, fitted = dict(starts.collect()), {}, {}
+    for _ in range(MAX_PASSES):
+        fits = (F.struct(F.lit(k).alias("k"), double_matrix(own).alias("centres")) for k, own in unsettled.items())
+        paired = points.select("point", F.inline(F.array(*fits)))
+        for step in _lloyd_pass(paired, max(counts), dimensions, seed, ["k"], wanted="k").collect():
+            clusters, earlier = _as_clusters(step), before.get(step.k, [])
+            is_steady = len(earlier) == len(clusters) == len(step.next_centres)
+            # The clusters of the pass before are the ones that this pass has shown to be nearly beyond improving.
+            if step.settled or (is_steady and _cost(clusters) >= (1 - SETTLED_GAIN) * _cost(earlier)):
+                fitted[step.k] = clusters if step.settled else earlier
+                del unsettled[step.k]
+            else:
+                unsettled[step.k], before[step.k] = step.next_centres, clusters
+        if not unsettled:
+            return {k: fitted[k] for k in counts}
+    raise NotSettled(f"k-means has not settled for every k after {MAX_PASSES} passes")
 
 
 def refine(points: DataFrame, centres: Sequence[Point], passes: int) -> tuple[list[Point], list[int]]:
@@ -101,12 +126,12 @@ def refine(points: DataFrame, centres: Sequence[Point], passes: int) -> tuple[li
 def fit_per_group(points: DataFrame, group: Sequence[str], k: int, dimensions: int, seed: int) -> DataFrame:
     """The settled ``centres`` of each group of stored ``points``, from passes that serve all groups at once.
 
-    Every group starts from one centre and gains another with each pass, by the k-means++ rule. No task sees more of a
-    group than its own share of the points. Those of settled groups are dropped once they are the majority.
+    Every group, whatever its size, starts by ``oversampled_starts``, which also says what ``points`` have. Those of
+    settled groups are dropped once they are the majority.
     """
-    unsettled = points.groupBy(*group).agg(F.count("*").alias("size"))
-    origins = {"centres": double_matrix([[0.0] * dimensions] * k), "before": F.lit(None).cast("array<array<double>>")}
-    unsettled = materialize(unsettled.withColumns(origins | {"cost_before": F.lit(None).cast("double")}))
+    unknown = {"before": F.lit(None).cast("array<array<double>>"), "cost_before": F.lit(None).cast("double")}
+    unsettled = materialize(oversampled_starts(points, group, [k], seed).drop("k").withColumns(unknown))
+    points = points.select(*group, "point")
     # No later pass has more groups or more centres, so one measurement holds for all.
     is_small, stored = fits_broadcast(unsettled.withColumn("before", F.col("centres"))), None
     finished = []
@@ -148,6 +173,14 @@ def _judged(step: DataFrame, before: DataFrame, group: Sequence[str]) -> DataFra
     )
 
 
+def _as_clusters(step: Row) -> list[Cluster]:
+    return [Cluster(tuple(c.centre), tuple(c.mean), c.size, c.cost, c.scatter) for c in step.clusters]
+
+
+def _cost(clusters: Sequence[Cluster]) -> float:
+    return sum(cluster.cost for cluster in clusters)
+
+
 def _with_centres(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     # As data rather than as constants in the generated code, so that each pass reuses that code.
     return derive_once(points, centres=double_matrix(centres))
@@ -183,10 +216,13 @@ def _clusters(points: DataFrame, k: int, dimensions: int, seed: int = 0, group:
     )
 
 
-def _lloyd_pass(points: DataFrame, k: int, dimensions: int, seed: int, group: Sequence[str] = ()) -> DataFrame:
+def _lloyd_pass(
+    points: DataFrame, k: int, dimensions: int, seed: int, group: Sequence[str] = (), wanted: str | None = None
+) -> DataFrame:
     """Per group: its ``clusters``, whether they have ``settled``, and the ``next_centres`` if not.
 
     While a group has fewer than ``k`` clusters, a point that is drawn from far off its centre starts another.
+    ``wanted`` names a column of ``group`` by which each group asks for its own number of clusters, at most ``k``.
     """
     cluster = """struct(mean[size(mean) - 1] AS sort_key, segment, centre, mean, size, cost,
                         greatest(cost - size * squared_shift, 0D) AS scatter)"""
@@ -197,7 +233,7 @@ def _lloyd_pass(points: DataFrame, k: int, dimensions: int, seed: int, group: Se
         .groupBy(*group)
         .agg(
             F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
-            F.expr(f"count(*) < {k} AND max(reach) > 0 AS has_room"),
+            F.expr(f"count(*) < {wanted or k} AND max(reach) > 0 AS has_room"),
             F.expr("max_by(drawn, struct(reach, segment)) AS newcomer"),
             F.expr(f"max({possible_shift}) <= {SETTLED_SHIFT**2}D * sum(cost) / sum(size) AS is_still"),
         )

@@ -1,14 +1,14 @@
 """How many segments to make, how well customers fit theirs, and how much that depends on chance."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.literals import double_array, double_matrix
 from patronage.operators.rfm import MEASURES
 from patronage.operators.sampling import DEFAULT_SEED
-from patronage.operators.segments import DEFAULT_SEGMENTS, Population, Segmentation, scaled_point
+from patronage.operators.segments import DEFAULT_SEGMENTS, Population, Segmentation, scaled_point, with_segments
 from patronage.sources.local import local_table
 
 
@@ -36,16 +36,16 @@ def with_silhouettes(customers: DataFrame, fitted: Segmentation) -> DataFrame:
 def with_agreement(customers: DataFrame, seeds: Sequence[int], k: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Fit once per seed; add each customer's ``segments`` and the share of fits that give the commonest."""
     population = Population(customers)
-    assigned, names = population.customers, [f"_fit_{number}" for number in range(len(seeds))]
-    for name, fitted in zip(names, population.fit_each([(k, seed) for seed in seeds]), strict=True):
-        assigned = fitted.model.assign(assigned).drop("distance").withColumnRenamed("segment", name)
+    models = [fitted.model for fitted in population.fit_each([(k, seed) for seed in seeds])]
     votes = F.transform("segments", lambda mine: F.size(F.filter("segments", lambda other: other == mine)))
-    collected = assigned.withColumn("segments", F.array(*names)).drop(*names)
-    return collected.withColumn("agreement", F.array_max(votes) / len(seeds))
+    return with_segments(population.customers, models).withColumn("agreement", F.array_max(votes) / len(seeds))
 
 
 def cost_curve(customers: DataFrame, max_k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The centres and cost of a fit for each ``k`` from 2 to ``max_k``; ``chosen`` marks the elbow."""
-    chosen, fits = Population(customers).fit_at_elbow(max_k, seed)
+    return curve_table(customers.sparkSession, *Population(customers).fit_at_elbow(max_k, seed))
+
+
+def curve_table(spark: SparkSession, chosen: int, fits: Mapping[int, Segmentation]) -> DataFrame:
     rows = [(k, fitted.model.centres, fitted.cost, k == chosen) for k, fitted in fits.items()]
-    return local_table(customers.sparkSession, rows, "k int, centres array<array<double>>, cost double, chosen boolean")
+    return local_table(spark, rows, "k int, centres array<array<double>>, cost double, chosen boolean")

@@ -15,6 +15,7 @@ from patronage.functions.literals import double_matrix
 from patronage.operators import kmeans, rfm
 from patronage.operators.joins import lookup_join
 from patronage.operators.kmeans import Cluster, Point
+from patronage.operators.kmeans_start import with_chances
 from patronage.operators.rfm import MEASURES
 from patronage.operators.sampling import DEFAULT_SEED
 from patronage.sources import filesystem
@@ -26,6 +27,8 @@ DEFAULT_SEGMENTS = 3
 _MIN_POINTS_PER_TASK = 50_000
 _MAX_POINTS_PER_TASK = 2_000_000
 _ENOUGH_TASKS = 200
+# What tells the rows of a table of measures apart.
+_KEY = ("customer_id", "recency")
 
 
 def scaled_point(divisors: Sequence[float]) -> Column:
@@ -90,7 +93,8 @@ class Population:
         """Only the customers that meet ``include`` have a say in the scale and in any fit."""
         self.customers = materialize(customers)
         self._members = self.customers if include is None else self.customers.where(include)
-        self.size, *divisors = self._members.agg(F.count("*"), *map(_deviation, MEASURES)).first()
+        figures = (F.array(*map(figure, MEASURES)) for figure in (_deviation, _mean))
+        self.size, divisors, self._means = self._members.agg(F.count("*"), *figures).first()
         self.divisors = tuple(divisors)
 
     def fit(self, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED) -> Segmentation:
@@ -99,29 +103,37 @@ class Population:
     def fit_each(self, settings: Sequence[tuple[int, int]]) -> list[Segmentation]:
         """Fit one model per pair of ``k`` and seed, side by side on one cached copy of the points."""
         if not self.size:
-            return [Segmentation(SegmentModel(self.divisors, ()), ()) for _ in settings]
+            return [self._segmentation([]) for _ in settings]
         with cached(self._points()) as points:
             fits = [functools.partial(kmeans.fit, points, k, len(MEASURES), seed) for k, seed in settings]
-            fitted = concurrently(points.sparkSession, fits)
-        return [
-            Segmentation(SegmentModel(self.divisors, tuple(cluster.centre for cluster in clusters)), tuple(clusters))
-            for clusters in fitted
-        ]
+            return [self._segmentation(clusters) for clusters in concurrently(points.sparkSession, fits)]
+
+    def fit_each_k(self, counts: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, Segmentation]:
+        """Fit one model per number of segments, in scans that all of them share."""
+        if not self.size:
+            return {k: self._segmentation([]) for k in counts}
+        point = scaled_point(self.divisors)
+        centre = (mean / divisor if divisor else 0.0 for mean, divisor in zip(self._means, self.divisors, strict=True))
+        scores = [point[axis] - middle for axis, middle in enumerate(centre)]
+        points = with_chances(self._members.withColumn("point", point), _KEY, scores, F.lit(self.size), seed)
+        fitted = kmeans.fit_each_k(points, counts, len(MEASURES), seed)
+        return {k: self._segmentation(clusters) for k, clusters in fitted.items()}
 
     def fit_at_elbow(self, max_k: int, seed: int = DEFAULT_SEED) -> tuple[int, dict[int, Segmentation]]:
         """The ``elbow`` of the costs of 2 to ``max_k`` segments, and the fit for each of those numbers."""
         if max_k < 3:
             raise ValueError(f"An elbow needs at least two costs, so max_k cannot be {max_k}")
-        counts = range(2, max_k + 1)
-        fits = dict(zip(counts, self.fit_each([(k, seed) for k in counts]), strict=True))
+        fits = self.fit_each_k(range(2, max_k + 1), seed)
         return elbow({k: fitted.cost for k, fitted in fits.items()}), fits
 
+    def _segmentation(self, clusters: Sequence[Cluster]) -> Segmentation:
+        return Segmentation(SegmentModel(self.divisors, tuple(cluster.centre for cluster in clusters)), tuple(clusters))
+
     def _points(self) -> DataFrame:
         # MLlib draws its start partition by partition. A layout that depends on the rows alone, not on
         # the input files or the size of the cluster, makes a seeded fit repeatable.
         tasks = max(1, min(self.size // _MIN_POINTS_PER_TASK, _ENOUGH_TASKS), self.size // _MAX_POINTS_PER_TASK)
-        key = ("customer_id", "recency")
-        laid_out = self._members.repartition(tasks, *key).sortWithinPartitions(*key)
+        laid_out = self._members.repartition(tasks, *_KEY).sortWithinPartitions(*_KEY)
         return laid_out.select(scaled_point(self.divisors).alias("point"))
 
 
@@ -141,6 +153,14 @@ def segment(customers: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT
     return population.fit(k, seed).model.assign(population.customers).drop("distance")
 
 
+def with_segments(customers: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
+    """Add ``segments``, the list of each customer's segment under each of ``models``."""
+    names = [f"_fit_{number}" for number in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        customers = model.assign(customers).drop("distance").withColumnRenamed("segment", name)
+    return customers.withColumn("segments", F.array(*names)).drop(*names)
+
+
 def segment_ordinary(customers: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Set the top percent by frequency or spend aside as outliers, and segment only the others."""
     is_ordinary = ~F.col("is_outlier")
@@ -155,7 +175,8 @@ def segment_per_group(
     """Scale and segment the customers of each group on their own. No group is gathered in one place."""
     customers = materialize(customers)
     scales = customers.groupBy(*group).agg(
-        *(F.avg(F.col(measure).cast("double")).alias(f"_mean_{measure}") for measure in MEASURES),
+        F.count("*").alias("_size"),
+        *(_mean(measure).alias(f"_mean_{measure}") for measure in MEASURES),
         *(_deviation(measure).alias(f"_deviation_{measure}") for measure in MEASURES),
     )
 
@@ -165,8 +186,10 @@ def segment_per_group(
         return F.coalesce(F.try_divide(centred, f"_deviation_{measure}"), F.lit(0.0))
 
     point = F.array(*map(standardised, MEASURES)).alias("point")
-    points = materialize(lookup_join(customers, scales, group).select(*customers.columns, point))
-    centres = kmeans.fit_per_group(points, group, k, len(MEASURES), seed)
+    points = materialize(lookup_join(customers, scales, group).select(*customers.columns, point, "_size"))
+    scores = [F.col("point")[axis] for axis in range(len(MEASURES))]
+    candidates = with_chances(points, _KEY, scores, F.col("_size"), seed)
+    centres = kmeans.fit_per_group(candidates, group, k, len(MEASURES), seed)
     assigned = kmeans.with_nearest(lookup_join(points, centres, group), k, len(MEASURES))
     return assigned.select(*customers.columns, "segment")
 
@@ -181,6 +204,10 @@ def refine(customers: DataFrame, model: SegmentModel, passes: int) -> tuple[Segm
     return replace(model, centres=tuple(centres)), sizes
 
 
+def _mean(measure: str) -> Column:
+    return F.avg(F.col(measure).cast("double"))
+
+
 def _deviation(measure: str) -> Column:
     # Rounding can leave a tiny deviation for equal values, which would blow them up instead of giving 0.
     return F.when(F.min(measure) < F.max(measure), F.stddev_samp(measure)).otherwise(0.0)

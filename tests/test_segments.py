@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from patronage.operators import kmeans, segment_quality, segment_reports, segments
+from patronage.operators import kmeans, kmeans_start, segment_quality, segment_reports, segments
 from patronage.operators.likelihood import NotSettled
 from patronage.operators.rfm import MEASURES
 from patronage.operators.segments import Population, SegmentModel, elbow
@@ -165,6 +165,27 @@ def test_elbow_is_where_the_gain_first_falls(costs, chosen):
     assert elbow(dict(enumerate(costs, start=2))) == chosen
 
 
+def test_the_scans_of_a_sweep_do_not_grow_with_the_number_of_fits(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(kmeans_start, "OVERSAMPLING", 400)
+    population, passes, lloyd_pass = Population(rfm_history(spark, sample_dir)), [], kmeans._lloyd_pass
+
+    def counted(points, *settings, **options):
+        passes.append({row.k for row in points.select("k").distinct().collect()})
+        return lloyd_pass(points, *settings, **options)
+
+    monkeypatch.setattr(kmeans, "_lloyd_pass", counted)
+    fits, points = population.fit_each_k(range(2, 16)), scaled(measures(sample_dir))
+    assert passes[0] == set(fits) and set.intersection(*passes) and len(passes) < len(fits)
+    for k, fitted in fits.items():
+        assert_settled(points, squared_distances(points, fitted.model.centres).argmin(axis=1), k)
+
+
+def test_groups_settle_from_a_start_that_saw_only_a_few_of_their_points(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(kmeans_start, "OVERSAMPLING", 30)
+    for _, customers in plans.segments_per_country(spark, small_dir).toPandas().groupby("country", dropna=False):
+        assert_settled(scaled(customers), customers.segment)
+
+
 def test_cost_curve_refuses_a_sweep_without_an_elbow(spark, small_dir):
     with pytest.raises(ValueError, match="max_k"):
         plans.segment_count_elbow(spark, small_dir, max_k=2)
