@@ -3,6 +3,9 @@
 Each commits one version of its output folder and returns the stored tables.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,13 @@ from patronage.operators.contacts import SUBSCRIPTION, Outcome
 from patronage.operators.invoices import ACCEPTED, DEFAULT_RULES, TYPED_COLUMNS, InvoiceRules
 from patronage.operators.projection import leading_columns
 from patronage.sources import exports
-from patronage.sources.exports import CONTACT_EXPORT, INVOICE_EXPORT, CheckedLines
+from patronage.sources.exports import CONTACT_EXPORT, INVOICE_EXPORT, CheckedLines, Export
 from patronage.sources.text_files import read_lines
-from patronage.sources.versions import VersionedFolder
+from patronage.sources.versions import Version, VersionedFolder
 from patronage.workspace import concurrently
 
+logger = logging.getLogger(__name__)
+
 CLIENT_ATTRIBUTES = 8
 
 
@@ -43,6 +48,25 @@ def load_contact_files(spark: SparkSession, input_folder: str, output_folder: st
     return _store(exports.check_lines(read_lines(spark, input_folder), CONTACT_EXPORT), output_folder)
 
 
+def load_without_schema(
+    spark: SparkSession, input_folder: str, output_folder: str, separator: str, names: Sequence[str] = ()
+) -> CheckedLines:
+    """Store the records of headed files under the narrowest types that fit all their values.
+
+    Columns get ``names`` by position, or else the names of the most common header. Broken lines go to the quarantine,
+    and ``counts.json`` tells how many records and broken lines there are.
+    """
+    lines = read_lines(spark, input_folder)
+    export = Export(separator, tuple(names)) if names else exports.export_from_header(lines, separator)
+    checked = CheckedLines(exports.with_inferred_types(lines, export), exports.broken_lines(lines, export))
+    with VersionedFolder(spark, output_folder).new_version() as version:
+        stored = _write(checked, version)
+        records, broken = concurrently(spark, [table.count for table in stored])
+        version.write_json("counts", {"records": records, "broken_lines": broken})
+    logger.info("%d records loaded; %d broken lines set aside", records, broken)
+    return stored
+
+
 def screen_invoice_lines(lines: DataFrame, output_folder: str, rules: InvoiceRules = DEFAULT_RULES) -> CheckedLines:
     """Store the lines that are fit for customer measures, and quarantine the others with their verdict."""
     judged = invoices.with_verdicts(lines, rules)
@@ -68,10 +92,13 @@ def store_clients_by_outcome(contacts: DataFrame, output_folder: str, outcome: O
 
 
 def _store(checked: CheckedLines, output_folder: str) -> CheckedLines:
-    spark = checked.accepted.sparkSession
-    with VersionedFolder(spark, output_folder).new_version() as version:
-        writes = [
-            lambda: version.write("accepted", checked.accepted),
-            lambda: version.write("quarantine", checked.quarantined),
-        ]
-        return CheckedLines(*concurrently(spark, writes))
+    with VersionedFolder(checked.accepted.sparkSession, output_folder).new_version() as version:
+        return _write(checked, version)
+
+
+def _write(checked: CheckedLines, version: Version) -> CheckedLines:
+    writes = [
+        lambda: version.write("accepted", checked.accepted),
+        lambda: version.write("quarantine", checked.quarantined),
+    ]
+    return CheckedLines(*concurrently(version.spark, writes))

@@ -1,10 +1,12 @@
 """Reading, checking and analysing the delivered invoice and contact files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.jobs import loading
 from patronage.jobs.campaign_response import model_contact_files
 from patronage.jobs.country_report import report_countries
+from patronage.jobs.intake import take_in_invoice_files
 from patronage.jobs.segmentation import segment_invoice_files
 from patronage.sources import exports
 from patronage.sources.tables import table_path
@@ -23,6 +25,11 @@ def invoice_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.audit_invoice_files(spark, table_path(data_dir, "invoice_files"))
 
 
+def invoice_file_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice file, the first file with the same content, whether it was loaded, its records and its spend."""
+    return take_in_invoice_files(spark, table_path(data_dir, "invoice_files"), scratch_path(spark, "intake")).files
+
+
 def contact_csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of the contact files needs, judged by all its values."""
     return exports.infer_types(read_lines(spark, table_path(data_dir, "contact_files")), exports.CONTACT_EXPORT)
@@ -34,6 +41,16 @@ def contact_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_contact_files(spark, source, output).accepted
 
 
+def contact_inferred_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact records as stored under inferred types, with each record's values listed by type."""
+    source, output = table_path(data_dir, "contact_files"), scratch_path(spark, "contact-records")
+    export = exports.CONTACT_EXPORT
+    stored = loading.load_without_schema(spark, source, output, export.separator, export.columns).accepted
+    by_type = {kind: [name for name, own in stored.dtypes[1:] if own == kind] for kind in exports.INFERRED_TYPES}
+    lists = (F.array(*names).cast(f"array<{kind}>").alias(f"{kind}_values") for kind, names in by_type.items())
+    return stored.select("line_id", *lists)
+
+
 def retail_country_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts of the invoice files' first ten countries by name, queried in SQL."""
     return report_countries(spark, table_path(data_dir, "invoice_files"))
@@ -47,6 +64,11 @@ def retail_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_segmentation_by_elbow(spark: SparkSession, data_dir: str, max_k: int = 9) -> DataFrame:
     """Customer segments from the invoice files, as many as the elbow of their costs suggests."""
+    return retail_elbow_segmentation_job(spark, data_dir, max_k).drop("segments", "chosen_k")
+
+
+def retail_elbow_segmentation_job(spark: SparkSession, data_dir: str, max_k: int = 9) -> DataFrame:
+    """The invoice files' customers in 2 to ``max_k`` segments, and the number and segment that the elbow chooses."""
     source, output = table_path(data_dir, "invoice_files"), scratch_path(spark, "segmentation")
     return segment_invoice_files(spark, source, output, max_k, by_elbow=True).segments
 

@@ -1,7 +1,7 @@
 """What the analyses in ``files`` return, in DuckDB's SQL."""
 
 from patronage.plans.customers_sql import measures_at_latest_times
-from patronage.plans.values_sql import INVOICED_AT, QUANTITY, UNIT_PRICE
+from patronage.plans.values_sql import AMOUNT, INVOICED_AT, IS_SALE, QUANTITY, UNIT_PRICE
 from patronage.sources.exports import CONTACT_EXPORT, INVOICE_EXPORT, Export
 
 
@@ -48,6 +48,16 @@ FROM {_INVOICE_LINES}
 GROUP BY file_name
 """
 
+INVOICE_FILE_ORIGINALS = f"""
+SELECT file_name, min(file_name) OVER (PARTITION BY content) AS original, file_name = original AS loaded, records, spend
+FROM (
+    SELECT file_name, list(line_text ORDER BY line_no) FILTER (line_no != 1) AS content, count(fields) AS records,
+           coalesce(sum({AMOUNT}) FILTER ({IS_SALE}), 0) AS spend
+    FROM {_INVOICE_LINES}
+    GROUP BY file_name
+)
+"""
+
 FIRST_COUNTRIES_BY_NAME = f"""
 SELECT CAST(row_number() OVER (ORDER BY country NULLS FIRST) AS INT) AS position,
        country, count(invoice_no) AS line_count
@@ -74,6 +84,17 @@ FROM columns LEFT JOIN cells ON columns.position = cells.position AND value IS N
 GROUP BY columns.position, column_name
 """
 
+_VALUES_BY_TYPE = ", ".join(
+    f"[CAST(trim(fields[place], ' ') AS {kind}) FOR place IN range(1, 18) IF types[place] = '{kind}'] AS {kind}_values"
+    for kind in ("int", "bigint", "double")
+)
+
+CONTACT_VALUES_BY_TYPE = f"""
+SELECT line_id, {_VALUES_BY_TYPE}, [fields[place] FOR place IN range(1, 18) IF types[place] = 'string'] AS string_values
+FROM {_CONTACT_LINES}, (SELECT list(inferred_type ORDER BY position) AS types FROM ({CONTACT_COLUMN_TYPES}))
+WHERE fields IS NOT NULL
+"""
+
 _TYPED = ", ".join(
     f"TRY_CAST(trim({name}, ' ') AS INT) AS {name}" if name in CONTACT_EXPORT.integers else name
     for name in CONTACT_EXPORT.columns

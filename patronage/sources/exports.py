@@ -5,6 +5,7 @@ holds. Any other line is *broken* if it is blank or badly quoted, and a *record*
 to columns by position, and a record with too few or too many is *ragged*.
 """
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -114,20 +115,25 @@ def audit_files(lines: DataFrame, export: Export, faults: Mapping[str, Column])
 
 
 def export_from_header(lines: DataFrame, separator: str) -> Export:
-    """The layout of an unknown export, with columns named by its most common header."""
-    header = F.regexp_replace("line_text", r"\A\uFEFF", "")
-    commonest = (
-        lines.where("line_no = 1")
-        .select(split_fields(header, separator).alias("names"))
-        .where("names IS NOT NULL")
-        .groupBy("names")
-        .count()
-        .orderBy(F.desc("count"), "names")
-        .first()
-    )
-    if commonest is None:
-        raise ValueError("No file has a readable header")
-    return Export(separator, tuple(name.replace('""', '"') for name in commonest.names))
+    """The layout of an unknown export, with columns named by its most common header.
+
+    A name that is missing or taken becomes ``column_<position>``. If no header is readable, there are as many columns
+    as most lines have fields.
+    """
+
+    def commonest(rows: DataFrame, names: Column) -> list[str]:
+        counts = rows.select(names.alias("names")).where("names IS NOT NULL").groupBy("names").count()
+        return next((row.names for row in counts.orderBy(F.desc("count"), "names").take(1)), [])
+
+    fields = split_fields(F.regexp_replace("line_text", r"\A\uFEFF", ""), separator)
+    blanks = F.array_repeat(F.lit(""), F.array_size(fields))
+    names, taken = [], {"", "_fields", "field_count", *LINE_COLUMNS}
+    for position, name in enumerate(commonest(lines.where("line_no = 1"), fields) or commonest(lines, blanks), 1):
+        substitutes = (f"column{'_' * length}{position}" for length in itertools.count(1))
+        choices = itertools.chain([name.replace('""', '"')], substitutes)
+        names.append(next(choice for choice in choices if choice.lower() not in taken))
+        taken.add(names[-1].lower())
+    return Export(separator, tuple(names))
 
 
 def infer_types(lines: DataFrame, export: Export) -> DataFrame:
@@ -157,10 +163,14 @@ def infer_types(lines: DataFrame, export: Export) -> DataFrame:
     )
 
 
+def with_inferred_types(lines: DataFrame, export: Export) -> DataFrame:
+    """``line_id`` and the columns of every record, each in the type that ``infer_types`` finds for it."""
+    positional = Export(export.separator, tuple(f"_{place}" for place in range(len(export.columns))))
+    types = {row.column_name: row.inferred_type for row in infer_types(lines, positional).collect()}
+    typed = (F.col(name).cast(types[name]) for name in positional.columns)
+    return records(lines, positional).select("line_id", *typed).toDF("line_id", *export.columns)
+
+
 def inferred_records(lines: DataFrame, separator: str) -> DataFrame:
     """The records of an export that comes without a schema: names from its header, types inferred."""
-    named = export_from_header(lines, separator)
-    export = Export(separator, tuple(f"_{place}" for place in range(len(named.columns))))
-    types = {row.column_name: row.inferred_type for row in infer_types(lines, export).collect()}
-    typed = (F.col(name).cast(types[name]) for name in export.columns)
-    return records(lines, export).select("line_id", *typed).toDF("line_id", *named.columns)
+    return with_inferred_types(lines, export_from_header(lines, separator))

@@ -66,10 +66,32 @@ def test_segmentation_from_an_input_folder_to_an_output_folder(spark, small_dir,
 def test_the_elbow_can_choose_the_number_of_segments(spark, invoice_folder, tmp_path):
     run = segment_invoice_files(spark, invoice_folder, str(tmp_path), k=5, by_elbow=True)
     population = Population(run.segments.drop("segment"))
-    costs = {k: population.fit(k).cost for k in range(2, 6)}
+    costs = dict(run.cost_curve.select("k", "cost").collect())
+    assert all(costs[k] <= 1.01 * population.fit(k).cost for k in range(2, 6))
     assert run.summary.count() == elbow(costs) < 5
 
 
+def test_the_elbow_job_keeps_every_clustering_and_the_cost_curve(spark, data_dir, tmp_path):
+    run = segment_invoice_files(spark, f"{data_dir}/invoice_files.parquet", str(tmp_path), k=9, by_elbow=True)
+    assert_matches_sql(run.segments.drop("segments", "chosen_k", "segment"), files_sql.MEASURES_TO_SEGMENT, data_dir)
+    stored, rows = VersionedFolder(spark, str(tmp_path)).latest(), run.segments.toPandas()
+    points, costs = pd.DataFrame(scaled(rows)), {}
+    for k in range(2, 10):
+        assert_settled(points.to_numpy(), rows.segments.str[k - 2], k)
+        costs[k] = ((points - points.groupby(rows.segments.str[k - 2]).transform("mean")) ** 2).sum().sum()
+    assert set(rows.chosen_k) == {elbow(costs)} and (rows.segment == rows.segments.str[elbow(costs) - 2]).all()
+    curve = [(k, pytest.approx(cost, rel=0.005, abs=1e-9), k == elbow(costs)) for k, cost in costs.items()]
+    assert rows_of(stored.read("cost_curve").drop("centres")) == curve
+    assert rows_of(stored.read("summary").select("segment", "customers")) == sorted(rows.segment.value_counts().items())
+    assert_rows(stored.read("plot_data"), rows_of(run.segments.select(*rfm.MEASURES, "segment")))
+
+
+def test_the_elbow_job_refuses_fewer_than_three_segments_and_accepts_no_lines(spark, empty_dir):
+    with pytest.raises(ValueError, match="max_k"):
+        files.retail_elbow_segmentation_job(spark, empty_dir, max_k=2)
+    assert files.retail_elbow_segmentation_job(spark, empty_dir).count() == 0
+
+
 def test_country_report_leaves_a_table_for_the_callers_sql(spark, small_dir, invoice_folder):
     assert_matches_sql(report_countries(spark, invoice_folder, "shop"), files_sql.FIRST_COUNTRIES_BY_NAME, small_dir)
     records = f"SELECT * EXCLUDE (line_id) FROM ({files_sql.INVOICE_RECORDS})"
