@@ -1,7 +1,4 @@
-"""The curvature of a model's loss, kept as the entries that are not zero.
-
-Categories of one column never occur together, so the entries grow with the number of slots and not with its square.
-"""
+"""The curvature of a model's loss, or a part of it, kept as the entries that are not zero."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -12,6 +9,13 @@ import numpy as np
 NEGLIGIBLE = 1e-12
 
 
+def largest(values: np.ndarray, count: int) -> np.ndarray:
+    """A mask of the ``count`` largest values, ties going to the first."""
+    mask = np.zeros(len(values), bool)
+    mask[np.argsort(-values, kind="stable")[:count]] = True
+    return mask
+
+
 @dataclass(frozen=True)
 class Curvature:
     """A symmetric matrix of order ``size``, with both triangles spelled out and each entry once."""
@@ -51,6 +55,15 @@ class Curvature:
     def among(self, chosen: np.ndarray) -> Self:
         return self.moved(np.where(chosen, np.cumsum(chosen) - 1, -1), int(chosen.sum()))
 
+    def diagonal(self) -> np.ndarray:
+        return np.bincount(self.rows, self.values * (self.rows == self.columns), self.size)
+
+    def thinned(self, count: int) -> Self:
+        """Only the diagonal, and the entries among the ``count`` slots where that is largest."""
+        core = largest(self.diagonal(), count)
+        kept = (self.rows == self.columns) | (core[self.rows] & core[self.columns])
+        return type(self)(self.size, self.rows[kept], self.columns[kept], self.values[kept])
+
     def solve(self, target: np.ndarray) -> np.ndarray:
         """A vector that the matrix maps to ``target``, by conjugate gradients. Flat directions stay near 0."""
         unit, scale = self._on_unit_diagonal()
@@ -77,7 +90,7 @@ class Curvature:
         dense, wanted = np.zeros((self.size, int((~apart).sum()))), ~apart[unit.columns]
         dense[unit.rows[wanted], others[unit.columns[wanted]]] = unit.values[wanted]
         left = np.linalg.eigvalsh(dense[~apart] - dense[apart].T @ dense[apart])
-        return int((apart & (self._diagonal() > 0)).sum() + (left > np.sqrt(NEGLIGIBLE)).sum())
+        return int((apart & (self.diagonal() > 0)).sum() + (left > np.sqrt(NEGLIGIBLE)).sum())
 
     def to_dict(self) -> dict:
         return {"size": self.size} | {name: getattr(self, name).tolist() for name in ("rows", "columns", "values")}
@@ -86,11 +99,8 @@ class Curvature:
     def from_dict(cls, stored: dict) -> Self:
         return cls.summed(**stored)
 
-    def _diagonal(self) -> np.ndarray:
-        return np.bincount(self.rows, self.values * (self.rows == self.columns), self.size)
-
     def _on_unit_diagonal(self) -> tuple[Self, np.ndarray]:
         """The matrix freed of the features' units, and the factor per slot that does it."""
-        scale = np.sqrt(np.where(self._diagonal() > 0, self._diagonal(), 1))
+        scale = np.sqrt(np.where(self.diagonal() > 0, self.diagonal(), 1))
         values = self.values / scale[self.rows] / scale[self.columns]
         return type(self)(self.size, self.rows, self.columns, values), scale

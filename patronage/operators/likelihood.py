@@ -1,12 +1,15 @@
 """The logistic loss over a table of examples: its derivatives, and its minimum.
 
-Examples have a ``label`` of 0 or 1, a ``weight`` and an MLlib vector of ``features``. Parameters are the intercept
-followed by one weight per slot. Every model in the library is fitted by ``fit_vectors``.
+Examples have a ``label`` of 0 or 1, a ``weight``, and ``features``: an MLlib vector, or a struct of ``indices`` and
+``values``. Parameters are the intercept followed by one weight per slot.
+
+Between two wide categorical columns the curvature has an entry for nearly every example, so a fit never forms it.
+The driver gets its diagonal and a block of bounded size, and executors multiply the whole by a vector when asked.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +17,15 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from patronage.operators.curvature import Curvature
+from patronage.operators.curvature import NEGLIGIBLE, Curvature, largest
 
 logger = logging.getLogger(__name__)
 
 MAX_STEPS = 200
+# The number of parameters among which the driver gets all of the curvature.
+CORE_SIZE = 256
 # Stands in for the infinite log odds that are most likely when only one outcome occurs.
 CERTAIN_LOG_ODDS = 30.0
 
@@ -30,6 +36,14 @@ _SETTLED_GAIN_PER_ROW = 1e-12
 # Where rows are only getting surer, a step gains 1.26 times its forecast and moves their log odds by just 1.
 _TAIL_SURPLUS = 1.15
 _TAIL_STRETCH = 6
+# Under a penalty of 1, no weight is further from its best value than the root of twice the gain that is left.
+_SETTLED_GAIN_PER_PENALTY = 1e-6
+# From weights of 0, a full step overshoots for a category in which the rare outcome is common.
+_COLD_START_REACH = 2.0
+# The next step makes up for what one leaves unsolved, so solving further would waste passes.
+_UNSOLVED_SHARE = 1e-2
+_MAX_PRODUCTS = 100
+_ROUNDING = 1e-13
 _SURE_LOG_ODDS = 20.0
 _SAFE_WORSENING = 3.0
 _ROWS_PER_PRODUCT = 512
@@ -73,53 +87,84 @@ def fit_vectors(examples: DataFrame, slots: int, balanced: bool = False) -> np.n
     return newton_steps(parameters, weighted, _SETTLED_GAIN_PER_ROW * (no + yes)).parameters
 
 
+def fit_penalised(examples: DataFrame, slots: int, penalty: float) -> np.ndarray | None:
+    """The parameters that minimise the loss of stored ``examples`` plus ``penalty / 2`` times the squared weights.
+
+    The intercept is free, so there is no minimum, and the result is None, unless both outcomes occur.
+    """
+    if penalty <= 0:
+        raise ValueError(f"A penalty has to be positive, not {penalty}")
+    totals = (F.sum(F.when(F.col("label") == label, F.col("weight"))) for label in (0, 1))
+    rows, no, yes = examples.agg(F.count("*"), *totals).first()
+    if not (no and yes):
+        return None
+    start, ridge = np.append(math.log(yes / no), np.zeros(slots)), Curvature.identity(slots, penalty)
+    prior, settled_gain = ridge.moved(1 + np.arange(slots), 1 + slots), _SETTLED_GAIN_PER_PENALTY * penalty
+    return newton_steps(start, _spread(examples, rows), settled_gain, prior, _COLD_START_REACH).parameters
+
+
 def newton_steps(
-    start: np.ndarray, examples: DataFrame, settled_gain: float, prior: Curvature | None = None
+    start: np.ndarray, examples: DataFrame, settled_gain: float, prior: Curvature | None = None, reach: float = np.inf
 ) -> Minimum:
-    """Go on from ``start``, one pass per step, until the next would lower the loss by under ``settled_gain``.
+    """Go on from ``start``, step by step, until the next would lower the loss by under ``settled_gain``.
 
-    ``prior`` is the curvature of a penalty for leaving ``start``. The curvature returned is without it.
+    ``prior`` is the curvature of a penalty for leaving ``start``. The curvature returned is without it, and is only
+    the part that ``derivatives`` gives for the ``busiest_parameters``. A step moves no parameter further than
+    ``reach``, as long as it still leads downhill then.
     """
     prior = prior or Curvature.identity(len(start), 0.0)
+    core = busiest_parameters(examples, len(start))
     best, step, lowest, forecast, stretch = start, np.zeros_like(start), np.inf, np.inf, 1
+
+    def times(direction: np.ndarray) -> np.ndarray:
+        return prior @ direction + curvature_times(best, direction, examples)
+
     for _ in range(MAX_STEPS):
         trial = best + stretch * step
-        found, pull = derivatives(trial, examples), prior @ (trial - start)
+        found, pull = derivatives(trial, examples, core), prior @ (trial - start)
         loss = found.loss + (trial - start) @ pull / 2
-        if loss > lowest + settled_gain:
+        if loss > lowest * (1 + _ROUNDING) + settled_gain:
             if stretch == 1:
                 step *= min(0.5, _safe_share(best, step, examples))
             stretch = 1
             continue
         stretch = _TAIL_STRETCH if lowest - loss > _TAIL_SURPLUS * forecast else 1
         best, lowest, gradient = trial, loss, found.gradient + pull
-        step = -(prior + found.curvature).solve(gradient)
+        step = _newton_step(gradient, prior + found.curvature, core, times, _UNSOLVED_SHARE * settled_gain)
         if (forecast := -step @ gradient / 2) < settled_gain:
             return Minimum(best, found.curvature)
+        if step.clip(-reach, reach) @ gradient < 0:
+            step = step.clip(-reach, reach)
     raise NotSettled(f"The logistic fit has not settled after {MAX_STEPS} passes")
 
 
-def derivatives(parameters: np.ndarray, examples: DataFrame) -> Derivatives:
-    """The negative log likelihood of ``examples`` and its derivatives, summed per batch and then per entry."""
-    size, blocks = len(parameters), _block_reader()
+def derivatives(parameters: np.ndarray, examples: DataFrame, core: np.ndarray) -> Derivatives:
+    """The negative log likelihood of ``examples``, its gradient, and its curvature on the diagonal and within ``core``.
+
+    ``core`` is a mask over the parameters.
+    """
+    size, read = len(parameters), _batch_reader()
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [(np.empty(0, np.int64),) * 2 + (np.empty(0),)]
-            for signs, weights, used, matrix in blocks(batch):
-                against = signs * (matrix @ parameters[used])
-                miss = np.exp(-np.logaddexp(0, -against))
-                product = (matrix.T * (weights * miss * (1 - miss))) @ matrix
-                rows, columns = np.nonzero(product)
-                parts.append((used[rows], used[columns], product[rows, columns]))
-                parts.append((used, np.full(len(used), _ASIDE), (weights * signs * miss) @ matrix))
-                parts.append(([_ASIDE], [_ASIDE], [weights @ np.logaddexp(0, against)]))
-            entries = pa.table(list(map(np.concatenate, zip(*parts, strict=True))), names=["row", "column", "value"])
+        loss, gradient, diagonal, names = 0.0, np.zeros(size), np.zeros(size), ["row", "column", "value"]
+        for batch in map(read, batches):
+            against = batch.signs * batch.times(parameters)
+            miss = np.exp(-np.logaddexp(0, -against))
+            bends = batch.weights * miss * (1 - miss)
+            loss += batch.weights @ np.logaddexp(0, against)
+            batch.add_to(gradient, batch.weights * batch.signs * miss)
+            if not core.all():
+                batch.add_to(diagonal, bends, power=2)
+            entries = pa.table(list(map(np.concatenate, zip(*batch.products(core, bends), strict=True))), names=names)
             sums = entries.group_by(["row", "column"], use_threads=False).aggregate([("value", "sum")])
-            yield from sums.select(["row", "column", "value_sum"]).to_batches()
-
-    partial = _unwrapped(examples).mapInArrow(sum_batches, "row bigint, column bigint, value_sum double")
-    summed = partial.groupBy("row", "column").agg(F.sum("value_sum")).toArrow()
+            yield from sums.select(["row", "column", "value_sum"]).rename_columns(names).to_batches()
+        sloped, bent = np.flatnonzero(gradient), np.flatnonzero(diagonal * ~core)
+        yield pa.record_batch([sloped, np.full(len(sloped), _ASIDE), gradient[sloped]], names=names)
+        yield pa.record_batch([bent, bent, diagonal[bent]], names=names)
+        yield pa.record_batch([[_ASIDE], [_ASIDE], [loss]], names=names)
+
+    partial = _unwrapped(examples).mapInArrow(sum_batches, "row bigint, column bigint, value double")
+    summed = partial.groupBy("row", "column").agg(F.sum("value")).toArrow()
     rows, columns, values = (column.to_numpy() for column in summed.columns)
     is_slope, is_bend = (rows != _ASIDE) & (columns == _ASIDE), columns != _ASIDE
     gradient = np.bincount(rows[is_slope], values[is_slope], size)
@@ -127,47 +172,133 @@ def derivatives(parameters: np.ndarray, examples: DataFrame) -> Derivatives:
     return Derivatives(values[rows == _ASIDE].sum(), gradient, curvature)
 
 
+def curvature_times(parameters: np.ndarray, direction: np.ndarray, examples: DataFrame) -> np.ndarray:
+    """The curvature at ``parameters`` applied to ``direction``, in one pass that never forms the matrix."""
+
+    def add_product(total: np.ndarray, batch) -> None:
+        doubt = np.exp(-np.logaddexp(0, np.abs(batch.times(parameters))))
+        batch.add_to(total, batch.weights * doubt * (1 - doubt) * batch.times(direction))
+
+    return _summed(examples, len(parameters), add_product)
+
+
+def busiest_parameters(examples: DataFrame, size: int) -> np.ndarray:
+    """A mask of the at most ``CORE_SIZE`` parameters that the most examples use."""
+    if size <= CORE_SIZE:
+        return np.ones(size, bool)
+    return largest(_summed(examples, size, lambda uses, batch: np.add.at(uses, batch.places, 1.0)), CORE_SIZE)
+
+
+def _newton_step(
+    gradient: np.ndarray, known: Curvature, core: np.ndarray, times: Callable[[np.ndarray], np.ndarray], enough: float
+) -> np.ndarray:
+    """Solve the Newton equations by conjugate gradients, preconditioned with the ``known`` part of the curvature.
+
+    Each iteration asks ``times`` for one product with the whole curvature. Where that is all known, none is needed.
+    """
+    if core.all():
+        return -known.solve(gradient)
+    block, diagonal = known.among(core), known.diagonal()
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        guess = np.divide(residual, diagonal, out=np.zeros(len(residual)), where=diagonal > 0)
+        guess[core] = block.solve(residual[core])
+        return guess
+
+    step, residual = np.zeros(len(gradient)), -gradient
+    direction = precondition(residual)
+    remaining = residual @ direction
+    enough = max(enough, _UNSOLVED_SHARE * remaining)
+    for _ in range(_MAX_PRODUCTS):
+        if remaining <= enough:
+            break
+        image = times(direction)
+        if direction @ image <= NEGLIGIBLE * (diagonal @ direction**2):
+            break
+        length = remaining / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+        guess = precondition(residual)
+        previous, remaining = remaining, residual @ guess
+        direction = guess + remaining / previous * direction
+    return step
+
+
+def _summed(examples: DataFrame, size: int, add: Callable) -> np.ndarray:
+    """One number per parameter, to which ``add(total, batch)`` adds the share of each batch of ``examples``."""
+    read = _batch_reader()
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in map(read, batches):
+            add(total, batch)
+        yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+    partial = _unwrapped(examples).mapInArrow(sum_batches, "place bigint, value double")
+    places, values = (column.to_numpy() for column in partial.groupBy("place").sum("value").toArrow().columns)
+    return np.bincount(places, values, size)
+
+
 def _safe_share(parameters: np.ndarray, step: np.ndarray, examples: DataFrame) -> float:
     """The share of ``step`` that leaves every example either surely right or only a little worse off.
 
     A row with an extreme value can be too sure to show in the curvature, and yet be ruined by a small step.
     """
-    blocks = _block_reader()
+    read = _batch_reader()
 
-    def worst_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for signs, _, used, matrix in (block for batch in batches for block in blocks(batch)):
-            room = np.maximum(-signs * (matrix @ parameters[used]) - _SURE_LOG_ODDS, 0) + _SAFE_WORSENING
-            yield pa.record_batch({"excess": [(signs * (matrix @ step[used]) / room).max()]})
+    def worst_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(read, batches):
+            room = np.maximum(-batch.signs * batch.times(parameters) - _SURE_LOG_ODDS, 0) + _SAFE_WORSENING
+            yield pa.record_batch({"excess": [(batch.signs * batch.times(step) / room).max()]})
 
-    worst = _unwrapped(examples).mapInArrow(worst_per_block, "excess double").agg(F.max("excess")).first()[0]
+    worst = _unwrapped(examples).mapInArrow(worst_per_batch, "excess double").agg(F.max("excess")).first()[0]
     return 1 / max(1.0, worst or 0.0)
 
 
 def _unwrapped(examples: DataFrame) -> DataFrame:
-    vector, sign = F.unwrap_udt("features"), (1 - 2 * F.col("label")).cast("double")
+    is_plain = isinstance(examples.schema["features"].dataType, StructType)
+    vector, sign = F.col("features") if is_plain else F.unwrap_udt("features"), (1 - 2 * F.col("label")).cast("double")
     parts = examples.select(sign, "weight", vector["indices"], vector["values"])
     return parts.toDF("sign", "weight", "slots", "values")
 
 
-def _block_reader():
+def _batch_reader() -> type:
     """Defined in here so that it travels with the tasks, and executors need no copy of the library."""
 
-    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Runs of rows as their signs, weights, the parameters they use, and a dense matrix over just those."""
-        for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-            run = batch.slice(start, _ROWS_PER_PRODUCT)
-            values, lengths = run["values"].flatten().to_numpy(), run["values"].value_lengths().to_numpy()
-            rows = np.repeat(np.arange(len(run)), lengths)
+    class Batch:
+        """Examples as ``signs``, ``weights``, and the ``rows``, ``places`` and ``values`` of a sparse matrix."""
+
+        def __init__(self, batch: pa.RecordBatch):
+            values, lengths = batch["values"].flatten().to_numpy(), batch["values"].value_lengths().to_numpy()
+            rows = np.repeat(np.arange(len(batch)), lengths)
             # A dense vector lists no slots, since its values are in slot order.
-            places = 1 + np.arange(len(values)) - (np.cumsum(lengths) - lengths)[rows]
-            places[run["slots"].is_valid().to_numpy(zero_copy_only=False)[rows]] = 1 + run["slots"].flatten().to_numpy()
-            rows, places, values = rows[values != 0], places[values != 0], values[values != 0]
-            is_used = np.bincount(np.append(places, 0)) > 0
-            matrix = np.zeros((len(run), is_used.sum()))
-            matrix[:, 0], matrix[rows, (np.cumsum(is_used) - 1)[places]] = 1, values
-            yield run["sign"].to_numpy(), run["weight"].to_numpy(), np.flatnonzero(is_used), matrix
-
-    return blocks
+            slots = np.arange(len(values)) - (np.cumsum(lengths) - lengths)[rows]
+            slots[batch["slots"].is_valid().to_numpy(zero_copy_only=False)[rows]] = batch["slots"].flatten().to_numpy()
+            rows, slots, values = rows[values != 0], slots[values != 0], values[values != 0]
+            starts = np.searchsorted(rows, np.arange(len(batch)))
+            self.rows, self.places = np.insert(rows, starts, np.arange(len(batch))), np.insert(slots + 1, starts, 0)
+            self.values = np.insert(values, starts, 1.0)
+            self.signs, self.weights = batch["sign"].to_numpy(), batch["weight"].to_numpy()
+
+        def times(self, vector: np.ndarray) -> np.ndarray:
+            return np.bincount(self.rows, self.values * vector[self.places])
+
+        def add_to(self, total: np.ndarray, factors: np.ndarray, power: int = 1) -> None:
+            np.add.at(total, self.places, factors[self.rows] * self.values**power)
+
+        def products(self, core: np.ndarray, factors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            """Entries of the rows' outer products within ``core``, from a small dense matrix per run of rows."""
+            rows, places, values = (part[core[self.places]] for part in (self.rows, self.places, self.values))
+            for first in range(0, len(factors), _ROWS_PER_PRODUCT):
+                run_factors = factors[first : first + _ROWS_PER_PRODUCT]
+                run = slice(*np.searchsorted(rows, [first, first + _ROWS_PER_PRODUCT]))
+                used, columns = np.unique(places[run], return_inverse=True)
+                matrix = np.zeros((len(run_factors), len(used)))
+                matrix[rows[run] - first, columns] = values[run]
+                product = (matrix.T * run_factors) @ matrix
+                left, right = np.nonzero(product)
+                yield used[left], used[right], product[left, right]
+
+    return Batch
 
 
 def _spread(examples: DataFrame, rows: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 All that earlier examples contribute to a logistic fit is, very nearly, their best weights and the
 curvature of their loss there. With both kept, a few Newton steps over a batch of new examples land
-where a fit on all examples would.
+where a fit on all examples would. Of a wide model's curvature only a bounded block and the diagonal are kept.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from patronage.operators.curvature import Curvature
 from patronage.operators.features import FeatureSet, Layout
-from patronage.operators.likelihood import derivatives, newton_steps
+from patronage.operators.likelihood import CORE_SIZE, busiest_parameters, derivatives, newton_steps
 from patronage.operators.logistic import stored_vectors
 from patronage.operators.response_model import ResponseModel
 
@@ -30,7 +30,8 @@ class Learner:
 
     @classmethod
     def from_fit(cls, model: ResponseModel, examples: DataFrame) -> Self:
-        return cls(model, derivatives(model.parameters(), stored_vectors(examples, model.layout)).curvature)
+        parameters, vectors = model.parameters(), stored_vectors(examples, model.layout)
+        return cls(model, derivatives(parameters, vectors, busiest_parameters(vectors, len(parameters))).curvature)
 
     def learn(self, examples: DataFrame, features: FeatureSet, memory: float = 1.0) -> Self:
         """Take in a batch, new categories included. A ``memory`` below 1 lets earlier batches fade."""
@@ -39,7 +40,8 @@ class Learner:
         # The identity is a weak prior that holds slots without evidence where they are.
         prior = remembered + Curvature.identity(remembered.size)
         batch = newton_steps(widened.model.parameters(), stored_vectors(examples, layout), SETTLED_GAIN, prior)
-        return type(self)(ResponseModel.from_parameters(layout, batch.parameters), remembered + batch.curvature)
+        curvature = (remembered + batch.curvature).thinned(CORE_SIZE)
+        return type(self)(ResponseModel.from_parameters(layout, batch.parameters), curvature)
 
     def to_dict(self) -> dict:
         return {"model": self.model.to_dict(), "curvature": self.curvature.to_dict()}

@@ -16,10 +16,10 @@ def wald_tests(model: ResponseModel, examples: DataFrame) -> DataFrame:
 
     The statistic is how far the weights lie from 0, measured by the curvature of the loss that is left
     when all other weights are free to make up for them. A feature that is constant, or that others
-    determine, has no degrees of freedom and no p-value.
+    determine, has no degrees of freedom and no p-value. Unlike a fit, this needs the whole curvature on the driver.
     """
-    parameters = model.parameters()
-    curvature = derivatives(parameters, stored_vectors(examples, model.layout)).curvature
+    parameters, every = model.parameters(), np.ones(1 + model.layout.slots(), bool)
+    curvature = derivatives(parameters, stored_vectors(examples, model.layout), every).curvature
     owners, rank, rows = np.array([None, *model.layout.slot_owners()]), curvature.rank(), []
     for feature in (*model.layout.numbers, *model.layout.categories):
         is_other = owners != feature
