@@ -6,6 +6,7 @@ Where an analysis takes a ``folder``, it commits its test figures there as ``met
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.jobs.promotion import retrain_and_promote
 from patronage.operators import evaluation, response, sampling, vectors
 from patronage.operators.contacts import SUBSCRIPTION
 from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
@@ -113,6 +114,13 @@ def model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.metrics_by_month(saved_campaign_model(spark, data_dir), feed, outcomes).drop(*evaluation.CELLS)
 
 
+def response_model_promotion_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Held-out new calls under the current and a retrained campaign model, and whether the latter was published."""
+    tables = (read_table(spark, data_dir, name) for name in ("campaign_contacts", "contact_feed", "contact_outcomes"))
+    run = retrain_and_promote(*tables, folder or scratch_path(spark, "model-registry"))
+    return run.scored.withColumn("promoted", F.lit(run.promoted))
+
+
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yardstick for the models: the confusion matrix of the rule that long calls subscribe."""
     examples = SUBSCRIPTION.examples(read_table(spark, data_dir, "campaign_contacts"))

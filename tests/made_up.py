@@ -1,6 +1,7 @@
 """Rows and tables for the tests. Every value here is made up, and the corrupt text is corrupt on purpose."""
 
 import math
+import hashlib
 import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -63,6 +64,10 @@ def outcome(outcome_id: int, contact_id: int, decision: str | None, days: float
     return {"outcome_id": outcome_id, "contact_id": contact_id, "decided_at": decided_at, "decision": decision}
 
 
+def is_test_key(key: int) -> bool:
+    return hashlib.md5(f"42:{key}".encode()).hexdigest() >= "c"
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     fields = (field.split() for field in SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(list(rows), pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields]))
