@@ -1,6 +1,7 @@
 """Applying a caller's own vectorised function to columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import pandas as pd
 import pyarrow as pa
@@ -9,17 +10,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BatchFunction = Callable[..., pd.Series]
 
-def apply_to_batches(function: Callable[..., pd.Series], *columns: Column, returns: DataType) -> Column:
+
+def apply_to_batches(function: BatchFunction, *columns: Column, returns: DataType) -> Column:
     """Call ``function`` with one pandas Series per column and batch; it returns a Series as long.
 
     The Series are backed by Arrow, so integers stay exact integers when a batch holds nulls. A plain
     pandas UDF would turn such a batch into floats.
     """
-    arrow_type = to_arrow_type(returns)
+    call = _caller(returns)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        batches = (array.to_pandas(types_mapper=pd.ArrowDtype) for array in arrays)
-        return pa.array(function(*batches), type=arrow_type)
+        return call(function, arrays)
 
     return F.arrow_udf(on_batch, returns)(*columns)
+
+
+def apply_with_setup(
+    setup: Callable[[], AbstractContextManager[BatchFunction]], *columns: Column, returns: DataType
+) -> Column:
+    """Like ``apply_to_batches``, for a function that first needs something costly, such as a model or a lookup table.
+
+    Each task enters ``setup()`` once, calls the function that it yields with all of its batches, and leaves it again.
+    """
+    call = _caller(returns)
+
+    def on_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with setup() as function:
+            for batch in batches:
+                yield call(function, batch.flatten())
+
+    packed = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+    return F.arrow_udf(on_task, returns)(packed)
+
+
+def _caller(returns: DataType) -> Callable[[BatchFunction, Iterable[pa.Array]], pa.Array]:
+    """Defined in here so that it travels with the tasks, and executors need no copy of the library."""
+    arrow_type = to_arrow_type(returns)
+
+    def call(function: BatchFunction, arrays: Iterable[pa.Array]) -> pa.Array:
+        return pa.array(function(*(array.to_pandas(types_mapper=pd.ArrowDtype) for array in arrays)), type=arrow_type)
+
+    return call

@@ -1,4 +1,5 @@
 import re
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from patronage.functions.batches import apply_to_batches
+from patronage.functions.batches import apply_to_batches, apply_with_setup
 from patronage.functions.delimited import field_at, split_fields
-from patronage.functions.months import days_before_campaign_end, recode_month
+from patronage.functions.months import MONTH_NAMES, days_before_campaign_end, recode_month
 from patronage.functions.values import read_integer, read_price, read_time, seconds_between
 from patronage.sources.local import local_table
+from patronage.sources.tables import read_table
 from tests import made_up
 from tests.brute_force import fields_of
 from tests.comparing import rows_of
@@ -108,3 +110,25 @@ def test_batches_with_nulls_keep_integers_exact(spark):
     values = local_table(spark, [(2**62 + 1, 1), (None, 1), (-1, 2)], "a bigint, b int").coalesce(1)
     total = apply_to_batches(lambda a, b: a + b, F.col("a"), F.col("b"), returns=LongType())
     assert rows_of(values.select(total)) == [(2**62 + 2,), (None,), (1,)]
+
+
+def test_a_function_that_is_set_up_once_per_task_gives_the_native_result(spark, sample_dir):
+    entered, called, left = (spark.sparkContext.accumulator(0) for _ in range(3))
+
+    @contextmanager
+    def days_past():
+        months_left = {name: 11 - number % 12 for number, name in enumerate(MONTH_NAMES, 1)}
+
+        def on_batch(day, month):
+            called.add(1)
+            return 31 - day + 30 * month.map(months_left).astype("int64[pyarrow]")
+
+        entered.add(1)
+        yield on_batch
+        left.add(1)
+
+    columns = F.col("contact_day"), F.col("contact_month")
+    both = apply_with_setup(days_past, *columns, returns=LongType()), days_before_campaign_end(*columns)
+    found = rows_of(read_table(spark, sample_dir, "campaign_contacts").coalesce(1).select(*both))
+    assert all(own == native for own, native in found) and (None, None) in found
+    assert entered.value == left.value == 1 < called.value
