@@ -9,10 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import loading
+from patronage.jobs.baskets import mine_baskets
 from patronage.jobs.campaign_response import model_contact_files
 from patronage.jobs.country_report import DEFAULT_TABLE, report_countries
+from patronage.jobs.intake import take_in_invoice_files
 from patronage.jobs.outcome_profile import profile_outcomes
+from patronage.jobs.promotion import retrain_and_promote
+from patronage.jobs.return_risk import model_return_risk
+from patronage.jobs.returns import net_out_returns
 from patronage.jobs.segmentation import segment_invoice_files
+from patronage.operators import baskets
 from patronage.operators.invoices import DATE_ORDERS, InvoiceRules
 from patronage.operators.sampling import DEFAULT_SEED
 from patronage.operators.segments import DEFAULT_SEGMENTS
@@ -30,6 +36,7 @@ PLAN_MODULES = (
     "invoices",
     "customers",
     "segments",
+    "articles",
     "contacts",
     "features",
     "response",
@@ -72,11 +79,44 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _infer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Read any folder of headed, delimited files, with names from the header and inferred types."""
-    records = exports.inferred_records(read_lines(spark, options.input), options.separator)
+    if options.output:
+        records = loading.load_without_schema(spark, options.input, options.output, options.separator).accepted
+    else:
+        records = exports.inferred_records(read_lines(spark, options.input), options.separator)
     records.printSchema()
     return records
 
 
+def _intake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a folder of invoice files, skipping those that were sent again under a new name."""
+    return take_in_invoice_files(spark, options.input, options.output).files
+
+
+def _baskets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find which articles of a data folder's invoices are bought together."""
+    limits = (options.min_baskets, options.min_share, options.min_confidence)
+    rules = mine_baskets(read_table(spark, options.data, "invoice_lines"), options.output, *limits).rules
+    return rules.orderBy("lift", ascending=False)
+
+
+def _returns(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cancel a data folder's returns against earlier sales, and measure customers by what remains."""
+    return net_out_returns(read_table(spark, options.data, "invoice_lines"), options.output).customers
+
+
+def _return_risk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Learn which customers, articles and countries of a data folder go with returns."""
+    run = model_return_risk(read_table(spark, options.data, "invoice_lines"), options.output, seed=options.seed)
+    return run.model.layout.table.orderBy("weight", ascending=False)
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Retrain the campaign model with a data folder's new calls, and publish it if it does better."""
+    names = ("campaign_contacts", "contact_feed", "contact_outcomes")
+    tables = (read_table(spark, options.data, name) for name in names)
+    return retrain_and_promote(*tables, options.output, seed=options.seed).metrics
+
+
 def _respond(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and test a subscription model on a folder of contact files."""
     return model_contact_files(spark, options.input, options.output, seed=options.seed).confusion_matrix
@@ -150,7 +190,17 @@ def _parser() -> argparse.ArgumentParser:
     audit = command("audit", _audit, "input")
     respond = command("respond", _respond, "input", "output")
     command("profile", _profile, "input")
-    command("infer", _infer, "input").add_argument("--separator", default=";")
+    infer = command("infer", _infer, "input")
+    infer.add_argument("--separator", default=";")
+    infer.add_argument("--output", help="a folder for the typed records and the broken lines")
+    command("intake", _intake, "input", "output")
+    mining = command("baskets", _baskets, "data", "output")
+    mining.add_argument("--min-baskets", type=int, default=baskets.MIN_BASKETS)
+    mining.add_argument("--min-share", type=float, default=baskets.MIN_SHARE)
+    mining.add_argument("--min-confidence", type=float, default=baskets.MIN_CONFIDENCE)
+    command("returns", _returns, "data", "output")
+    return_risk = command("return-risk", _return_risk, "data", "output")
+    promote = command("promote", _promote, "data", "output")
     command("run", _run, "data", modules=PLAN_MODULES).add_argument("--output", help="a folder for the result")
     command("merge", _merge, "data", "output", modules=["upkeep"])
     stream = command("stream", _stream, "data", "output", modules=["streams"])
@@ -160,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for clustering in (segment, learn_segments):
         clustering.add_argument("--segments", type=int, default=DEFAULT_SEGMENTS)
-    for seeded in (segment, respond, learn_segments):
+    for seeded in (segment, respond, learn_segments, return_risk, promote):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for dated in (segment, audit):
         dated.add_argument("--date-order", choices=list(DATE_ORDERS.values()), default="dmy")

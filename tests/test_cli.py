@@ -25,6 +25,22 @@ def test_jobs_on_files_print_their_results(invoice_folder, contact_folder, capsy
     assert all(word in printed for word in ("has_country", "class_size", "rfm_history"))
 
 
+@pytest.mark.parametrize(
+    ("command", "column"),
+    [("baskets", "lift"), ("returns", "monetary"), ("return-risk", "weight"), ("promote", "squared_error")],
+)
+def test_jobs_on_a_data_folder_store_and_print_their_results(spark, empty_dir, tmp_path, capsys, command, column):
+    cli.main([command, empty_dir, str(tmp_path)])
+    assert column in capsys.readouterr().out and VersionedFolder(spark, str(tmp_path)).count()
+
+
+def test_files_are_loaded_by_content_and_without_a_schema(invoice_folder, tmp_path, capsys):
+    cli.main(["intake", invoice_folder, str(tmp_path / "once")])
+    cli.main(["infer", invoice_folder, "--separator", ",", "--output", str(tmp_path / "typed")])
+    printed = capsys.readouterr().out.lower()
+    assert "original" in printed and "stockcode" in printed
+
+
 def test_an_analysis_is_printed_and_stored(spark, small_dir, tmp_path, capsys):
     cli.main(["run", "retail_overview", small_dir, "--output", str(tmp_path)])
     assert "undated_lines" in capsys.readouterr().out

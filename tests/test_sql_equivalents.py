@@ -3,6 +3,8 @@
 import pytest
 
 from patronage.plans import (
+    articles,
+    articles_sql,
     contacts,
     contacts_sql,
     customers,
@@ -29,6 +31,10 @@ EQUIVALENTS = {
     files.invoice_csv_audit: files_sql.INVOICE_FILE_AUDIT,
     files.contact_csv_infer_types: files_sql.CONTACT_COLUMN_TYPES,
     files.contact_csv_load: files_sql.ACCEPTED_CONTACT_RECORDS,
+    files.invoice_file_intake_job: files_sql.INVOICE_FILE_ORIGINALS,
+    files.contact_inferred_load_job: files_sql.CONTACT_VALUES_BY_TYPE,
+    articles.basket_rules_job: articles_sql.BASKET_RULES,
+    articles.rfm_net_of_returns: articles_sql.MEASURES_NET_OF_RETURNS,
     files.retail_country_report_job: files_sql.FIRST_COUNTRIES_BY_NAME,
     invoices.invoice_lines_typed: invoices_sql.TYPED_LINES,
     invoices.invoice_lines_screen: invoices_sql.TOTALS_BY_VERDICT,
@@ -83,6 +89,8 @@ EQUIVALENTS = {
 }
 
 USE_MEASURED_BROADCASTS = [
+    files.invoice_file_intake_job,
+    articles.basket_rules_job,
     invoices.lines_at_last_purchase_times,
     invoices.lines_with_customer_totals,
     customers.rfm_latest,
