@@ -79,7 +79,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and ``score`` (0 to 1), which replace columns of those names.
 
     Only ``text`` is read, all of it. A null text, one without a letter, and any text under a model that knows no
-    language get ``und`` and 0. Of languages that tie, the first by name wins.
+    language get ``und`` and 0. Of languages that tie, the first by name wins. Repeated rows are judged alike, and an
+    empty table stays empty.
     """
     predict = arrays.text_function(model.predict, "lang_pred string, score double", max_rows=ROWS_PER_SLICE)
     return with_fields(documents, predict("text"))

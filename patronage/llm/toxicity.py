@@ -1,9 +1,16 @@
 """A toxicity classifier that is kept from scoring the mere mention of a group.
 
-It is a sparse logistic regression on the words and word stems that a text contains. Their weights cannot be
-negative, so harmless text does not cancel abuse. Each labelled sentence that names a group is paired with copies
-that name other groups, and the squared change of the logit within the pairs is added to the loss (counterfactual
-logit pairing, Garg et al. 2019).
+A text scores as its worst *passage*, by the summed weights of the different words in it, so harmless text neither adds
+up to abuse nor dilutes it. The model is fitted in two convex steps:
+
+1. The weights come from a sparse logistic regression on the words and word stems of short *windows*. Every window
+   carries its text's label, and the windows of a text weigh 1 together. Weights cannot be negative, and each pays an
+   L1 price in proportion to the norm of its feature, which is the scale of the pull that chance alone exerts on it.
+   That price, and no cap, decides which words the model keeps.
+2. A logistic regression on each text's worst passage scales the weights and sets the intercept.
+
+Each labelled sentence that names a group is paired with copies that name other groups. In both steps, the squared
+change of the logit within the pairs is added to the loss (counterfactual logit pairing, Garg et al. 2019).
 """
 
 import re
@@ -12,12 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.llm import arrays
-from patronage.llm.tables import with_fields
-from patronage.workspace import materialize
+from patronage.llm.tables import labelled_sample, with_fields
 
 # Words for groups of people, in lower case. Those in one tuple can stand in for one another.
 IDENTITY_TERMS = (
@@ -30,8 +36,15 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "elderly", "young"),
 )
 STEM_LENGTHS = (4, 5, 6, 7)
-TRAINING_TASKS = 12
-MAX_SWEEPS = 1000
+# In words. Each overlaps the next by half, so any run of half as many words lies wholly in one.
+WINDOW_WORDS = 64
+PASSAGE_WORDS = 128
+# Keeps the second step finite where the passages separate the classes.
+RIDGE = 0.05
+EXAMPLES_PER_TASK = 1000
+MAX_SWEEPS = 5000
+# A feature whose pull reaches this share of its price joins the working set early, which saves passes.
+_NEARLY = 0.8
 _FILTER_SIZE = 2**20
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -39,65 +52,103 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``features`` are sorted 64-bit hashes.
-
-    ``length_weight`` applies to the logarithm of the word count, which is held within the ``length_range`` of the
-    examples: the model knows nothing of other lengths, and none may make a text toxic by itself.
-    """
+    """``features`` are sorted 64-bit hashes."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
-    length_weight: float = 0.0
-    length_range: tuple[float, float] = (0.0, 0.0)
+
+    def logits(self, texts: pa.Array) -> pa.DoubleArray:
+        passages = _Windows(texts, PASSAGE_WORDS)
+        words, columns = passages.find(self.features)
+        weights = np.bincount(words, self.weights[columns])
+        marked = np.flatnonzero(weights)
+        _, examples, spellings = np.unique(passages.hashes[marked], return_index=True, return_inverse=True)
+        rows, spellings = passages.pairs(marked, spellings)
+        sums = np.bincount(rows, weights[marked[examples]][spellings], len(passages.owners))
+        return pa.array(self.intercept + np.maximum.reduceat(sums, passages.first_of_text[:-1]))
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        rows, columns, lengths = _encode(texts, self.features)
-        evidence = np.bincount(rows, self.weights[columns], len(texts))
-        scores = _sigmoid(evidence + self.length_weight * lengths.clip(*self.length_range) + self.intercept)
+        scores = arrays.sigmoid(self.logits(texts).to_numpy())
         return pa.StructArray.from_arrays([scores, (scores >= 0.5).astype(np.int32)], ["score", "predicted"])
 
 
+class _Windows:
+    """Half-overlapping runs of ``size`` words, at least one per text: their ``owners``, and their ``shares`` of those.
+
+    ``hashes`` has every word of the texts in order, and then all their stems.
+    """
+
+    def __init__(self, texts: pa.Array, size: int = WINDOW_WORDS):
+        codes, starts = arrays.code_points(texts)
+        words, self._stride = arrays.Words(arrays.translate(codes, arrays.lower_letter), starts), size // 2
+        counts = np.maximum((words.per_text - 1) // self._stride, 1)
+        self.first_of_text, self.owners = arrays.offsets_of(counts), np.repeat(np.arange(len(texts)), counts)
+        self.shares = 1 / counts[self.owners]
+        stemmed = [np.flatnonzero(words.lengths > length) for length in STEM_LENGTHS]
+        stems = (~words.hashes(length)[longer] for length, longer in zip(STEM_LENGTHS, stemmed, strict=True))
+        self.hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)
+        self._words, self._first_words = np.concatenate([np.arange(len(words.lengths)), *stemmed]), words.first_of_text
+
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence of one of ``features``, as the number of the word and the position of the feature."""
+        possible = np.zeros(_FILTER_SIZE, bool)
+        possible[features & (_FILTER_SIZE - 1)] = True
+        likely = possible[self.hashes & (_FILTER_SIZE - 1)]
+        columns = arrays.positions_in(features, self.hashes[likely])
+        return self._words[likely][columns >= 0], columns[columns >= 0]
+
+    def pairs(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a window and the key of one of ``words`` that lies in it, ordered by window."""
+        texts = np.searchsorted(self._first_words, words, "right") - 1
+        first, last = self.first_of_text[texts], self.first_of_text[texts + 1] - 1
+        opened = first + (words - self._first_words[texts]) // self._stride
+        pairs = arrays.distinct((np.clip([opened - 1, opened], first, last) << 32 | keys).ravel())
+        return pairs >> 32, pairs & (2**32 - 1)
+
+    def encode(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.pairs(*self.find(features))
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_features: int = 2048,
-    sparsity: float = 0.5,
+    sparsity: float = 1.0,
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of at most ``max_examples`` documents, chosen by the hash of doc_id.
 
-    Executors count the features, of which the ``max_features`` most telling are kept, and sum the counterfactual
-    penalty. ``sparsity`` weighs the L1 penalty and ``pairing`` the counterfactual one, both against the summed loss.
-    Null ids and labels other than 0 and 1 are ignored; where labels disagree about an id or a text, 1 wins. Without
-    toxic examples every text scores below 0.5.
+    Executors find the features that the labels pull on harder than their price. The model is fitted on all found so
+    far, until there is no other. ``sparsity`` weighs the L1 penalty and ``pairing`` the counterfactual one, both
+    against the summed loss. Null ids and labels other than 0 and 1 are ignored; where labels disagree about an id or a
+    text, 1 wins. Without toxic examples every text scores below 0.5.
     """
-    sample = _examples(documents, labels, max_examples)
-    size, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-    if not 0 < toxic < size:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((toxic + 1) / (size - toxic + 2))))
-    features = _telling_features(sample, toxic / size, max_features)
-    penalty = pairing * _pairing_penalty(sample, features, identity_terms)
-
-    def encode(texts: pa.Array) -> pa.StructArray:
-        rows, columns, lengths = _encode(texts, features)
-        offsets = arrays.offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-        present = pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
-        return pa.StructArray.from_arrays([present, pa.array(lengths)], ["present", "length"])
-
-    encoded = with_fields(sample, arrays.text_function(encode, "present array<int>, length double")("text"))
-    examples = encoded.drop("text").toArrow().sort_by("digest")
-    weights, length_weight, intercept = _descend(examples, penalty, sparsity)
-    length_range = (examples["length"].to_numpy().min(), examples["length"].to_numpy().max())
-    return ToxicityModel(features[weights > 0], weights[weights > 0], intercept, length_weight, length_range)
+    labelled = labelled_sample(documents, labels, "toxic", max_examples, EXAMPLES_PER_TASK)
+    sample = labelled.select("text", F.signum("label").alias("toxic"))
+    size, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((toxic + 1) / (size - toxic + 2))))
+    prices, unevenness = {}, 0.0
+    while 0 < toxic < size:
+        wanted = _pulled_features(sample, model, sparsity)
+        if all(row.feature in prices or row.pull <= row.price for row in wanted):
+            break
+        prices = dict(sorted((prices | {row.feature: row.price for row in wanted}).items()))
+        features = np.array(list(prices), np.int64)
+        swapped, changes = _pairing_penalty(sample, features, identity_terms)
+        examples = _encoded_windows(sample, features)
+        weights, intercept = _descend(examples, np.array(list(prices.values())), swapped, pairing * changes)
+        model = ToxicityModel(features[weights > 0], weights[weights > 0], intercept)
+        unevenness = pairing * weights[swapped] @ changes @ weights[swapped]
+    return _calibrated(sample, model, unevenness) if len(model.features) else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 up), which replace columns of those names.
 
-    Only ``text`` is read, all of it. A null text scores as an empty one.
+    Only ``text`` is read, all of it however long. A null text scores as an empty one, repeated rows are scored alike,
+    and an empty table stays empty.
     """
     return with_fields(documents, arrays.text_function(model.score, "score double, predicted int")("text"))
 
@@ -118,61 +169,77 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Itera
                     yield " ".join(words), " ".join(other if word == term else word for word in words)
 
 
-def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Distinct labelled texts. The labels are cut to ``size`` first, which bounds their broadcast."""
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg((F.max("toxic") == 1).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
-    )
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return materialize(distinct.withColumn("digest", F.xxhash64("text"))).coalesce(TRAINING_TASKS)
-
-
-def _telling_features(sample: DataFrame, toxic_share: float, count: int) -> np.ndarray:
-    """The features whose texts are toxic more often than chance has it, by their z-score."""
+def _pulled_features(sample: DataFrame, model: ToxicityModel, sparsity: float) -> list[Row]:
+    """Each ``feature`` whose ``pull``, the rate at which more weight would lower the loss, nears its ``price``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in arrays.slices(batch["text"], max_bytes=8 * arrays.SLICE_BYTES):
-                rows, hashes, _ = _occurrences(batch["text"][run])
-                toxic = batch["toxic"][run].to_numpy(zero_copy_only=False).astype(np.int64)
-                pairs = pa.table({"feature": hashes, "row": rows, "toxic": toxic[rows]})
-                once = pairs.group_by(["feature", "row", "toxic"], use_threads=False).aggregate([])
-                sums = once.group_by("feature", use_threads=False).aggregate([("row", "count"), ("toxic", "sum")])
-                yield from sums.select(["feature", "row_count", "toxic_sum"]).to_batches()
-
-    excess = (F.sum("toxic_sum") - toxic_share * F.sum("row_count")) / F.sqrt(F.sum("row_count") + 1)
-    ranked = (
-        sample.mapInArrow(tally, "feature long, row_count long, toxic_sum long")
-        .groupBy("feature")
-        .agg(excess.alias("excess"))
-        .where(F.col("excess") > 0)
-        .orderBy(F.desc("excess"), "feature")
-    )
-    return np.sort(np.array([row.feature for row in ranked.limit(count).collect()], np.int64))
-
-
-def _pairing_penalty(sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
-    """The matrix P for which w'Pw is the summed squared change of the logit over all counterfactual pairs."""
-    penalty = np.zeros((len(features), len(features)))
-    terms = [term for group in identity_terms for term in group]
-    if not terms:
-        return penalty
-    # Only a swapped word's own features can differ within a pair.
-    swapped = arrays.distinct(_encode(pa.array(terms), features)[1])
+            for run in arrays.slices(batch["text"], max_bytes=4 * arrays.SLICE_BYTES):
+                yield _pulls(batch[run], model)
+
+    partial = sample.mapInArrow(tally, "feature long, pull double, utmost double, square double").groupBy("feature")
+    price = (sparsity * F.sqrt(F.sum("square"))).alias("price")
+    totals = partial.agg(F.sum("pull").alias("pull"), F.sum("utmost").alias("utmost"), price)
+    return totals.where(f"pull > {_NEARLY} * price AND utmost > price + 1e-9").collect()
+
+
+def _pulls(examples: pa.RecordBatch, model: ToxicityModel) -> pa.RecordBatch:
+    """Per feature: its ``pull``, the ``utmost`` that this could be under any model, and the ``square`` of its norm."""
+    windows = _Windows(examples["text"])
+    rows, columns = windows.encode(model.features)
+    chances = arrays.sigmoid(model.intercept + np.bincount(rows, model.weights[columns], len(windows.owners)))
+    features, labels = arrays.distinct(windows.hashes), examples["toxic"].to_numpy()[windows.owners]
+    rows, columns = windows.encode(features)
+    cells, counts = np.unique(windows.owners[rows] << 32 | columns, return_counts=True)
+    sums = {
+        "pull": np.bincount(columns, (windows.shares * (labels - chances))[rows]),
+        "utmost": np.bincount(columns, (windows.shares * labels)[rows]),
+        "square": np.bincount(cells & (2**32 - 1), (counts / np.diff(windows.first_of_text)[cells >> 32]) ** 2),
+    }
+    return pa.record_batch({"feature": features} | {name: values.astype(float) for name, values in sums.items()})
+
+
+def _encoded_windows(sample: DataFrame, features: np.ndarray) -> pa.Table:
+    """Each set of ``features`` that is ``present`` in some window, with the ``mass`` of all and of ``toxic`` ones."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in arrays.slices(batch["text"]):
+                yield _window_sets(batch[run], features)
+
+    windows = sample.mapInArrow(encode, "present array<int>, mass double, toxic double")
+    sums = windows.groupBy("present").agg(F.sum("mass").alias("mass"), F.sum("toxic").alias("toxic"))
+    return sums.toArrow()
+
+
+def _window_sets(examples: pa.RecordBatch, features: np.ndarray) -> pa.RecordBatch:
+    windows = _Windows(examples["text"])
+    rows, columns = windows.encode(features)
+    offsets = arrays.offsets_of(np.bincount(rows, minlength=len(windows.owners))).astype(np.int32)
+    present = pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
+    toxic = windows.shares * examples["toxic"].to_numpy()[windows.owners]
+    return pa.record_batch({"present": present, "mass": windows.shares, "toxic": toxic})
+
+
+def _pairing_penalty(
+    sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the identity terms' features, which alone can differ within a pair, and a matrix P over them.
+
+    w'Pw is the summed squared change of the logit over all counterfactual pairs.
+    """
+    terms = pa.array([term for group in identity_terms for term in group], pa.string())
+    swapped = arrays.distinct(_Windows(terms).encode(features)[1])
+    penalty = np.zeros((len(swapped), len(swapped)))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(swapped), len(swapped)))
         for text in (text for batch in batches for text in batch["text"].to_pylist()):
             sentences = [sentence for pair in counterfactuals(text, identity_terms) for sentence in pair]
             if sentences:
-                rows, columns, _ = _encode(pa.array(sentences), features[swapped])
-                presence = np.zeros((len(sentences), len(swapped)))
-                presence[rows, columns] = 1
+                windows, presence = _Windows(pa.array(sentences)), np.zeros((len(sentences), len(swapped)))
+                rows, columns = windows.encode(features[swapped])
+                presence[windows.owners[rows], columns] = 1
                 changes = presence[1::2] - presence[::2]
                 total += changes.T @ changes
         yield pa.record_batch({"sums": [total.tobytes()]})
@@ -180,68 +247,56 @@ def _pairing_penalty(sample: DataFrame, features: np.ndarray, identity_terms: Se
     if len(swapped):
         texts = sample.select(F.make_valid_utf8("text").alias("text"))
         for part in texts.mapInArrow(partial_sums, "sums binary").collect():
-            penalty[np.ix_(swapped, swapped)] += np.frombuffer(part.sums).reshape(len(swapped), -1)
-    return penalty
+            penalty += np.frombuffer(part.sums).reshape(penalty.shape)
+    return swapped, penalty
 
 
-def _descend(examples: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float, float]:
+def _descend(
+    examples: pa.Table, prices: np.ndarray, swapped: np.ndarray, penalty: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Minimise the penalised log loss by damped Newton steps in one coordinate at a time."""
-    labels, lengths = examples["toxic"].to_numpy().astype(float), examples["length"].to_numpy()
+    mass, toxic = examples["mass"].to_numpy(), examples["toxic"].to_numpy()
     present = examples["present"].combine_chunks()
-    columns = present.flatten().to_numpy()
-    rows = present.value_parent_indices().to_numpy()[np.argsort(columns, kind="stable")]
-    rows_of = np.split(rows, np.cumsum(np.bincount(columns, minlength=len(penalty)))[:-1])
-    dense = np.column_stack([lengths - lengths.mean(), np.ones(len(labels))])
-    weights, dense_weights, logits = np.zeros(len(penalty)), np.zeros(2), np.zeros(len(labels))
-    loss = np.inf
+    rows, columns = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
+    ends = np.cumsum(np.bincount(columns, minlength=len(prices)))
+    rows_of = np.split(rows[np.argsort(columns, kind="stable")], ends[:-1])
+    coupled = {feature: (2 * penalty[place], 2 * penalty[place, place]) for place, feature in enumerate(swapped)}
+    weights, intercept, loss = np.zeros(len(prices)), np.log(toxic.sum() / (mass - toxic).sum()), np.inf
+    logits = np.full(len(mass), intercept)
+
+    def step(own: np.ndarray | slice, slope: float = 0.0, bend: float = 0.0, floor: float = -1.0) -> float:
+        chances = arrays.sigmoid(logits[own])
+        slope, bend = slope + mass[own] @ chances - toxic[own].sum(), bend + mass[own] @ (chances * (1 - chances))
+        change = max(min(-slope / (bend + 1e-9), 1.0), -1.0, floor)
+        logits[own] += change
+        return change
+
     for _ in range(MAX_SWEEPS):
-        chances = _sigmoid(logits)
-        # A slight ridge keeps the two free weights finite when the length alone separates the classes.
-        curvature = (dense.T * (chances * (1 - chances))) @ dense + 0.1 * np.eye(2)
-        step = np.linalg.solve(curvature, dense.T @ (labels - chances) - 0.1 * dense_weights)
-        step /= max(1.0, np.abs(step).max())
-        dense_weights += step
-        logits += dense @ step
-        pull = np.bincount(columns, np.repeat(labels - _sigmoid(logits), present.value_lengths()), len(weights))
-        for feature in np.argsort(-pull, kind="stable"):
-            if weights[feature] > 0 or pull[feature] > sparsity:
-                own = rows_of[feature]
-                chances = _sigmoid(logits[own])
-                slope = (chances - labels[own]).sum() + 2 * penalty[feature] @ weights + sparsity
-                bend = chances @ (1 - chances) + 2 * penalty[feature, feature] + 1e-6
-                change = max(min(-slope / bend, 1.0), -1.0, -weights[feature])
-                weights[feature] += change
-                logits[own] += change
-        fit = np.logaddexp(0, logits).sum() - labels @ logits + 0.05 * dense_weights @ dense_weights
-        previous, loss = loss, fit + sparsity * weights.sum() + weights @ penalty @ weights
-        if abs(previous - loss) <= 1e-4 * loss:
-            return weights, float(dense_weights[0]), float(dense_weights[1] - dense_weights[0] * lengths.mean())
+        excess = np.bincount(columns, (toxic - mass * arrays.sigmoid(logits))[rows], len(prices)) - prices
+        movable = np.flatnonzero((weights > 0) | (excess > 0) | np.isin(np.arange(len(prices)), swapped))
+        for feature in movable[np.argsort(-excess[movable].round(6), kind="stable")]:
+            ties, stiffness = coupled.get(feature, (np.zeros(len(swapped)), 0.0))
+            slope = prices[feature] + ties @ weights[swapped]
+            weights[feature] += step(rows_of[feature], slope, stiffness, -weights[feature])
+        intercept += step(slice(None))
+        fit = mass @ np.logaddexp(0, logits) - toxic @ logits
+        previous, loss = loss, fit + prices @ weights + weights[swapped] @ penalty @ weights[swapped]
+        if abs(previous - loss) <= 1e-8 * loss:
+            return weights, float(intercept)
     raise ArithmeticError(f"The toxicity model did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and hash of every word and stem, and each row's length feature."""
-    codes, starts = arrays.code_points(texts)
-    words = arrays.Words(arrays.translate(codes, arrays.lower_letter), starts)
-    owners = np.repeat(np.arange(len(texts)), words.per_text)
-    rows, hashes = [owners], [words.hashes()]
-    for length in STEM_LENGTHS:
-        longer = words.lengths > length
-        rows.append(owners[longer])
-        hashes.append(~words.hashes(length)[longer])
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.log1p(words.per_text)
-
-
-def _encode(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of row and position in ``features``, ordered by row, and each row's length feature."""
-    rows, hashes, lengths = _occurrences(texts)
-    possible = np.zeros(_FILTER_SIZE, bool)
-    possible[features & (_FILTER_SIZE - 1)] = True
-    likely = possible[hashes & (_FILTER_SIZE - 1)]
-    columns = arrays.positions_in(features, hashes[likely])
-    pairs = arrays.distinct((rows[likely] << 32 | columns)[columns >= 0])
-    return pairs >> 32, pairs & (2**32 - 1), lengths
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+def _calibrated(sample: DataFrame, model: ToxicityModel, unevenness: float) -> ToxicityModel:
+    """Refit the scale of the weights, under which the counterfactual penalty is ``unevenness``, and the intercept."""
+    worst = arrays.text_function(ToxicityModel(model.features, model.weights, 0.0).logits, "double")("text")
+    evidence, labels = (column.to_numpy() for column in sample.select(worst, "toxic").toArrow().columns)
+    design, penalty = np.column_stack([evidence, np.ones(len(labels))]), 2 * np.diag([RIDGE + unevenness, RIDGE])
+    fitted = np.zeros(2)
+    for _ in range(MAX_SWEEPS):
+        chances = arrays.sigmoid(design @ fitted)
+        curvature = (design.T * (chances * (1 - chances))) @ design + penalty
+        step = np.linalg.solve(curvature, (labels - chances) @ design - penalty @ fitted)
+        fitted += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-9:
+            return ToxicityModel(model.features, max(fitted[0], 0.0) * model.weights, float(fitted[1]))
+    raise ArithmeticError(f"The toxicity model's scale did not settle in {MAX_SWEEPS} steps")

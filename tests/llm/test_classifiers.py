@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import language, queries, toxicity
-from patronage.llm.tables import read_corpus_table
+from patronage.llm.tables import is_in_fold, read_corpus_table
 from patronage.sources.local import local_table
+from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
 
 ALPHABETS = {"latin": "abcdefgh", "greek": "αβγδεζηθ", "mixed": "efghijkl"}
@@ -115,6 +117,90 @@ def test_pairing_stops_a_mere_mention_from_counting_as_abuse(biased):
     assert paired[0] < 0.5 < paired[2] and abs(paired[0] - paired[1]) < 0.03
 
 
+def test_long_harmless_text_is_left_alone_and_one_abusive_sentence_in_it_is_caught(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity_model(documents, labels.where(~is_in_fold(0, 5)))
+    clean = [row.text for row in documents.join(labels.where(is_in_fold(0, 5)).where("toxic = 0"), "doc_id").collect()]
+    clean = [text for text in clean if not model.score(pa.array([text]))[0]["predicted"].as_py()]
+    # Made up for the test, from the abuse that the labels mark.
+    insult = "You worthless idiot."
+    texts = [" ".join(clean), *(" ".join([*clean[:place], insult, *clean[place:]]) for place in (0, 300, len(clean)))]
+    assert len(texts[0].split()) > 200_000
+    assert model.score(pa.array(texts)).field("predicted").to_pylist() == [0, 1, 1, 1]
+
+
+def test_proximal_gradient_descent_on_all_features_finds_the_same_model(spark):
+    # Made up for the test: "vile" and "nasty" stand for abuse, and the "zorbs" for a group that it often meets.
+    generator, terms, stride = random.Random(1), [("zorbs", "plims")], toxicity.WINDOW_WORDS // 2
+    plain, rows = corpus.words(1, 40), []
+    for number in range(200):
+        words = generator.choices(plain, k=generator.choice([3, 20, 100]))
+        words += generator.sample(["vile", "nastier", "nastiest", "zorbs."], 2) if number % 4 == 0 else ["plims."]
+        rows.append((number, " ".join(generator.sample(words, len(words))), int(number % 4 == 0 or number % 37 == 0)))
+
+    def features(words: list[str]) -> set[str]:
+        return {*words, *(f"{word[:length]}-" for word in words for length in (4, 5, 6, 7) if len(word) > length)}
+
+    names, windows = sorted(features([*plain, "vile", "nastier", "nastiest", *terms[0]])), []
+    for number, text, _ in rows:
+        words = re.findall("[a-z]+", text)
+        starts = range(0, max(len(words) - stride, 1), stride)
+        windows += [(number, words[start : start + 2 * stride]) for start in starts]
+
+    def design(passages: list[list[str]]) -> np.ndarray:
+        return np.array([[True, *(name in own for name in names)] for own in map(features, passages)], float)
+
+    owners, matrix = np.array([number for number, _ in windows]), design([words for _, words in windows])
+    shares, labels = 1 / np.bincount(owners)[owners], np.array([row[2] for row in rows])[owners]
+    prices = np.array([0, *(np.linalg.norm(np.bincount(owners, shares * column)) for column in matrix.T[1:])])
+    pairs = [pair for _, text, _ in rows for pair in toxicity.counterfactuals(text, terms)]
+    changes = design([swapped.split() for _, swapped in pairs]) - design([original.split() for original, _ in pairs])
+    stiffness = 2 * 0.01 * changes.T @ changes
+    rate = 1 / np.linalg.eigvalsh((matrix.T * shares / 4) @ matrix + stiffness).max()
+    best = ahead = np.zeros(1 + len(names))
+    for step in range(20_000):
+        misses = shares * (1 / (1 + np.exp(-matrix @ ahead)) - labels)
+        moved = ahead - rate * (misses @ matrix + stiffness @ ahead + prices)
+        moved[1:] = moved[1:].clip(0)
+        best, ahead = moved, moved + step / (step + 3) * (moved - best)
+    best[0], scaled = 0, np.zeros(2)
+    spellings = ([[word] for word in set(re.findall("[a-z]+", text))] for _, text, _ in rows)
+    passages = np.array([[(design(words) @ best).sum(), 1] for words in spellings])
+    ridges = 2 * toxicity.RIDGE + np.array([best @ stiffness @ best, 0])
+    for _ in range(50_000):
+        expected = 1 / (1 + np.exp(-passages @ scaled))
+        scaled -= 0.002 * ((expected - [row[2] for row in rows]) @ passages + ridges * scaled)
+
+    table = local_table(spark, rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(table.drop("toxic"), table.drop("text"), 200, 1.0, 0.01, terms)
+    assert best[1 + names.index("zorbs")] > 0
+    scores = model.score(pa.array([text for _, text, _ in rows])).field("score")
+    assert scores.to_pylist() == pytest.approx(expected, abs=2e-3)
+
+
+def test_where_labels_disagree_the_toxic_one_wins(spark):
+    rows = corpus.documents(spark, [(1, "same"), (2, "same"), (3, "other")])
+    labels = local_table(spark, [(1, 0), (2, 1), (3, 0), (3, 0), (3, 1)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(rows, toxicity.fit_toxicity_model(rows, labels)).count() == 0
+
+
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
+    documents, labels = (read_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    renamed = documents.withColumn("lang", F.when(is_in_fold(2, 4), "xx").otherwise(F.col("lang")))
+    flipped = labels.withColumn("toxic", F.when(is_in_fold(0, 5), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    renamed.write.parquet(str(tmp_path / "documents.parquet"))
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    for query in (queries.document_languages, queries.document_toxicity):
+        assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, small_dir)))
+
+
+def test_of_languages_that_tie_the_first_by_name_wins(labelled):
+    model = language.fit_language_model(labelled)
+    (unknown_script,) = model.predict(pa.array(["ยยยย"])).to_pylist()
+    assert unknown_script == {"lang_pred": "greek", "score": pytest.approx(1 / 3, 1e-5)}
+
+
 def test_counterfactuals_swap_whole_words_sentence_by_sentence():
     pairs = list(toxicity.counterfactuals("A Woman spoke. Many listened!", [("woman", "man", "person")]))
     assert pairs == [("a woman spoke", "a man spoke"), ("a woman spoke", "a person spoke")]
