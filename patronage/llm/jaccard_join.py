@@ -16,10 +16,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm import arrays, voronoi
+from patronage.llm import arrays, prefix_filter, voronoi
 from patronage.llm.components import component_roots
 from patronage.llm.tables import ROW_KEY, apply_decisions, text_hash, with_fields
 from patronage.operators.joins import lookup_join, summary_join
@@ -43,6 +43,7 @@ def near_duplicate_components(
     Words end at ASCII white space and A-Z count as lower case. A text's set is its distinct runs of ``width`` words,
     or the whole sequence if it is shorter. Null texts and those without words link with nothing. ``component_id`` is
     the smallest doc_id that links lead to, null only if all those ids are. Repeated rows link with each other.
+    Texts are read whole however long, other columns are ignored, and an empty table gives no rows.
     ``capacity`` bounds the sets in a task and does not affect the result.
     """
     return _components(documents, similarity, width, capacity).select("doc_id", "n_shingles", "component_id", "n_links")
@@ -106,12 +107,6 @@ def _components(documents: DataFrame, similarity: float, width: int, capacity: i
     )
 
 
-def _may_lack(size: Column, threshold: Fraction) -> Column:
-    """How many shingles of a set of ``size`` a linked set can lack."""
-    spare = size.cast("long") * (threshold.denominator - threshold.numerator)
-    return F.call_function("div", spare, F.lit(threshold.denominator))
-
-
 def _possibly_linked(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """The ``text_hash`` of every text that the first filter cannot rule out."""
     ceiling = min(int(PROBE_MARGIN * (1 - threshold) * 2**64) - 2**63, 2**63 - 1)
@@ -129,7 +124,8 @@ def _possibly_linked(texts: DataFrame, threshold: Fraction, width: int) -> DataF
         F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last"), F.max("size").alias("size")
     )
     own = holders.where(F.col("text_hash") == F.col("last")).groupBy("text_hash", "size").count()
-    return own.where(F.col("count") - 1 <= _may_lack(F.col("size"), threshold)).select("text_hash").distinct()
+    spare = prefix_filter.may_lack(F.col("size"), threshold)
+    return own.where(F.col("count") - 1 <= spare).select("text_hash").distinct()
 
 
 def _described(texts: DataFrame, possibly_linked: DataFrame, width: int) -> DataFrame:
@@ -151,15 +147,6 @@ def _described(texts: DataFrame, possibly_linked: DataFrame, width: int) -> Data
 
 def _regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node`` and ``region`` for the sets that share one of their rarest shingles with another."""
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where(F.col("count") > 1)
-    of_set = Window.partitionBy("node").orderBy("count", "shingle")
-    # Shingles that no other set has are the rarest, and come before the shared ones.
-    place = F.col("size") - F.count("*").over(Window.partitionBy("node")) + F.row_number().over(of_set)
-    ranked = summary_join(shingles, shared, ["shingle"]).withColumn("place", place)
-    in_prefix = F.col("place") <= _may_lack(F.col("size"), threshold) + 1
-    prefixes = materialize(ranked.where(in_prefix).select("node", "shingle"))
-    holders = prefixes.groupBy("shingle").agg(F.min("node").alias("other"), F.count("*").alias("count"))
-    edges = summary_join(prefixes, holders.where(F.col("count") > 1), ["shingle"])
+    edges = prefix_filter.anchors(sets.withColumn("region", F.lit(0)), threshold).withColumnRenamed("anchor", "other")
     members = component_roots(edges).withColumnRenamed("root", "region")
     return members.union(members.select("region", "region").distinct())

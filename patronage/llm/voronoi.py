@@ -5,11 +5,18 @@ Voronoi cells. By the triangle inequality, a set can only lie within ``radius``
 ``2 * radius`` further from pivot j than from its nearest pivot; it is copied into such cells as a guest. Homes visit
 only cells after their own, so every pair is met exactly once (as in ClusterJoin, Das Sarma et al. 2014).
 
-Regions are split recursively, first as Spark jobs and then within tasks. A crowd that pivots cannot part is cut into
-tiles of bounded size. Tasks report link counts and a spanning forest, never the pairs.
+Regions are split recursively, first as Spark jobs and then within tasks, for as long as that saves work. Two kinds of
+crowd defeat the windows, and are dealt with before:
+
+* Sets that are all very close. Those within half the radius of a central pivot are linked with one another by the
+  triangle inequality, without being compared. They stay on only as guests.
+* Sets that are all far apart, such as texts put together from stock passages. They are parted by the prefix filter,
+  applied anew within each region. A set can land in several parts, and a pair counts in the first that it shares.
+
+What is left is cut into tiles of bounded size. Tasks report link counts and a spanning forest, never the pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -17,19 +24,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm import arrays
+from patronage.llm import arrays, prefix_filter
 from patronage.operators.joins import lookup_join
+from patronage.operators.projection import derive_once
 from patronage.workspace import materialize
 
 MAX_PIVOTS = 8
-MAX_DISTRIBUTED_DEPTH = 3
 # A set counts once towards a region's capacity, and once more for each so many elements.
 ELEMENTS_PER_LOAD = 2048
 # A task compares so many homes directly.
 LEAF_SIZE = 8
+# A region is split, by Spark jobs or within a task, only if its parts take at most this share of its work.
+USEFUL_SPLIT = 0.5
+USEFUL_SPLIT_IN_TASK = 0.8
+# Sending a set to a region costs as much as so many comparisons.
+COPY_COST = 8
 # Rounding may widen a window but must never narrow it.
 _SLACK = 1e-9
-_SET_COLUMNS = ("node", "copies", "shingles")
+# ``earlier`` lists the parts that the set is also in, and that have the first claim on its pairs.
+_SET_COLUMNS = ("node", "copies", "shingles", "earlier")
 
 
 def join_regions(sets: DataFrame, similarity: Fraction, capacity: int) -> DataFrame:
@@ -40,64 +53,122 @@ def join_regions(sets: DataFrame, similarity: Fraction, capacity: int) -> DataFr
     nodes, which connect exactly what the links connect, and ``links``, which add up to the copies of its partners.
     """
     window = 2 * float(1 - similarity) + _SLACK
-    rows = materialize(sets.select(F.col("region").cast("string"), F.lit(True).alias("home"), *_SET_COLUMNS))
-    settled = []
-    for depth in range(MAX_DISTRIBUTED_DEPTH):
-        crowded = materialize(_loads(rows, capacity).where(F.col("home_slices") > 1).select("region", "home_slices"))
-        if crowded.isEmpty():
-            break
-        paired = lookup_join(rows, _pivots(rows, crowded, depth), ["region"], "left")
-        settled.append(paired.where(F.isnull("pivots")).drop("pivots"))
-        rows = materialize(_into_cells(paired.where(F.isnotnull("pivots")), window))
-    for part in settled:
-        rows = rows.unionByName(part)
+    fresh = sets.withColumns({"home": F.lit(True), "earlier": F.array().cast("array<long>")})
+    rows = materialize(fresh.select("region", "home", *_SET_COLUMNS))
+    proven = None
+    if not (crowded := _crowded(rows, capacity)).isEmpty():
+        rows = materialize(_with_cores_as_guests(rows, crowded, similarity))
+        proven = _links_within_cores(rows.where("NOT home"))
+        rows = _split(rows, lambda members: _prefix_parts(members, similarity), capacity)
+        rows = _split(rows, lambda members: _voronoi_cells(members, window), capacity)
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _Tile(tile, similarity, window).summary()
 
     tiles = _into_tiles(rows, capacity).groupBy("region", "row", "column")
-    return tiles.applyInArrow(join_tile, "node long, other long, links long")
+    compared = tiles.applyInArrow(join_tile, "node long, other long, links long")
+    return compared if proven is None else compared.unionByName(proven)
+
 
+def _loads(rows: DataFrame, capacity: int, *keys: str) -> DataFrame:
+    """Per region: its ``sets``, the slices that its homes and guests must be cut into, and the ``work`` of its join."""
+    homes, guests = (F.sum(F.col("load") * side.cast("double")) for side in (F.col("home"), ~F.col("home")))
+    return rows.groupBy("region", *keys).agg(
+        F.count("*").alias("sets"),
+        F.ceil(homes / capacity).cast("int").alias("home_slices"),
+        F.ceil(guests / capacity).cast("int").alias("guest_slices"),
+        (homes * (homes / 2 + guests) + COPY_COST * (homes + guests)).alias("work"),
+    )
 
-def _loads(rows: DataFrame, capacity: int) -> DataFrame:
-    """Into how many slices each region's homes and guests must be cut."""
-    load = 1 + F.floor(F.size("shingles") / ELEMENTS_PER_LOAD)
-    sides = {"home_slices": F.col("home"), "guest_slices": ~F.col("home")}
-    slices = [F.ceil(F.sum(load * side.cast("int")) / capacity).cast("int").alias(name) for name, side in sides.items()]
-    return rows.groupBy("region").agg(*slices)
 
+def _with_load(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load", 1 + F.floor(F.size("shingles") / ELEMENTS_PER_LOAD))
 
-def _pivots(rows: DataFrame, crowded: DataFrame, depth: int) -> DataFrame:
-    draw = F.xxhash64("node", F.lit(depth))
-    homes = lookup_join(rows.where("home"), crowded, ["region"])
-    lots = homes.groupBy("region", F.pmod(draw, F.least("home_slices", F.lit(MAX_PIVOTS))).alias("lot"))
-    drawn = lots.agg(F.min_by("shingles", draw).alias("pivot"))
-    return drawn.groupBy("region").agg(F.array_sort(F.collect_list("pivot")).alias("pivots"))
+
+def _crowded(rows: DataFrame, capacity: int) -> DataFrame:
+    return materialize(_loads(_with_load(rows), capacity).where(F.col("home_slices") > 1))
+
+
+def _with_cores_as_guests(rows: DataFrame, crowded: DataFrame, similarity: Fraction) -> DataFrame:
+    """A region's central pivot is the shingles that most of its sets have, so it is at most twice their mean size."""
+    shingles = lookup_join(rows, crowded, ["region"]).select("region", "sets", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("region", "sets", "shingle").count().where(2 * F.col("count") > F.col("sets"))
+    pivots = common.groupBy("region").agg(F.collect_list("shingle").alias("pivot"))
+    is_core = F.isnotnull("pivot") & (_distance(F.col("pivot")) <= float(1 - similarity) / 2 - _SLACK)
+    return lookup_join(rows, pivots, ["region"], "left").withColumn("home", ~is_core).drop("pivot")
+
+
+def _links_within_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("region").agg(F.min("node").alias("other"), F.sum("copies").alias("all_copies"))
+    linked = lookup_join(cores, totals, ["region"]).selectExpr("node", "other", "all_copies - copies AS links")
+    return linked.where("links > 0")
+
+
+def _split(rows: DataFrame, divide: Callable[[DataFrame], DataFrame], capacity: int) -> DataFrame:
+    """Replace crowded regions by their parts, again and again, wherever that saves work.
+
+    ``divide`` gives each ``region`` and ``node`` its ``places``: structs of ``part``, ``home`` and whether the part
+    ``yields`` to those before it. Sets are copied only once a split has proved useful.
+    """
+    settled = []
+    while not (crowded := _crowded(rows, capacity)).isEmpty():
+        members = lookup_join(_with_load(rows), crowded, ["region"])
+        plan = materialize(divide(members).select("region", "node", "load", "places"))
+        parts = _loads(plan.select("region", "load", F.inline("places")), capacity, "part")
+        after = parts.groupBy("region").agg(F.sum("work").alias("left")).join(crowded, "region")
+        useful = materialize(after.where(F.col("left") <= USEFUL_SPLIT * F.col("work")).select("region"))
+        if useful.isEmpty():
+            break
+        settled.append(lookup_join(rows, useful, ["region"], "left_anti"))
+        moving = lookup_join(rows, useful, ["region"], "left_semi").join(plan, ["region", "node"])
+        passed = F.slice("places.part", 1, F.when(F.col("col.yields"), F.col("pos")).otherwise(0))
+        arrived = {"region": F.col("col.part"), "home": F.col("col.home"), "earlier": F.concat("earlier", passed)}
+        rows = materialize(moving.select("*", F.posexplode("places")).withColumns(arrived).select(rows.columns))
+    for part in settled:
+        rows = rows.unionByName(part)
+    return rows
 
 
-def _into_cells(paired: DataFrame, window: float) -> DataFrame:
-    def distance(pivot: Column) -> Column:
-        return 2 - (F.size(pivot) + F.size("shingles")) / F.size(F.array_union(pivot, "shingles"))
+def _place(label: Column, home: Column, yields: bool) -> Column:
+    part = F.xxhash64("region", label, F.lit(yields))
+    return F.struct(part.alias("part"), home.alias("home"), F.lit(yields).alias("yields"))
 
+
+def _prefix_parts(members: DataFrame, similarity: Fraction) -> DataFrame:
+    anchors = prefix_filter.anchors(members, similarity).groupBy("region", "node")
+    listed = anchors.agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+    places = F.transform("anchors", lambda anchor: _place(anchor, F.col("home"), yields=True))
+    # A set without anchors has no partner. It gets a part of its own, so that its region shows what the split saves.
+    alone = F.array(_place(-1 - F.col("node"), F.lit(False), yields=True))
+    return members.join(listed, ["region", "node"], "left").withColumn("places", F.coalesce(places, alone))
+
+
+def _voronoi_cells(members: DataFrame, window: float) -> DataFrame:
     def choice(far: Column, cell: Column) -> Column:
         """Sets that are equally far from several pivots spread evenly over them."""
-        return F.struct(far, F.xxhash64("node", "region", cell), cell.alias("cell"))
-
-    measured = paired.withColumn("distances", F.transform("pivots", distance)).drop("pivots")
-    nearest = F.array_min(F.transform("distances", choice)).cell
-    placed = measured.withColumns({"nearest": nearest, "least": F.array_min("distances")})
-    cells = placed.select("*", F.posexplode("distances").alias("cell", "distance"))
-    in_window = F.col("distance") - F.col("least") <= window
-    return cells.where(in_window & (~F.col("home") | (F.col("cell") >= F.col("nearest")))).select(
-        F.concat_ws("/", "region", "cell").alias("region"),
-        (F.col("home") & (F.col("cell") == F.col("nearest"))).alias("home"),
-        *_SET_COLUMNS,
-    )
+        return F.struct(far.alias("far"), F.xxhash64("node", "region", cell), cell.alias("cell"))
+
+    def is_visited(option: Column) -> Column:
+        return (option.far - nearest.far <= window) & (~home | (option.cell >= nearest.cell))
+
+    draw, home, nearest = F.xxhash64("region", "node"), F.col("home"), F.array_min("options")
+    lots = members.where(home).groupBy("region", F.pmod(draw, F.lit(MAX_PIVOTS)))
+    drawn = lots.agg(F.min_by("shingles", draw).alias("pivot"))
+    pivots = drawn.groupBy("region").agg(F.array_sort(F.collect_list("pivot")).alias("pivots"))
+    options = F.transform(F.transform("pivots", _distance), choice)
+    measured = derive_once(lookup_join(members, pivots, ["region"]), options=options)
+    visited = F.filter("options", is_visited).cell
+    places = F.transform(visited, lambda cell: _place(cell, home & (cell == nearest.cell), yields=False))
+    return measured.withColumn("places", places)
+
+
+def _distance(pivot: Column) -> Column:
+    return 2 - (F.size(pivot) + F.size("shingles")) / F.size(F.array_union(pivot, "shingles"))
 
 
 def _into_tiles(rows: DataFrame, capacity: int) -> DataFrame:
     """Tile (a, a) joins home slice a with itself, and tile (a, b) with a later slice b of homes or guests."""
-    uneven = _loads(rows, capacity).where((F.col("home_slices") != 1) | (F.col("guest_slices") > 0))
+    uneven = _loads(_with_load(rows), capacity).where((F.col("home_slices") != 1) | (F.col("guest_slices") > 0))
     sized = lookup_join(rows, uneven, ["region"], "left").fillna({"home_slices": 1, "guest_slices": 0})
     homes, guests, draw = F.col("home_slices"), F.col("guest_slices"), F.xxhash64("node")
     own = F.when(F.col("home"), F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
@@ -116,6 +187,7 @@ class _Tile:
     def __init__(self, tile: pa.Table, similarity: Fraction, window: float):
         self._similarity, self._window = similarity, window
         self._sets = arrays.list_rows(tile["shingles"].combine_chunks())
+        self._earlier = arrays.list_rows(tile["earlier"].combine_chunks())
         self._sizes = np.array([len(members) for members in self._sets])
         self._nodes, self._copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         self._is_home = tile["home"].to_numpy()
@@ -140,13 +212,15 @@ class _Tile:
             return
         if len(homes) > LEAF_SIZE:
             cells = self._cells(homes, guests)
-            if sum(self._work(*cell) for cell in cells) < 0.8 * self._work(homes, guests):
+            if sum(self._work(*cell) for cell in cells) < USEFUL_SPLIT_IN_TASK * self._work(homes, guests):
                 for cell in cells:
                     yield from self._join(*cell)
                 return
         others = np.concatenate([homes, guests]) if self._among_homes else guests
         shared, united = self._overlaps(homes, others)
         linked = shared * self._similarity.denominator >= united * self._similarity.numerator
+        if linked.any():
+            linked &= _intersections(self._earlier, homes, others) == 0
         rows, columns = np.nonzero(np.triu(linked, 1) if self._among_homes else linked)
         yield np.stack([homes[rows], others[columns]])
 
@@ -166,17 +240,23 @@ class _Tile:
             cells.append((members[is_home & (nearest == cell)], members[may_visit & in_window[:, cell]]))
         return cells
 
-    def _overlaps(self, left: np.ndarray, right: np.ndarray, block: int = 4096) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of all intersections and unions, from products of incidence matrices over the common elements."""
-        sides = [np.concatenate([self._sets[member] for member in side]) for side in (left, right)]
-        common = np.intersect1d(*map(arrays.distinct, sides), assume_unique=True)
-        columns = [arrays.positions_in(common, elements) for elements in sides]
-        rows = [np.repeat(np.arange(len(side)), self._sizes[side]) for side in (left, right)]
-        shared = np.zeros((len(left), len(right)), np.int64)
-        for start in range(0, len(common), block):
-            matrices = [np.zeros((len(side), min(block, len(common) - start)), np.float32) for side in (left, right)]
-            for matrix, row, column in zip(matrices, rows, columns, strict=True):
-                inside = (column >= start) & (column < start + block)
-                matrix[row[inside], column[inside] - start] = 1
-            shared += (matrices[0] @ matrices[1].T).astype(np.int64)
+    def _overlaps(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of all intersections and unions."""
+        shared = _intersections(self._sets, left, right)
         return shared, self._sizes[left][:, None] + self._sizes[right] - shared
+
+
+def _intersections(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray, block: int = 4096) -> np.ndarray:
+    """The sizes of all intersections, from products of incidence matrices over the common elements."""
+    sides = [np.concatenate([sets[member] for member in side]) for side in (left, right)]
+    common = np.intersect1d(*map(arrays.distinct, sides), assume_unique=True)
+    columns = [arrays.positions_in(common, elements) for elements in sides]
+    rows = [np.repeat(np.arange(len(side)), [len(sets[member]) for member in side]) for side in (left, right)]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(common), block):
+        matrices = [np.zeros((len(side), min(block, len(common) - start)), np.float32) for side in (left, right)]
+        for matrix, row, column in zip(matrices, rows, columns, strict=True):
+            inside = (column >= start) & (column < start + block)
+            matrix[row[inside], column[inside] - start] = 1
+        shared += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return shared

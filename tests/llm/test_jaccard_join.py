@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.llm import jaccard_join, queries, queries_sql
+from patronage.llm import jaccard_join, queries, queries_sql, voronoi
 from patronage.llm.components import component_roots
 from patronage.sources.local import local_table
 from tests.comparing import assert_rows
@@ -14,13 +14,13 @@ from tests.llm import corpus
 
 
 def brute_force(rows: list[tuple], similarity: str = "0.8", width: int = 5) -> list[tuple]:
-    sets = []
+    sets, least = [], Fraction(similarity)
     for _, text in rows:
         words = re.findall(b"[^ \t-\r]+", (text or "").encode().lower())
         sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
     groups, links = [{number} for number in range(len(rows))], [0] * len(rows)
     for a, b in itertools.combinations(range(len(rows)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(similarity) * len(sets[a] | sets[b]):
+        if (shared := len(sets[a] & sets[b])) and shared >= least * (len(sets[a]) + len(sets[b]) - shared):
             links[a], links[b], merged = links[a] + 1, links[b] + 1, groups[a] | groups[b]
             for member in merged:
                 groups[member] = merged
@@ -54,6 +54,38 @@ def test_splitting_regions_loses_no_link_and_counts_none_twice(spark, capacity,
     assert_rows(found, brute_force(rows, similarity, width))
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many sets the join sends to its tiles, and how many pairs these stand for."""
+    totals, into_tiles = {}, voronoi._into_tiles
+
+    def counted(rows, capacity):
+        tiles = into_tiles(rows, capacity)
+        sizes = tiles.groupBy("region", "row", "column").agg(F.count_if("home"), F.count_if(~F.col("home"))).collect()
+        totals["sets"] = sum(homes + guests for *_, homes, guests in sizes)
+        totals["pairs"] = sum(homes * (guests + (a == b) * (homes - 1) / 2) for _, a, b, homes, guests in sizes)
+        return tiles
+
+    monkeypatch.setattr(voronoi, "_into_tiles", counted)
+    return totals
+
+
+def test_texts_made_of_stock_paragraphs_are_not_compared_in_all_pairs(spark, tiled):
+    generator, paragraphs = random.Random(1), [corpus.prose(seed, 40) for seed in range(24)]
+    rows = [(number, " ".join(generator.sample(paragraphs, 4))) for number in range(1200)]
+    expected = brute_force(rows)
+    assert_rows(jaccard_join.near_duplicate_components(corpus.documents(spark, rows), capacity=64), expected)
+    assert sum(links for *_, links in expected) > 100
+    assert tiled["pairs"] < 0.1 * 1200 * 1199 / 2 and tiled["sets"] < 6 * 1200
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, tiled):
+    rows = [(number, f"{corpus.prose(7, 100)} {corpus.prose(number, 1)}") for number in range(100, 700)]
+    rows += [(number, f"{corpus.prose(7, 100)} {corpus.prose(number, number)}") for number in range(20, 26)] + rows[:9]
+    assert_rows(jaccard_join.near_duplicate_components(corpus.documents(spark, rows)), brute_force(rows))
+    assert 0 < tiled["pairs"] <= 6 * 606
+
+
 def test_the_threshold_itself_links_and_links_chain(spark):
     words = corpus.words(5, 400)
     rows = [(1, " ".join(words[:104])), (2, " ".join(words[:84])), (3, " ".join(words[:67]))]
