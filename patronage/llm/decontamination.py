@@ -12,17 +12,21 @@ Jaccard similarity, which is near zero for a short item in a long document, so t
 Words are runs of letters and digits, in lower case. An item shorter than a shingle must occur as a whole.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.tables import ROW_KEY, apply_decisions, text_hash
-from patronage.operators.joins import fits_broadcast, lookup_join
+from patronage.operators.joins import lookup_join
 from patronage.workspace import materialize
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 # Sketches have this many hashes more than completeness needs, so one common phrase makes no candidate.
 EXTRA_HASHES = 2
+# The most 64-bit words in the Bloom filter that is broadcast, however large the benchmark is.
+FILTER_WORDS = 2**20
 
 
 def find_leaks(
@@ -31,7 +35,8 @@ def find_leaks(
     """A row for each document row and leaked item: doc_id, item_id, ``item_shingles``, ``shared`` and ``containment``.
 
     Texts that are null or have no words leak nothing and are never leaked. Ids may be null or repeated; identical
-    benchmark rows count once. If either table is empty, so is the result.
+    benchmark rows count once. The work on a text grows in line with its length, however many items it holds. Other
+    columns are ignored. If either table is empty, so is the result.
     """
     return _leaks(documents, benchmark, threshold, width).drop("text_hash")
 
@@ -49,16 +54,14 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, threshold: float, width:
         raise ValueError("The threshold must lie in (0, 1] and a shingle needs a word")
     items = materialize(_sketched_items(benchmark, threshold, width))
     texts = documents.select("doc_id", "text", text_hash().alias("text_hash"))
-    candidates = _candidates(texts, items).groupBy("text_hash", "width").agg(F.collect_list("item").alias("items"))
-    by_text = candidates.groupBy("text_hash").agg(F.collect_list(F.struct("width", "items")).alias("searches"))
-    searches = lookup_join(texts, by_text, ["text_hash"]).select(*ROW_KEY, _words().alias("words"), "searches")
-    shingled = searches.select(*ROW_KEY, "words", F.inline("searches")).select(
-        *ROW_KEY, _shingles(F.col("width")).alias("found"), "items"
-    )
-    pairs = shingled.select(*ROW_KEY, "found", F.explode("items").alias("item"))
-    wanted = items.select("item", "item_id", "shingles", "size", "needed")
-    counted = lookup_join(pairs, wanted, ["item"]).withColumn("shared", F.size(F.array_intersect("found", "shingles")))
-    return counted.where(F.col("shared") >= F.col("needed")).select(
+    # One row per power of two and shingle width.
+    partitions = items.groupBy("width", "partition").agg(F.min("needed"), F.max(F.array_max("sketch"))).collect()
+    if not partitions:
+        texts, partitions = texts.limit(0), [(width, 0, 1, 0)]
+    wanted = materialize(lookup_join(_candidates(texts, items, partitions), items.drop("sketch"), ["item"]))
+    suspects = materialize(lookup_join(texts, wanted.select("text_hash").distinct(), ["text_hash"], "left_semi"))
+    counted = _shared_shingles(suspects, wanted, {own_width for own_width, *_ in partitions})
+    return lookup_join(suspects.select(*ROW_KEY), counted.where("shared >= needed"), ["text_hash"]).select(
         *ROW_KEY,
         "item_id",
         F.col("size").alias("item_shingles"),
@@ -76,8 +79,13 @@ def _starts(width: Column) -> Column:
     return F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
 
 
-def _shingles(width: Column) -> Column:
-    return F.transform(_starts(width), lambda start: F.array_join(F.slice("words", start + 1, width), " "))
+def _shingle(start: Column) -> Column:
+    return F.array_join(F.slice("words", start + 1, F.col("width")), " ")
+
+
+def _hash(shingle: Column) -> Column:
+    """Hashing an array equals hashing its elements one after another, which is how documents are hashed."""
+    return F.xxhash64(F.split(shingle, " "))
 
 
 def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -87,34 +95,55 @@ def _sketched_items(benchmark: DataFrame, threshold: float, width: int) -> DataF
     worded = benchmark.select("item_id", "text").distinct().select("item_id", _words().alias("words"))
     sized = worded.where(F.size("words") > 0).withColumn("width", F.least(F.size("words"), F.lit(width)))
     size = F.size("shingles")
-    items = sized.withColumn("shingles", F.array_distinct(_shingles(F.col("width"))))
+    items = sized.withColumn("shingles", F.array_distinct(F.transform(_starts(F.col("width")), _shingle)))
     items = items.withColumns({"size": size, "needed": needed(size), "partition": F.ceil(F.log2(size))})
     largest = F.pow(F.lit(2), "partition").cast("int")
-    # Hashing an array equals hashing its elements one after another, which is how documents are hashed.
-    hashes = F.array_sort(F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " "))))
+    hashes = F.array_sort(F.transform("shingles", _hash))
     sketch = F.slice(hashes, 1, largest - needed(largest) + 1 + EXTRA_HASHES)
     return items.drop("words").withColumns({"sketch": sketch, "item": F.monotonically_increasing_id()})
 
 
-def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """``text_hash``, ``item`` and ``width`` wherever a text lacks no more of a sketch than it may lack of the item."""
-    # One row per power of two and shingle width.
-    partitions = items.groupBy("width", "partition").agg(F.min("needed"), F.max(F.array_max("sketch"))).collect()
-    worded = texts.select("text_hash", _words().alias("words"))
-    sketches = texts.select("text_hash", F.lit(0).cast("long").alias("hash")).limit(0)
-    for width in sorted({partition.width for partition in partitions}):
-        ceilings = [
-            F.when(F.size("words") >= needed + width - 1, F.lit(ceiling).cast("long"))
-            for own_width, _, needed, ceiling in partitions
-            if own_width == width
-        ]
-        bounded = worded.withColumn("ceiling", F.greatest(*ceilings, F.lit(-(2**63)).cast("long")))
-        positions = bounded.select("*", F.explode(_starts(F.lit(width))).alias("start"))
-        shingle = F.xxhash64(*(F.get("words", F.col("start") + place) for place in range(width)))
-        hashed = positions.select("text_hash", "ceiling", shingle.alias("hash"))
-        sketches = sketches.unionByName(hashed.where(F.col("hash") <= F.col("ceiling")).drop("ceiling"))
+def _candidates(texts: DataFrame, items: DataFrame, partitions: Sequence[tuple]) -> DataFrame:
+    """``text_hash`` and ``item`` wherever a text lacks no more of a sketch than it may lack of the item."""
+    ceilings = {}
+    for width, _, needed, ceiling in partitions:
+        reachable = F.when(F.size("words") >= needed + width - 1, F.lit(ceiling).cast("long"))
+        ceilings[width] = F.greatest(ceilings[width], reachable) if width in ceilings else reachable
     required = F.size("sketch") - (F.col("size") - F.col("needed"))
-    postings = items.select("item", "width", required.alias("required"), F.explode("sketch").alias("hash"))
-    hits = sketches.join(F.broadcast(postings) if fits_broadcast(postings) else postings, "hash")
-    overlaps = hits.groupBy("text_hash", "item", "width", "required").agg(F.count_distinct("hash").alias("overlap"))
-    return overlaps.where(F.col("overlap") >= F.col("required"))
+    postings = items.select("item", required.alias("required"), F.explode("sketch").alias("hash"))
+    sketches = materialize(_sieved(_hashed_shingles(texts, ceilings), postings).select("text_hash", "hash").distinct())
+    overlaps = lookup_join(sketches, postings, ["hash"]).groupBy("text_hash", "item", "required").count()
+    return overlaps.where("count >= required").select("text_hash", "item")
+
+
+def _shared_shingles(suspects: DataFrame, wanted: DataFrame, widths: set[int]) -> DataFrame:
+    """How many of its item's shingles each ``wanted`` pair's text has. Each different text is shingled once."""
+    asked = wanted.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    unbounded = {width: F.when(F.size("words") >= width, F.lit(2**63 - 1)) for width in widths}
+    hashed = _hashed_shingles(suspects.select("text_hash", "text").distinct(), unbounded)
+    likely = _sieved(hashed, asked.select(_hash(F.col("shingle")).alias("hash")))
+    found = likely.select("text_hash", _shingle(F.col("start")).alias("shingle")).distinct()
+    present = asked.join(found, ["text_hash", "shingle"], "left_semi")
+    shared = F.count("*").cast("int").alias("shared")
+    return present.groupBy("text_hash", "item", "item_id", "size", "needed").agg(shared)
+
+
+def _hashed_shingles(texts: DataFrame, ceilings: Mapping[int, Column]) -> DataFrame:
+    """The ``width``, ``start`` and ``hash`` of each shingle within its width's ceiling, all widths from one scan."""
+    widths = (F.struct(F.lit(width).alias("width"), ceiling.alias("ceiling")) for width, ceiling in ceilings.items())
+    sized = texts.select("text_hash", _words().alias("words")).select("*", F.inline(F.array(*widths)))
+    placed = sized.withColumn("start", F.explode(_starts(F.col("width"))))
+    words = [F.get("words", F.col("start") + place) for place in range(max(ceilings))]
+    hashes = (F.when(F.col("width") == width, F.xxhash64(*words[:width])) for width in ceilings)
+    # Out of a generator, the hash is computed once and not again for each filter on it.
+    return placed.withColumn("hash", F.explode(F.array(F.coalesce(*hashes)))).where("hash <= ceiling")
+
+
+def _sieved(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` may be among those ``known``, by a Bloom filter with three bits of one word per hash."""
+    word, signature = F.pmod(F.shiftright("hash", 18), F.lit(FILTER_WORDS)), F.lit(0)
+    for shift in (0, 6, 12):
+        signature = signature.bitwiseOR(F.expr(f"shiftleft(1L, CAST(shiftright(hash, {shift}) & 63 AS int))"))
+    bloom = known.groupBy(word.alias("word")).agg(F.bit_or(signature).alias("bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("word"))
+    return probed.where(F.col("bits").bitwiseAND(signature) == signature).drop("word", "bits")
