@@ -47,7 +47,8 @@ def judge_urls(
     distrust exceeds its trust by ``threshold``. A host is a seed of either kind by the share of its pages that the
     rules allow or block; ``seeds`` (host, trust, distrust) adds known hosts. A URL that is null or lacks ``://`` has
     an empty host and path, and neither gives nor gets a score. A null html has no links. Scores are exact to within
-    ``tolerance`` times the threshold, or ``tolerance`` itself if the threshold is 0.
+    ``tolerance`` times the threshold, or ``tolerance`` itself if the threshold is 0. Pages are searched whole however
+    long, repeated rows each get a row, other columns are ignored, and an empty table gives no rows.
     """
     addressed = pages.select("page_id", "html", *_address())
     ruled = addressed.select("page_id", "host", "path", _best_rule(rules).alias("best"))

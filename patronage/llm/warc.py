@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) in which a payload is stored once, and later captures of it are revisit records.
 
 Only headers are shuffled by payload digest. Records are put together by Spark's own functions and written through its
-commit protocol, so a lost task leaves no partial archive and any file system that Spark reaches will do.
+commit protocol, so a lost task leaves no partial archive and any file system that Spark reaches will do. Each record
+is a gzip member of its own, so that a reader can seek to it.
 """
 
 import base64
@@ -9,6 +10,7 @@ import gzip
 import hashlib
 import io
 import itertools
+import re
 import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -19,14 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup_join
+from patronage.sources import filesystem
 from patronage.workspace import materialize
 
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "WARC-Page-ID"
 HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-# An archive is read whole by one task, which is what its size must allow for.
-RECORDS_PER_ARCHIVE = 5000
+# An archive is written and read whole by one task, which is what its size must allow for.
+ARCHIVE_BYTES = 32 * 1024**2
 
 _RECORD_FIELDS = {
     "page_id": ("long", pa.int64()),
@@ -36,9 +39,11 @@ _RECORD_FIELDS = {
     "record_id": ("string", pa.string()),
     "refers_to_id": ("string", pa.string()),
     "payload_digest": ("string", pa.string()),
+    "digests": ("array<string>", pa.list_(pa.string())),
     "payload_bytes": ("long", pa.int64()),
     "http_head": ("binary", pa.binary()),
     "payload": ("binary", pa.binary()),
+    "raw": ("binary", pa.binary()),
 }
 _RECORDS_PER_BATCH = 500
 
@@ -51,36 +56,24 @@ def page_captures(pages: DataFrame, captured_at: datetime | None = None) -> Data
     return pages.select("page_id", "url", F.lit(date).alias("date"), http_head, payload)
 
 
-def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0, max_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record with fresh headers for each capture (page_id, url, date, http_head, payload) into a new folder.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest page_id (null last), then date and
     url, is the response, and the others revisit it. Rows that agree in all of these are the same capture and give the
-    same record. A null url is written as ``about:blank``, and line breaks in one are percent-encoded.
+    same record. A null url is written as ``about:blank``, and line breaks in one are percent-encoded. A capture
+    keeps its ``record_id`` if it has one. An archive exceeds ``max_bytes`` only if a single record does. Other columns
+    are ignored, and an empty table gives a folder without records.
     """
-    url = F.coalesce("url", F.lit("about:blank"))
-    url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    payload = F.coalesce("payload", F.lit(b""))
-    identity = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "date", url.alias("url"))
-    described = captures.select(identity.alias("own"), "http_head", payload.alias("payload"))
-    # A second hash keeps payloads apart that were crafted to share a SHA-1.
-    described = described.withColumns({"sha1": F.sha1("payload"), "check": F.xxhash64("payload")})
-    originals = (
-        described.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("sha1", "check")
-        .agg(F.min("own").alias("original"), F.count("*").alias("captures"))
-        .where(F.col("captures") > 1)
-    )
-    records = lookup_join(described, originals, ["sha1", "check"], "left", row_count="captures").select(_record())
-    options = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": RECORDS_PER_ARCHIVE}
-    records.write.options(**options).text(path, compression="gzip", lineSep="\r\n\r\n")
+    _write_records(_fresh_records(captures, min_revisit_bytes), path, max_bytes)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The response and revisit records of the archives under ``path``, plain or gzipped. Other records are skipped.
+    """All records of the archives under ``path``, plain or gzipped and each below 2 GB.
 
-    A response's digest and size are computed from the bytes read. A truncated archive, or a payload that contradicts
-    its SHA-1, fails the job. Without ``payloads`` that column is null, as it always is for a revisit.
+    A response's ``payload_digest`` (SHA-1) and size are computed from the bytes read. ``digests`` lists all that a
+    payload is known by, as ``algorithm:BASE32``. Any other record also comes whole, as ``raw``. A truncated archive, or
+    a payload that contradicts its SHA-1, fails the job. Without ``payloads``, ``payload`` and ``raw`` are null.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,38 +91,93 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """``records``, with each revisit joined by payload digest to its response.
+    """``records``, with each revisit joined to its response, by payload digest and by record id.
 
-    A revisit gains that response's page_id as ``refers_to``, and its ``payload_bytes`` and ``payload``. It takes the
-    response that it names or else the first with its digest. One without any keeps nulls and is not ``resolved``.
+    A revisit gains that response's page_id as ``refers_to``, and its ``payload_digest``, ``payload_bytes`` and
+    ``payload``. It takes the response that it names, unless their digests contradict each other, or else the first with
+    its digest. One without any keeps nulls and is not ``resolved``. Records of other types pass through.
     """
     records = materialize(records)
-    is_response = F.col("record_type") == RESPONSE
-    revisits, responses = records.where(~is_response).drop("payload_bytes", "payload"), records.where(is_response)
-    wanted = lookup_join(responses, revisits.select("payload_digest").distinct(), ["payload_digest"], "left_semi")
+    is_revisit = F.col("record_type").eqNullSafe(REVISIT)
+    revisits = records.where(is_revisit).withColumn("digest", F.get("digests", 0))
+    asked = revisits.select(F.explode(F.array("digest", "refers_to_id")).alias("key")).dropna().distinct()
+    offered = records.where(F.col("record_type") == RESPONSE)
+    offered = offered.withColumn("key", F.explode(F.array_append("digests", F.col("record_id"))))
     order = F.struct(F.isnull("page_id"), "page_id", "date", "record_id")
-    original = F.min_by(F.struct("page_id", "payload_bytes", "payload"), order)
-    identified = wanted.withColumn("refers_to_id", F.col("record_id")).where(F.isnotnull("refers_to_id"))
-    named = identified.groupBy("payload_digest", "refers_to_id").agg(original.alias("named"))
-    first = wanted.groupBy("payload_digest").agg(original.alias("first"))
-    by_name = lookup_join(revisits, named, ["payload_digest", "refers_to_id"], "left")
-    joined = lookup_join(by_name, first, ["payload_digest"], "left")
-    source = F.coalesce("named", "first")
-    gained = {"payload_bytes": source.payload_bytes, "payload": source.payload, "refers_to": source.page_id}
-    restored = joined.withColumns(gained | {"resolved": source.isNotNull()})
-    own = responses.withColumns({"refers_to": F.lit(None).cast("long"), "resolved": F.lit(True)})
-    return own.unionByName(restored.drop("named", "first"))
-
-
-def deduplicate_archives(spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0) -> DataFrame:
-    """Rewrite the archives of ``source`` into ``target``. Returns the revisits left out for lack of a response."""
+    original = F.min_by(F.struct("page_id", "digests", "payload_digest", "payload_bytes", "payload"), order)
+    originals = materialize(lookup_join(offered, asked, ["key"], "left_semi").groupBy("key").agg(original))
+    by_name = lookup_join(revisits, originals.toDF("refers_to_id", "named"), ["refers_to_id"], "left")
+    joined = lookup_join(by_name, originals.toDF("digest", "first"), ["digest"], "left")
+
+    algorithm = F.concat(F.substring_index("digest", ":", 1), F.lit(":"))
+    comparable = F.filter("named.digests", lambda digest: digest.startswith(algorithm))
+    agrees = (F.array_size(comparable) == 0) | F.array_contains(comparable, F.col("digest"))
+    source = F.when(agrees, F.col("named")).otherwise(F.col("first"))
+    gained = {name: F.coalesce(source[name], name) for name in ("payload_digest", "payload_bytes", "payload")}
+    restored = joined.withColumns(gained | {"refers_to": source.page_id, "resolved": source.isNotNull()})
+    others = records.where(~is_revisit).withColumns({"refers_to": F.lit(None).cast("long"), "resolved": F.lit(True)})
+    return others.unionByName(restored.drop("digest", "named", "first"))
+
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0, max_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
+    """Rewrite the archives of ``source`` into ``target``, losing no record. Returns the revisits without a response.
+
+    Those, and records of other types, are copied as they are. All keep their ids, so references to them still hold.
+    """
     records = resolve_revisits(read_archives(spark, source))
-    write_archives(records.where("resolved"), target, min_revisit_bytes)
+    is_capture = F.col("record_type").isin(RESPONSE, REVISIT) & F.col("resolved")
+    rewritten = _fresh_records(records.where(is_capture), min_revisit_bytes)
+    _write_records(rewritten.union(records.where(~is_capture).select("raw")), target, max_bytes)
     return records.where(~F.col("resolved"))
 
 
+def _fresh_records(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    url = F.coalesce("url", F.lit("about:blank"))
+    url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    payload = F.coalesce("payload", F.lit(b""))
+    record_id = F.col("record_id") if "record_id" in captures.columns else F.lit(None).cast("string")
+    unnamed = F.isnull("page_id").alias("unnamed")
+    identity = F.struct(unnamed, "page_id", "date", url.alias("url"), record_id.alias("id"))
+    described = captures.select(identity.alias("own"), "http_head", payload.alias("payload"))
+    # A second hash keeps payloads apart that were crafted to share a SHA-1.
+    described = described.withColumns({"sha1": F.sha1("payload"), "check": F.xxhash64("payload")})
+    originals = (
+        described.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("sha1", "check")
+        .agg(F.min("own").alias("original"), F.count("*").alias("captures"))
+        .where(F.col("captures") > 1)
+    )
+    return lookup_join(described, originals, ["sha1", "check"], "left", "captures").select(_record().alias("raw"))
+
+
+def _write_records(records: DataFrame, path: str, max_bytes: int) -> None:
+    """Each row that Spark's text writer gets is a whole archive but for its last byte, which it adds as a line end."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (_compressed(record.as_py()) for batch in batches for record in batch["raw"])
+        archive = bytearray()
+        for member in itertools.chain(members, [None]):
+            if archive and (member is None or len(archive) + len(member) > max_bytes):
+                yield pa.record_batch({"archive": pa.array([memoryview(archive)[:-1]], pa.binary())})
+                archive = bytearray()
+            archive += member or b""
+
+    archives = records.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
+    archives.write.option("maxRecordsPerFile", 1).text(path, lineSep="\0")
+    for name in filesystem.names_in(records.sparkSession, path):
+        if name.endswith(".txt"):
+            filesystem.rename(records.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+
+
+def _compressed(record: bytes) -> bytes:
+    """Gzip that ends in a zero byte, the highest of its length. From 16 MiB up, that takes a second, empty member."""
+    member = gzip.compress(record, compresslevel=1, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
 def _record() -> Column:
-    """A whole record but for the two line breaks that end it. Spark's text writer passes its bytes through."""
     own, original = F.col("own"), F.col("original")
     revisits = original.isNotNull() & ~original.eqNullSafe(own)
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
@@ -151,13 +199,14 @@ def _record() -> Column:
     }
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
-    return F.concat(header.cast("binary"), F.lit(b"\r\n\r\n"), block).cast("string")
+    return F.concat(header.cast("binary"), F.lit(b"\r\n\r\n"), block, F.lit(b"\r\n\r\n"))
 
 
 def _record_id(capture: Column) -> Column:
     """A name-based UUID, so that a retried task writes the same id and a revisit can work out its response's."""
     digits = F.md5(F.concat_ws("\n", capture.page_id.cast("string"), capture.date, capture.url, "sha1"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    derived = F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.coalesce(capture.id, derived)
 
 
 def _base32(sha1: Column) -> Column:
@@ -173,18 +222,21 @@ def _parse(stream: BinaryIO, archive: str, payloads: bool) -> Iterator[dict]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"{archive} has {line[:40]!r} where a record should begin")
-        fields = _read_fields(stream)
+        head = list(itertools.takewhile(lambda text: text.rstrip(b"\r\n"), stream))
+        fields = _read_fields(head)
         length = int(fields.get("content-length", -1))
         block = stream.read(max(length, 0))
         if len(block) != length:
             raise ValueError(f"{archive} ends inside a record")
-        if fields.get("warc-type") in (RESPONSE, REVISIT):
-            yield _row(fields, block, archive, payloads)
+        row = _row(fields, block, archive, payloads)
+        if payloads and row["record_type"] != RESPONSE:
+            row["raw"] = b"".join([line, *head, b"\r\n", block, b"\r\n\r\n"])
+        yield row
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
+def _read_fields(head: list[bytes]) -> dict[str, str]:
     fields, name = {}, ""
-    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+    for line in (text.rstrip(b"\r\n").decode(errors="replace") for text in head):
         if line[0] in " \t" and name:
             fields[name] += " " + line.strip(" \t")
         else:
@@ -196,22 +248,37 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
 def _row(fields: dict[str, str], block: bytes, archive: str, payloads: bool) -> dict:
     is_http = fields.get("content-type", "").startswith("application/http")
     head_end = block.find(b"\r\n\r\n") + 4 if is_http and b"\r\n\r\n" in block else 0
-    algorithm, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    algorithm, digest = _read_digest(fields.get("warc-payload-digest", ""))
     page_id = fields.get(PAGE_ID_FIELD.lower())
     row = {
         "page_id": int(page_id) if page_id else None,
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
-        "record_type": fields["warc-type"],
+        "record_type": fields.get("warc-type", ""),
         "record_id": fields.get("warc-record-id"),
         "refers_to_id": fields.get("warc-refers-to"),
-        "payload_digest": digest.upper() or None,
+        "payload_digest": digest if digest and algorithm == "sha1" else None,
+        "digests": [f"{algorithm}:{digest}"] if digest else [],
         "http_head": block[:head_end] or None,
     }
     if row["record_type"] == RESPONSE:
         payload = block[head_end:]
-        actual = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if algorithm.lower() == "sha1" and len(digest) == len(actual) and digest.upper() != actual:
+        actual = {name: _in_base32(hashlib.new(name, payload).digest()) for name in ("sha1", "sha256")}
+        if algorithm == "sha1" and len(digest) == len(actual["sha1"]) and digest != actual["sha1"]:
             raise ValueError(f"The payload of {row['record_id']} in {archive} does not match its digest")
-        row |= {"payload_digest": actual, "payload_bytes": len(payload), "payload": payload if payloads else None}
+        row["digests"] = sorted({*row["digests"], *map(":".join, actual.items())})
+        row |= {"payload_digest": actual["sha1"], "payload_bytes": len(payload)}
+        row["payload"] = payload if payloads else None
     return row
+
+
+def _read_digest(declared: str) -> tuple[str, str]:
+    """The algorithm, SHA-1 if none is named, and the value in base32, whether it was written so or in hex."""
+    algorithm, _, value = declared.rpartition(":")
+    algorithm = algorithm.lower().replace("-", "") or "sha1"
+    is_hex = re.fullmatch("([0-9A-Fa-f]{2})+", value) and (algorithm, len(value)) != ("sha1", 32)
+    return algorithm, _in_base32(bytes.fromhex(value)) if is_hex else value.upper().rstrip("=")
+
+
+def _in_base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode().rstrip("=")

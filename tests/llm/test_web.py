@@ -1,6 +1,9 @@
 import base64
 import gzip
 import hashlib
+import random
+import re
+import zlib
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from patronage.llm import queries, url_filter, warc
 from patronage.llm.url_filter import ALLOW, BLOCK, Rule
 from patronage.sources.local import local_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
 
 SEED_SCHEMA = "host string, trust double, distrust double"
@@ -143,11 +146,12 @@ def test_small_payloads_and_repeated_rows_stay_responses(spark, tmp_path):
     assert_rows(records.select("page_id", "refers_to"), [(1, None), (2, None), (3, None), (3, None), (4, 3)])
 
 
-def foreign_record(kind: str, url: str, payload: bytes, stored: bytes) -> bytes:
+def foreign_record(kind: str, url: str, payload: bytes, stored: bytes, declared: str = "", named: str = "") -> bytes:
     block = b"HTTP/1.1 200 OK\r\n\r\n" + stored
     fields = f"warc-type: {kind}\r\nWARC-Target-URI: {url}\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
     fields += f"WARC-Record-ID: <urn:{url}>\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
-    fields += f"WARC-Payload-Digest: sha1:{digest(payload)}\r\n"
+    fields += f"WARC-Payload-Digest: {declared or f'sha1:{digest(payload)}'}\r\n"
+    fields += f"WARC-Refers-To: <urn:{named}>\r\n" if named else ""
     return f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -160,8 +164,68 @@ def test_foreign_archives_are_rewritten_without_repeats(spark, tmp_path):
     (tmp_path / "in" / "2.warc").write_bytes(b"".join(foreign_record(*record) for record in second))
     orphans = warc.deduplicate_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert_rows(orphans.select("url"), [("lost",)])
-    records = warc.read_archives(spark, str(tmp_path / "out")).select("url", "record_type", "payload")
-    assert_rows(records, [("a", "response", image), ("b", "revisit", None), ("c", "revisit", None)])
+    records = warc.read_archives(spark, str(tmp_path / "out"))
+    copied = F.col("url").isin("q", "lost")
+    captures = records.where(~copied).select("url", "record_type", "payload")
+    assert_rows(captures, [("a", "response", image), ("b", "revisit", None), ("c", "revisit", None)])
+    assert_rows(records.where(copied).select("raw"), [(first[0],), (foreign_record(*second[2]),)])
+    assert all(row.record_id == f"<urn:{row.url}>" for row in records.collect())
+
+
+def test_revisits_resolve_under_any_digest_or_by_record_id_alone(spark, tmp_path):
+    one, two = hashlib.sha256(b"one"), hashlib.md5(b"two").hexdigest()
+    records = [
+        ("response", "1", b"one", b"one"),
+        ("response", "2", b"two", b"two", f"md5:{two}"),
+        ("resource", "note", b"kept", b"kept"),
+        ("revisit", "hex", b"", b"", f"SHA-1:{hashlib.sha1(b'one').hexdigest()}"),
+        ("revisit", "sha256", b"", b"", f"sha256:{one.hexdigest()}"),
+        ("revisit", "padded", b"", b"", f"sha256:{base64.b32encode(one.digest()).decode()}"),
+        ("revisit", "declared", b"", b"", f"MD5:{two.upper()}"),
+        ("revisit", "named", b"", b"", "unheard-of:XYZ", "2"),
+        ("revisit", "misnamed", b"one", b"", "", "2"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(foreign_record(*record) for record in records))
+    resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path))).where("resolved")
+    expected = {b"one": ["1", "hex", "sha256", "padded", "misnamed"], b"two": ["2", "declared", "named"]}
+    rows = [(url, payload, digest(payload)) for payload, urls in expected.items() for url in urls]
+    assert_rows(resolved.select("url", "payload", "payload_digest"), [*rows, ("note", None, digest(b"kept"))])
+
+
+def test_each_record_is_a_gzip_member_and_archives_are_bounded_in_bytes(spark, tmp_path):
+    rows = [(number, "u", corpus.prose(number, 100)) for number in range(60)]
+    warc.write_archives(warc.page_captures(pages(spark, rows).coalesce(1)), str(tmp_path / "out"), max_bytes=5000)
+    archives, members = [file.read_bytes() for file in (tmp_path / "out").glob("*.warc.gz")], []
+    for rest in archives:
+        while rest:
+            members.append((reader := zlib.decompressobj(wbits=31)).decompress(rest))
+            rest = reader.unused_data
+    assert len(archives) > 5 and max(map(len, archives)) <= 5000
+    assert [member.count(b"WARC/1.1\r\n") for member in members] == [1] * 60
+    huge = random.Random(1).randbytes(4096) * 4097
+    assert (packed := warc._compressed(huge)).endswith(b"\0") and gzip.decompress(packed) == huge
+
+
+def test_all_pages_of_a_data_folder_are_archived_and_judged(spark, small_dir):
+    rows = rows_of(spark.read.parquet(f"{small_dir}/pages.parquet").select("page_id", "url", "html"))
+    firsts = {html: page_id for page_id, _, html in sorted(rows, reverse=True)}
+    roles = {n: ("response", None) if firsts[html] == n else ("revisit", firsts[html]) for n, _, html in rows}
+    archived = [(n, len(html.encode()), digest(html.encode()), *roles[n]) for n, _, html in rows]
+    assert_rows(queries.archived_pages(spark, small_dir), archived)
+
+    judged = []
+    for page_id, url, _ in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        fits = [r for r in queries.URL_RULES if f".{host.lower()}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fits, key=lambda rule: len(rule.name), default=None)
+        judged.append((page_id, host.lower(), path, best and best.name, best and best.verdict))
+    found = queries.url_verdicts(spark, small_dir)
+    assert_rows(found.select("page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), F.col("verdict"))), judged)
+
+
+def test_of_two_rules_as_long_the_one_that_blocks_decides(spark):
+    rules = [Rule(ALLOW, "a.test", "/"), Rule(BLOCK, "test", "/x/")]
+    assert url_filter.judge_urls(pages(spark, [(1, "http://a.test/x/", None)]), rules).first().verdict == BLOCK
 
 
 @pytest.mark.parametrize(("stored", "cut", "message"), [(b"whole", -7, "ends inside"), (b"wrong", None, "not match")])
