@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SPACE = ord(" ")
 # Small enough for a slice's temporary arrays to stay in the processor's cache.
 SLICE_BYTES = 256 * 1024
+# So few words are walked faster one by one than side by side, where each step costs several NumPy calls.
+FEW_WORDS = 64
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:

@@ -53,7 +53,7 @@ def deduplicate(documents: DataFrame) -> DataFrame:
 
     The lower half of the id range is indexed as history and every row is looked up; where the halves meet does not
     affect the result. The texts of each group are then compared byte by byte. Rows with a null or repeated id count
-    like any others, and an empty table gives no rows.
+    like any others, texts are compared whole however long, and an empty table gives no rows.
     """
     return _deduplicate(documents).select(*RESULT_COLUMNS)
 

@@ -66,7 +66,8 @@ def assign_shards(documents: DataFrame, topology: Topology) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, gapless from 0, which replace columns of those names.
 
     Slots follow a hash of the row, which shuffles each shard reproducibly. Rows with the same id, null included,
-    share a shard and get a slot each. No task numbers more than a small part of a shard.
+    share a shard and get a slot each. No task numbers more than a small part of a shard. A text's length does not
+    affect its shard, and an empty table stays empty.
     """
     shards = len({place.shard for racks in topology.values() for rack in racks.values() for place in rack})
     original = F.struct(*(documents[f"`{name}`"] for name in documents.columns))

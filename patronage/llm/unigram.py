@@ -20,6 +20,7 @@ UNKNOWN_PENALTY = 10.0
 UNKNOWN_TEXT = " ⁇ "
 # Words repeat, so a larger slice has fewer distinct ones per byte.
 _SLICE_BYTES = 4 * arrays.SLICE_BYTES
+_POSITIONS_AT_ONCE = 2**15
 
 
 class UnigramTokenizer:
@@ -72,10 +73,13 @@ class UnigramTokenizer:
         steps = self._best_steps(lattice, bounds)
         is_start = np.zeros(len(codes), bool)
         positions, ends = bounds[:-1], bounds[1:]
-        while len(positions):
+        while len(positions) > arrays.FEW_WORDS:
             is_start[positions] = True
             positions = positions + steps[positions]
             positions, ends = positions[positions < ends], ends[positions < ends]
+        for position, end in zip(positions.tolist(), ends.tolist(), strict=True):
+            while position < end:
+                is_start[position], position = True, position + steps.item(position)
         starts = np.flatnonzero(is_start)
         ids, widths = self._spell_out(lattice[steps[starts] - 1, starts], codes[starts])
         offsets = arrays.offsets_of(widths)[np.searchsorted(starts, bounds)]
@@ -98,7 +102,9 @@ class UnigramTokenizer:
     def _best_steps(self, lattice: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The length of the first piece on the best path from each position to the end of its word."""
         steps = np.ones(lattice.shape[1], np.int64)
-        words = np.argsort(-np.diff(bounds), kind="stable")
+        longest, words = np.split(np.argsort(-np.diff(bounds), kind="stable"), [arrays.FEW_WORDS])
+        for start, stop in zip(bounds[longest], bounds[longest + 1], strict=True):
+            steps[start:stop] = self._best_steps_of_word(lattice[:, start:stop])
         lengths, ends = np.diff(bounds)[words], bounds[1:][words]
         reaching = np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), "right")
         # Row n - 1 has each word's best score from n characters further on.
@@ -110,6 +116,19 @@ class UnigramTokenizer:
             ahead = np.vstack([totals.max(axis=0), ahead])
         return steps
 
+    def _best_steps_of_word(self, lattice: np.ndarray) -> memoryview:
+        """The same for a single word, piece by piece from its end. Of a position's pieces the shortest comes last."""
+        size = lattice.shape[1]
+        best, steps = memoryview(np.full(size + len(lattice), -np.inf)), memoryview(np.ones(size, np.int64))
+        best[size] = 0.0
+        for start in reversed(range(0, size, _POSITIONS_AT_ONCE)):
+            places, levels = np.nonzero(lattice[:, start : start + _POSITIONS_AT_ONCE].T != NOWHERE)
+            pieces = (start + places, levels + 1, self._scores[lattice[levels, start + places]])
+            for position, length, score in zip(*(field[::-1].tolist() for field in pieces), strict=True):
+                if (total := score + best[position + length]) >= best[position]:
+                    best[position], steps[position] = total, length
+        return steps
+
     def _spell_out(self, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each fallback by the bytes of its character. Also tells how many ids each token became."""
         missing, widths = ids == self._fallback, np.ones(len(ids), np.int64)
@@ -126,7 +145,8 @@ def encode_documents(documents: DataFrame, tokenizer: UnigramTokenizer) -> DataF
     """Every row with ``token_ids``, ``n_tokens`` and ``round_trips``, which replace columns of those names.
 
     ``round_trips`` tells whether decoding the ids gives the text back. An empty text has no tokens; a null text has
-    null ids and a count of 0. Of paths that tie, the one whose first differing piece is shorter wins.
+    null ids and a count of 0. Of paths that tie, the one whose first differing piece is shorter wins. Texts and
+    words may be of any length, repeated rows are encoded alike, and an empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> pa.StructArray:

@@ -4,7 +4,6 @@ import os
 from dataclasses import dataclass
 
 import numpy as np
-import sentencepiece
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # How SentencePiece writes a space.
@@ -30,6 +29,11 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     A unigram model's log probabilities are taken as they are. A byte-pair model stores only the order of its merges,
     from which Zipf's law gives log probabilities: the piece of rank r has a probability proportional to 1 / r.
     """
+    # Imported here, so that the operators without a vocabulary work where the package is not installed.
+    import sentencepiece
+
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Pass the path of a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL_FILE}")
     model = sentencepiece.SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     )

@@ -69,7 +69,7 @@ class WordPieceCounter:
         result = np.zeros(len(positions), np.int64)
         words = np.arange(len(positions))
         nodes, popped = np.full(len(words), ROOT, np.int32), np.zeros(len(words), np.int32)
-        while len(words):
+        while len(words) > arrays.FEW_WORDS:
             # Past its end a word reads label 0, and so follows failure links until nothing is left.
             children = self._trie.step(nodes, labels.take(positions) * (positions < ends))
             failed = children == NOWHERE
@@ -81,14 +81,30 @@ class WordPieceCounter:
             going = np.flatnonzero(~covered & (nodes != NOWHERE))
             state = (words, nodes, popped, positions, ends)
             words, nodes, popped, positions, ends = (array.take(going) for array in state)
+        for word, node, count, position, end in np.column_stack([words, nodes, popped, positions, ends]).tolist():
+            result[word] = self._finish_word(labels[position:end], node, count)
         return result
 
+    def _finish_word(self, labels: np.ndarray, node: int, popped: int) -> int:
+        """Run the rest of a single word through the automaton."""
+        base, check, links, pops = map(memoryview, (self._trie.base, self._trie.check, self._links, self._pops))
+        for label in memoryview(labels):
+            while check[child := base[node] + label] != node:
+                node, popped = links[node], popped + pops[node]
+                if node == NOWHERE:
+                    return 0
+            node = child
+        while node not in (self._inner_root, NOWHERE):
+            node, popped = links[node], popped + pops[node]
+        return 0 if node == NOWHERE else popped
+
 
 def count_tokens(documents: DataFrame, counter: WordPieceCounter) -> DataFrame:
     """Every row with ``n_words``, ``n_tokens`` and ``n_unknown``, which replace columns of those names.
 
     Words end at white space, and each punctuation mark is a word. Case is kept and words may be of any length. A word
-    that the pieces cannot cover is one unknown token. Null and empty texts have zero of everything.
+    that the pieces cannot cover is one unknown token. Null and empty texts have zero of everything, repeated rows are
+    counted alike, and an empty table stays empty.
     """
     count = arrays.text_function(counter.count, "n_words long, n_tokens long, n_unknown long")
     return with_fields(documents, count("text"))

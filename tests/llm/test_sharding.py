@@ -1,3 +1,5 @@
+import hashlib
+import math
 import zlib
 
 import pyarrow.parquet as pq
@@ -15,6 +17,39 @@ def placements(spark, topologies, rows=40_000):
     return spark.range(rows).select(*columns).toPandas()
 
 
+def descend(key: int, topology) -> int:
+    """One key's way down the tree, in plain integers."""
+
+    def scramble(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def wait(draw: int, name: str, places: list[Place]) -> float:
+        bits = scramble(draw ^ int(hashlib.sha256(name.encode()).hexdigest()[:16], 16)) >> 11
+        return -math.log((bits + 0.5) / 2**53) / sum(place.weight for place in places)
+
+    arrivals = []
+    for region, racks in topology.items():
+        draw, clock, shard = key % 2**64, 0.0, None
+        while shard is None:
+            clock += wait(draw, region, [place for places in racks.values() for place in places])
+            _, rack = min((wait(draw, f"{region}/{name}", places), name) for name, places in racks.items())
+            _, shard = min((wait(draw, f"{region}/{rack}/{n}", [own]), own.shard) for n, own in enumerate(racks[rack]))
+            draw = scramble(draw)
+        arrivals.append((clock, shard))
+    return min(arrivals)[1]
+
+
+def test_every_key_lands_where_a_plain_descent_of_the_tree_puts_it(spark):
+    uneven = {"east": {"a": [Place(0, 2.5), Place(None)], "b": [Place(1, 0.5)]}, "west": {"a": [Place(2), Place(3, 3)]}}
+    for topology in (uneven, regular_topology(40)):
+        key = F.nullif("id", F.lit(0))
+        found = spark.range(800).select(F.xxhash64(key.cast("string")), sharding.shard_of(key, topology)).collect()
+        assert [shard for _, shard in found] == [descend(digest, topology) for digest, _ in found]
+
+
 def test_one_more_shard_takes_its_share_and_only_into_itself(spark):
     counts = [1, 3, 4, 15, 16, 17, 32, 40, 47]
     placed = placements(spark, {n: regular_topology(n) for count in counts for n in (count, count + 1)})

@@ -1,6 +1,9 @@
 import functools
 import os
+import random
 import re
+import time
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from patronage.llm import queries, unigram, word_pieces
+from patronage.llm import arrays, queries, unigram, word_pieces
 from patronage.llm.trie import NOWHERE, ROOT, DoubleArrayTrie
 from patronage.llm.vocabulary import DEFAULT_MODEL_FILE, MARKER, Vocabulary, read_vocabulary
 from patronage.sources.local import local_table
 from tests.llm import corpus
 
 PIECES = st.lists(st.text("abc", min_size=1, max_size=4), max_size=12, unique=True)
+# With these, all words are walked side by side, only the last are walked alone, or all are.
+FEW_WORDS = st.sampled_from([0, 2, 64])
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +56,11 @@ def test_the_trie_holds_exactly_its_keys(keys, probe):
 
 
 @settings(max_examples=300, deadline=None)
-@given(PIECES, PIECES, st.lists(st.text("aaabbc .d", max_size=14), max_size=5))
-def test_the_automaton_counts_what_greedy_matching_builds(initial, inner, texts):
+@given(PIECES, PIECES, st.lists(st.text("aaabbc .d", max_size=14), max_size=5), FEW_WORDS)
+def test_the_automaton_counts_what_greedy_matching_builds(initial, inner, texts, few):
     pieces = {*initial, *(f"##{piece}" for piece in inner)}
-    counted = word_pieces.WordPieceCounter(sorted(pieces)).count(pa.array(texts, pa.string())).to_pylist()
+    with mock.patch.object(arrays, "FEW_WORDS", few):
+        counted = word_pieces.WordPieceCounter(sorted(pieces)).count(pa.array(texts, pa.string())).to_pylist()
     for text, row in zip(texts, counted, strict=True):
         counts = [greedy_pieces(word, pieces) for word in re.findall(r"\w+|\.", text)]
         assert tuple(row.values()) == (len(counts), sum(max(count, 1) for count in counts), counts.count(0))
@@ -84,8 +90,9 @@ def test_odd_texts_are_counted(spark):
 @given(
     st.dictionaries(st.text(f"ab{MARKER}", min_size=1, max_size=4), st.floats(-9, -1), max_size=10),
     st.lists(st.text("aab c", max_size=12), max_size=4),
+    FEW_WORDS,
 )
-def test_viterbi_finds_the_best_of_all_segmentations(scored, texts):
+def test_viterbi_finds_the_best_of_all_segmentations(scored, texts, few):
     pieces = {piece: number + 1 for number, piece in enumerate(scored)}
     scores = np.array([min([0, *scored.values()]) - unigram.UNKNOWN_PENALTY, *scored.values()])
 
@@ -94,7 +101,8 @@ def test_viterbi_finds_the_best_of_all_segmentations(scored, texts):
         options = [score + best(rest[len(piece) :]) for piece, score in scored.items() if rest.startswith(piece)]
         return max(options + [scores[0] + best(rest[1:])] * (rest[0] not in scored)) if rest else 0.0
 
-    encoded = unigram.UnigramTokenizer(Vocabulary(pieces, scores, 0)).encode(pa.array(texts, pa.string()))
+    with mock.patch.object(arrays, "FEW_WORDS", few):
+        encoded = unigram.UnigramTokenizer(Vocabulary(pieces, scores, 0)).encode(pa.array(texts, pa.string()))
     for text, ids in zip(texts, encoded.to_pylist(), strict=True):
         assert scores[ids].sum() == pytest.approx(best(f" {text}".replace(" ", MARKER)) if text else 0)
 
@@ -124,6 +132,43 @@ def test_odd_texts_round_trip_through_spark(spark, tokenizer):
     assert all(row.round_trips for row in decoded)
 
 
+@pytest.mark.parametrize("few", [0, 64])
+def test_of_paths_that_tie_the_one_with_the_shorter_first_piece_wins(monkeypatch, few):
+    monkeypatch.setattr(arrays, "FEW_WORDS", few)
+    tied = Vocabulary({MARKER: 1, "a": 2, "ab": 3, "bc": 4, "c": 5}, np.full(6, -1.5), 0)
+    assert unigram.UnigramTokenizer(tied).encode(pa.array(["abc"])).to_pylist() == [[1, 2, 4]]
+
+
+def test_a_word_of_a_megabyte_takes_seconds_and_gives_the_brute_force_result(vocabulary, tokenizer):
+    word = "".join(random.Random(1).choices(["the", "ing", "q", "é", "Z", "aaaa", "7"], k=2**19))
+    pieces = set(word_pieces.word_piece_list(vocabulary))
+    counter, started = word_pieces.WordPieceCounter(sorted(pieces)), time.process_time()
+    counted, (ids,) = counter.count(pa.array([word])), tokenizer.encode(pa.array([word])).to_pylist()
+    assert time.process_time() - started < 10
+
+    place, count = 0, 0
+    while place < len(word):
+        prefix = "##" if place else ""
+        place += next(n for n in range(16, 0, -1) if prefix + word[place : place + n] in pieces)
+        count += 1
+    assert counted.to_pylist() == [{"n_words": 1, "n_tokens": count, "n_unknown": 0}]
+    scores = {piece: float(vocabulary.log_scores[number]) for piece, number in vocabulary.pieces.items()}
+    text, best = MARKER + word, [0.0] + [-np.inf] * (len(word) + 1)
+    beginnings = {piece[:length] for piece in scores for length in range(len(piece) + 1)}
+    for start in range(len(text)):
+        stop = start + 1
+        while stop <= len(text) and (piece := text[start:stop]) in beginnings:
+            best[stop], stop = max(best[stop], best[start] + scores.get(piece, -np.inf)), stop + 1
+    assert vocabulary.log_scores[ids].sum() == pytest.approx(best[-1], abs=1e-3)
+    assert tokenizer.decode(pa.array([ids])).to_pylist() == [word]
+
+
+def test_a_missing_vocabulary_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        read_vocabulary()
+
+
 def test_ids_that_spell_no_text_are_decoded_visibly(spark, tokenizer, vocabulary):
     word, lone_byte = vocabulary.pieces[f"{MARKER}the"], vocabulary.byte_ids[0xC3]
     rows = local_table(spark, [([1, word, 2],), ([word, 10**6, None],), ([lone_byte],)], "token_ids array<int>")
