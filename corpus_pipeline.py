@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept, and the data folder for any other table it needs. All but the
 last return the rows that stay, with their columns unchanged. Null and empty texts are equal to one another and are
 neither near copies nor leaks, so one of them reaches the end. An empty table stays empty.
+
+Every stage reads texts whole, and none drops a text for its length. Further columns pass through whatever their names,
+except that the last stage replaces those named like its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
