@@ -88,9 +88,12 @@ class Arrivals:
         size, *found = self.rows.agg(_total_bytes(rows), *summaries).first()
         self._is_small, self._summaries = size <= BROADCAST_BYTES, dict(zip(plain, found, strict=True))
 
-    def can_list(self, key: str) -> bool:
-        """Whether the values of ``key`` are plain, never null, and few enough to be handed to every task."""
-        return self._is_small and key in self._summaries and not self._summaries[key][-1]
+    def can_list(self, key: str, at_most: float) -> bool:
+        """Whether the values of ``key`` are plain, never null, small enough for every task, and about ``at_most``."""
+        if not self._is_small or key not in self._summaries:
+            return False
+        *_, variety, has_null = self._summaries[key]
+        return variety <= at_most and not has_null
 
     def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of ``stored`` whose key occurs in the delivery."""

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.curvature import NEGLIGIBLE, Curvature, largest
+from patronage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 MAX_STEPS = 200
-# The number of parameters among which the driver gets all of the curvature.
+# With up to this many parameters the driver gets the whole curvature, and with more only a smaller block of it.
 CORE_SIZE = 256
+WIDE_CORE_SIZE = 24
 # Stands in for the infinite log odds that are most likely when only one outcome occurs.
 CERTAIN_LOG_ODDS = 30.0
 
@@ -37,7 +39,7 @@ _SETTLED_GAIN_PER_ROW = 1e-12
 _TAIL_SURPLUS = 1.15
 _TAIL_STRETCH = 6
 # Under a penalty of 1, no weight is further from its best value than the root of twice the gain that is left.
-_SETTLED_GAIN_PER_PENALTY = 1e-6
+_SETTLED_GAIN_PER_PENALTY = 1e-5
 # From weights of 0, a full step overshoots for a category in which the rare outcome is common.
 _COLD_START_REACH = 2.0
 # The next step makes up for what one leaves unsolved, so solving further would waste passes.
@@ -48,7 +50,10 @@ _SURE_LOG_ODDS = 20.0
 _SAFE_WORSENING = 3.0
 _ROWS_PER_PRODUCT = 512
 _MIN_ROWS_PER_TASK = 20_000
+_MIN_PACKED_ROWS_PER_TASK = 150_000
 _MAX_ROWS_TO_REBALANCE_PER_CORE = 500_000
+# The arrays of a batch of examples. ``rows``, ``places`` and ``values`` spell a sparse matrix, the intercept included.
+_ARRAYS = {"signs": np.float64, "weights": np.float64, "rows": np.int32, "places": np.int32, "values": np.float64}
 # The place, beside those of the curvature, under which the other sums travel.
 _ASIDE = -1
 
@@ -100,7 +105,8 @@ def fit_penalised(examples: DataFrame, slots: int, penalty: float) -> np.ndarray
         return None
     start, ridge = np.append(math.log(yes / no), np.zeros(slots)), Curvature.identity(slots, penalty)
     prior, settled_gain = ridge.moved(1 + np.arange(slots), 1 + slots), _SETTLED_GAIN_PER_PENALTY * penalty
-    return newton_steps(start, _spread(examples, rows), settled_gain, prior, _COLD_START_REACH).parameters
+    spread = _spread(examples, rows, _MIN_PACKED_ROWS_PER_TASK)
+    return newton_steps(start, spread, settled_gain, prior, _COLD_START_REACH).parameters
 
 
 def newton_steps(
@@ -113,6 +119,7 @@ def newton_steps(
     ``reach``, as long as it still leads downhill then.
     """
     prior = prior or Curvature.identity(len(start), 0.0)
+    examples = _packed(examples) if len(start) > CORE_SIZE else examples
     core = busiest_parameters(examples, len(start))
     best, step, lowest, forecast, stretch = start, np.zeros_like(start), np.inf, np.inf, 1
 
@@ -147,7 +154,7 @@ def derivatives(parameters: np.ndarray, examples: DataFrame, core: np.ndarray) -
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, gradient, diagonal, names = 0.0, np.zeros(size), np.zeros(size), ["row", "column", "value"]
-        for batch in map(read, batches):
+        for batch in read(batches):
             against = batch.signs * batch.times(parameters)
             miss = np.exp(-np.logaddexp(0, -against))
             bends = batch.weights * miss * (1 - miss)
@@ -183,10 +190,10 @@ def curvature_times(parameters: np.ndarray, direction: np.ndarray, examples: Dat
 
 
 def busiest_parameters(examples: DataFrame, size: int) -> np.ndarray:
-    """A mask of the at most ``CORE_SIZE`` parameters that the most examples use."""
+    """A mask of all parameters if they are few, and else of the ``WIDE_CORE_SIZE`` that the most examples use."""
     if size <= CORE_SIZE:
         return np.ones(size, bool)
-    return largest(_summed(examples, size, lambda uses, batch: np.add.at(uses, batch.places, 1.0)), CORE_SIZE)
+    return largest(_summed(examples, size, lambda uses, batch: np.add.at(uses, batch.places, 1.0)), WIDE_CORE_SIZE)
 
 
 def _newton_step(
@@ -229,7 +236,7 @@ def _summed(examples: DataFrame, size: int, add: Callable) -> np.ndarray:
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for batch in map(read, batches):
+        for batch in read(batches):
             add(total, batch)
         yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
 
@@ -246,7 +253,7 @@ def _safe_share(parameters: np.ndarray, step: np.ndarray, examples: DataFrame) -
     read = _batch_reader()
 
     def worst_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(read, batches):
+        for batch in read(batches):
             room = np.maximum(-batch.signs * batch.times(parameters) - _SURE_LOG_ODDS, 0) + _SAFE_WORSENING
             yield pa.record_batch({"excess": [(batch.signs * batch.times(step) / room).max()]})
 
@@ -254,30 +261,51 @@ def _safe_share(parameters: np.ndarray, step: np.ndarray, examples: DataFrame) -
     return 1 / max(1.0, worst or 0.0)
 
 
+def _packed(examples: DataFrame) -> DataFrame:
+    """Store each batch's arrays as one row, which makes the many passes of a wide fit cheap."""
+    read = _batch_reader()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            yield pa.record_batch({name: [vars(batch)[name].astype(kind).tobytes()] for name, kind in _ARRAYS.items()})
+
+    return materialize(_unwrapped(examples).mapInArrow(pack, ", ".join(f"{name} binary" for name in _ARRAYS)))
+
+
 def _unwrapped(examples: DataFrame) -> DataFrame:
+    if examples.columns == list(_ARRAYS):
+        return examples
     is_plain = isinstance(examples.schema["features"].dataType, StructType)
     vector, sign = F.col("features") if is_plain else F.unwrap_udt("features"), (1 - 2 * F.col("label")).cast("double")
     parts = examples.select(sign, "weight", vector["indices"], vector["values"])
     return parts.toDF("sign", "weight", "slots", "values")
 
 
-def _batch_reader() -> type:
+def _batch_reader() -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
     """Defined in here so that it travels with the tasks, and executors need no copy of the library."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator["Batch"]:
+        for batch in batches:
+            if batch.schema.names != list(_ARRAYS):
+                yield from_vectors(batch)
+                continue
+            for row in range(len(batch)):
+                yield Batch(*(np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _ARRAYS.items()))
+
+    def from_vectors(batch: pa.RecordBatch) -> "Batch":
+        values, lengths = batch["values"].flatten().to_numpy(), batch["values"].value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(batch)), lengths)
+        # A dense vector lists no slots, since its values are in slot order.
+        slots = np.arange(len(values)) - (np.cumsum(lengths) - lengths)[rows]
+        slots[batch["slots"].is_valid().to_numpy(zero_copy_only=False)[rows]] = batch["slots"].flatten().to_numpy()
+        rows, slots, values = rows[values != 0], slots[values != 0], values[values != 0]
+        starts = np.searchsorted(rows, np.arange(len(batch)))
+        rows, places = np.insert(rows, starts, np.arange(len(batch))), np.insert(slots + 1, starts, 0)
+        return Batch(batch["sign"].to_numpy(), batch["weight"].to_numpy(), rows, places, np.insert(values, starts, 1.0))
+
     class Batch:
-        """Examples as ``signs``, ``weights``, and the ``rows``, ``places`` and ``values`` of a sparse matrix."""
-
-        def __init__(self, batch: pa.RecordBatch):
-            values, lengths = batch["values"].flatten().to_numpy(), batch["values"].value_lengths().to_numpy()
-            rows = np.repeat(np.arange(len(batch)), lengths)
-            # A dense vector lists no slots, since its values are in slot order.
-            slots = np.arange(len(values)) - (np.cumsum(lengths) - lengths)[rows]
-            slots[batch["slots"].is_valid().to_numpy(zero_copy_only=False)[rows]] = batch["slots"].flatten().to_numpy()
-            rows, slots, values = rows[values != 0], slots[values != 0], values[values != 0]
-            starts = np.searchsorted(rows, np.arange(len(batch)))
-            self.rows, self.places = np.insert(rows, starts, np.arange(len(batch))), np.insert(slots + 1, starts, 0)
-            self.values = np.insert(values, starts, 1.0)
-            self.signs, self.weights = batch["sign"].to_numpy(), batch["weight"].to_numpy()
+        def __init__(self, *arrays: np.ndarray):
+            self.signs, self.weights, self.rows, self.places, self.values = arrays
 
         def times(self, vector: np.ndarray) -> np.ndarray:
             return np.bincount(self.rows, self.values * vector[self.places])
@@ -291,19 +319,19 @@ def _batch_reader() -> type:
             for first in range(0, len(factors), _ROWS_PER_PRODUCT):
                 run_factors = factors[first : first + _ROWS_PER_PRODUCT]
                 run = slice(*np.searchsorted(rows, [first, first + _ROWS_PER_PRODUCT]))
-                used, columns = np.unique(places[run], return_inverse=True)
+                used, columns = np.unique(places[run].astype(np.int64), return_inverse=True)
                 matrix = np.zeros((len(run_factors), len(used)))
                 matrix[rows[run] - first, columns] = values[run]
                 product = (matrix.T * run_factors) @ matrix
                 left, right = np.nonzero(product)
                 yield used[left], used[right], product[left, right]
 
-    return Batch
+    return read
 
 
-def _spread(examples: DataFrame, rows: int) -> DataFrame:
+def _spread(examples: DataFrame, rows: int, rows_per_task: int = _MIN_ROWS_PER_TASK) -> DataFrame:
     """Gather a modest table in as many tasks as repay their start. A large one is left where it lies."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     if rows > cores * _MAX_ROWS_TO_REBALANCE_PER_CORE:
         return examples
-    return examples.coalesce(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    return examples.coalesce(min(cores, math.ceil(rows / rows_per_task)))

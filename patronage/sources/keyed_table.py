@@ -90,7 +90,8 @@ class KeyedTable:
         """
         versions, key = self._live_versions(), self._orders[name][0]
         indexed = [version for version in versions if zone_index.exists(version, name)]
-        if not (indexed and arrivals.can_list(key)):
+        worthwhile = sum(self._size(version, name) for version in indexed) / zone_index.MIN_BYTES_PER_KEY
+        if not (indexed and arrivals.can_list(key, worthwhile)):
             return read_together(versions, name)
         found = zone_index.read_zones(indexed, name, arrivals.rows, key)
         others = [version for version in versions if version not in indexed]

@@ -18,8 +18,9 @@ from patronage.sources.versions import Version, read_together
 
 ZONE_ROWS = 1024
 WRITE_OPTIONS = {"parquet.page.row.count.limit": str(ZONE_ROWS)}
-# A smaller table is read faster than its index.
+# A table that is smaller than this, in all or per key that is looked for, is read faster than its index.
 MIN_INDEXED_BYTES = 512 * 1024
+MIN_BYTES_PER_KEY = 1024
 # The scan is given at most this many ranges of keys. Beyond that, neighbouring ones are joined.
 MAX_RANGES = 64
 

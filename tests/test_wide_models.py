@@ -55,7 +55,6 @@ def backfitted(rows: pd.DataFrame, columns, is_training: np.ndarray, penalty: fl
 
 
 def test_two_wide_columns_send_the_driver_no_more_than_their_slots(spark, monkeypatch):
-    monkeypatch.setattr(likelihood, "CORE_SIZE", 16)
     generator, features, count = np.random.default_rng(1), FeatureSet((), ("shop", "agent")), 60_000
     shops, agents = generator.integers(0, 500, (2, count))
     labels = (generator.logistic(size=count) < np.sin(shops) + np.cos(agents) / 2).astype(int)
@@ -63,7 +62,7 @@ def test_two_wide_columns_send_the_driver_no_more_than_their_slots(spark, monkey
     examples = spark.createDataFrame(rows)
     with rows_collected(spark, monkeypatch) as sizes:
         model = fit_response(examples, features)
-    assert max(sizes) <= 2 * 1001 + 16**2 < len(rows.drop_duplicates(["shop", "agent"])) / 20
+    assert max(sizes) <= 2 * 1001 + likelihood.WIDE_CORE_SIZE**2 < len(rows.drop_duplicates(["shop", "agent"])) / 20
     found = model.score(examples).orderBy("row").toPandas().probability
     assert np.abs(found - backfitted(rows, features.categories, np.ones(count), 0)).max() < 1e-4
 
