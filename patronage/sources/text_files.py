@@ -16,11 +16,12 @@ _BLOCK = ["file_path", "block_start"]
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of a folder of text files, or of a ``.parquet`` table in which they were landed.
 
-    A file is named by its path within the folder. It is read where it lies, and no id depends on how it is split.
+    Subfolders count, and a file is named by its path within the folder. It is read where it lies, and no id depends on
+    how it is split.
     """
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(source)
-    text = _with_origin(spark.read.schema(_TEXT_SCHEMA).text(source, lineSep="\n"))
+    text = _with_origin(spark.read.schema(_TEXT_SCHEMA).text(source, lineSep="\n", recursiveFileLookup=True))
     return number_lines(text, filesystem.folder_depth(spark, source))
 
 
