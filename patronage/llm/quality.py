@@ -2,12 +2,14 @@
 
 Each word is taken twice: in lower case, and as its shape, such as ``Aa,`` or ``A!``, marked where the word repeats
 the one before. Shapes let the model recognise junk whose words it has never seen. A feature's value is the root of
-its share of the text's n-grams, so no text's vector is longer than 1 and length alone condemns none.
+its share of the text's n-grams, so no text's vector is longer than 1 and length alone condemns none. The intercept is
+held at the log odds of the labels, so a text that gives no evidence either way gets their base rate.
 
 Every task runs the updates over its own shard of the examples, and the shards' states are averaged after each epoch
 (iterative parameter mixing, McDonald et al. 2010). No example reaches the driver.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,10 +23,8 @@ from patronage.llm import arrays
 from patronage.llm.tables import labelled_sample
 
 THRESHOLD = 0.7
-# The slot that every text has, with value 1, and whose weight is therefore the intercept.
-BIAS = 0
-# Shares are taken of this many n-grams more than a text has, so that a word or two are weak evidence.
-SMOOTHING = 20
+# Every text is padded with so many n-grams, whose slot has the value 0, so that a word or two are weak evidence.
+PADDING, PADDING_COUNT = 0, 20
 
 
 class SparseRows(NamedTuple):
@@ -52,7 +52,7 @@ class NgramHasher:
         spellings, owners = words.hashes(), np.repeat(np.arange(len(texts)), words.per_text)
         is_echo = np.zeros(len(owners), bool)
         is_echo[1:] = (spellings[1:] == spellings[:-1]) & (owners[1:] == owners[:-1])
-        cells = [np.arange(len(texts)) << self.bits | BIAS]
+        cells = [np.arange(len(texts)) << self.bits | PADDING] * PADDING_COUNT
         for tokens in (spellings, ~_shape_hashes(codes) + is_echo):
             grams = tokens
             for reach in range(self.order):
@@ -62,8 +62,7 @@ class NgramHasher:
                 grams = arrays.mix(grams[:-1]) + tokens[reach + 1 :]
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         rows, slots = cells >> self.bits, cells & (self.size - 1)
-        totals = np.bincount(rows, counts * (slots != BIAS), len(texts)) + SMOOTHING
-        values = np.where(slots == BIAS, 1.0, np.sqrt(counts / totals[rows]))
+        values = np.sqrt(counts / np.bincount(rows, counts)[rows]) * (slots != PADDING)
         return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), slots, values)
 
 
@@ -84,13 +83,13 @@ class Ftrl:
         z, n = state
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray) -> None:
+    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray, intercept: float) -> None:
         """Update ``state`` with one row after another."""
         for start, stop, label in zip(rows.starts[:-1], rows.starts[1:], labels, strict=True):
             slots, values = rows.slots[start:stop], rows.values[start:stop]
             z, n = own = state.take(slots, axis=1)
             weights = self.weights(own)
-            gradient = (arrays.sigmoid(weights @ values) - label) * values
+            gradient = (arrays.sigmoid(intercept + weights @ values) - label) * values
             grown = n + gradient * gradient
             state[0, slots] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
             state[1, slots] = grown
@@ -100,10 +99,12 @@ class Ftrl:
 class QualityModel:
     hasher: NgramHasher
     weights: np.ndarray
+    intercept: float
 
     def score(self, texts: pa.Array) -> pa.DoubleArray:
         rows = self.hasher.encode(texts)
-        return pa.array(arrays.sigmoid(np.add.reduceat(self.weights[rows.slots] * rows.values, rows.starts[:-1])))
+        products = np.add.reduceat(self.weights[rows.slots] * rows.values, rows.starts[:-1])
+        return pa.array(arrays.sigmoid(self.intercept + products))
 
 
 def fit_quality_model(
@@ -121,16 +122,17 @@ def fit_quality_model(
     does not depend on how the tables are partitioned. Without examples it scores every text 0.5.
     """
     sample = labelled_sample(documents, labels, "quality", max_examples, examples_per_shard)
-    state = np.zeros((2, hasher.size))
+    size, good = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    state, intercept = np.zeros((2, hasher.size)), math.log((good + 1) / (size - good + 1))
     for _ in range(epochs):
-        state = state + _mean_change(sample, state, hasher, ftrl)
-    return QualityModel(hasher, ftrl.weights(state).astype(np.float32))
+        state = state + _mean_change(sample, state, intercept, hasher, ftrl)
+    return QualityModel(hasher, ftrl.weights(state).astype(np.float32), intercept)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Every row with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up), replacing columns of those names.
 
-    Only ``text`` is read, all of it however long. Null and empty texts get the score of the intercept. Repeated rows
+    Only ``text`` is read, all of it however long. Null and empty texts get the labels' base rate. Repeated rows
     are scored alike, and an empty table stays empty.
     """
     scored = documents.withColumn("score", _score(model))
@@ -146,7 +148,7 @@ def _score(model: QualityModel) -> Column:
     return arrays.text_function(model.score, "double")("text")
 
 
-def _mean_change(sample: DataFrame, start: np.ndarray, hasher: NgramHasher, ftrl: Ftrl) -> np.ndarray:
+def _mean_change(sample: DataFrame, start: np.ndarray, intercept: float, hasher: NgramHasher, ftrl: Ftrl) -> np.ndarray:
     """What one epoch adds to the state ``start``, averaged over the shards by their numbers of examples."""
 
     def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +156,10 @@ def _mean_change(sample: DataFrame, start: np.ndarray, hasher: NgramHasher, ftrl
         for batch in batches:
             examples += len(batch)
             for run in arrays.slices(batch["text"]):
-                ftrl.learn(state, hasher.encode(batch["text"][run]), batch["label"][run].to_numpy())
-        slots = np.union1d(np.flatnonzero(state[1] != start[1]), [BIAS])
+                ftrl.learn(state, hasher.encode(batch["text"][run]), batch["label"][run].to_numpy(), intercept)
+        slots = np.union1d(np.flatnonzero(state[1] != start[1]), [PADDING])
         z, n = examples * (state - start)[:, slots]
-        yield pa.record_batch({"slot": slots, "z": z, "n": n, "examples": examples * (slots == BIAS)})
+        yield pa.record_batch({"slot": slots, "z": z, "n": n, "examples": examples * (slots == PADDING)})
 
     changes = sample.mapInArrow(run_shard, "slot long, z double, n double, examples long")
     summed = changes.groupBy("slot").sum("z", "n", "examples").toArrow()

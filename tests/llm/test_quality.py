@@ -29,12 +29,12 @@ def examples(spark):
     return table.drop("quality"), table.drop("text")
 
 
-def scalar_ftrl(state: dict, rows: list[tuple[dict, float]], rule: Ftrl) -> dict:
+def scalar_ftrl(state: dict, rows: list[tuple[dict, float]], rule: Ftrl, intercept: float) -> dict:
     """The published algorithm, one slot at a time. A state maps slots to (z, n)."""
     state = dict(state)
     for features, label in rows:
         weights = {slot: scalar_weight(*state.get(slot, (0, 0)), rule) for slot in features}
-        chance = 1 / (1 + math.exp(-sum(weights[slot] * value for slot, value in features.items())))
+        chance = 1 / (1 + math.exp(-intercept - sum(weights[slot] * value for slot, value in features.items())))
         for slot, value in features.items():
             (z, n), gradient = state.get(slot, (0, 0)), (chance - label) * value
             sigma = (math.sqrt(n + gradient**2) - math.sqrt(n)) / rule.alpha
@@ -65,7 +65,7 @@ def test_held_out_documents_are_judged_rightly(spark, folder, junk_found):
 
 @pytest.mark.parametrize("per_shard", [1000, 70])
 def test_weights_are_those_of_scalar_updates_averaged_over_shards(examples, per_shard):
-    hasher, rule, state = NgramHasher(bits=10), Ftrl(), {}
+    hasher, rule, state, intercept = NgramHasher(bits=10), Ftrl(), {}, math.log(241 / 61)
     sample = labelled_sample(*examples, "quality", 1000, per_shard).withColumn("shard", F.spark_partition_id())
     shards = [
         [(features_of(row.text, hasher), row.label) for row in rows.itertuples()]
@@ -73,14 +73,14 @@ def test_weights_are_those_of_scalar_updates_averaged_over_shards(examples, per_
     ]
     assert len(shards) == math.ceil(300 / per_shard)
     for _ in range(2):
-        ends = [(scalar_ftrl(state, rows, rule), len(rows) / 300) for rows in shards]
+        ends = [(scalar_ftrl(state, rows, rule, intercept), len(rows) / 300) for rows in shards]
         state = {slot: sum(share * np.array(end.get(slot, (0, 0))) for end, share in ends) for slot in range(1024)}
     expected = [scalar_weight(*state[slot], rule) for slot in range(1024)]
     documents, labels = (table.repartition(3) for table in examples)
     model = quality.fit_quality_model(documents, labels, examples_per_shard=per_shard, epochs=2, hasher=hasher)
     assert model.weights == pytest.approx(expected, abs=1e-6)
     assert 0 in expected
-    logit = sum(expected[slot] * value for slot, value in features_of(junk(1001), hasher).items())
+    logit = intercept + sum(expected[slot] * value for slot, value in features_of(junk(1001), hasher).items())
     assert model.score(pa.array([junk(1001)]))[0].as_py() == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)
 
 
@@ -94,8 +94,8 @@ def test_features_are_the_shares_of_word_and_shape_ngrams():
         for start in range(len(view) - size + 1)
     )
     found = features_of("The the\ncat,  the CAT, 42!!", NgramHasher(order=3, bits=30))
-    assert found.pop(quality.BIAS) == 1
-    shares = sorted(count / (grams.total() + quality.SMOOTHING) for count in grams.values())
+    assert found.pop(quality.PADDING) == 0
+    shares = sorted(count / (grams.total() + quality.PADDING_COUNT) for count in grams.values())
     assert sorted(found.values()) == pytest.approx(np.sqrt(shares))
 
 
