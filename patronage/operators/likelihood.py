@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 MAX_STEPS = 200
 # With up to this many parameters the driver gets the whole curvature, and with more only a smaller block of it.
 CORE_SIZE = 256
-WIDE_CORE_SIZE = 24
+WIDE_CORE_SIZE = 128
 # Stands in for the infinite log odds that are most likely when only one outcome occurs.
 CERTAIN_LOG_ODDS = 30.0
 

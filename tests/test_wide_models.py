@@ -55,6 +55,7 @@ def backfitted(rows: pd.DataFrame, columns, is_training: np.ndarray, penalty: fl
 
 
 def test_two_wide_columns_send_the_driver_no_more_than_their_slots(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "WIDE_CORE_SIZE", 24)
     generator, features, count = np.random.default_rng(1), FeatureSet((), ("shop", "agent")), 60_000
     shops, agents = generator.integers(0, 500, (2, count))
     labels = (generator.logistic(size=count) < np.sin(shops) + np.cos(agents) / 2).astype(int)
