@@ -2,7 +2,8 @@
 
 Each run of a job writes its Parquet tables to a new version folder, and then names that folder in
 ``_committed``. Readers follow those names. A rerun therefore adds no rows to what they see, a run
-that stops half way is invisible, and nothing is ever overwritten. One job writes a folder at a time.
+that stops half way is invisible, and nothing is ever overwritten. A run that another has overtaken
+is refused its commit. That is a check and no lock, so two jobs must not commit in the same instant.
 
 Commits are numbered without gaps, so the latest is found by bisection and none of this lists the history.
 
@@ -26,6 +27,10 @@ from pyspark.sql.types import StructType
 from patronage.sources import filesystem
 
 
+class Overtaken(RuntimeError):
+    """Another job committed to a folder while this one was writing to it."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The tables that one run wrote."""
@@ -84,12 +89,14 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, label: str = "run") -> Iterator[Version]:
-        """A version to write to. It is committed if the block ends without an error."""
+        """A version to write to. It is committed if the block ends without an error, unless it is ``Overtaken``."""
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"A label is made of letters, digits, '_' and '-', not {label!r}")
         number = self.count() + 1
         name = f"{number:06d}.{uuid.uuid4().hex[:8]}.{label}"
         yield self._version(name)
+        if rival := self.committed(number):
+            raise Overtaken(f"{rival.path} was committed in the meantime; run the job again")
         filesystem.write_text(self.spark, f"{self.path}/_labels/{label}/{name}", "")
         filesystem.write_text(self.spark, f"{self.path}/_committed/{number:06d}/{name}", "")
 
