@@ -31,11 +31,11 @@ _PART_BITS = 4 * ZONE_ROWS
 
 def build(version: Version, name: str, key: str) -> None:
     """Index the table ``name`` of ``version`` by ``key``."""
-    parts = (F.substring(F.bitmap_construct_agg(bit), 1, _PART_BITS // 8) for bit in _bits(F.col(key)))
+    parts = (F.substring(F.bitmap_construct_agg(bit), 1, _PART_BITS // 8) for bit in _bits(F.col("key")))
     zone = F.expr(f"_metadata.row_index DIV {ZONE_ROWS}").alias("zone")
-    placed = version.read(name).select(key, "_metadata.file_name", zone)
+    placed = version.read(name).select(F.col(key).alias("key"), "_metadata.file_name", zone)
     zones = placed.groupBy("file_name", "zone").agg(
-        F.min(key).alias("lowest"), F.max(key).alias("highest"), F.concat(*parts).alias("filter")
+        F.min("key").alias("lowest"), F.max("key").alias("highest"), F.concat(*parts).alias("filter")
     )
     version.write(_index_name(name), zones.where("lowest IS NOT NULL").withColumn("run", F.lit(version.number)))
 
