@@ -12,9 +12,9 @@ from patronage.jobs import loading
 from patronage.jobs.baskets import mine_baskets
 from patronage.jobs.campaign_response import model_contact_files
 from patronage.jobs.country_report import DEFAULT_TABLE, report_countries
-from patronage.jobs.intake import take_in_invoice_files
+from patronage.jobs.intake import IntakeLedger, take_in_invoice_files
 from patronage.jobs.outcome_profile import profile_outcomes
-from patronage.jobs.promotion import retrain_and_promote
+from patronage.jobs.promotion import Safeguards, retrain_and_promote
 from patronage.jobs.return_risk import model_return_risk
 from patronage.jobs.returns import net_out_returns
 from patronage.jobs.segmentation import segment_invoice_files
@@ -92,6 +92,15 @@ def _intake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return take_in_invoice_files(spark, options.input, options.output).files
 
 
+def _ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a folder's new invoice files, skipping those whose content any earlier run has loaded."""
+    ledger = IntakeLedger(spark, options.output)
+    if options.delivery:
+        return ledger.take_in(read_lines(spark, options.input), options.delivery)
+    ledger.follow(options.input, options.every).awaitTermination()
+    return ledger.files()
+
+
 def _baskets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find which articles of a data folder's invoices are bought together."""
     limits = (options.min_baskets, options.min_share, options.min_confidence)
@@ -114,7 +123,8 @@ def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Retrain the campaign model with a data folder's new calls, and publish it if it does better."""
     names = ("campaign_contacts", "contact_feed", "contact_outcomes")
     tables = (read_table(spark, options.data, name) for name in names)
-    return retrain_and_promote(*tables, options.output, seed=options.seed).metrics
+    safeguards = Safeguards(options.margin, options.harm)
+    return retrain_and_promote(*tables, options.output, seed=options.seed, safeguards=safeguards).metrics
 
 
 def _respond(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -194,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     infer.add_argument("--separator", default=";")
     infer.add_argument("--output", help="a folder for the typed records and the broken lines")
     command("intake", _intake, "input", "output")
+    ledger = command("ledger", _ledger, "input", "output").add_mutually_exclusive_group()
+    ledger.add_argument("--delivery", help="take the whole folder in under this label, instead of watching it")
     mining = command("baskets", _baskets, "data", "output")
     mining.add_argument("--min-baskets", type=int, default=baskets.MIN_BASKETS)
     mining.add_argument("--min-share", type=float, default=baskets.MIN_SHARE)
@@ -201,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     command("returns", _returns, "data", "output")
     return_risk = command("return-risk", _return_risk, "data", "output")
     promote = command("promote", _promote, "data", "output")
+    promote.add_argument("--margin", type=float, default=0.0, help="standard errors that the gain has to exceed")
+    promote.add_argument("--harm", type=float, help="standard errors that no category may lose")
     command("run", _run, "data", modules=PLAN_MODULES).add_argument("--output", help="a folder for the result")
     command("merge", _merge, "data", "output", modules=["upkeep"])
     stream = command("stream", _stream, "data", "output", modules=["streams"])
@@ -214,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for dated in (segment, audit):
         dated.add_argument("--date-order", choices=list(DATE_ORDERS.values()), default="dmy")
-    for streaming in (stream, watch, learn_segments, learn_response):
+    for streaming in (stream, watch, ledger, learn_segments, learn_response):
         streaming.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of ending")
     commands.add_parser("list", help="List the ready-made analyses.")
     return parser

@@ -6,15 +6,18 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.values import total_money
-from patronage.operators.file_contents import originals
+from patronage.operators.file_contents import Contents, originals
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, with_amounts
-from patronage.operators.joins import lookup_join
-from patronage.sources import exports
+from patronage.operators.joins import Arrivals, lookup_join
+from patronage.sources import exports, filesystem
 from patronage.sources.exports import INVOICE_EXPORT
-from patronage.sources.text_files import read_lines
-from patronage.sources.versions import VersionedFolder
+from patronage.sources.keyed_table import KeyedTable
+from patronage.sources.text_files import number_lines, read_lines, watch_folder
+from patronage.sources.versions import Version, VersionedFolder
+from patronage.streaming import sinks
 from patronage.workspace import concurrently
 
 logger = logging.getLogger(__name__)
@@ -39,24 +42,119 @@ def take_in_invoice_files(
     zero bytes is not listed.
     """
     lines = read_lines(spark, input_folder)
-    files = originals(lines).withColumn("loaded", F.col("file_name") == F.col("original"))
-    fresh = lookup_join(lines, files.where("NOT loaded").select("file_name"), ["file_name"], "left_anti")
-    split = exports.split_lines(fresh, INVOICE_EXPORT).where("field_count IS NOT NULL")
+    files = _with_verdicts(originals(lines))
+    fresh = _loaded_lines(lines, files)
     with VersionedFolder(spark, output_folder).new_version() as version:
         records, _ = concurrently(
             spark,
             [
-                lambda: version.write("records", split.select("line_id", "file_name", *INVOICE_EXPORT.columns)),
+                lambda: version.write("records", _records(fresh)),
                 lambda: version.write("quarantine", exports.broken_lines(fresh, INVOICE_EXPORT)),
             ],
         )
-        # A skipped file has the figures of its original, so it is never parsed.
-        totals = with_amounts(records).groupBy(F.col("file_name").alias("original")).agg(
-            F.count("*").alias("records"), total_money(F.when(rules.is_sale(), F.col("amount"))).alias("spend")
-        )
-        counted = files.join(totals, "original", "left").fillna(0, ["records", "spend"])
-        listed = version.write("files", counted.select(*files.columns, "records", "spend"))
+        listed = version.write("files", _with_totals(files, _totals(records, rules)))
         skipped = version.write("skipped", listed.where("NOT loaded").drop("loaded"))
         count, spend = skipped.agg(F.count("*"), total_money("spend")).first()
     logger.info("%d files skipped, which would have added a spend of %s", count, spend)
     return IntakeRun(listed, records, skipped, spend)
+
+
+class IntakeLedger:
+    """The invoice files of delivery after delivery, each content loaded once however much later it is sent again.
+
+    A content's original is in the earliest delivery that has it, and is the first by name there. Names count for
+    nothing else, so a name may come again with another content. A delivery is looked up by its fingerprints, and only
+    the stored files that share one are compared with it, line by line. The lines of loaded files are kept for that.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: InvoiceRules = DEFAULT_RULES):
+        self.spark, self.folder, self.rules = spark, folder, rules
+        logs = dict.fromkeys(("lines", "records", "quarantine"), ("file_name", "line_id"))
+        self.table = KeyedTable(spark, sinks.table_folder(folder), "files", ["fingerprint", "file_name"], logs)
+
+    def take_in(self, lines: DataFrame, delivery: str) -> DataFrame:
+        """Load what is new in numbered ``lines``, all or nothing, and return their rows of ``files``.
+
+        ``delivery`` is a label of letters, digits, ``_`` and ``-``. One that was taken in before is not read again.
+        """
+        if not (version := self.table.folder.find(delivery)):
+            with self.table.folder.new_version(delivery) as version:
+                # Stored names begin with their delivery, so they are unique and sort in order of arrival.
+                name = F.concat(F.lit(f"{version.number:010d}/{delivery}/"), "file_name")
+                self._load(version, lines.withColumn("file_name", name))
+            self.table.compact_if_due()
+        return _listing(self.table.changed_in(version))
+
+    def follow(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """Take in files as they arrive in ``inbox``, each batch of them as one delivery."""
+        depth = filesystem.folder_depth(self.spark, inbox)
+
+        def take_in_batch(text: DataFrame, label: str) -> None:
+            self.take_in(number_lines(text, depth), label)
+
+        return sinks.for_each_batch(watch_folder(self.spark, inbox), take_in_batch, self.folder, every)
+
+    def files(self) -> DataFrame:
+        """Per ``delivery`` and ``file_name``: its original, whether it was ``loaded``, its records and its spend."""
+        return _listing(self.table.read())
+
+    def records(self) -> DataFrame:
+        """The records of all loaded files. A ``line_id`` is unique within its ``delivery``."""
+        return _split_name(self.table.log("records"), "file_name", "delivery")
+
+    def quarantine(self) -> DataFrame:
+        """The broken lines of all loaded files."""
+        return _split_name(self.table.log("quarantine"), "file_name", "delivery")
+
+    def _load(self, version: Version, lines: DataFrame) -> None:
+        contents, known_totals = Contents.of(lines), None
+        delivered = Arrivals(contents.fingerprints())
+        if version.number > 1:
+            known = Arrivals(delivered.matching(self.table.near(delivered, "files").where("loaded"), ["fingerprint"]))
+            contents += Contents.of(known.matching(self.table.near(known, "lines"), ["file_name"]))
+            known_totals = known.rows.select("original", "records", "spend")
+        files = _with_verdicts(delivered.rows.join(contents.originals(), "file_name"))
+        fresh = self.table.append(version, "lines", _loaded_lines(lines.select(*exports.LINE_COLUMNS), files))
+        records, _ = concurrently(
+            self.spark,
+            [
+                lambda: self.table.append(version, "records", _records(fresh)),
+                lambda: self.table.append(version, "quarantine", exports.broken_lines(fresh, INVOICE_EXPORT)),
+            ],
+        )
+        totals = _totals(records, self.rules)
+        self.table.write(version, _with_totals(files, totals if known_totals is None else totals.union(known_totals)))
+
+
+def _with_verdicts(files: DataFrame) -> DataFrame:
+    return files.withColumn("loaded", F.col("file_name") == F.col("original"))
+
+
+def _loaded_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup_join(lines, files.where("NOT loaded").select("file_name"), ["file_name"], "left_anti")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    split = exports.split_lines(lines, INVOICE_EXPORT).where("field_count IS NOT NULL")
+    return split.select("line_id", "file_name", *INVOICE_EXPORT.columns)
+
+
+def _totals(records: DataFrame, rules: InvoiceRules) -> DataFrame:
+    return with_amounts(records).groupBy(F.col("file_name").alias("original")).agg(
+        F.count("*").alias("records"), total_money(F.when(rules.is_sale(), F.col("amount"))).alias("spend")
+    )
+
+
+def _with_totals(files: DataFrame, totals: DataFrame) -> DataFrame:
+    """A skipped file has the figures of its original, so it is never parsed."""
+    return lookup_join(files, totals, ["original"], "left").fillna(0, ["records", "spend"])
+
+
+def _split_name(rows: DataFrame, name: str, delivery: str) -> DataFrame:
+    parts = F.split(name, "/", 3)
+    return rows.withColumns({delivery: parts[1], name: parts[2]})
+
+
+def _listing(stored: DataFrame) -> DataFrame:
+    named = _split_name(_split_name(stored, "file_name", "delivery"), "original", "original_delivery")
+    return named.select("delivery", "file_name", "original_delivery", "original", "loaded", "records", "spend")

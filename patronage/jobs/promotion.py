@@ -1,12 +1,13 @@
 """Retraining the campaign model with newly decided calls, and publishing it only if it does better."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.operators import evaluation
+from patronage.operators.comparison import paired_errors, paired_errors_by_category
 from patronage.operators.contacts import distinct_calls, latest_decisions
 from patronage.operators.features import CAMPAIGN_FEATURES, FeatureSet
 from patronage.operators.logistic import fit_response
@@ -20,12 +21,41 @@ from patronage.workspace import concurrently, materialize
 logger = logging.getLogger(__name__)
 
 CURRENT, CANDIDATE = "current", "candidate"
+_PROBABILITIES = (f"{CURRENT}_probability", f"{CANDIDATE}_probability")
+
+
+@dataclass(frozen=True)
+class Safeguards:
+    """What a candidate has to show beyond a lower error, in standard errors of its gain. By default, nothing.
+
+    Its gain over all calls has to exceed ``margin``. With ``harm``, no category of at least ``min_contacts`` calls may
+    lose more than that. Many categories are tested at once, so a ``harm`` below 3 often refuses a model by chance.
+    """
+
+    margin: float = 0.0
+    harm: float | None = None
+    min_contacts: int = 30
+
+    def __post_init__(self):
+        if self.margin < 0 or (self.harm or 0) < 0 or self.min_contacts < 2:
+            raise ValueError(f"Bounds cannot be negative, and a standard error takes two calls: {self}")
+
+    def is_convincing(self, overall: Row) -> bool:
+        if overall.contacts < (self.min_contacts if self.margin else 1):
+            return False
+        return overall.gain > self.margin * (overall.standard_error or 0)
+
+    def is_harmed(self) -> Column:
+        if self.harm is None:
+            return F.lit(False)
+        return (F.col("contacts") >= self.min_contacts) & (F.col("gain") < -self.harm * F.col("standard_error"))
 
 
 @dataclass(frozen=True)
 class PromotionRun:
     scored: DataFrame
     metrics: DataFrame
+    categories: DataFrame
     unscorable_calls: int
     promoted: bool
 
@@ -37,16 +67,19 @@ def retrain_and_promote(
     registry_folder: str,
     features: FeatureSet = CAMPAIGN_FEATURES,
     seed: int = DEFAULT_SEED,
+    safeguards: Safeguards = Safeguards(),
 ) -> PromotionRun:
     """Publish a candidate if its mean squared error on held-out new calls is strictly below the current model's.
 
     New calls are the decided ones of ``feed`` that ``contacts`` lacks. A quarter of them are held out by the hash of
     their id, so under one seed no run ever trains on them. The candidate learns from ``contacts`` and the other new
     calls. The current model is the published one; an empty ``ModelRegistry`` first gets a fit on ``contacts`` alone.
+    ``safeguards`` can refuse a gain that may be chance, or that some category of clients pays for.
 
-    Commits one version with ``current.json`` and ``candidate.json``, the ``scored`` calls, both models' ``metrics``
-    and ``decision.json``. Held-out calls with a category that the current model lacks are counted, and not compared.
-    A run that stops before its commit changes nothing for those who use the published model.
+    Commits one version with ``current.json`` and ``candidate.json``, the ``scored`` calls, both models' ``metrics``,
+    the gain overall (``evidence.json``) and in each of the ``categories``, and ``decision.json``. Held-out calls with a
+    category that the current model lacks are counted, and not compared. A run that stops before its commit changes
+    nothing for those who use the published model.
     """
     spark, columns = contacts.sparkSession, ["contact_id", "label", *features.columns]
     registry = ModelRegistry(spark, registry_folder)
@@ -61,22 +94,31 @@ def retrain_and_promote(
             lambda: registry.published() or _publish_first(registry, history, features),
         ],
     )
-    release, current = registry.published(), registry.model()
-    # Two fits on the same rows differ only by rounding, which is no reason to replace a model.
-    models = {CURRENT: current, CANDIDATE: current if trained_on == release.trained_on else fitted}
-    held_out, is_scorable = calls.where("is_test"), current.layout.is_covered()
     with registry.folder.new_version("comparison") as version:
+        release, current = registry.published(), registry.model()
+        # Two fits on the same rows differ only by rounding, which is no reason to replace a model.
+        models = {CURRENT: current, CANDIDATE: current if trained_on == release.trained_on else fitted}
+        held_out, is_scorable = calls.where("is_test"), current.layout.is_covered()
         registry.save(version, CURRENT, current, release.trained_on)
         challenger = registry.save(version, CANDIDATE, models[CANDIDATE], trained_on)
-        scored = version.write("scored", _scored_by_each(held_out.where(is_scorable), models))
-        metrics = version.write("metrics", _metrics(scored))
-        figures, unscorable = {row.model: row for row in metrics.collect()}, held_out.where(~is_scorable).count()
-        before, after = figures[CURRENT], figures[CANDIDATE]
-        promoted = before.contacts > 0 and after.squared_error < before.squared_error
+        both = _scored_by_each(held_out.where(is_scorable), models)
+        scored = version.write("scored", both.select("contact_id", "label", *_PROBABILITIES, *features.categories))
+        gains = paired_errors_by_category(scored, CURRENT, CANDIDATE, features.categories)
+        metrics, categories, overall, unscorable = concurrently(
+            spark,
+            [
+                lambda: version.write("metrics", _metrics(scored)),
+                lambda: version.write("categories", gains.withColumn("harmed", safeguards.is_harmed())),
+                paired_errors(scored, CURRENT, CANDIDATE).first,
+                held_out.where(~is_scorable).count,
+            ],
+        )
+        promoted = safeguards.is_convincing(overall) and categories.where("harmed").isEmpty()
+        version.write_json("evidence", overall.asDict() | asdict(safeguards))
         version.write_json("decision", {"promoted": promoted, "unscorable_calls": unscorable})
         registry.point(version, challenger if promoted else release)
-    logger.info("%s against %s; %d calls unscorable; promoted: %s", after, before, unscorable, promoted)
-    return PromotionRun(scored, metrics, unscorable, promoted)
+    logger.info("%s; %s; %d calls unscorable; promoted: %s", metrics.collect(), overall, unscorable, promoted)
+    return PromotionRun(scored.drop(*features.categories), metrics, categories, unscorable, promoted)
 
 
 def _new_calls(contacts: DataFrame, feed: DataFrame, outcomes: DataFrame, features: FeatureSet) -> DataFrame:
@@ -97,7 +139,7 @@ def _fingerprint(examples: DataFrame) -> str:
 def _scored_by_each(calls: DataFrame, models: dict[str, ResponseModel]) -> DataFrame:
     for name, model in models.items():
         calls = model.score(calls).withColumnRenamed("probability", f"{name}_probability")
-    return calls.select("contact_id", "label", *(f"{name}_probability" for name in models))
+    return calls
 
 
 def _metrics(scored: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ are digested where they lie and then combined, and it makes no difference where
 are then compared line by line, so no result rests on a hash.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import lookup_join, summary_join
 from patronage.workspace import materialize
 
 BLOCK_LINES = 2**16
@@ -19,20 +22,43 @@ _MODULUS, _BASE = 2**31 - 1, 48271
 _BLOCK = ["file_name", "block"]
 
 
-def originals(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Each ``file_name`` of numbered ``lines`` with its ``original``: the first name among the files of its content.
+@dataclass(frozen=True)
+class Contents:
+    """The ``lines`` of some files, cut into blocks, and the stored digests of those ``blocks``."""
+
+    lines: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, block_lines: int = BLOCK_LINES) -> Self:
+        """A task holds at most ``block_lines`` of a file's numbered ``lines`` at a time, which affects no result."""
+        block = F.expr(f"line_no DIV {block_lines:d}").alias("block")
+        blocked = lines.select("file_name", "line_no", "line_text", block)
+        return cls(blocked, materialize(_digest_blocks(blocked)))
+
+    def __add__(self, other: Self) -> Self:
+        """The files of both, which must have no name in common."""
+        return type(self)(self.lines.union(other.lines), self.blocks.union(other.blocks))
 
-    A task holds at most ``block_lines`` lines of a file at a time, which does not affect the result.
-    """
-    blocked = lines.select("file_name", "line_no", "line_text", F.expr(f"line_no DIV {block_lines:d}").alias("block"))
-    blocks = materialize(_digest_blocks(blocked))
-    files = _group_by(_digest_files(blocks), "lines", "digest", "checksum")
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = blocks.select(*_BLOCK, "lines", (F.sum("lines").over(earlier) - F.col("lines")).alias("before"))
-    suspects = offsets.join(files.where("alike > 1"), "file_name", "left_semi")
-    position = F.col("before") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
-    compared = lookup_join(blocked.where("line_no != 1"), suspects, _BLOCK, row_count="lines")
-    return _confirmed(files, compared.select("file_name", position.alias("position"), "line_text")).drop("alike")
+    def fingerprints(self) -> DataFrame:
+        """Each ``file_name`` with a ``fingerprint`` that all files of its content have, and hardly any other."""
+        fingerprint = F.xxhash64("lines", "digest", "checksum").alias("fingerprint")
+        return _digest_files(self.blocks).select("file_name", fingerprint)
+
+    def originals(self) -> DataFrame:
+        """Each ``file_name`` with its ``original``: the first name among the files of its content."""
+        files = _group_by(self.fingerprints(), "fingerprint")
+        earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+        offsets = self.blocks.select(*_BLOCK, "lines", (F.sum("lines").over(earlier) - F.col("lines")).alias("before"))
+        suspects = offsets.join(files.where("alike > 1"), "file_name", "left_semi")
+        position = F.col("before") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
+        compared = lookup_join(self.lines.where("line_no != 1"), suspects, _BLOCK, row_count="lines")
+        return _confirmed(files, compared.select("file_name", position.alias("position"), "line_text")).drop("alike")
+
+
+def originals(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``Contents.originals`` for one table of numbered lines."""
+    return Contents.of(lines, block_lines).originals()
 
 
 def _line_hash() -> Column:
@@ -72,9 +98,9 @@ def _in_a_row(stretches: Column) -> Column:
 
 def _group_by(files: DataFrame, *marks: str) -> DataFrame:
     """Each file with the first of the files that agree with it in ``marks``, and how many are ``alike``."""
-    group = Window.partitionBy(*marks)
-    first, count = F.min("file_name").over(group), F.count("*").over(group)
-    return materialize(files.select("file_name", first.alias("original"), count.alias("alike")))
+    groups = files.groupBy(*marks).agg(F.min("file_name").alias("first"), F.count("*").alias("count"))
+    grouped = summary_join(files, groups, marks).select("file_name", "first", "count")
+    return materialize(grouped.toDF("file_name", "original", "alike"))
 
 
 def _confirmed(files: DataFrame, lines: DataFrame) -> DataFrame:

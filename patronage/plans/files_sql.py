@@ -48,14 +48,16 @@ FROM {_INVOICE_LINES}
 GROUP BY file_name
 """
 
+INVOICE_FILE_CONTENTS = f"""
+SELECT file_name, list(line_text ORDER BY line_no) FILTER (line_no != 1) AS content, count(fields) AS records,
+       coalesce(sum({AMOUNT}) FILTER ({IS_SALE}), 0) AS spend
+FROM {_INVOICE_LINES}
+GROUP BY file_name
+"""
+
 INVOICE_FILE_ORIGINALS = f"""
 SELECT file_name, min(file_name) OVER (PARTITION BY content) AS original, file_name = original AS loaded, records, spend
-FROM (
-    SELECT file_name, list(line_text ORDER BY line_no) FILTER (line_no != 1) AS content, count(fields) AS records,
-           coalesce(sum({AMOUNT}) FILTER ({IS_SALE}), 0) AS spend
-    FROM {_INVOICE_LINES}
-    GROUP BY file_name
-)
+FROM ({INVOICE_FILE_CONTENTS})
 """
 
 FIRST_COUNTRIES_BY_NAME = f"""

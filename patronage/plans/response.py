@@ -6,7 +6,7 @@ Where an analysis takes a ``folder``, it commits its test figures there as ``met
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.jobs.promotion import retrain_and_promote
+from patronage.jobs.promotion import PromotionRun, Safeguards, retrain_and_promote
 from patronage.operators import evaluation, response, sampling, vectors
 from patronage.operators.contacts import SUBSCRIPTION
 from patronage.operators.features import CAMPAIGN_FEATURES, CLIENT_FEATURES, PRE_CALL_FEATURES, FeatureSet
@@ -19,6 +19,7 @@ from patronage.sources.versions import VersionedFolder
 from patronage.workspace import materialize, scratch_path
 
 LONG_CALL_SECONDS = 750
+CAUTIOUS = Safeguards(margin=2.0, harm=3.0)
 
 _SCORE_COLUMNS = ("contact_id", "is_test", "label", "probability", "prediction")
 
@@ -116,11 +117,16 @@ def model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_model_promotion_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Held-out new calls under the current and a retrained campaign model, and whether the latter was published."""
-    tables = (read_table(spark, data_dir, name) for name in ("campaign_contacts", "contact_feed", "contact_outcomes"))
-    run = retrain_and_promote(*tables, folder or scratch_path(spark, "model-registry"))
+    run = _promotion(spark, data_dir, folder, Safeguards())
     return run.scored.withColumn("promoted", F.lit(run.promoted))
 
 
+def guarded_promotion_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What retraining gains for each category of new calls; the model is published only on a sure and harmless gain."""
+    run = _promotion(spark, data_dir, folder, CAUTIOUS)
+    return run.categories.withColumn("promoted", F.lit(run.promoted))
+
+
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yardstick for the models: the confusion matrix of the rule that long calls subscribe."""
     examples = SUBSCRIPTION.examples(read_table(spark, data_dir, "campaign_contacts"))
@@ -151,3 +157,8 @@ def _scored(
 ) -> DataFrame:
     examples = response.stored_split(read_table(spark, data_dir, "campaign_contacts"), features, "contact_id")
     return response.train_and_score(examples, features, balanced)
+
+
+def _promotion(spark: SparkSession, data_dir: str, folder: str | None, safeguards: Safeguards) -> PromotionRun:
+    tables = (read_table(spark, data_dir, name) for name in ("campaign_contacts", "contact_feed", "contact_outcomes"))
+    return retrain_and_promote(*tables, folder or scratch_path(spark, "model-registry"), safeguards=safeguards)

@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from patronage import cli
 from patronage.jobs import loading
-from patronage.jobs.intake import take_in_invoice_files
+from patronage.jobs.intake import IntakeLedger, take_in_invoice_files
 from patronage.operators import file_contents
 from patronage.plans import files, files_sql
+from patronage.sources import keyed_table, zone_index
 from patronage.sources.exports import INVOICE_EXPORT
 from patronage.sources.versions import VersionedFolder
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.test_upkeep import stopped_before_commit
 
 
 def numbered(contents: dict[str, dict[int, str]]) -> list[dict]:
@@ -81,6 +84,63 @@ def test_a_folder_is_loaded_once_by_content_also_on_a_rerun(spark, tmp_path):
     assert (run.files.count(), stored.read("quarantine").count(), run.skipped_spend) == (8, 2, 2.5)
 
 
+def sales(spark, quantities: dict[str, list[int]]):
+    """Files with a header, and one sale at a price of 1 for each of their ``quantities``."""
+    texts = {name: ["header", *(f"1,S,,{units},,1,A,X" for units in own)] for name, own in quantities.items()}
+    return made_up.frame(spark, "invoice_files", numbered({n: dict(enumerate(own, 1)) for n, own in texts.items()}))
+
+
+def test_a_crowd_of_equal_files_is_grouped_without_broadcasts(spark, no_broadcast):
+    crowd = {f"copy {number:02d}": [1, 2] for number in range(45)}
+    found = file_contents.originals(sales(spark, crowd | {"other": [2, 1]}))
+    assert_rows(found, [*((name, "copy 00") for name in crowd), ("other", "other")])
+
+
+def test_the_ledger_knows_a_content_across_stops_replays_and_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 1)
+    monkeypatch.setattr(keyed_table, "runs_to_merge", len)
+    monkeypatch.setattr(zone_index, "MIN_INDEXED_BYTES", 0)
+    monkeypatch.setattr(zone_index, "MIN_BYTES_PER_KEY", 1)
+    ledger, june = IntakeLedger(spark, str(tmp_path)), sales(spark, {"a": [1, 2], "m": [2, 1], "x/y": [2, 1]})
+    ledger.take_in(sales(spark, {"m": [1, 2], "none": []}), "may")
+    with stopped_before_commit(monkeypatch):
+        ledger.take_in(sales(spark, {"lost": [7]}), "june")
+    assert ledger.take_in(june, "june").count() == ledger.take_in(june, "june").count() == 3
+    assert ledger.table.folder.latest().label == keyed_table.COMPACTED
+    ledger.take_in(sales(spark, {"m": [1, 2], "blank": [], "new": [7]}), "july")
+    expected = [
+        ("may", "m", "may", "m", True, 2, 3),
+        ("may", "none", "may", "none", True, 0, 0),
+        ("june", "a", "may", "m", False, 2, 3),
+        ("june", "m", "june", "m", True, 2, 3),
+        ("june", "x/y", "june", "m", False, 2, 3),
+        ("july", "m", "may", "m", False, 2, 3),
+        ("july", "blank", "may", "none", False, 0, 0),
+        ("july", "new", "july", "new", True, 1, 7),
+    ]
+    assert_rows(ledger.files(), expected)
+    loaded = [("may", "m", 2), ("june", "m", 2), ("july", "new", 1)]
+    assert_rows(ledger.records().groupBy("delivery", "file_name").count(), loaded)
+
+
+def test_the_ledger_loads_a_file_whose_digest_collides_with_a_stored_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_contents, "_line_hash", lambda: F.lit(7).cast("bigint"))
+    ledger = IntakeLedger(spark, str(tmp_path))
+    ledger.take_in(sales(spark, {"z": [1, 2]}), "first")
+    found = ledger.take_in(sales(spark, {"a": [1, 3], "b": [1, 2]}), "second")
+    assert_rows(found.select("file_name", "original", "loaded", "spend"), [("a", "a", True, 4), ("b", "z", False, 3)])
+
+
+def test_a_watched_folder_skips_what_an_earlier_run_has_loaded(spark, tmp_path):
+    body = b'\n1,S,,2,,1.25,A,X\nbro"ken\n'
+    for arrival in ({"sent.csv": b"header" + body}, {"again.csv": b"other" + body.replace(b"\n", b"\r\n")}):
+        cli.main(["ledger", deliver(tmp_path / "in", arrival), str(tmp_path / "out")])
+    ledger = IntakeLedger(spark, str(tmp_path / "out"))
+    assert_rows(ledger.files().where("NOT loaded"), [("batch-1", "again.csv", "batch-0", "sent.csv", False, 1, 2.5)])
+    assert_rows(ledger.records().select("file_name", "quantity"), [("sent.csv", "2")])
+    assert_rows(ledger.quarantine().select("delivery", "file_name", "line_no"), [("batch-0", "sent.csv", 3)])
+
+
 def test_one_odd_field_decides_the_stored_type_of_its_column(spark, tmp_path):
     lines = ['1;"2147483647";-3;4;5;x;', '+007;2147483648;" 1.50 ";9223372036854775808;5.;"a""b"', "-2147483648", 'a"b']
     contents = {"a.csv": dict(enumerate(["header", *lines[:2]], 1)), "b.csv": dict(enumerate(lines[2:], 5))}
