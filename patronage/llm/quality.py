@@ -6,13 +6,14 @@ its share of the text's n-grams, so no text's vector is longer than 1 and length
 held at the log odds of the labels, so a text that gives no evidence either way gets their base rate.
 
 Every task runs the updates over its own shard of the examples, and the shards' states are averaged after each epoch
-(iterative parameter mixing, McDonald et al. 2010). No example reaches the driver.
+(iterative parameter mixing, McDonald et al. 2010). No example reaches the driver. The state is all that later updates
+need, so a stored ``QualityLearner`` goes on from new labels without reading the old ones again.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from patronage.llm import arrays
 from patronage.llm.tables import labelled_sample
+from patronage.sources.versions import Version
 
 THRESHOLD = 0.7
+MAX_EXAMPLES, EXAMPLES_PER_SHARD, EPOCHS = 40_000, 5000, 3
 # Every text is padded with so many n-grams, whose slot has the value 0, so that a word or two are weak evidence.
 PADDING, PADDING_COUNT = 0, 20
 
@@ -107,12 +110,66 @@ class QualityModel:
         return pa.array(arrays.sigmoid(self.intercept + products))
 
 
+@dataclass(frozen=True)
+class QualityLearner:
+    """Training so far: the ``state`` of ``ftrl``, how many ``examples`` it has seen, and how many were ``good``."""
+
+    hasher: NgramHasher
+    ftrl: Ftrl
+    state: np.ndarray
+    examples: int = 0
+    good: float = 0.0
+
+    @classmethod
+    def untrained(cls, hasher: NgramHasher = NgramHasher(), ftrl: Ftrl = Ftrl()) -> Self:
+        return cls(hasher, ftrl, np.zeros((2, hasher.size)))
+
+    @property
+    def intercept(self) -> float:
+        return math.log((self.good + 1) / (self.examples - self.good + 1))
+
+    def learn(
+        self,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        examples_per_shard: int = EXAMPLES_PER_SHARD,
+        epochs: int = EPOCHS,
+    ) -> Self:
+        """A learner that has also seen ``labels``, taken as ``fit_quality_model`` takes them. This one is unchanged."""
+        sample = labelled_sample(documents, labels, "quality", max_examples, examples_per_shard)
+        size, good = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+        counted, state = replace(self, examples=self.examples + size, good=self.good + good), self.state
+        for _ in range(epochs):
+            state = state + _mean_change(sample, state, counted.intercept, self.hasher, self.ftrl)
+        return replace(counted, state=state)
+
+    def model(self) -> QualityModel:
+        return QualityModel(self.hasher, self.ftrl.weights(self.state).astype(np.float32), self.intercept)
+
+    def save(self, version: Version) -> None:
+        """Store the slots that were ever updated as the table ``state``, and the rest as ``learner.json``."""
+        slots = np.flatnonzero(self.state.any(axis=0))
+        z, n = self.state[:, slots]
+        version.write("state", version.spark.createDataFrame(pa.table({"slot": slots, "z": z, "n": n})))
+        settings = {"hasher": asdict(self.hasher), "ftrl": asdict(self.ftrl)}
+        version.write_json("learner", settings | {"examples": self.examples, "good": self.good})
+
+    @classmethod
+    def load(cls, version: Version) -> Self:
+        saved = version.read_json("learner")
+        blank = cls.untrained(NgramHasher(**saved["hasher"]), Ftrl(**saved["ftrl"]))
+        slots, z, n = (column.to_numpy() for column in version.read("state").toArrow().columns)
+        blank.state[:, slots] = z, n
+        return replace(blank, examples=saved["examples"], good=saved["good"])
+
+
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = 40_000,
-    examples_per_shard: int = 5000,
-    epochs: int = 3,
+    max_examples: int = MAX_EXAMPLES,
+    examples_per_shard: int = EXAMPLES_PER_SHARD,
+    epochs: int = EPOCHS,
     hasher: NgramHasher = NgramHasher(),
     ftrl: Ftrl = Ftrl(),
 ) -> QualityModel:
@@ -121,12 +178,8 @@ def fit_quality_model(
     Null ids and labels other than 0 and 1 are ignored. Equal texts count once, with the mean of their labels. The model
     does not depend on how the tables are partitioned. Without examples it scores every text 0.5.
     """
-    sample = labelled_sample(documents, labels, "quality", max_examples, examples_per_shard)
-    size, good = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    state, intercept = np.zeros((2, hasher.size)), math.log((good + 1) / (size - good + 1))
-    for _ in range(epochs):
-        state = state + _mean_change(sample, state, intercept, hasher, ftrl)
-    return QualityModel(hasher, ftrl.weights(state).astype(np.float32), intercept)
+    learner = QualityLearner.untrained(hasher, ftrl)
+    return learner.learn(documents, labels, max_examples, examples_per_shard, epochs).model()
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

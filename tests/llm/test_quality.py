@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import quality, queries
-from patronage.llm.quality import Ftrl, NgramHasher
+from patronage.llm.quality import Ftrl, NgramHasher, QualityLearner
 from patronage.llm.tables import is_in_fold, labelled_sample, read_corpus_table
 from patronage.sources.local import local_table
+from patronage.sources.versions import VersionedFolder
 from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
 
@@ -84,6 +85,23 @@ def test_weights_are_those_of_scalar_updates_averaged_over_shards(examples, per_
     assert model.score(pa.array([junk(1001)]))[0].as_py() == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-6)
 
 
+def test_a_stored_learner_goes_on_as_one_unbroken_run_of_scalar_updates(spark, examples, tmp_path):
+    (documents, labels), folder = examples, VersionedFolder(spark, str(tmp_path))
+    hasher, rule, state, seen = NgramHasher(order=3, bits=10), Ftrl(alpha=1.0), {}, []
+    learner = QualityLearner.untrained(hasher, rule)
+    for lot in map(labels.where, ("doc_id < 100", "false", "doc_id >= 100")):
+        with folder.new_version() as version:
+            learner.save(version)
+        learner = QualityLearner.load(folder.latest()).learn(documents, lot, epochs=1)
+        rows = labelled_sample(documents, lot, "quality", 1000, 1000).collect()
+        seen += [row.label for row in rows]
+        intercept = math.log((seen.count(1) + 1) / (seen.count(0) + 1))
+        state = scalar_ftrl(state, [(features_of(row.text, hasher), row.label) for row in rows], rule, intercept)
+    expected = [scalar_weight(*state.get(slot, (0, 0)), rule) for slot in range(1024)]
+    assert learner.model().weights == pytest.approx(expected, abs=1e-6)
+    assert (learner.examples, learner.model().intercept) == (300, pytest.approx(intercept))
+
+
 def test_features_are_the_shares_of_word_and_shape_ngrams():
     words = ["the", "the", "cat,", "the", "cat,", "42!!"]
     shapes = ["Aa", "a again", "a,", "a", "A,", "0!"]
