@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import mix
+from patronage.operators.joins import lookup_join, slots_for
 from patronage.workspace import materialize
 
-# Slots are numbered in about so many runs in all, each by one task, which bounds the table of their offsets.
+# Slots are numbered in about so many runs in all, each by one task. Copies of a very frequent row form further lots.
 NUMBERING_RUNS = 2**17
+_LOT = ["shard", "run", "crowd", "lot"]
 _VACANT = -1
 
 
@@ -66,8 +68,8 @@ def assign_shards(documents: DataFrame, topology: Topology) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, gapless from 0, which replace columns of those names.
 
     Slots follow a hash of the row, which shuffles each shard reproducibly. Rows with the same id, null included,
-    share a shard and get a slot each. No task numbers more than a small part of a shard. A text's length does not
-    affect its shard, and an empty table stays empty.
+    share a shard and get a slot each. No task numbers more than a small part of a shard, even if most rows are
+    identical. A text's length does not affect its shard, and an empty table stays empty.
     """
     shards = len({place.shard for racks in topology.values() for rack in racks.values() for place in rack})
     original = F.struct(*(documents[f"`{name}`"] for name in documents.columns))
@@ -75,11 +77,12 @@ def assign_shards(documents: DataFrame, topology: Topology) -> DataFrame:
     order = F.xxhash64(original.cast("string"))
     run = F.pmod(order, F.lit(max(NUMBERING_RUNS // shards, 1)))
     shard = shard_of(F.col("doc_id"), topology).alias("shard")
-    placed = materialize(documents.select(original.alias("row"), shard, run.alias("run"), order.alias("order")))
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
-    offsets = placed.groupBy("shard", "run").count().select("shard", "run", before.alias("offset"))
-    within = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order")) - 1
-    numbered = placed.withColumn("within", within).join(F.broadcast(offsets), ["shard", "run"])
+    marks = (shard, run.alias("run"), order.alias("order"), F.spark_partition_id().alias("origin"))
+    placed = _with_lots(materialize(documents.select(original.alias("row"), *marks)))
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(*_LOT[1:])) - F.col("count")
+    offsets = placed.groupBy(*_LOT).count().withColumn("offset", before)
+    within = F.row_number().over(Window.partitionBy(*_LOT).orderBy("order")) - 1
+    numbered = lookup_join(placed.withColumn("within", within), offsets, _LOT, row_count="count")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("offset") + F.col("within"))
     return numbered.select(row.alias("row")).select("row.*")
 
@@ -90,6 +93,16 @@ def write_shards(documents: DataFrame, topology: Topology, path: str) -> None:
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _with_lots(placed: DataFrame) -> DataFrame:
+    """Make a ``crowd`` of the copies of each very frequent row, and deal it into lots. Other rows have neither.
+
+    Copies are interchangeable, so it does not show in the result that their lot depends on where they came from.
+    """
+    crowds = placed.groupBy("order").count().withColumn("lots", slots_for(F.col("count"))).where("lots > 1")
+    marks = {"crowd": F.when(F.isnotnull("lots"), F.col("order")), "lot": F.col("origin") % F.col("lots")}
+    return lookup_join(placed, crowds, ["order"], "left", row_count="count").withColumns(marks).drop("origin", "lots")
+
+
 class _Region:
     def __init__(self, name: str, racks: Mapping[str, Sequence[Place]]):
         self.name = name

@@ -71,7 +71,7 @@ def test_shares_follow_weights_and_a_change_stays_in_its_subtrees(spark):
     assert not (moved.light.isin([3, 4, 5]) & moved.heavy.isin([3, 4, 5])).any()
 
 
-def test_slots_are_gapless_and_independent_of_partitioning(spark, tmp_path):
+def test_slots_are_gapless_and_independent_of_partitioning(spark, tmp_path, either_join):
     rows = [*enumerate(corpus.ODD_TEXTS), *[(None, "same")] * 30, *((7, str(n)) for n in range(30))]
     rows += [(n, None) for n in range(100, 400)]
     frame = corpus.documents(spark, rows).withColumns({name: F.lit("clash") for name in ("shard", "row", "run")})
@@ -84,6 +84,16 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(placed.columns), placed.collect())
 
 
+def test_identical_rows_are_numbered_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("patronage.operators.joins.ROWS_PER_SLOT", 100)
+    with_lots, dealt = sharding._with_lots, []
+    monkeypatch.setattr(sharding, "_with_lots", lambda placed: dealt.append(with_lots(placed)) or dealt[0])
+    rows = spark.range(0, 1800, 1, 6).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
+    slots = sharding.assign_shards(rows, regular_topology(1)).select("slot")
+    assert_rows(slots, [(slot,) for slot in range(1800)])
+    assert dealt[0].groupBy(*sharding._LOT).count().agg(F.max("count")).first()[0] == 100
+
+
 def test_the_report_describes_every_document(spark, small_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()}
     report = queries.document_shards(spark, small_dir)
