@@ -5,6 +5,7 @@ them, to the hosts that link there (Anti-TrustRank, Krishnan and Raj 2006). Both
 that a full seed starts with 1 whatever the size of the graph.
 """
 
+import functools
 import math
 import string
 from collections.abc import Sequence
@@ -14,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup_join, slots_for, summary_join
-from patronage.workspace import materialize
+from patronage.workspace import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
+# After so many hops their increments are added up, which bounds both the stored tables and the plan of their sum.
+HOPS_PER_SUM = 16
+
+_NODE = ["trusts", "host"]
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
 
@@ -77,37 +82,60 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     A host passes ``damping`` of what it receives on to its neighbours in equal parts. Only the latest increments
     travel, until all further hops together could add at most ``tolerance`` in each direction. No score is short by more
     than that, however many seeds there are; these must be finite. The edges of a host with very many are dealt over
-    slots once, and its share is sent to each slot.
+    slots, and its share is sent to each slot. The edges are partitioned and sorted once; a hop shuffles and stores
+    nothing but increments.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0")
+    edges, hubs = _dealt_edges(links)
+    kinds = F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("trusts", "moving")
+    sown = seeds.select("host", kinds).where(F.col("moving") > 0).withColumn("moving", F.col("moving").cast("double"))
+    moving = _summed([lookup_join(sown, hubs, _NODE, "left")])
+    increments = [moving]
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a checkpoint, a cache keeps its partitioning. What a lost executor held is rebuilt from the stored edges.
+    with cached(edges.repartition(partitions, *_NODE, "slot").sortWithinPartitions(*_NODE, "slot")) as graph:
+        while _still_to_come(moving, damping) > tolerance:
+            if len(increments) > HOPS_PER_SUM:
+                increments = [_summed(increments)]
+            moving = _summed([_hop(moving, graph, damping)])
+            increments.append(moving)
+    sides = {"trust": F.col("trusts"), "distrust": ~F.col("trusts")}
+    totals = [F.sum(F.col("moving") * side.cast("int")).alias(name) for name, side in sides.items()]
+    return functools.reduce(DataFrame.unionByName, increments).groupBy("host").agg(*totals)
+
+
+def _dealt_edges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links in both directions, and the ``slots`` of the hosts that have several.
+
+    An edge has its ``slot``, its host's ``count`` of edges, and the ``slots`` of its ``receiver``, null for one.
+    """
     both_ways = F.array(
         F.struct(F.lit(True).alias("trusts"), F.col("source").alias("host"), F.col("target").alias("receiver")),
         F.struct(F.lit(False).alias("trusts"), F.col("target").alias("host"), F.col("source").alias("receiver")),
     )
     edges = materialize(links.select(F.inline(both_ways)))
-    degrees, slots = materialize(edges.groupBy("trusts", "host").count()), slots_for(F.col("count"))
-    sized = summary_join(edges, degrees, ["trusts", "host"])
-    dealt = materialize(sized.withColumn("slot", F.pmod(F.xxhash64("receiver"), slots)).drop("count"))
-    kinds = F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("trusts", "moving")
-    sown = seeds.select("host", kinds).where(F.col("moving") > 0).groupBy("trusts", "host")
-    state = materialize(sown.agg(F.sum("moving").cast("double").alias("moving")).withColumn("score", F.col("moving")))
-    while _still_to_come(state, damping) > tolerance:
-        senders = state.where(F.col("moving") > 0).join(degrees, ["trusts", "host"])
-        sent = senders.withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1)))
-        share = (damping * F.col("moving") / F.col("count")).alias("moving")
-        received = sent.join(dealt, ["trusts", "host", "slot"]).select("trusts", F.col("receiver").alias("host"), share)
-        merged = state.withColumn("moving", F.lit(0.0)).unionByName(received.withColumn("score", F.col("moving")))
-        sums = [F.sum(name).alias(name) for name in ("moving", "score")]
-        state = materialize(merged.groupBy("trusts", "host").agg(*sums))
-    sides = {"trust": F.col("trusts"), "distrust": ~F.col("trusts")}
-    totals = [F.sum(F.col("score") * side.cast("int")).alias(name) for name, side in sides.items()]
-    return state.groupBy("host").agg(*totals)
+    degrees, slots = materialize(edges.groupBy(*_NODE).count()), slots_for(F.col("count"))
+    hubs = materialize(degrees.select(*_NODE, slots.alias("slots")).where("slots > 1"))
+    dealt = summary_join(edges, degrees, _NODE).withColumn("slot", F.pmod(F.xxhash64("receiver"), slots))
+    return lookup_join(dealt, hubs.withColumnRenamed("host", "receiver"), ["trusts", "receiver"], "left"), hubs
+
+
+def _hop(moving: DataFrame, graph: DataFrame, damping: float) -> DataFrame:
+    sent = moving.select(*_NODE, "moving", F.expr("explode(sequence(0, coalesce(slots, 1) - 1)) AS slot"))
+    share = (damping * F.col("moving") / F.col("count")).alias("moving")
+    received = sent.join(graph.hint("merge"), [*_NODE, "slot"])
+    return received.select("trusts", F.col("receiver").alias("host"), "slots", share)
+
+
+def _summed(increments: Sequence[DataFrame]) -> DataFrame:
+    together = functools.reduce(DataFrame.unionByName, increments)
+    return materialize(together.groupBy(*_NODE, "slots").agg(F.sum("moving").alias("moving")))
 
 
-def _still_to_come(state: DataFrame, damping: float) -> float:
+def _still_to_come(moving: DataFrame, damping: float) -> float:
     """The most that further hops can add in either direction: a geometric series, all of which may reach one host."""
-    under_way = [amount for _, amount in state.groupBy("trusts").agg(F.sum("moving")).collect()]
+    under_way = [amount for _, amount in moving.groupBy("trusts").agg(F.sum("moving")).collect()]
     if not all(map(math.isfinite, under_way)):
         raise ValueError("The seeds' trust and distrust must be finite")
     return max(under_way, default=0.0) * damping / (1 - damping)

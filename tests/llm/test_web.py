@@ -118,6 +118,31 @@ def test_a_hub_whose_edges_are_dealt_over_slots_reaches_each_neighbour_once(spar
     assert_rows(scores, [("portal", 1.0, 0.25), ("spam", 0.25, 1.0), *((leaf, 0.01, 0.01) for leaf in leaves)])
 
 
+def test_a_hub_that_is_reached_later_passes_its_share_to_all_its_slots(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(url_filter, "HOPS_PER_SUM", 1)
+    leaves = [f"leaf{number}" for number in range(50)]
+    links = local_table(spark, [("seed", "hub"), *(("hub", leaf) for leaf in leaves)], "source string, target string")
+    scores = url_filter.propagate(links, local_table(spark, [("seed", 1.0, 0.0)], SEED_SCHEMA), damping=0.5)
+    assert_rows(scores.drop("distrust"), [("seed", 1.0), ("hub", 0.5), *((leaf, 0.005) for leaf in leaves)])
+
+
+def test_a_hop_stores_only_increments_and_leaves_the_edges_where_they_are(spark, monkeypatch):
+    hop, hops = url_filter._hop, []
+
+    def watched(moving, graph, damping):
+        received = hop(moving, graph, damping)
+        received.collect()
+        plan = received._jdf.queryExecution().executedPlan().toString()
+        hops.append((moving.count(), plan.split("InMemoryTableScan")[0].count("Exchange")))
+        return received
+
+    monkeypatch.setattr(url_filter, "_hop", watched)
+    links = local_table(spark, list(zip("abc", "bcd", strict=True)), "source string, target string")
+    seeds = local_table(spark, [(host, 1.0, 0.0) for host in ("a", *map(str, range(99)))], SEED_SCHEMA)
+    url_filter.propagate(links, seeds)
+    assert hops[:3] == [(100, 1), (1, 1), (1, 1)]
+
+
 def test_archives_hold_each_payload_once_and_give_all_back(spark, tmp_path, either_join):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     htmls = [*corpus.ODD_TEXTS, tricky] * 2 + ["crowd"] * 45
