@@ -28,7 +28,7 @@ RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "WARC-Page-ID"
 HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-# An archive is written and read whole by one task, which is what its size must allow for.
+# An archive is written whole by one task, which is what its size must allow for.
 ARCHIVE_BYTES = 32 * 1024**2
 
 _RECORD_FIELDS = {
@@ -46,6 +46,8 @@ _RECORD_FIELDS = {
     "raw": ("binary", pa.binary()),
 }
 _RECORDS_PER_BATCH = 500
+# Every record begins so. Cutting there thus leaves no piece longer than a record, whatever the payloads hold.
+_RECORD_START = b"WARC/"
 
 
 def page_captures(pages: DataFrame, captured_at: datetime | None = None) -> DataFrame:
@@ -69,7 +71,9 @@ def write_archives(captures: DataFrame, path: str, min_revisit_bytes: int = 0, m
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """All records of the archives under ``path``, plain or gzipped and each below 2 GB.
+    """All records of the archives under ``path``, plain or gzipped.
+
+    A ``.gz`` archive of any size passes through its task in pieces. Any other is read whole, and has to be below 2 GB.
 
     A response's ``payload_digest`` (SHA-1) and size are computed from the bytes read. ``digests`` lists all that a
     payload is known by, as ``algorithm:BASE32``. Any other record also comes whole, as ``raw``. A truncated archive, or
@@ -78,15 +82,19 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({name: kind for name, (_, kind) in _RECORD_FIELDS.items()})
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"], strict=True):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                unpacked = gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
-                records = _parse(io.BufferedReader(unpacked, 2**17), name.as_py(), payloads)
-                for group in itertools.batched(records, _RECORDS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(list(group), schema)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+        pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["content"], strict=True))
+        for name, own in itertools.groupby(pieces, key=lambda piece: piece[0]):
+            stream = io.BufferedReader(_Rejoined(content.as_py() for _, content in own), 2**17)
+            if stream.peek(2)[:2] == b"\x1f\x8b":
+                stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**17)
+            for group in itertools.batched(_parse(stream, name, payloads), _RECORDS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(group), schema)
+
+    # Spark never splits a gzip file, so its pieces reach one task, in order.
+    is_gzip, origin = F.col("_metadata.file_name").endswith(".gz"), F.col("_metadata.file_path").alias("path")
+    cut = spark.read.schema("content string").text(path, lineSep=_RECORD_START.decode()).where(is_gzip)
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzip)
+    files = whole.select(origin, "content").union(cut.select(origin, F.col("content").cast("binary")))
     return files.mapInArrow(parse, ", ".join(f"{name} {kind}" for name, (kind, _) in _RECORD_FIELDS.items()))
 
 
@@ -216,11 +224,26 @@ def _base32(sha1: Column) -> Column:
     return F.translate(F.concat(*groups), digits, string.ascii_uppercase + "234567")
 
 
+class _Rejoined(io.RawIOBase):
+    """The bytes of an archive that was cut into ``pieces`` at ``_RECORD_START``."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_RECORD_START + piece)
+        return count
+
+
 def _parse(stream: BinaryIO, archive: str, payloads: bool) -> Iterator[dict]:
     for line in stream:
         if not line.strip():
             continue
-        if not line.startswith(b"WARC/"):
+        if not line.startswith(_RECORD_START):
             raise ValueError(f"{archive} has {line[:40]!r} where a record should begin")
         head = list(itertools.takewhile(lambda text: text.rstrip(b"\r\n"), stream))
         fields = _read_fields(head)

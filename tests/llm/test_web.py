@@ -197,6 +197,30 @@ def test_foreign_archives_are_rewritten_without_repeats(spark, tmp_path):
     assert all(row.record_id == f"<urn:{row.url}>" for row in records.collect())
 
 
+def test_a_gzipped_archive_is_read_in_pieces_whatever_its_payloads_hold(spark, tmp_path):
+    generator, limit = random.Random(3), "spark.sql.sources.binaryFile.maxLength"
+    scraps = [b"WARC/", b"WARC", b"W", b"WAR", b"/", b"\r\n", b"\xff\x00", b"\xef\xbb\xbf"]
+    payloads = {str(n): b"".join(generator.choices(scraps, k=generator.choice([0, 3, 40_000]))) for n in range(60)}
+    records = [foreign_record("response", url, payload, payload) for url, payload in payloads.items()]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(r) + gzip.compress(b"") for r in records))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "unmarked").write_bytes(gzip.compress(foreign_record("response", "u", b"x", b"x")))
+    spark.conf.set(limit, 10_000)
+    try:
+        found = rows_of(warc.read_archives(spark, str(tmp_path)).select("url", "payload"))
+    finally:
+        spark.conf.unset(limit)
+    assert sorted(found) == sorted([*payloads.items(), *payloads.items(), ("u", b"x")])
+
+
+def test_a_gzipped_archive_that_breaks_off_fails(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    member = gzip.compress(foreign_record("response", "a", b"whole", b"whole"))
+    (tmp_path / "bad.warc.gz").write_bytes(member + member[:15])
+    with pytest.raises(Exception, match="bad.warc.gz"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_revisits_resolve_under_any_digest_or_by_record_id_alone(spark, tmp_path):
     one, two = hashlib.sha256(b"one"), hashlib.md5(b"two").hexdigest()
     records = [
