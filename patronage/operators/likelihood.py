@@ -49,6 +49,8 @@ _ROUNDING = 1e-13
 _SURE_LOG_ODDS = 20.0
 _SAFE_WORSENING = 3.0
 _ROWS_PER_PRODUCT = 512
+# Rows with at most so many pairs of entries, on average, are multiplied out faster than a dense matrix of them.
+_MAX_LISTED_PAIRS = 25
 _MIN_ROWS_PER_TASK = 20_000
 _MIN_PACKED_ROWS_PER_TASK = 150_000
 _MAX_ROWS_TO_REBALANCE_PER_CORE = 500_000
@@ -314,8 +316,15 @@ def _batch_reader() -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
             np.add.at(total, self.places, factors[self.rows] * self.values**power)
 
         def products(self, core: np.ndarray, factors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-            """Entries of the rows' outer products within ``core``, from a small dense matrix per run of rows."""
+            """Entries of the rows' outer products within ``core``, pair by pair or from a matrix per run of rows."""
             rows, places, values = (part[core[self.places]] for part in (self.rows, self.places, self.values))
+            lengths = np.bincount(rows)
+            if lengths @ lengths <= _MAX_LISTED_PAIRS * len(factors):
+                left = np.repeat(np.arange(len(rows)), lengths[rows])
+                right = np.arange(len(left)) + (np.cumsum(lengths)[rows] - np.cumsum(lengths[rows]))[left]
+                places = places.astype(np.int64)
+                yield places[left], places[right], factors[rows[left]] * values[left] * values[right]
+                return
             for first in range(0, len(factors), _ROWS_PER_PRODUCT):
                 run_factors = factors[first : first + _ROWS_PER_PRODUCT]
                 run = slice(*np.searchsorted(rows, [first, first + _ROWS_PER_PRODUCT]))
