@@ -54,6 +54,19 @@ def backfitted(rows: pd.DataFrame, columns, is_training: np.ndarray, penalty: fl
     return 1 / (1 + np.exp(-log_odds))
 
 
+@pytest.mark.parametrize("filled", [0.15, 0.9], ids=["thin rows", "full rows"])
+def test_the_curvature_is_that_of_the_dense_formula(spark, filled):
+    generator, core = np.random.default_rng(2), np.arange(13) % 4 > 0
+    matrix = generator.normal(size=(700, 12)) * (generator.random((700, 12)) < filled)
+    rows = [(n % 2, 2.0, (np.flatnonzero(row).tolist(), row[row != 0].tolist())) for n, row in enumerate(matrix)]
+    schema = "label int, weight double, features struct<indices: array<int>, values: array<double>>"
+    parameters, design = generator.normal(size=13), np.insert(matrix, 0, 1, axis=1)
+    found = likelihood.derivatives(parameters, spark.createDataFrame(rows, schema).coalesce(1), core).curvature
+    chances = 1 / (1 + np.exp(-design @ parameters))
+    expected = (design.T * 2 * chances * (1 - chances)) @ design * (np.outer(core, core) | np.eye(13, dtype=bool))
+    assert np.array([found @ unit for unit in np.eye(13)]) == pytest.approx(expected)
+
+
 def test_two_wide_columns_send_the_driver_no_more_than_their_slots(spark, monkeypatch):
     monkeypatch.setattr(likelihood, "WIDE_CORE_SIZE", 24)
     generator, features, count = np.random.default_rng(1), FeatureSet((), ("shop", "agent")), 60_000
