@@ -24,8 +24,8 @@ MIN_COUNT = 2
 # How many times as frequent as a word its near word has to be to count as its proper form.
 DOMINANCE = 10
 BUCKET_CAPACITY = 64
-# The edit distance takes time in the square of the length, so longer rests are cut even in small buckets.
-MAX_VERIFIED_LENGTH = 64
+# Spark's edit distance takes time in the square of the length, so longer rests are verified by bisection.
+MAX_LEVENSHTEIN_LENGTH = 64
 
 # The length of the word that gave the chunks, where its unmatched rest starts, and the text around that rest.
 _BUCKET = ["size", "start", "matched"]
@@ -77,7 +77,7 @@ def group_variants(
 def near_pairs(words: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """Each pair of the distinct ``words`` (word, n) that are exactly one edit apart, once, as structs ``a``, ``b``."""
     candidates = candidate_pairs(words, capacity)
-    return candidates.where(F.levenshtein("a_rest", "b_rest", 1) == 1).select("a", "b").distinct()
+    return candidates.where(_is_one_edit_apart(F.col("a_rest"), F.col("b_rest"))).select("a", "b").distinct()
 
 
 def candidate_pairs(words: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -106,6 +106,21 @@ def candidate_pairs(words: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
     return met.where("shift = 1 OR a_rest < b_rest").select("a", "b", "a_rest", "b_rest")
 
 
+def _is_one_edit_apart(short: Column, long: Column) -> Column:
+    """``long`` has as many code points as ``short``, or one more. They have to agree after their first difference."""
+
+    def extend(shared: Column, step: Column) -> Column:
+        agree = (shared + step <= F.length(short)) & long.startswith(F.left(short, shared + step))
+        return F.when(agree, shared + step).otherwise(shared)
+
+    def agree_after(shared: Column) -> Column:
+        tail = F.length(long) - shared - 1
+        return (tail >= 0) & (F.right(short, tail) == F.right(long, tail))
+
+    bisected = F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), extend, agree_after)
+    return F.when(F.length(short) > MAX_LEVENSHTEIN_LENGTH, bisected).otherwise(F.levenshtein(short, long, 1) == 1)
+
+
 def _span() -> Column:
     return F.col("stop") - F.col("start")
 
@@ -125,9 +140,7 @@ def _halved(entries: DataFrame) -> DataFrame:
 
 def _crowded_buckets(entries: DataFrame, capacity: int) -> DataFrame:
     """A bucket whose rest is one character cannot be cut, but then the alphabet bounds it."""
-    buckets = entries.where(_span() > 1).groupBy(*_BUCKET, "stop").count()
-    limit = F.when(_span() > MAX_VERIFIED_LENGTH, 1).otherwise(capacity)
-    return buckets.where(F.col("count") > limit).drop("stop")
+    return entries.where(_span() > 1).groupBy(*_BUCKET).count().where(F.col("count") > capacity)
 
 
 def _with_roots(judged: DataFrame, dominance: float) -> DataFrame:

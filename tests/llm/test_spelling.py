@@ -75,6 +75,21 @@ def test_odd_documents(spark):
     assert_rows(spelling.group_variants(spelling.word_occurrences(rows)), expected)
 
 
+def test_verifying_by_bisection_gives_the_same_pairs(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "MAX_LEVENSHTEIN_LENGTH", -1)
+    generator = random.Random(2)
+    words = {"".join(generator.choices("aé\U0001f600", [4, 2, 1], k=generator.randint(1, 11))) for _ in range(900)}
+    counts = dict.fromkeys(words, 1)
+    assert_rows(spelling.group_variants(occurrences(spark, counts), 1, 1, capacity=10_000), brute_force(counts))
+
+
+def test_runs_of_a_million_equal_letters_meet_only_once_per_chunk(spark):
+    run = "a" * 1_000_000
+    counts = {run: 4, run[1:]: 2, f"{run[:700_000]}é{run[700_001:]}": 2, f"{run[2:]}bb": 2}
+    assert spelling.candidate_pairs(local_table(spark, counts.items(), "word string, n long")).count() <= 2 * 6
+    assert_rows(spelling.group_variants(occurrences(spark, counts), dominance=2), brute_force(counts, dominance=2))
+
+
 def test_forms_that_could_lead_in_a_circle_are_refused(spark):
     with pytest.raises(ValueError, match="more frequent"):
         spelling.group_variants(occurrences(spark, {}), dominance=1)
