@@ -5,8 +5,9 @@ fault, the first that applies: *blank* (only ASCII white space), *duplicate* (it
 *truncated* (it does not end in ``.``, ``!`` or ``?``). ``edit_search`` finds the cheapest repair from the roles'
 initials and the faults alone; the texts stay in the JVM.
 
-No task gathers more than ``piece_rows`` rows of a conversation. A longer one is cut into pieces, each piece is
-searched between all pairs of grammar states, and only those costs meet to choose the states at the cuts.
+No task gathers more than ``piece_rows`` rows of a conversation, nor more text than ``piece_bytes`` and one row. A
+larger one is cut into pieces, each piece is searched between all pairs of grammar states, and only those costs meet to
+choose the states at the cuts.
 """
 
 import functools
@@ -27,17 +28,19 @@ from patronage.llm.tables import with_fields
 from patronage.operators.joins import join_on, lookup_join, summary_join
 from patronage.workspace import materialize
 
-PIECE_ROWS = 512
+PIECE_ROWS, PIECE_BYTES = 512, 8 * 1024**2
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 FIGURES = ("gaps", *FAULTS, "illegal", "cost")
 
 _PIECE = ["conv_id", "piece"]
 
 
-def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), piece_rows: int = PIECE_ROWS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: EditCosts = EditCosts(), piece_rows: int = PIECE_ROWS, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """The repaired ``turns`` (role, text) of each conversation, with its ``FIGURES`` and its ``audit``.
 
-    A conversation of more than ``piece_rows`` rows has several result rows, in order of ``piece``, whose figures add
+    A conversation that is too large for one piece has several result rows, in order of ``piece``, whose figures add
     up; any other has one, which ``is_whole``. ``gaps`` counts missing turn numbers and ``illegal`` the adjacent roles
     that may not follow each other. Of equally cheap repairs, the one whose audit is least in ASCII is made.
 
@@ -46,11 +49,16 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), piece
     """
     texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long"), *texts)
-    oversized = rows.groupBy("conv_id").count().where(F.col("count") > piece_rows)
+    # A piece has ``piece_rows`` places, of which a long text takes up its share.
+    share = F.ceil(F.octet_length("text").cast("long") * piece_rows / piece_bytes)
+    places = F.least(F.greatest(share, F.lit(1)), F.lit(piece_rows))
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("count"), F.sum(places).alias("places"))
+    oversized = materialize(sizes.where(F.col("places") > piece_rows).drop("places"))
     if oversized.isEmpty():
         return _repaired(_whole_conversations(rows), costs)
     short, long = (lookup_join(rows, oversized, ["conv_id"], how, "count") for how in ("left_anti", "left_semi"))
-    return _repaired(_whole_conversations(short).unionByName(_cut_conversations(long, costs, piece_rows)), costs)
+    pieces = _whole_conversations(short).unionByName(_cut_conversations(long, places, costs, piece_rows))
+    return _repaired(pieces, costs)
 
 
 def repaired_turns(repaired: DataFrame) -> DataFrame:
@@ -85,11 +93,13 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     return _pieces(marked).withColumns({"entry": F.lit(START), "goal": F.lit(ENDED), "is_whole": F.lit(True)})
 
 
-def _cut_conversations(rows: DataFrame, costs: EditCosts, piece_rows: int) -> DataFrame:
+def _cut_conversations(rows: DataFrame, places: Column, costs: EditCosts, piece_rows: int) -> DataFrame:
     # The partition that a row came from spreads equal rows over ranges.
     order = ["conv_id", "turn", "role", "text", "origin"]
     ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumns({"place": F.monotonically_increasing_id(), "digest": F.sha2("text", 256)}))
+    spaced = ranged.withColumn("own_place", F.explode(F.sequence(F.lit(1), places)))
+    numbered = spaced.withColumn("place", F.monotonically_increasing_id()).where("own_place = 1").drop("own_place")
+    placed = materialize(numbered.withColumn("digest", F.sha2("text", 256)))
     said = ["conv_id", "role", "digest"]
     firsts = placed.groupBy(*said).agg(F.min("place").alias("first"), F.count("*").alias("count"))
     marks = {"is_repeat": F.col("place") > F.col("first"), "piece": F.expr(f"place DIV {piece_rows:d}")}

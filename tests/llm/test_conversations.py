@@ -133,6 +133,18 @@ def test_cutting_long_conversations_changes_nothing(spark, request, piece_rows,
     assert repaired.agg(F.max(F.regexp_count("audit", F.lit("[DKR]")))).first()[0] == piece_rows
 
 
+def test_a_few_long_texts_are_cut_by_their_bytes(spark):
+    generator = random.Random(5)
+    rows = [(*row[:3], row[3] and row[3] * generator.choice([1, 1, 90, 700])) for row in messy_rows(6, [80, 3, 1, 40])]
+    repaired = conversations.repair_conversations(local_table(spark, rows, SCHEMA), piece_bytes=2000)
+    report, table = brute_force(rows)
+    assert_rows(conversations.repair_report(repaired), report)
+    assert_rows(conversations.repaired_turns(repaired), table)
+    pieces = [texts for (texts,) in rows_of(repaired.select("turns.text"))]
+    assert len(pieces) > 20
+    assert max(len("".join(list(filter(None, texts))[:-1]).encode()) for texts in pieces) <= 2000
+
+
 def test_the_whole_table_is_reported(spark, sample_dir):
     rows = rows_of(read_corpus_table(spark, sample_dir, "conversations"))
     assert_rows(queries.conversation_repairs(spark, sample_dir), brute_force(rows)[0])
