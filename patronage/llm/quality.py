@@ -11,6 +11,7 @@ need, so a stored ``QualityLearner`` goes on from new labels without reading the
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple, Self
@@ -28,6 +29,8 @@ THRESHOLD = 0.7
 MAX_EXAMPLES, EXAMPLES_PER_SHARD, EPOCHS = 40_000, 5000, 3
 # Every text is padded with so many n-grams, whose slot has the value 0, so that a word or two are weak evidence.
 PADDING, PADDING_COUNT = 0, 20
+# A long text is counted so many characters at a time, which bounds a task's memory and changes no count.
+STRETCH_LENGTH = arrays.SLICE_BYTES
 
 
 class SparseRows(NamedTuple):
@@ -50,6 +53,29 @@ class NgramHasher:
         return 1 << self.bits
 
     def encode(self, texts: pa.Array) -> SparseRows:
+        """One row per text of a run from ``arrays.slices``, in which a long text comes alone."""
+        if len(texts) == 1:
+            cells, counts = self._count_in_stretches(texts.cast(pa.large_binary())[0].as_py() or b"")
+        else:
+            cells, counts = np.unique(self._cells(texts), return_counts=True)
+        rows, slots = cells >> self.bits, cells & (self.size - 1)
+        values = np.sqrt(counts / np.bincount(rows, counts)[rows]) * (slots != PADDING)
+        return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), slots, values)
+
+    def _count_in_stretches(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Each stretch is read after the words that lead up to it, whose own n-grams are then taken off again."""
+        counts, lead = np.zeros(self.size, np.int64), ""
+        counts[PADDING] = PADDING_COUNT
+        for stretch in re.finditer(rf"(?s).{{1,{STRETCH_LENGTH}}}\S*", text.decode(errors="replace")):
+            joined = f"{lead} {stretch[0]}"
+            np.add.at(counts, self._cells(pa.array([joined])), 1)
+            np.subtract.at(counts, self._cells(pa.array([lead])), 1)
+            lead = " ".join(joined.rsplit(maxsplit=self.order)[-self.order :])
+        slots = np.flatnonzero(counts)
+        return slots, counts[slots]
+
+    def _cells(self, texts: pa.Array) -> np.ndarray:
+        """For every n-gram, padding included, its text's number followed by the bits of its slot."""
         codes, text_starts = arrays.code_points(texts)
         words = arrays.Words(arrays.translate(codes, _lower_case), text_starts)
         spellings, owners = words.hashes(), np.repeat(np.arange(len(texts)), words.per_text)
@@ -63,10 +89,7 @@ class NgramHasher:
                 slots = 1 + (arrays.mix(grams) % np.uint64(self.size - 1)).view(np.int64)
                 cells.append((rows << self.bits | slots)[rows == owners[: len(rows)]])
                 grams = arrays.mix(grams[:-1]) + tokens[reach + 1 :]
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        rows, slots = cells >> self.bits, cells & (self.size - 1)
-        values = np.sqrt(counts / np.bincount(rows, counts)[rows]) * (slots != PADDING)
-        return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), slots, values)
+        return np.concatenate(cells)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -124,6 +125,29 @@ def test_no_ngram_reaches_from_one_text_into_the_next():
         assert dict(zip(rows.slots[start:stop], rows.values[start:stop], strict=True)) == features_of(text, hasher)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("stretch_length", [1, 7, 100])
+def test_a_text_has_the_same_features_however_it_is_cut(monkeypatch, order, stretch_length):
+    monkeypatch.setattr(quality, "STRETCH_LENGTH", stretch_length)
+    parts = ["so", "So", "so", "Été,", "42!", "\U0001f600", *" \n\x1c\u00a0\u2003", " " * 20]
+    hasher = NgramHasher(order, bits=12)
+    for text in [None, "", " ", "so so so so", "".join(random.Random(order).choices(parts, k=300))]:
+        alone, in_company = hasher.encode(pa.array([text], pa.string())), hasher.encode(pa.array([text, ""]))
+        assert alone.slots.tolist() == in_company.slots[:-1].tolist()
+        assert alone.values.tolist() == in_company.values[:-1].tolist()
+
+
+def test_a_very_long_text_takes_little_more_memory_than_itself():
+    texts = pa.array([" ".join(corpus.words(1, 4000)) * 500])
+    tracemalloc.start()
+    try:
+        NgramHasher().encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     labels = read_corpus_table(spark, small_dir, "labels")
     flipped = F.when(is_in_fold(2, 4), 1 - F.col("quality")).otherwise(F.col("quality"))
