@@ -25,7 +25,7 @@ from patronage.operators.segments import DEFAULT_SEGMENTS
 from patronage.session import build_session
 from patronage.sources import exports
 from patronage.sources.tables import read_table, stream_table
-from patronage.sources.text_files import read_lines
+from patronage.sources.text_files import read_delivery, read_lines
 from patronage.sources.versions import VersionedFolder
 from patronage.streaming.invoices import track_files, tracked_countries
 from patronage.streaming.online_response import OnlineResponse
@@ -96,7 +96,8 @@ def _ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder's new invoice files, skipping those whose content any earlier run has loaded."""
     ledger = IntakeLedger(spark, options.output)
     if options.delivery:
-        return ledger.take_in(read_lines(spark, options.input), options.delivery)
+        lines, names = read_delivery(spark, options.input)
+        return ledger.take_in(lines, options.delivery, names)
     ledger.follow(options.input, options.every).awaitTermination()
     return ledger.files()
 

@@ -15,7 +15,7 @@ from patronage.operators.joins import Arrivals, lookup_join
 from patronage.sources import exports, filesystem
 from patronage.sources.exports import INVOICE_EXPORT
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.text_files import number_lines, read_lines, watch_folder
+from patronage.sources.text_files import number_lines, read_delivery, watch_folder
 from patronage.sources.versions import Version, VersionedFolder
 from patronage.streaming import sinks
 from patronage.workspace import concurrently
@@ -38,11 +38,11 @@ def take_in_invoice_files(
 
     Commits one version of ``output_folder`` with the ``records`` and the ``quarantine`` (broken lines) of the loaded
     files, the list of all ``files``, and that of the ``skipped`` ones. Both lists give a file's ``original``, its
-    number of ``records`` and the ``spend`` on its sales. Files that merely overlap are all loaded, and a file of
-    zero bytes is not listed.
+    number of ``records`` and the ``spend`` on its sales. Files that merely overlap are all loaded. A file of zero
+    bytes, as a failed transfer leaves it, is listed like one that has only a header.
     """
-    lines = read_lines(spark, input_folder)
-    files = _with_verdicts(originals(lines))
+    lines, names = read_delivery(spark, input_folder)
+    files = _with_verdicts(originals(lines, names=names))
     fresh = _loaded_lines(lines, files)
     with VersionedFolder(spark, output_folder).new_version() as version:
         records, _ = concurrently(
@@ -72,16 +72,18 @@ class IntakeLedger:
         logs = dict.fromkeys(("lines", "records", "quarantine"), ("file_name", "line_id"))
         self.table = KeyedTable(spark, sinks.table_folder(folder), "files", ["fingerprint", "file_name"], logs)
 
-    def take_in(self, lines: DataFrame, delivery: str) -> DataFrame:
+    def take_in(self, lines: DataFrame, delivery: str, names: DataFrame | None = None) -> DataFrame:
         """Load what is new in numbered ``lines``, all or nothing, and return their rows of ``files``.
 
         ``delivery`` is a label of letters, digits, ``_`` and ``-``. One that was taken in before is not read again.
+        With the ``names`` from ``read_delivery``, files of zero bytes are listed too.
         """
         if not (version := self.table.folder.find(delivery)):
             with self.table.folder.new_version(delivery) as version:
                 # Stored names begin with their delivery, so they are unique and sort in order of arrival.
                 name = F.concat(F.lit(f"{version.number:010d}/{delivery}/"), "file_name")
-                self._load(version, lines.withColumn("file_name", name))
+                listed = None if names is None else names.withColumn("file_name", name)
+                self._load(version, lines.withColumn("file_name", name), listed)
             self.table.compact_if_due()
         return _listing(self.table.changed_in(version))
 
@@ -106,8 +108,8 @@ class IntakeLedger:
         """The broken lines of all loaded files."""
         return _split_name(self.table.log("quarantine"), "file_name", "delivery")
 
-    def _load(self, version: Version, lines: DataFrame) -> None:
-        contents, known_totals = Contents.of(lines), None
+    def _load(self, version: Version, lines: DataFrame, names: DataFrame | None) -> None:
+        contents, known_totals = Contents.of(lines, names=names), None
         delivered = Arrivals(contents.fingerprints())
         if version.number > 1:
             known = Arrivals(delivered.matching(self.table.near(delivered, "files").where("loaded"), ["fingerprint"]))

@@ -30,8 +30,13 @@ class Contents:
     blocks: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame, block_lines: int = BLOCK_LINES) -> Self:
-        """A task holds at most ``block_lines`` of a file's numbered ``lines`` at a time, which affects no result."""
+    def of(cls, lines: DataFrame, block_lines: int = BLOCK_LINES, names: DataFrame | None = None) -> Self:
+        """A task holds at most ``block_lines`` of a file's numbered ``lines`` at a time, which affects no result.
+
+        A ``file_name`` among ``names`` that has no line is empty, like a file that has only a header.
+        """
+        if names is not None:
+            lines = lines.unionByName(names.select("file_name", F.lit(1).alias("line_no")), allowMissingColumns=True)
         block = F.expr(f"line_no DIV {block_lines:d}").alias("block")
         blocked = lines.select("file_name", "line_no", "line_text", block)
         return cls(blocked, materialize(_digest_blocks(blocked)))
@@ -56,9 +61,9 @@ class Contents:
         return _confirmed(files, compared.select("file_name", position.alias("position"), "line_text")).drop("alike")
 
 
-def originals(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def originals(lines: DataFrame, block_lines: int = BLOCK_LINES, names: DataFrame | None = None) -> DataFrame:
     """``Contents.originals`` for one table of numbered lines."""
-    return Contents.of(lines, block_lines).originals()
+    return Contents.of(lines, block_lines, names).originals()
 
 
 def _line_hash() -> Column:

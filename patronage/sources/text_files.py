@@ -1,6 +1,6 @@
 """Delivered text files as a table of numbered lines: ``line_id, file_name, line_no, line_text``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import lookup_join
@@ -19,10 +19,22 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     Subfolders count, and a file is named by its path within the folder. It is read where it lies, and no id depends on
     how it is split.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if _is_table(source):
         return spark.read.schema(LINE_SCHEMA).parquet(source)
-    text = _with_origin(spark.read.schema(_TEXT_SCHEMA).text(source, lineSep="\n", recursiveFileLookup=True))
-    return number_lines(text, filesystem.folder_depth(spark, source))
+    return number_lines(_with_origin(_read_text(spark, source)), filesystem.folder_depth(spark, source))
+
+
+def read_delivery(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame | None]:
+    """``read_lines``, and from the same listing every ``file_name``, which is the only trace of a file without lines.
+
+    A table of lines has no listing. That of a folder is the one which Spark holds for its scan, and stays in the JVM.
+    """
+    if _is_table(source):
+        return read_lines(spark, source), None
+    text, depth, jvm = _read_text(spark, source), filesystem.folder_depth(spark, source), spark._jvm
+    listing = jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles()).toSeq()
+    paths = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return number_lines(_with_origin(text), depth), DataFrame(paths, spark).toDF("file_path").select(_file_name(depth))
 
 
 def watch_folder(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
@@ -50,10 +62,9 @@ def number_lines(text: DataFrame, folder_depth: int) -> DataFrame:
     blocks = lines.groupBy(*_BLOCK).agg(F.min("_read").alias("_first"), F.count("*").alias("_lines"))
     counted = running_totals(blocks, [F.col(name) for name in _BLOCK], {"_until": F.col("_lines")}).rows
     before = F.col("_until") - F.col("_lines")
-    encoded_name = F.regexp_replace("file_path", rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/", "")
     offsets = counted.select(
         *_BLOCK,
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _file_name(folder_depth),
         "_lines",
         "_first",
         (F.col("_first") + F.col("_lines") - 1).alias("_last"),
@@ -71,6 +82,19 @@ def number_lines(text: DataFrame, folder_depth: int) -> DataFrame:
     )
 
 
+def _is_table(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
+def _read_text(spark: SparkSession, source: str) -> DataFrame:
+    return spark.read.schema(_TEXT_SCHEMA).text(source, lineSep="\n", recursiveFileLookup=True)
+
+
+def _file_name(folder_depth: int) -> Column:
+    encoded_name = F.regexp_replace("file_path", rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/", "")
+    return F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     value = F.col("value")
     shortened = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")

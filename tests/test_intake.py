@@ -84,6 +84,16 @@ def test_a_folder_is_loaded_once_by_content_also_on_a_rerun(spark, tmp_path):
     assert (run.files.count(), stored.read("quarantine").count(), run.skipped_spend) == (8, 2, 2.5)
 
 
+def test_files_of_zero_bytes_are_listed_as_empty(spark, tmp_path):
+    contents = {"a/failed +1%.csv": b"", "b.csv": b"header\n", "c.csv": b"", "d +1%.csv": b"header\n1,S,,2,,1,A,X"}
+    source, first = deliver(tmp_path / "in box", contents), "a/failed +1%.csv"
+    expected = [(first, first, True, 0, 0), ("b.csv", first, False, 0, 0), ("c.csv", first, False, 0, 0)]
+    expected += [("d +1%.csv", "d +1%.csv", True, 1, 2)]
+    assert_rows(take_in_invoice_files(spark, source, str(tmp_path / "out")).files, expected)
+    cli.main(["ledger", source, str(tmp_path / "ledger"), "--delivery", "may"])
+    assert_rows(IntakeLedger(spark, str(tmp_path / "ledger")).files().drop("delivery", "original_delivery"), expected)
+
+
 def sales(spark, quantities: dict[str, list[int]]):
     """Files with a header, and one sale at a price of 1 for each of their ``quantities``."""
     texts = {name: ["header", *(f"1,S,,{units},,1,A,X" for units in own)] for name, own in quantities.items()}
