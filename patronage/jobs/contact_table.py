@@ -36,6 +36,7 @@ class ContactTable:
         Outcomes of unknown contacts are kept aside and tried again with each merge, so the order in
         which calls and decisions arrive does not matter. Neither does repeating a merge.
         """
+        latest = self._table.folder.latest()
         outcomes = outcomes.unionByName(self.unmatched_outcomes())
         arrivals = Arrivals(feed.select("contact_id").union(outcomes.select("contact_id")).distinct())
         stored = self._table.rows_for(arrivals).select(
@@ -49,7 +50,7 @@ class ContactTable:
             .withColumns({"call": F.coalesce("new_call", "old_call"), "won": F.greatest("old", "new")})
             .select("contact_id", "call.*", "won.decision", *(f"won.{name}" for name in DECISION_STAMP))
         )
-        with self._table.folder.new_version("merge") as version:
+        with self._table.folder.new_version("merge", after=latest) as version:
             matched = self._table.write(version, merged).select("contact_id")
             version.write("unmatched", lookup_join(outcomes, matched, ["contact_id"], "left_anti").distinct())
         self._table.compact_if_due()

@@ -47,6 +47,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Rename in one step, without looking first. If ``new_path`` is a folder, ``path`` may end up inside it."""
+    (system, location), (_, target) = _open(spark, path), _open(spark, new_path)
+    return system.rename(location, target)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file. An existing one is an error, and is left alone."""
     system, location = _open(spark, path)

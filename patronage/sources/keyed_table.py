@@ -1,13 +1,14 @@
 """A stored table with one row per key, updated by writing only the rows that change."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import Arrivals, join_on
 from patronage.sources import filesystem, zone_index
-from patronage.sources.versions import Version, VersionedFolder, read_together
+from patronage.sources.versions import Overtaken, Version, VersionedFolder, read_together
 
 COMPACTED = "compacted"
 COMPACT_AFTER = 16
@@ -98,14 +99,17 @@ class KeyedTable:
         return found.unionByName(read_together(others, name)) if others else found
 
     def compact_if_due(self) -> None:
-        """Merge the newest runs if ``runs_to_merge`` says so. Older and larger ones stay as they are."""
+        """Merge the newest runs if ``runs_to_merge`` says so. Older and larger ones stay as they are.
+
+        If a job commits in the meantime, the merged run lacks its rows, and the merge is left to a later call.
+        """
         live = self._live_versions()
         if len(live) <= COMPACT_AFTER:
             return
         sizes = [sum(self._size(version, name) for name in self._orders) for version in live]
         if not (count := runs_to_merge(sizes)):
             return
-        with self.folder.new_version(COMPACTED) as version:
+        with suppress(Overtaken), self.folder.new_version(COMPACTED, after=live[-1]) as version:
             version.write_json("run", {"follows": live[-count - 1].number if live[:-count] else 0})
             self.write(version, self._current(live[-count:]).repartitionByRange(*self.keys))
             for log, order in self._logs.items():

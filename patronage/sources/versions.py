@@ -2,8 +2,12 @@
 
 Each run of a job writes its Parquet tables to a new version folder, and then names that folder in
 ``_committed``. Readers follow those names. A rerun therefore adds no rows to what they see, a run
-that stops half way is invisible, and nothing is ever overwritten. A run that another has overtaken
-is refused its commit. That is a check and no lock, so two jobs must not commit in the same instant.
+that stops half way is invisible, and nothing is ever overwritten.
+
+A run claims its number by renaming a folder that already holds its name. Of runs that do so in the same
+instant, only the first gets its name directly under that number: any other's rename fails, or nests its
+folder inside the first's, where readers ignore it. There is no lock that a stopped run could leave behind.
+This takes a file system that renames folders atomically, as HDFS does; on any other, commit one run at a time.
 
 Commits are numbered without gaps, so the latest is found by bisection and none of this lists the history.
 
@@ -26,6 +30,8 @@ from pyspark.sql.types import StructType
 
 from patronage.sources import filesystem
 
+_CLAIM = "claim-"
+
 
 class Overtaken(RuntimeError):
     """Another job committed to a folder while this one was writing to it."""
@@ -88,21 +94,34 @@ class VersionedFolder:
         return version
 
     @contextmanager
-    def new_version(self, label: str = "run") -> Iterator[Version]:
-        """A version to write to. It is committed if the block ends without an error, unless it is ``Overtaken``."""
+    def new_version(self, label: str = "run", after: Version | None = None) -> Iterator[Version]:
+        """A version to write to. It is committed if the block ends without an error, unless it is ``Overtaken``.
+
+        What the block reads from this folder is thus still current at its commit. Work that rests on an earlier
+        reading names the latest version of that time as ``after``.
+        """
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"A label is made of letters, digits, '_' and '-', not {label!r}")
-        number = self.count() + 1
+        number = (after.number if after else self.count()) + 1
         name = f"{number:06d}.{uuid.uuid4().hex[:8]}.{label}"
         yield self._version(name)
-        if rival := self.committed(number):
-            raise Overtaken(f"{rival.path} was committed in the meantime; run the job again")
         filesystem.write_text(self.spark, f"{self.path}/_labels/{label}/{name}", "")
-        filesystem.write_text(self.spark, f"{self.path}/_committed/{number:06d}/{name}", "")
+        winner = self.committed(number) or self._claim(number, name)
+        if winner != self._version(name):
+            raise Overtaken(f"{winner.path} was committed in the meantime; run the job again")
 
     def committed(self, number: int) -> Version | None:
         names = filesystem.names_in(self.spark, f"{self.path}/_committed/{number:06d}")
-        return self._version(names[0]) if names else None
+        return next((self._version(name) for name in names if not name.startswith(_CLAIM)), None)
+
+    def _claim(self, number: int, name: str) -> Version:
+        """Try to commit ``name`` as ``number``, and return the version that has got that number."""
+        claim = f"{self.path}/_committed/{_CLAIM}{name}"
+        filesystem.write_text(self.spark, f"{claim}/{name}", "")
+        filesystem.move(self.spark, claim, f"{self.path}/_committed/{number:06d}")
+        if not (winner := self.committed(number)):
+            raise OSError(f"Cannot commit {self.path}/{name}")
+        return winner
 
     def _version(self, name: str) -> Version:
         number, _, label = name.split(".")
