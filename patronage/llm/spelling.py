@@ -76,8 +76,11 @@ def group_variants(
 
 def near_pairs(words: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """Each pair of the distinct ``words`` (word, n) that are exactly one edit apart, once, as structs ``a``, ``b``."""
-    candidates = candidate_pairs(words, capacity)
-    return candidates.where(_is_one_edit_apart(F.col("a_rest"), F.col("b_rest"))).select("a", "b").distinct()
+    is_short = F.length("a_rest") <= MAX_LEVENSHTEIN_LENGTH
+    may_be_near = F.when(is_short, F.levenshtein("a_rest", "b_rest", 1) == 1).otherwise(True)
+    pairs = candidate_pairs(words, capacity).where(may_be_near).groupBy("a", "b").agg(F.bool_or(is_short).alias("sure"))
+    # Bisection has no generated code, and as a condition of the join would slow that down for all candidates.
+    return pairs.where(F.col("sure") | _is_one_edit_apart(F.col("a.word"), F.col("b.word"))).drop("sure")
 
 
 def candidate_pairs(words: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -117,8 +120,7 @@ def _is_one_edit_apart(short: Column, long: Column) -> Column:
         tail = F.length(long) - shared - 1
         return (tail >= 0) & (F.right(short, tail) == F.right(long, tail))
 
-    bisected = F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), extend, agree_after)
-    return F.when(F.length(short) > MAX_LEVENSHTEIN_LENGTH, bisected).otherwise(F.levenshtein(short, long, 1) == 1)
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), extend, agree_after)
 
 
 def _span() -> Column:
