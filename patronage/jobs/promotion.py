@@ -123,8 +123,9 @@ def retrain_and_promote(
 
 def _new_calls(contacts: DataFrame, feed: DataFrame, outcomes: DataFrame, features: FeatureSet) -> DataFrame:
     logged = distinct_calls(feed.select("contact_id", *features.columns))
-    unknown = logged.join(contacts.select("contact_id"), "contact_id", "left_anti")
-    return unknown.join(latest_decisions(outcomes, features.outcome), "contact_id")
+    # Judging by compressed files, Spark takes many millions of ids for a small table and would broadcast them.
+    unknown = logged.join(contacts.select("contact_id").hint("merge"), "contact_id", "left_anti")
+    return unknown.join(latest_decisions(outcomes, features.outcome).hint("merge"), "contact_id")
 
 
 def _publish_first(registry: ModelRegistry, history: DataFrame, features: FeatureSet) -> None:
