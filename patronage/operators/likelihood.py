@@ -5,14 +5,19 @@ Examples have a ``label`` of 0 or 1, a ``weight``, and ``features``: an MLlib ve
 
 Between two wide categorical columns the curvature has an entry for nearly every example, so a fit never forms it.
 The driver gets its diagonal and a block of bounded size, and executors multiply the whole by a vector when asked.
+
+In a penalised fit, a slot can be owned by the one batch that holds all its examples. It is then no parameter. In every
+pass the batch gives it the weight that is best under the parameters, and the derivatives allow for that.
 """
 
+import functools
 import logging
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.curvature import NEGLIGIBLE, Curvature, largest
+from patronage.sources.local import local_table
 from patronage.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -30,6 +36,8 @@ CORE_SIZE = 256
 WIDE_CORE_SIZE = 128
 # Stands in for the infinite log odds that are most likely when only one outcome occurs.
 CERTAIN_LOG_ODDS = 30.0
+# A slot with more examples than this is a parameter, so that they can be spread over many tasks.
+MAX_OWNED_ROWS = 50_000
 
 # MLlib's cheap passes bring the fit near the minimum, where a Newton step does the work of dozens of them.
 _MLLIB_ITERATIONS = 15
@@ -45,6 +53,8 @@ _COLD_START_REACH = 2.0
 # The next step makes up for what one leaves unsolved, so solving further would waste passes.
 _UNSOLVED_SHARE = 1e-2
 _MAX_PRODUCTS = 100
+# A Newton step this short leaves an error of about its square.
+_SETTLED_OWN_STEP = 1e-6
 _ROUNDING = 1e-13
 _SURE_LOG_ODDS = 20.0
 _SAFE_WORSENING = 3.0
@@ -53,10 +63,13 @@ _ROWS_PER_PRODUCT = 512
 _MAX_LISTED_PAIRS = 25
 _MIN_ROWS_PER_TASK = 20_000
 _MIN_PACKED_ROWS_PER_TASK = 150_000
+_MAX_PACKED_ROWS_PER_TASK = 1_500_000
 _MAX_ROWS_TO_REBALANCE_PER_CORE = 500_000
 # The arrays of a batch of examples. ``rows``, ``places`` and ``values`` spell a sparse matrix, the intercept included.
 _ARRAYS = {"signs": np.float64, "weights": np.float64, "rows": np.int32, "places": np.int32, "values": np.float64}
-# The place, beside those of the curvature, under which the other sums travel.
+# The slots that a batch owns, and their penalties. The examples of each run from its start to the next, or to the end.
+_ARRAYS |= {"owned": np.int32, "starts": np.int32, "penalties": np.float64}
+# The place, beside those of the curvature, under which the other sums travel; also the owner of unowned examples.
 _ASIDE = -1
 
 
@@ -75,6 +88,13 @@ class Minimum(NamedTuple):
     curvature: Curvature
 
 
+class PenalisedFit(NamedTuple):
+    """``weights`` has a ``slot`` and its ``weight`` per row. A slot that it lacks weighs 0."""
+
+    intercept: float | None
+    weights: DataFrame
+
+
 def fit_vectors(examples: DataFrame, slots: int, balanced: bool = False) -> np.ndarray:
     """The unpenalised maximum-likelihood parameters for stored ``label`` and ``features``.
 
@@ -94,21 +114,32 @@ def fit_vectors(examples: DataFrame, slots: int, balanced: bool = False) -> np.n
     return newton_steps(parameters, weighted, _SETTLED_GAIN_PER_ROW * (no + yes)).parameters
 
 
-def fit_penalised(examples: DataFrame, slots: int, penalty: float) -> np.ndarray | None:
-    """The parameters that minimise the loss of stored ``examples`` plus ``penalty / 2`` times the squared weights.
+def fit_penalised(examples: DataFrame, slots: int, penalty: float, indicators: range = range(0)) -> PenalisedFit:
+    """Minimise the loss of stored ``examples`` plus ``penalty / 2`` times the squared weights.
 
-    The intercept is free, so there is no minimum, and the result is None, unless both outcomes occur.
+    ``indicators`` are the slots of one categorical column: an example lists at most one of them, with a value of 1.
+    Their weights are fitted on the executors and stay there, bar the few with more than ``MAX_OWNED_ROWS`` examples.
+    The intercept is free, so there is no minimum, and the intercept is None, unless both outcomes occur.
     """
     if penalty <= 0:
         raise ValueError(f"A penalty has to be positive, not {penalty}")
     totals = (F.sum(F.when(F.col("label") == label, F.col("weight"))) for label in (0, 1))
     rows, no, yes = examples.agg(F.count("*"), *totals).first()
+    spark, schema = examples.sparkSession, "slot int, weight double"
     if not (no and yes):
-        return None
-    start, ridge = np.append(math.log(yes / no), np.zeros(slots)), Curvature.identity(slots, penalty)
-    prior, settled_gain = ridge.moved(1 + np.arange(slots), 1 + slots), _SETTLED_GAIN_PER_PENALTY * penalty
-    spread = _spread(examples, rows, _MIN_PACKED_ROWS_PER_TASK)
-    return newton_steps(start, spread, settled_gain, prior, _COLD_START_REACH).parameters
+        return PenalisedFit(None, local_table(spark, [], schema))
+    packed, shared = _packed_by_owner(examples, rows, slots, indicators, penalty)
+    size, read = len(shared), _batch_reader()
+    start, ridge = np.append(math.log(yes / no), np.zeros(size)), Curvature.identity(size, penalty)
+    prior, settled_gain = ridge.moved(1 + np.arange(size), 1 + size), _SETTLED_GAIN_PER_PENALTY * penalty
+    parameters = newton_steps(start, packed, settled_gain, prior, _COLD_START_REACH).parameters
+
+    def list_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            yield pa.record_batch({"slot": batch.owned, "weight": batch.settle(parameters)[1]})
+
+    listed = local_table(spark, pd.DataFrame({"slot": shared, "weight": parameters[1:]}), schema)
+    return PenalisedFit(parameters[0], packed.mapInArrow(list_owned, schema).union(listed))
 
 
 def newton_steps(
@@ -121,7 +152,7 @@ def newton_steps(
     ``reach``, as long as it still leads downhill then.
     """
     prior = prior or Curvature.identity(len(start), 0.0)
-    examples = _packed(examples) if len(start) > CORE_SIZE else examples
+    examples = _packed(examples) if len(start) > CORE_SIZE and not _is_packed(examples) else examples
     core = busiest_parameters(examples, len(start))
     best, step, lowest, forecast, stretch = start, np.zeros_like(start), np.inf, np.inf, 1
 
@@ -150,23 +181,31 @@ def newton_steps(
 def derivatives(parameters: np.ndarray, examples: DataFrame, core: np.ndarray) -> Derivatives:
     """The negative log likelihood of ``examples``, its gradient, and its curvature on the diagonal and within ``core``.
 
-    ``core`` is a mask over the parameters.
+    ``core`` is a mask over the parameters. Owned slots add their penalty to the loss. They also flatten it by giving
+    way, which the curvature shows only within ``core``.
     """
     size, read = len(parameters), _batch_reader()
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, gradient, diagonal, names = 0.0, np.zeros(size), np.zeros(size), ["row", "column", "value"]
+        chosen, slack = np.flatnonzero(core), 0.0
         for batch in read(batches):
-            against = batch.signs * batch.times(parameters)
+            log_odds, own_weights = batch.settle(parameters)
+            against = batch.signs * log_odds
             miss = np.exp(-np.logaddexp(0, -against))
             bends = batch.weights * miss * (1 - miss)
-            loss += batch.weights @ np.logaddexp(0, against)
+            loss += batch.weights @ np.logaddexp(0, against) + batch.penalties @ own_weights**2 / 2
+            if len(batch.owned):
+                slack += batch.slack(core, bends)
             batch.add_to(gradient, batch.weights * batch.signs * miss)
             if not core.all():
                 batch.add_to(diagonal, bends, power=2)
             entries = pa.table(list(map(np.concatenate, zip(*batch.products(core, bends), strict=True))), names=names)
             sums = entries.group_by(["row", "column"], use_threads=False).aggregate([("value", "sum")])
             yield from sums.select(["row", "column", "value_sum"]).rename_columns(names).to_batches()
+        if np.any(slack):
+            left, right = np.nonzero(slack)
+            yield pa.record_batch([chosen[left], chosen[right], -slack[left, right]], names=names)
         sloped, bent = np.flatnonzero(gradient), np.flatnonzero(diagonal * ~core)
         yield pa.record_batch([sloped, np.full(len(sloped), _ASIDE), gradient[sloped]], names=names)
         yield pa.record_batch([bent, bent, diagonal[bent]], names=names)
@@ -185,8 +224,10 @@ def curvature_times(parameters: np.ndarray, direction: np.ndarray, examples: Dat
     """The curvature at ``parameters`` applied to ``direction``, in one pass that never forms the matrix."""
 
     def add_product(total: np.ndarray, batch) -> None:
-        doubt = np.exp(-np.logaddexp(0, np.abs(batch.times(parameters))))
-        batch.add_to(total, batch.weights * doubt * (1 - doubt) * batch.times(direction))
+        doubt = np.exp(-np.logaddexp(0, np.abs(batch.settle(parameters)[0])))
+        bends, moves = batch.weights * doubt * (1 - doubt), batch.times(direction)
+        absorbed = batch.per_owner(bends * moves) / (batch.per_owner(bends) + batch.penalties)
+        batch.add_to(total, bends * (moves - batch.per_example(absorbed)))
 
     return _summed(examples, len(parameters), add_product)
 
@@ -256,26 +297,69 @@ def _safe_share(parameters: np.ndarray, step: np.ndarray, examples: DataFrame) -
 
     def worst_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read(batches):
-            room = np.maximum(-batch.signs * batch.times(parameters) - _SURE_LOG_ODDS, 0) + _SAFE_WORSENING
+            room = np.maximum(-batch.signs * batch.settle(parameters)[0] - _SURE_LOG_ODDS, 0) + _SAFE_WORSENING
             yield pa.record_batch({"excess": [(batch.signs * batch.times(step) / room).max()]})
 
     worst = _unwrapped(examples).mapInArrow(worst_per_batch, "excess double").agg(F.max("excess")).first()[0]
     return 1 / max(1.0, worst or 0.0)
 
 
-def _packed(examples: DataFrame) -> DataFrame:
+def _packed(examples: DataFrame, read: Callable | None = None) -> DataFrame:
     """Store each batch's arrays as one row, which makes the many passes of a wide fit cheap."""
-    read = _batch_reader()
+    examples, read = (examples, read) if read else (_unwrapped(examples), _batch_reader())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read(batches):
             yield pa.record_batch({name: [vars(batch)[name].astype(kind).tobytes()] for name, kind in _ARRAYS.items()})
 
-    return materialize(_unwrapped(examples).mapInArrow(pack, ", ".join(f"{name} binary" for name in _ARRAYS)))
+    return materialize(examples.mapInArrow(pack, ", ".join(f"{name} binary" for name in _ARRAYS)))
+
+
+def _packed_by_owner(
+    examples: DataFrame, rows: int, slots: int, indicators: range, penalty: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Packed batches that own the ``indicators`` with few examples, and the other slots, which are the parameters."""
+    plain, read = _unwrapped(examples), _batch_reader()
+    indicator = F.get(F.filter("slots", lambda slot: slot.between(indicators.start, indicators.stop - 1)), 0)
+    uses = plain.groupBy(indicator.alias("slot")).count()
+    busy = sorted(row.slot for row in uses.dropna().where(F.col("count") > MAX_OWNED_ROWS).collect())
+    shared = np.concatenate([np.arange(indicators.start), busy, np.arange(indicators.stop, slots)]).astype(np.int32)
+
+    def whole_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            (batch,) = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()
+            owners = batch["owner"].to_numpy()
+            cut = len(batch) if owners[-1] == _ASIDE else np.searchsorted(owners, owners[-1])
+            held = [batch[cut:]]
+            yield batch[:cut]
+        yield from held
+
+    def read_owning(batches: Iterator[pa.RecordBatch]) -> Iterator:
+        for own in filter(len, whole_owners(batches)):
+            (batch,), owners = read([own]), own["owner"].to_numpy()
+            kept = (batch.places == 0) | (batch.places != owners[batch.rows] + 1)
+            batch.rows, batch.values = batch.rows[kept], batch.values[kept]
+            batch.places = np.searchsorted(shared, batch.places[kept])
+            batch.starts = np.flatnonzero(np.diff(owners, prepend=_ASIDE))
+            batch.owned, batch.penalties = owners[batch.starts], np.full(len(batch.starts), penalty)
+            yield batch
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(rows / cores / _MAX_PACKED_ROWS_PER_TASK)
+    tasks = min(math.ceil(rows / _MIN_PACKED_ROWS_PER_TASK), cores * waves)
+    owner = F.coalesce(F.when(~indicator.isin(busy), indicator), F.lit(_ASIDE))
+    home = F.when(F.col("owner") == _ASIDE, F.xxhash64(*plain.columns)).otherwise(F.col("owner"))
+    dealt = plain.withColumn("owner", owner).repartition(tasks, home).sortWithinPartitions("owner")
+    return _packed(dealt, read_owning), shared
+
+
+def _is_packed(examples: DataFrame) -> bool:
+    return examples.columns == list(_ARRAYS)
 
 
 def _unwrapped(examples: DataFrame) -> DataFrame:
-    if examples.columns == list(_ARRAYS):
+    if _is_packed(examples):
         return examples
     is_plain = isinstance(examples.schema["features"].dataType, StructType)
     vector, sign = F.col("features") if is_plain else F.unwrap_udt("features"), (1 - 2 * F.col("label")).cast("double")
@@ -303,15 +387,57 @@ def _batch_reader() -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
         rows, slots, values = rows[values != 0], slots[values != 0], values[values != 0]
         starts = np.searchsorted(rows, np.arange(len(batch)))
         rows, places = np.insert(rows, starts, np.arange(len(batch))), np.insert(slots + 1, starts, 0)
-        return Batch(batch["sign"].to_numpy(), batch["weight"].to_numpy(), rows, places, np.insert(values, starts, 1.0))
+        values, none = np.insert(values, starts, 1.0), np.zeros(0, int)
+        return Batch(batch["sign"].to_numpy(), batch["weight"].to_numpy(), rows, places, values, none, none, none)
 
     class Batch:
         def __init__(self, *arrays: np.ndarray):
-            self.signs, self.weights, self.rows, self.places, self.values = arrays
+            self.signs, self.weights, self.rows, self.places, self.values = arrays[:5]
+            self.owned, self.starts, self.penalties = arrays[5:]
+
+        @functools.cached_property
+        def runs(self) -> np.ndarray:
+            """How many examples have no owner, and then how many each owned slot has."""
+            return np.diff(self.starts, prepend=0, append=len(self.signs))
 
         def times(self, vector: np.ndarray) -> np.ndarray:
             return np.bincount(self.rows, self.values * vector[self.places])
 
+        def per_owner(self, numbers: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(numbers, self.starts)
+
+        def per_example(self, numbers: np.ndarray) -> np.ndarray:
+            return np.repeat(np.append(0, numbers), self.runs)
+
+        def settle(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The examples' log odds, and the owned slots' weights that are best under ``parameters``.
+
+            Each weight takes Newton steps of its own, at most halfway across the interval that must hold it.
+            """
+            given, own = self.times(parameters), np.zeros(len(self.owned))
+            if not len(own):
+                return given, own
+            high = 4 * self.per_owner(self.weights) / self.penalties
+            low = -high
+            for _ in range(MAX_STEPS):
+                leaning = np.tanh((given + self.per_example(own)) / 2)
+                slopes = self.per_owner(self.weights * (leaning + self.signs)) / 2 + self.penalties * own
+                bends = self.per_owner(self.weights * (1 - leaning**2)) / 4 + self.penalties
+                low, high = np.where(slopes < 0, own, low), np.where(slopes > 0, own, high)
+                step = np.clip(-slopes / bends, (low - own) / 2, (high - own) / 2)
+                own = own + step
+                if np.abs(step).max() < _SETTLED_OWN_STEP:
+                    return given + self.per_example(own), own
+            raise ArithmeticError(f"The weights of a batch have not settled after {MAX_STEPS} steps")
+
+        def slack(self, core: np.ndarray, bends: np.ndarray) -> np.ndarray:
+            """The matrix by which the curvature within ``core`` shrinks because the owned slots give way."""
+            owners, width, kept = self.per_example(1 + np.arange(len(self.owned))), core.sum(), core[self.places]
+            rows, columns = self.rows[kept], np.searchsorted(np.flatnonzero(core), self.places[kept])
+            cells = np.bincount(owners[rows] * width + columns, bends[rows] * self.values[kept], len(self.runs) * width)
+            links = cells.reshape(-1, width)[1:]
+            return (links.T / (self.per_owner(bends) + self.penalties)) @ links
+
         def add_to(self, total: np.ndarray, factors: np.ndarray, power: int = 1) -> None:
             np.add.at(total, self.places, factors[self.rows] * self.values**power)
 
@@ -338,9 +464,9 @@ def _batch_reader() -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
     return read
 
 
-def _spread(examples: DataFrame, rows: int, rows_per_task: int = _MIN_ROWS_PER_TASK) -> DataFrame:
+def _spread(examples: DataFrame, rows: int) -> DataFrame:
     """Gather a modest table in as many tasks as repay their start. A large one is left where it lies."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     if rows > cores * _MAX_ROWS_TO_REBALANCE_PER_CORE:
         return examples
-    return examples.coalesce(min(cores, math.ceil(rows / rows_per_task)))
+    return examples.coalesce(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))

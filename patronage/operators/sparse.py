@@ -1,15 +1,14 @@
 """Encoding and scoring categories that are too many to list, such as all customers or all articles.
 
 Where a ``Layout`` holds its categories as constants, a ``SparseLayout`` keeps them in a table to which rows are joined.
-No category ever reaches the driver; a fit holds a few numbers per slot there, and nothing else.
+No category ever reaches the driver. A fit keeps the weights of the widest column on the executors, and holds a few
+numbers for each of the other slots on the driver.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from patronage.operators.joins import lookup_join
 from patronage.operators.likelihood import fit_penalised
 from patronage.operators.ranking import running_totals
 from patronage.operators.response_model import with_scores
-from patronage.sources.local import local_table
 from patronage.sources.versions import Version
 from patronage.workspace import concurrently, materialize
 
@@ -46,6 +44,12 @@ class SparseLayout:
         table = ranked.withColumn("slot", (F.col("slot") + len(numbers) - 1).cast("int"))
         return cls(tuple(numbers), tuple(categories), materialize(table), len(numbers) + totals["slot"])
 
+    def widest_column(self) -> range:
+        """The slots of the column that has the most categories."""
+        spans = self.table.groupBy("feature").agg(F.min("slot"), F.max("slot")).collect()
+        ranges = (range(first, last + 1) for _, first, last in sorted(spans))
+        return max(ranges, key=len, default=range(0))
+
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add ``features``: the rising ``indices`` of the slots that are not zero, and their ``values``.
 
@@ -94,12 +98,12 @@ class SparseModel:
     def fit(cls, examples: DataFrame, layout: SparseLayout, penalty: float = 1.0) -> Self:
         """Fit ``label`` on encoded ``features``, under ``penalty / 2`` times the squared weights."""
         distinct = examples.groupBy("label", "features").agg(F.count("*").cast("double").alias("weight"))
-        parameters = fit_penalised(materialize(distinct), layout.size, penalty)
-        intercept, weights = (None, np.zeros(layout.size)) if parameters is None else (parameters[0], parameters[1:])
-        listed = pd.DataFrame({"slot": np.arange(layout.size), "weight": weights})
-        table = layout.table.join(local_table(examples.sparkSession, listed, "slot int, weight double"), "slot")
+        intercept, weights = fit_penalised(materialize(distinct), layout.size, penalty, layout.widest_column())
+        weights, numbers = materialize(weights), range(len(layout.numbers))
+        slopes = dict(weights.where(F.col("slot") < len(numbers)).collect()) if numbers else {}
+        table = layout.table.join(weights.hint("merge"), "slot", "left").fillna({"weight": 0.0})
         weighted = replace(layout, table=materialize(table.select(*layout.table.columns, "weight")))
-        return cls(weighted, intercept, tuple(weights[: len(layout.numbers)].tolist()))
+        return cls(weighted, intercept, tuple(slopes.get(slot, 0.0) for slot in numbers))
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``probability`` and ``prediction``. Unknown categories and null numbers weigh 0."""

@@ -135,3 +135,37 @@ def test_a_million_categories_are_encoded_and_scored_without_collecting_any(spar
         number = F.col("customer").cast("int")
         right = scored.where((F.col("features.indices")[0] == number) & (F.col("log_odds") == number / 1e6 - 1)).count()
     assert (layout.size, right) == (1_000_000, 1_500_000) and sum(sizes) < 100
+
+
+def test_the_weights_of_the_widest_column_are_exact_and_never_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "MAX_OWNED_ROWS", 100, raising=False)
+    generator, columns, count = np.random.default_rng(3), ["shop", "customer", "article"], 60_000
+    customers = generator.integers(0, 20_000, count) * (generator.random(count) < 0.9)
+    shops, articles = customers % 3, generator.integers(0, 20, count)
+    labels = (generator.logistic(size=count) < 2 * np.sin(customers) + np.cos(articles) - shops).astype(int)
+    rows = pd.DataFrame({"row": range(count), "label": labels, "shop": shops, "customer": customers})
+    examples = spark.createDataFrame(rows := rows.assign(article=articles))
+    layout = SparseLayout.learn(examples, columns)
+    with rows_collected(spark, monkeypatch) as sizes:
+        model = SparseModel.fit(layout.encode(examples.where("row % 4 > 0")), layout)
+    assert sum(sizes) < rows.customer.nunique() / 2
+    assert model.layout.table.where("weight IS NOT NULL").count() == layout.size
+    found = model.score(examples).orderBy("row").toPandas().probability
+    assert np.abs(found - backfitted(rows, columns, rows.row.to_numpy() % 4 > 0, 1)).max() < 0.001
+
+
+@pytest.mark.parametrize("articles", [4, 400], ids=["whole curvature", "products"])
+def test_a_penalised_fit_with_a_number_leaves_no_slope(spark, articles):
+    generator, count, penalty = np.random.default_rng(4), 3_000, 0.1
+    rows = pd.DataFrame({"size": generator.normal(size=count) * 50, "customer": generator.integers(0, 900, count)})
+    rows["article"] = generator.integers(0, articles, count)
+    rows["label"] = (generator.logistic(size=count) < rows["size"] / 40 + np.sin(rows.customer)).astype(int)
+    examples = spark.createDataFrame(rows)
+    layout = SparseLayout.learn(examples.where("customer > 20"), ["customer", "article"], ["size"])
+    model = SparseModel.fit(layout.encode(examples), layout, penalty)
+    scored = model.score(examples).toPandas().eval("pull = label - probability")
+    pulls = {name: scored.groupby(name).pull.sum() for name in layout.categories}
+    for row in model.layout.table.collect():
+        assert pulls[row.feature][int(row.category)] == pytest.approx(penalty * row.weight, abs=0.02)
+    assert scored.pull.sum() == pytest.approx(0, abs=0.05)
+    assert scored.pull @ scored["size"] == pytest.approx(penalty * model.slopes[0], abs=2)
