@@ -15,6 +15,7 @@ from patronage.functions.values import (
     seconds_between,
     total_money,
 )
+from patronage.operators.copies import count_copies
 from patronage.operators.joins import lookup_join
 from patronage.operators.projection import derive_once
 from patronage.operators.ranking import top
@@ -121,7 +122,7 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each different line once, with the number of its ``copies``."""
-    return lines.groupBy(*INVOICE_COLUMNS).agg(F.count("*").alias("copies"))
+    return count_copies(lines.select(*INVOICE_COLUMNS))
 
 
 def earliest_lines(lines: DataFrame, count: int, rules: InvoiceRules = DEFAULT_RULES) -> DataFrame:

@@ -36,7 +36,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether ``frame`` is small enough to copy to every executor. This reads it once."""
-    return frame.agg(_total_bytes(frame)).first()[0] <= BROADCAST_BYTES
+    return frame.agg(total_bytes(frame)).first()[0] <= BROADCAST_BYTES
 
 
 def lookup_join(
@@ -85,7 +85,7 @@ class Arrivals:
         plain = [field.name for field in rows.schema if isinstance(field.dataType, StringType | IntegralType)]
         figures = (F.min, F.max, F.approx_count_distinct, lambda name: F.bool_or(F.isnull(name)))
         summaries = (F.struct(*(figure(f"`{name}`") for figure in figures)) for name in plain)
-        size, *found = self.rows.agg(_total_bytes(rows), *summaries).first()
+        size, *found = self.rows.agg(total_bytes(rows), *summaries).first()
         self._is_small, self._summaries = size <= BROADCAST_BYTES, dict(zip(plain, found, strict=True))
 
     def can_list(self, key: str, at_most: float) -> bool:
@@ -144,7 +144,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_on(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _total_bytes(frame: DataFrame) -> Column:
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows of ``frame`` take."""
     sizes = [_variable_bytes(field) for field in frame.schema]
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(sizes)).cast("bigint")
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in sizes if size is not None), fixed)
