@@ -30,14 +30,16 @@ def net_out_returns(lines: DataFrame, output_folder: str, rules: InvoiceRules =
     """
     spark, found = lines.sparkSession, match_returns(lines, rules)
     with VersionedFolder(spark, output_folder).new_version() as version:
-        matches, sales, unusable = concurrently(
+        matches, sales, sold_or_unusable = concurrently(
             spark,
             [
                 lambda: version.write("matches", found.matches),
                 lambda: version.write("sales", found.sales),
-                lambda: lines.count() - found.usable.count(),
+                lambda: lines.count() - found.non_sales.count(),
             ],
         )
+        # The stored sales tell their own number, so their text need not be read a second time.
+        unusable = sold_or_unusable - sales.count()
         customers = version.write("customers", rfm.from_invoices(rfm.invoice_totals(sales.where("remaining > 0"))))
         version.write_json("counts", {"unusable_lines": unusable})
     logger.info("%d lines lack a customer, an article, a date or a plausible quantity", unusable)

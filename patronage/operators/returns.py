@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.values import MONEY, PRICE
 from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, typed_lines
-from patronage.operators.joins import lookup_join
+from patronage.operators.sieve import sift
 from patronage.operators.stacks import BLOCK_MOVES, match_last_in_first_out
 from patronage.workspace import materialize
 
@@ -22,12 +22,14 @@ class ReturnMatches(NamedTuple):
     """``matches`` has the ``units`` and their ``amount`` at sale prices per customer, article and pair of invoices.
 
     Returned units that no sale covers have a null ``sale_invoice`` and ``amount``. ``sales`` has every sale line with
-    its ``remaining`` units and their ``amount``. ``usable`` has all lines that were taken into account.
+    its ``remaining`` units and their ``amount``. ``usable`` has all lines that were taken into account, and
+    ``non_sales`` those of them that are returns or have no units.
     """
 
     matches: DataFrame
     sales: DataFrame
     usable: DataFrame
+    non_sales: DataFrame
 
 
 def match_returns(
@@ -36,12 +38,14 @@ def match_returns(
     """Match the lines that have a customer, an article, a date and a plausible quantity; repeated lines each count.
 
     A negative quantity is a return, whatever the invoice number, and an unreadable price is 0. No task handles more
-    than ``block_lines`` lines of one customer and article at a time.
+    than ``block_lines`` lines of one customer and article at a time. Most customers never return most of their
+    articles, and those lines are neither shuffled nor stored.
     """
-    ordered = _in_order(lines, rules)
+    # A plain cast is cheaper than the strict reader, and accepts all that it does.
+    contested, undisputed = sift(lines, lines.where(F.col("quantity").try_cast("int") <= 0), ARTICLE_KEY)
+    ordered = _in_order(_usable(contested, rules))
     returns, sales = ordered.where("quantity < 0"), ordered.where("quantity > 0")
-    contested = lookup_join(ordered, returns.select(*ARTICLE_KEY).distinct(), ARTICLE_KEY, "left_semi")
-    moves = contested.withColumnRenamed("quantity", "units")
+    moves = ordered.withColumnRenamed("quantity", "units")
     pieces = materialize(match_last_in_first_out(moves, ARTICLE_KEY, block_lines))
 
     takers = returns.selectExpr("move AS taker", *ARTICLE_KEY, "invoice_no AS return_invoice")
@@ -57,14 +61,15 @@ def match_returns(
     cancelled = pieces.groupBy(F.col("source").alias("move")).agg(F.sum("units").alias("cancelled"))
     remaining = (F.col("quantity") - F.coalesce("cancelled", F.lit(0))).cast("int")
     reduced = {"remaining": remaining, "amount": (remaining * F.col("unit_price")).cast(MONEY)}
-    left = sales.join(cancelled, "move", "left").withColumns(reduced).drop("move", "cancelled")
-    return ReturnMatches(matches, left, ordered.drop("move"))
+    untouched = _usable(undisputed, rules).where("quantity > 0")
+    all_sales = sales.join(cancelled, "move", "left").unionByName(untouched, allowMissingColumns=True)
+    left = all_sales.withColumns(reduced).drop("move", "cancelled")
+    return ReturnMatches(matches, left, _usable(lines, rules), ordered.where("quantity <= 0").drop("move"))
 
 
-def _in_order(lines: DataFrame, rules: InvoiceRules) -> DataFrame:
-    """The usable lines, numbered by ``move`` in the order of events. At equal times, sales come before returns."""
+def _usable(lines: DataFrame, rules: InvoiceRules) -> DataFrame:
     typed = typed_lines(lines.dropna(subset=ARTICLE_KEY), rules)
-    usable = typed.where(F.isnotnull("invoiced_at") & (F.abs("quantity") < rules.quantity_limit)).select(
+    return typed.where(F.isnotnull("invoiced_at") & (F.abs("quantity") < rules.quantity_limit)).select(
         "invoice_no",
         *ARTICLE_KEY,
         "country",
@@ -72,9 +77,13 @@ def _in_order(lines: DataFrame, rules: InvoiceRules) -> DataFrame:
         "recency",
         "quantity",
         F.coalesce("unit_price", F.lit(0)).cast(PRICE).alias("unit_price"),
-        # The partition that a line came from spreads equal lines over ranges.
-        F.spark_partition_id().alias("origin"),
     )
+
+
+def _in_order(usable: DataFrame) -> DataFrame:
+    """The lines, numbered by ``move`` in the order of events. At equal times, sales come before returns."""
+    # The partition that a line came from spreads equal lines over ranges. Choosing those takes a pass of its own.
+    usable = materialize(usable.withColumn("origin", F.spark_partition_id()))
     is_return = F.col("quantity") < 0
     order = [*ARTICLE_KEY, "recency", is_return, "invoice_no", "unit_price", "quantity", "country", "origin"]
     ranged = usable.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -16,6 +16,7 @@ from patronage.plans.values_sql import QUANTITY, RECENCY, UNIT_PRICE
 from patronage.sources.local import local_table
 from patronage.sources.tables import read_table
 from patronage.sources.versions import VersionedFolder
+from patronage.workspace import materialize
 from tests import made_up
 from tests.comparing import assert_rows, connect
 
@@ -109,3 +110,26 @@ def test_cancelled_orders_no_longer_count(spark, tmp_path):
     assert_rows(stored.read("sales").select("invoice_no", "remaining"), [("1", 4), ("Z", 0), ("2", 0)])
     assert_rows(stored.read("customers"), [("A", 60, 1, 8)])
     assert stored.read_json("counts") == {"unusable_lines": run.unusable_lines} == {"unusable_lines": 2}
+
+
+def test_only_lines_of_returned_articles_are_ordered_and_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(frame):
+        stored.append((frame := materialize(frame)).count())
+        return frame
+
+    monkeypatch.setattr("patronage.operators.returns.materialize", counted)
+    lines = [made_up.line(stock_code=str(n % 500), quantity="2") for n in range(1_000)]
+    found = match_returns(made_up.frame(spark, "invoice_lines", [*lines, made_up.line(stock_code="7", quantity="-3")]))
+    assert max(stored) == 3
+    assert_rows(found.sales.groupBy("remaining").count(), [(2, 998), (1, 1), (0, 1)])
+
+
+def test_returns_are_matched_alike_when_the_sieve_holds_nothing_back(spark, sample_dir, monkeypatch):
+    lines = read_table(spark, sample_dir, "invoice_lines")
+    sifted = match_returns(lines).sales
+    monkeypatch.setattr("patronage.operators.sieve.FILTER_WORDS", 1)
+    found = match_returns(lines)
+    assert_rows(found.matches, matched_by_hand(sample_dir))
+    assert Counter(found.sales.collect()) == Counter(sifted.collect())
