@@ -1,6 +1,7 @@
 """Retraining the campaign model with newly decided calls, and publishing it only if it does better."""
 
 import logging
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,6 +22,8 @@ from patronage.workspace import concurrently, materialize
 logger = logging.getLogger(__name__)
 
 CURRENT, CANDIDATE = "current", "candidate"
+# A task that finds new calls sorts and aggregates its share of the tables in several buffers at once.
+MAX_JOINED_ROWS_PER_TASK = 250_000
 _PROBABILITIES = (f"{CURRENT}_probability", f"{CANDIDATE}_probability")
 
 
@@ -122,10 +125,19 @@ def retrain_and_promote(
 
 
 def _new_calls(contacts: DataFrame, feed: DataFrame, outcomes: DataFrame, features: FeatureSet) -> DataFrame:
-    logged = distinct_calls(feed.select("contact_id", *features.columns))
-    # Judging by compressed files, Spark takes many millions of ids for a small table and would broadcast them.
-    unknown = logged.join(contacts.select("contact_id").hint("merge"), "contact_id", "left_anti")
-    return unknown.join(latest_decisions(outcomes, features.outcome).hint("merge"), "contact_id")
+    # Spark goes by compressed bytes. It would broadcast many millions of ids, or else give one task millions of rows.
+    rows = sum(table.count() for table in (contacts, feed, outcomes))
+    tasks = max(contacts.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / MAX_JOINED_ROWS_PER_TASK))
+    known, logged, decided = (
+        table.repartition(tasks, "contact_id")
+        for table in (
+            contacts.select("contact_id"),
+            feed.select("contact_id", *features.columns),
+            latest_decisions(outcomes, features.outcome),
+        )
+    )
+    unknown = distinct_calls(logged).join(known.hint("merge"), "contact_id", "left_anti")
+    return unknown.join(decided.hint("merge"), "contact_id")
 
 
 def _publish_first(registry: ModelRegistry, history: DataFrame, features: FeatureSet) -> None:

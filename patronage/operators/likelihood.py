@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,8 @@ WIDE_CORE_SIZE = 128
 CERTAIN_LOG_ODDS = 30.0
 # A slot with more examples than this is a parameter, so that they can be spread over many tasks.
 MAX_OWNED_ROWS = 50_000
+# MLlib keeps a fit's examples on the heap, at about 12 bytes per label and listed value, so it gets no more than this.
+MAX_CACHED_ENTRIES = 4_000_000
 
 # MLlib's cheap passes bring the fit near the minimum, where a Newton step does the work of dozens of them.
 _MLLIB_ITERATIONS = 15
@@ -99,18 +101,24 @@ def fit_vectors(examples: DataFrame, slots: int, balanced: bool = False) -> np.n
     """The unpenalised maximum-likelihood parameters for stored ``label`` and ``features``.
 
     MLlib divides each slot by its deviation, so a few extreme values can end its fit far from the minimum. Newton
-    steps, which do not depend on the scale, therefore check and finish every fit. With ``balanced``, both outcomes
-    weigh the same. Without both outcomes the model is constant.
+    steps, which do not depend on the scale, therefore check and finish every fit. A large table is fitted by them
+    alone, since they read it batch by batch and keep none of it in memory. With ``balanced``, both outcomes weigh the
+    same. Without both outcomes the model is constant.
     """
-    no, yes = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    no, yes, entries, faulty = _tally(examples, slots)
     if not (no and yes):
         logger.warning("The examples do not have both outcomes, so the model is constant")
         return np.append(CERTAIN_LOG_ODDS * (bool(yes) - bool(no)), np.zeros(slots))
+    if faulty:
+        raise ValueError(f"{faulty} examples lack a label of 0 or 1, or a vector of {slots} finite numbers")
     half = (no + yes) / 2
     weight = F.when(F.col("label") == 1, half / yes).otherwise(half / no) if balanced else F.lit(1.0)
     weighted = _spread(examples.select("label", "features", weight.alias("weight")), no + yes)
-    start = LogisticRegression(family="binomial", weightCol="weight", maxIter=_MLLIB_ITERATIONS).fit(weighted)
-    parameters = np.append(start.intercept, start.coefficients.toArray())
+    # At even odds the curvature is greatest, so the first step cannot overshoot, as it can from the outcomes' own odds.
+    parameters = np.zeros(1 + slots)
+    if entries <= MAX_CACHED_ENTRIES:
+        start = LogisticRegression(family="binomial", weightCol="weight", maxIter=_MLLIB_ITERATIONS).fit(weighted)
+        parameters = np.append(start.intercept, start.coefficients.toArray())
     return newton_steps(parameters, weighted, _SETTLED_GAIN_PER_ROW * (no + yes)).parameters
 
 
@@ -239,6 +247,17 @@ def busiest_parameters(examples: DataFrame, size: int) -> np.ndarray:
     return largest(_summed(examples, size, lambda uses, batch: np.add.at(uses, batch.places, 1.0)), WIDE_CORE_SIZE)
 
 
+def _tally(examples: DataFrame, slots: int) -> Row:
+    """The examples of each outcome, the labels and listed values of all, and the examples that no fit can take."""
+    label, vector = F.col("label"), F.unwrap_udt("features")
+    values = vector["values"]
+    # Spark sorts NaN above infinity, and only a sparse vector states its size.
+    is_finite = F.greatest(F.array_max(values), -F.array_min(values), F.lit(0.0)) < math.inf
+    is_sound = label.isin(0, 1) & (F.coalesce(vector["size"], F.size(values)) == slots) & is_finite
+    outcomes = (F.count_if(label == outcome) for outcome in (0, 1))
+    return examples.agg(*outcomes, F.sum(1 + F.size(values)), F.count("*") - F.count_if(is_sound)).first()
+
+
 def _newton_step(
     gradient: np.ndarray, known: Curvature, core: np.ndarray, times: Callable[[np.ndarray], np.ndarray], enough: float
 ) -> np.ndarray:
