basket_rules_job: keep rare articles and pairs out of the shuffle

Symptom: basket_rules_job shuffled 295 MB to mine 47 MB of invoice lines.
Evidence: 143 MB were 11.8 million partial counts of pairs, nearly all of them rare, and 63 MB were all sold lines, shuffled only to drop repeats before being shuffled again into baskets (54 MB).
Fix: Upper bounds rule out what cannot be frequent before it is shuffled: row counts for articles, and counts within parts of 5,000 baskets for pairs. What remains is counted exactly, and repeats go as the baskets are formed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1298 -> 1282 s, shuffle 1.97 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 570 -> 126 MB; at 6 GB of input CPU 6531 -> 6167 s, shuffle 13.96 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 23 -> 37 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1005 -> 1028 s, shuffle 1.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 537 -> 118 MB.

@@ -2,7 +2,8 @@
 
 Sets grow by one item per pass, as in prefix projection (Pei et al. 2001). A row stands for a frequent set in one
 basket, and carries the basket's later items. Items are ordered from rare to common, so a popular one has few after it.
-Only counts are shuffled. MLlib's FP-growth would instead build a tree of all baskets with an item in one task.
+Only whole baskets and counts are shuffled. MLlib's FP-growth would instead build a tree of all baskets with an item in
+one task.
 """
 
 import functools
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import fits_broadcast, lookup_join
 from patronage.operators.ranking import running_totals
 from patronage.workspace import materialize
 
@@ -21,6 +22,9 @@ MIN_BASKETS = 10
 MIN_SHARE = 0.001
 MIN_CONFIDENCE = 0.25
 
+# One task holds all the different pairs of about this many baskets.
+BASKETS_PER_PART = 5_000
+
 
 class FrequentSets(NamedTuple):
     """``sets`` has each set's sorted ``items`` and the ``baskets`` that contain it, out of ``all_baskets``."""
@@ -38,21 +42,26 @@ def frequent_sets(
     """
     if min_baskets < 1 or not 0 <= min_share <= 1:
         raise ValueError(f"A set needs at least one basket and a share from 0 to 1, not {min_baskets} and {min_share}")
-    contents = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+    contents = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna())
     all_baskets = contents.select("basket").distinct().count()
-    is_frequent = F.col("count") >= max(min_baskets, math.ceil(Fraction(str(min_share)) * all_baskets))
-    singles = contents.groupBy("item").count().where(is_frequent)
-    codes = materialize(running_totals(singles, [F.col("count"), F.col("item")], {"code": F.lit(1)}).rows)
+    least = max(min_baskets, math.ceil(Fraction(str(min_share)) * all_baskets))
+    is_frequent = F.col("count") >= least
+    # An item is in no more baskets than rows, so rare ones can go before the shuffle, and repeats are removed in it.
+    common = contents.groupBy("item").count().where(is_frequent)
+    codes = materialize(running_totals(common, [F.col("count"), F.col("item")], {"code": F.lit(1)}).rows)
     coded = lookup_join(contents, codes, ["item"], row_count="count")
-    # A basket now holds frequent items only, of which there are at most its mean size divided by the share.
-    baskets = coded.groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("later"))
+    # A basket now holds common items only, of which there are at most its mean number of rows divided by the share.
+    baskets = materialize(coded.groupBy("basket").agg(F.sort_array(F.collect_set("code")).alias("later")))
     empty_set = F.array().cast("array<bigint>").alias("set")
-    roots = materialize(baskets.where(F.size("later") > 1).select(empty_set, "later"))
+    singles = baskets.select(F.explode("later").alias("code")).groupBy("code").count().where(is_frequent)
+    roots = baskets.where(F.size("later") > 1).select("basket", empty_set, "later")
 
-    levels, projected = [codes.select(F.array("code").alias("set"), "count")], _extensions(roots)
-    while not (level := materialize(_extensions(projected).groupBy("set").count().where(is_frequent))).isEmpty():
+    levels, projected = [singles.select(F.array("code").alias("set"), "count")], _extensions(roots)
+    counts = _pair_counts(roots, least, parts=max(1, math.ceil(all_baskets / BASKETS_PER_PART)))
+    while not (level := materialize(counts.where(is_frequent))).isEmpty():
         levels.append(level)
         projected = materialize(_extensions(projected, level).where(F.size("later") > 0))
+        counts = _extensions(projected).groupBy("set").count()
     members = functools.reduce(DataFrame.unionByName, levels).withColumn("code", F.explode("set"))
     named = lookup_join(members, codes.drop("count"), ["code"]).groupBy("set", F.col("count").alias("baskets"))
     sets = named.agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -75,6 +84,33 @@ def association_rules(found: FrequentSets, min_confidence: float = MIN_CONFIDENC
     return compared.withColumn("lift", F.col("confidence") * all_baskets / F.col("anyway")).drop("given", "anyway")
 
 
+def _pair_counts(roots: DataFrame, least: int, parts: int) -> DataFrame:
+    """The exact ``count`` of every ``set`` of two that is in ``least`` baskets or more, and of some rarer ones.
+
+    Nearly all pairs are rare, and every task would send a count for each. So the baskets are dealt into ``parts``, each
+    of which leaves out the counts that fall short of its share of ``least``. Taking those at their highest gives an
+    upper bound per pair, and only the candidates whose bound reaches ``least`` are counted exactly. A candidate is in
+    at least as many baskets as there are parts, which is a fixed share, so their number does not grow with the table.
+    """
+    pair, pairs, left_out = ["first", "second"], _pairs(roots), least // parts - 1
+    if parts > 1 and left_out > 0:
+        part = F.pmod(F.xxhash64("basket"), F.lit(parts)).cast("int").alias("part")
+        # With one part to a task, this aggregation needs no shuffle of its own.
+        in_parts = _pairs(roots.select(part, "later").repartitionById(parts, "part")).groupBy("part", *pair).count()
+        at_most = F.sum(F.col("count") - left_out) + left_out * parts
+        bounds = in_parts.where(F.col("count") > left_out).groupBy(*pair).agg(at_most.alias("at_most"))
+        candidates = materialize(bounds.where(F.col("at_most") >= least).select(*pair))
+        if fits_broadcast(candidates):
+            pairs = pairs.join(F.broadcast(candidates), pair, "left_semi")
+    return pairs.groupBy(*pair).count().select(F.array(*pair).alias("set"), "count")
+
+
+def _pairs(roots: DataFrame) -> DataFrame:
+    """Each basket once for every two of its items, ``first`` and ``second``."""
+    stepped = roots.select("*", F.posexplode("later").alias("place", "first"))
+    return stepped.withColumn("second", F.explode(F.slice("later", F.col("place") + 2, F.size("later"))))
+
+
 def _extensions(projected: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each row's ``set`` with one of its ``later`` items added, and the items after that. Only those ``among`` sets."""
     stepped = projected.select("set", "later", F.posexplode("later").alias("place", "code"))

@@ -43,6 +43,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """The size, before compression, of the rows that ``frame`` has shuffled. It has to have been run."""
+
+    def total(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(total(children.apply(place)) for place in range(children.size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"

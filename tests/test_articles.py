@@ -18,7 +18,7 @@ from patronage.sources.tables import read_table
 from patronage.sources.versions import VersionedFolder
 from patronage.workspace import materialize
 from tests import made_up
-from tests.comparing import assert_rows, connect
+from tests.comparing import assert_rows, connect, shuffled_bytes
 
 
 def matched_by_hand(data_dir: str) -> list[tuple]:
@@ -68,6 +68,30 @@ def test_a_set_with_exactly_the_least_share_is_frequent(spark):
     assert_rows(found.sets, [(["seven"], 7)])
 
 
+def test_counts_of_rare_pairs_are_not_shuffled(spark, monkeypatch):
+    steps, generator = [], random.Random(3)
+    monkeypatch.setattr(baskets, "materialize", lambda frame: steps.append(frame) or materialize(frame))
+    rows = [(cart, thing) for cart in range(6_000) for thing in generator.sample(range(1_000), 20)]
+    found = baskets.frequent_sets(local_table(spark, rows, "cart int, thing int"), "cart", "thing", 1, 0.01)
+    assert_rows(found.sets, [([thing], count) for thing, count in Counter(thing for _, thing in rows).items()])
+    assert 0 < sum(map(shuffled_bytes, steps)) < 32 * len(rows)
+
+
+@pytest.mark.parametrize("candidates_fit", [True, False])
+def test_no_pair_is_lost_between_parts_and_repeated_rows_count_once(spark, monkeypatch, candidates_fit):
+    monkeypatch.setattr(baskets, "BASKETS_PER_PART", 100)
+    monkeypatch.setattr(baskets, "fits_broadcast", lambda _: candidates_fit)
+    generator, names = random.Random(4), ["", " ", *map(str, range(8))]
+    contents = [sorted(generator.sample(names, 2)) for _ in range(400)]
+    rows = [(cart, thing) for cart, own in enumerate(contents) for thing in [*own, *own, None]]
+    rows += [(None, ""), (None, " "), (400, None), (0, "in one basket")] * 200
+    found = baskets.frequent_sets(local_table(spark, rows, "cart int, thing string"), "cart", "thing", 9, 0)
+
+    counts = Counter(subset for own in contents for size in (1, 2) for subset in itertools.combinations(own, size))
+    assert found.all_baskets == 400 and {8, 9} <= set(counts.values())
+    assert_rows(found.sets, [(list(subset), count) for subset, count in counts.items() if count >= 9])
+
+
 @pytest.mark.parametrize("block_moves", [1, 16, 10**6])
 def test_cutting_a_stack_into_blocks_changes_no_match(spark, block_moves):
     generator, stacks, expected = random.Random(2), defaultdict(list), Counter()
