@@ -12,9 +12,16 @@ from patronage.operators.invoices import DEFAULT_RULES, InvoiceRules, distinct_m
 from patronage.operators.joins import Arrivals
 from patronage.sources.tables import INVOICE_COLUMNS, SCHEMAS
 from patronage.sources.versions import VersionedFolder
+from patronage.workspace import with_setting
 
 SCHEMA = f"message_id bigint, {SCHEMAS['invoice_lines']}, month_start date"
 
+# A task may keep a file open for so many months. An open file takes memory as it fills, so most of them may only get
+# a few stray lines, such as those booked late or misdated.
+MAX_OPEN_MONTHS = 64
+MAX_BUSY_MONTHS = 12
+STRAY_LINES = 20_000
+
 
 class InvoiceMonths:
     """Lines are kept as delivered. ``message_id`` is null on those of the first load."""
@@ -25,12 +32,20 @@ class InvoiceMonths:
         self._month = month_start(rules.invoiced_at()).alias("month_start")
 
     def start(self, lines: DataFrame) -> None:
-        """Create the table, unless that has been done. A load that was stopped is simply run again."""
+        """Create the table, unless that has been done. A load that was stopped is simply run again.
+
+        Lines that come roughly in time order are written by the task that reads them. Others are shuffled by month.
+        """
         if self._folder.count():
             return
         first = lines.select(F.lit(None).cast("bigint").alias("message_id"), *INVOICE_COLUMNS, self._month)
+        if self._has_few_months_per_task(lines):
+            # Unless it may keep a file open for each month, a task sorts all of its lines first.
+            first = with_setting(first, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_MONTHS + 1))
+        else:
+            first = first.hint("rebalance", "month_start")
         with self._folder.new_version("history") as version:
-            version.write("lines", first.hint("rebalance", "month_start"), partition_by=["month_start"])
+            version.write("lines", first, partition_by=["month_start"])
 
     def add(self, feed: DataFrame) -> None:
         """Add the messages that the table lacks. Repeating this completes a stopped run, and no more."""
@@ -57,5 +72,12 @@ class InvoiceMonths:
             )
         )
 
+    def _has_few_months_per_task(self, lines: DataFrame) -> bool:
+        """This reads only the dates, and parses each different one once per task."""
+        dates = lines.groupBy(F.spark_partition_id().alias("task"), "invoice_date").count()
+        months = dates.groupBy("task", self._month).agg(F.sum("count").alias("lines"))
+        too_many = (F.count("*") > MAX_OPEN_MONTHS) | (F.count_if(F.col("lines") > STRAY_LINES) > MAX_BUSY_MONTHS)
+        return months.groupBy("task").agg(too_many.alias("too_many")).where("too_many").isEmpty()
+
     def _path(self) -> str:
         return f"{self._folder.latest().path}/lines"

@@ -64,6 +64,15 @@ def planned_once(frame: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
 
 
+def with_setting(frame: DataFrame, key: str, value: str) -> DataFrame:
+    """``frame`` in a copy of its session in which one setting differs. The caller's session stays as it is."""
+    spark = frame.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set(key, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session, frame._jdf.queryExecution().analyzed()), spark)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a loop that reads it many times."""

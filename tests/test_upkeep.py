@@ -156,6 +156,30 @@ def test_a_stopped_first_load_of_months_is_run_again(spark, tmp_path, monkeypatc
     assert table.lines().count() == 1
 
 
+def last_plan(spark) -> str:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
+@pytest.mark.parametrize(
+    ("months", "lines_each", "is_shuffled"), [(2, 10, False), (62, 1, False), (63, 1, True), (13, 10, True)]
+)
+def test_a_first_load_is_only_shuffled_and_sorted_if_a_task_has_many_months(
+    spark, tmp_path, monkeypatch, months, lines_each, is_shuffled
+):
+    monkeypatch.setattr("patronage.jobs.invoice_months.STRAY_LINES", 5)
+    dates = [f"1/{1 + month % 12}/{2010 + month // 12} 9:00" for month in range(months)] * lines_each
+    lines = [made_up.line(invoice_date=date, customer_id=None) for date in [*dates, None, "", "soon", "1/1/1970 0:00"]]
+    table, settings = InvoiceMonths(spark, str(tmp_path)), spark.conf.getAll
+    table.start(made_up.frame(spark, "invoice_lines", lines).coalesce(1))
+
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and ("Exchange" in plan) == ("Sort" in plan) == is_shuffled
+    assert spark.conf.getAll == settings
+    assert_rows(table.lines().drop("month_start"), [(None, *line.values()) for line in lines])
+    assert_rows(table.report().select("stored_lines"), [(3,), (1,), *[(lines_each,)] * months])
+
+
 def test_a_ledger_has_to_be_started_first(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         CustomerLedger(spark, str(tmp_path)).merge(made_up.frame(spark, "invoice_feed", []), "first")
