@@ -6,29 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.joins import total_bytes
+from patronage.operators.sieve import FILTER_WORDS, sift
 
 BYTES_PER_TASK = 128 * 1024**2
 # So many that a row with a task's worth of copies shares its bucket with only a sliver of the other rows.
 _BUCKETS = 2**16
 
+# Sifting pays for a table that is larger than the filter can get, if repeats are few and do not fill the filter.
+MIN_SIFTED_BYTES = 64 * 1024**2
+MAX_SIFTED_SHARE = 0.25
+MAX_SIFTED_REPEATS = 24 * FILTER_WORDS
+# Equal rows share a bucket, so every so many buckets tell how common repeats are. No result depends on that estimate.
+_PROBE_STEP = 256
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """Each different row once, with the number of its ``copies``. This reads ``rows`` once to measure them.
+    """Each different row once, with the number of its ``copies``. This reads ``rows`` several times.
 
     A plain aggregation holds all different rows of an input split, and then those of a fixed share of the table. Here
     rows are dealt out first, to as many tasks as their size calls for. Only those in a bucket that would fill a task
     by itself are counted before the shuffle, so that the copies of one row never have to meet.
+
+    Where repeats are rare, only fingerprints are dealt out at first. A row whose fingerprint comes once has no copy,
+    and is not shuffled. All others are compared in full, so different rows with one fingerprint stay apart.
     """
-    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("bucket")).agg(total_bytes(rows).alias("bytes"))
+    fingerprint = F.xxhash64(*rows.columns)
+    bucket = F.pmod(fingerprint, F.lit(_BUCKETS))
+    probe = F.when(bucket % _PROBE_STEP == 0, fingerprint)
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(
+        total_bytes(rows).alias("bytes"), F.count(probe).alias("probed"), F.count_distinct(probe).alias("different")
+    )
     is_crowded = F.col("bytes") > BYTES_PER_TASK
-    crowded, other_bytes = sizes.agg(
-        F.collect_list(F.when(is_crowded, F.col("bucket"))), F.sum(F.when(~is_crowded, F.col("bytes")))
+    totals = (F.coalesce(F.sum(F.when(~is_crowded, F.col(name))), F.lit(0)) for name in sizes.columns[1:])
+    crowded, other_bytes, probed, different = sizes.agg(
+        F.collect_list(F.when(is_crowded, F.col("bucket"))), *totals
     ).first()
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((other_bytes or 0) / BYTES_PER_TASK))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(other_bytes / BYTES_PER_TASK))
+    repeats_are_rare = probed - different <= min(probed * MAX_SIFTED_SHARE, MAX_SIFTED_REPEATS / _PROBE_STEP)
+
+    others = rows.where(~bucket.isin(crowded))
+    if repeats_are_rare and other_bytes > MIN_SIFTED_BYTES:
+        ordinary = _counted_by_sifting(others, tasks)
+    else:
+        ordinary = _counted_in_tasks(others, tasks)
+    return ordinary.union(_counted(rows.where(bucket.isin(crowded)))) if crowded else ordinary
+
+
+def _counted_by_sifting(rows: DataFrame, tasks: int) -> DataFrame:
+    marked = rows.withColumn("_fingerprint", F.xxhash64(*rows.columns))
+    repeated = _counted_in_tasks(marked.select("_fingerprint"), tasks).where(F.col("copies") > 1)
+    doubtful, single = (side.drop("_fingerprint") for side in sift(marked, repeated, ["_fingerprint"]))
+    return _counted_in_tasks(doubtful, tasks).union(single.withColumn("copies", F.lit(1).cast("bigint")))
+
+
+def _counted_in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    return _counted(rows.repartition(tasks, *rows.columns))
 
-    def counted(part: DataFrame) -> DataFrame:
-        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    ordinary = counted(rows.where(~bucket.isin(crowded)).repartition(tasks, *rows.columns))
-    return ordinary.union(counted(rows.where(bucket.isin(crowded)))) if crowded else ordinary
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
