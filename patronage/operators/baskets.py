basket_rules_job: keep a giant basket from filling one task

Symptom: With a fifth of all lines on one invoice, counting pairs within parts raised a task's peak memory.
Evidence: The task with that basket held all of its pairs twice, in the partial and in the final aggregation.
Fix: Baskets of over 500 common articles are in no part. The upper bound takes them to hold every pair, and the exact count still reads them in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1298 -> 1282 s, shuffle 1.97 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 570 -> 126 MB; at 6 GB of input CPU 6531 -> 6167 s, shuffle 13.96 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 23 -> 37 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1005 -> 1028 s, shuffle 1.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 537 -> 118 MB.

@@ -24,6 +24,8 @@ MIN_CONFIDENCE = 0.25
 
 # One task holds all the different pairs of about this many baskets.
 BASKETS_PER_PART = 5_000
+# A basket with more items than this has enough pairs to fill such a task by itself.
+LARGE_BASKET_ITEMS = 500
 
 
 class FrequentSets(NamedTuple):
@@ -91,15 +93,20 @@ def _pair_counts(roots: DataFrame, least: int, parts: int) -> DataFrame:
     of which leaves out the counts that fall short of its share of ``least``. Taking those at their highest gives an
     upper bound per pair, and only the candidates whose bound reaches ``least`` are counted exactly. A candidate is in
     at least as many baskets as there are parts, which is a fixed share, so their number does not grow with the table.
+
+    Large baskets are in no part. The bound takes them to hold every pair, and the exact count reads them in full.
     """
-    pair, pairs, left_out = ["first", "second"], _pairs(roots), least // parts - 1
+    is_large = F.size("later") > LARGE_BASKET_ITEMS
+    needed = least - roots.where(is_large).count()
+    pair, pairs, left_out = ["first", "second"], _pairs(roots), needed // parts - 1
     if parts > 1 and left_out > 0:
         part = F.pmod(F.xxhash64("basket"), F.lit(parts)).cast("int").alias("part")
+        dealt = roots.where(~is_large).select(part, "later").repartitionById(parts, "part")
         # With one part to a task, this aggregation needs no shuffle of its own.
-        in_parts = _pairs(roots.select(part, "later").repartitionById(parts, "part")).groupBy("part", *pair).count()
+        in_parts = _pairs(dealt).groupBy("part", *pair).count()
         at_most = F.sum(F.col("count") - left_out) + left_out * parts
         bounds = in_parts.where(F.col("count") > left_out).groupBy(*pair).agg(at_most.alias("at_most"))
-        candidates = materialize(bounds.where(F.col("at_most") >= least).select(*pair))
+        candidates = materialize(bounds.where(F.col("at_most") >= needed).select(*pair))
         if fits_broadcast(candidates):
             pairs = pairs.join(F.broadcast(candidates), pair, "left_semi")
     return pairs.groupBy(*pair).count().select(F.array(*pair).alias("set"), "count")

@@ -92,6 +92,15 @@ def test_no_pair_is_lost_between_parts_and_repeated_rows_count_once(spark, monke
     assert_rows(found.sets, [(list(subset), count) for subset, count in counts.items() if count >= 9])
 
 
+def test_large_baskets_count_in_full_although_they_are_in_no_part(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BASKETS_PER_PART", 10)
+    monkeypatch.setattr(baskets, "LARGE_BASKET_ITEMS", 2)
+    contents = ["ab"] * 8 + ["bc"] * 7 + ["c"] + ["abc"] * 3
+    rows = [(cart, thing) for cart, own in enumerate(contents) for thing in own]
+    found = baskets.frequent_sets(local_table(spark, rows, "cart int, thing string"), "cart", "thing", 11, 0)
+    assert_rows(found.sets, [(["a"], 11), (["b"], 18), (["c"], 11), (["a", "b"], 11)])
+
+
 @pytest.mark.parametrize("block_moves", [1, 16, 10**6])
 def test_cutting_a_stack_into_blocks_changes_no_match(spark, block_moves):
     generator, stacks, expected = random.Random(2), defaultdict(list), Counter()
